@@ -318,3 +318,158 @@ def diagnostic_summary(
     return wide.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
         [], names, "metric", "count"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the diagnostic tables, built on the feature CTEs.
+
+PLACEMENT_SUMMARY_CTE = """
+placement_summary AS (
+    SELECT sku_id, count(DISTINCT location_id)::BIGINT AS location_count,
+           count(DISTINCT zone_id)::BIGINT AS zone_count, avg(distance_to_dispatch) AS avg_distance_to_dispatch,
+           avg(priority_level) AS avg_priority_level, min(priority_level)::BIGINT AS min_priority_level
+    FROM placement GROUP BY sku_id)"""
+
+THRESHOLDS_CTE = """
+thresholds AS (
+    SELECT (SELECT quantile_cont(total_demand::DOUBLE, 0.8) FROM features) AS high_demand_threshold,
+           (SELECT quantile_cont(total_demand::DOUBLE, 0.2) FROM features) AS low_demand_threshold,
+           coalesce((SELECT quantile_cont(p.avg_distance_to_dispatch, 0.75)
+                     FROM features f JOIN placement_summary p ON p.sku_id = f.sku_id
+                     WHERE p.avg_distance_to_dispatch IS NOT NULL), 0.0) AS long_distance_threshold)"""
+
+SKU_DIAGNOSTICS_CTE = """
+sku_flags AS (
+    SELECT f.sku_id, f.category, f.rotation_class, f.total_demand, p.location_count, p.zone_count,
+           p.avg_distance_to_dispatch, p.avg_priority_level, p.min_priority_level,
+           coalesce(f.total_demand >= t.high_demand_threshold, false) AS is_high_demand,
+           coalesce(f.total_demand <= t.low_demand_threshold, false)
+               OR coalesce(f.rotation_class IN ('C', 'D'), false) AS is_low_demand_or_rotation,
+           coalesce(coalesce(p.avg_distance_to_dispatch, 0.0) >= t.long_distance_threshold, false)
+               AS has_long_distance_placement,
+           coalesce(p.avg_priority_level, 3.0) >= 3.0 AS has_low_priority_placement,
+           coalesce(p.min_priority_level::DOUBLE, 3.0) <= 2.0 AS occupies_premium_zone
+    FROM features f LEFT JOIN placement_summary p ON p.sku_id = f.sku_id, thresholds t),
+sku_flags2 AS (
+    SELECT *, is_high_demand AND (has_long_distance_placement OR has_low_priority_placement)
+                  AS high_demand_poor_placement_flag,
+              is_low_demand_or_rotation AND occupies_premium_zone AS low_demand_premium_zone_flag
+    FROM sku_flags),
+sku_diagnostics AS (
+    SELECT *, (high_demand_poor_placement_flag::INT + low_demand_premium_zone_flag::INT)::BIGINT
+                  AS diagnostic_count,
+              CASE high_demand_poor_placement_flag::INT + low_demand_premium_zone_flag::INT
+                   WHEN 0 THEN 'none' WHEN 1 THEN 'review' ELSE 'high_review' END AS diagnostic_severity
+    FROM sku_flags2)"""
+
+LOCATION_DIAGNOSTICS_CTE = """
+loc_mix AS (
+    SELECT p.location_id, count(DISTINCT f.category) AS category_count, count(DISTINCT p.sku_id) AS assigned,
+           sum(f.total_demand) AS demand
+    FROM placement p LEFT JOIN features f ON f.sku_id = p.sku_id GROUP BY p.location_id),
+loc_diag1 AS (
+    SELECT u.location_id, u.zone_id, u.volume_utilization_pct, u.weight_utilization_pct, u.sku_count_in_location,
+           u.over_capacity, coalesce(m.category_count, 0)::BIGINT AS category_count,
+           coalesce(m.assigned, 0)::BIGINT AS assigned_sku_count,
+           coalesce(m.demand, 0)::BIGINT AS total_location_demand,
+           CASE WHEN u.volume_utilization_pct IS NULL AND u.weight_utilization_pct IS NULL THEN NULL
+                ELSE (coalesce(u.volume_utilization_pct, 0.0) + coalesce(u.weight_utilization_pct, 0.0))
+                     / ((u.volume_utilization_pct IS NOT NULL)::INT + (u.weight_utilization_pct IS NOT NULL)::INT)
+           END AS avg_utilization_pct
+    FROM location_util u LEFT JOIN loc_mix m ON m.location_id = u.location_id),
+loc_diag2 AS (
+    SELECT *, coalesce(avg_utilization_pct >= 85.0, false) OR coalesce(over_capacity, false) AS overutilized_flag,
+              coalesce(avg_utilization_pct <= 20.0, false) AS underutilized_flag,
+              coalesce(sku_count_in_location >= 3, false) AS density_concern_flag,
+              coalesce(category_count > 2, false) AS category_mix_flag
+    FROM loc_diag1),
+location_diagnostics AS (
+    SELECT *, (overutilized_flag::INT + underutilized_flag::INT + density_concern_flag::INT
+               + category_mix_flag::INT)::BIGINT AS diagnostic_count
+    FROM loc_diag2)"""
+
+ZONE_DIAGNOSTICS_CTE = """
+zone_enriched AS (
+    SELECT p.zone_id, p.sku_id, f.total_demand, f.rotation_class
+    FROM placement p LEFT JOIN features f ON f.sku_id = p.sku_id),
+zone_cut AS (SELECT coalesce(quantile_cont(total_demand::DOUBLE, 0.2), 0.0) AS q FROM zone_enriched),
+zone_mix AS (
+    SELECT zone_id, count(DISTINCT sku_id) AS assigned,
+           count(*) FILTER (WHERE coalesce(total_demand, 0) <= q) AS low_n,
+           count(*) FILTER (WHERE coalesce(rotation_class IN ('C', 'D'), false)) AS slow_n
+    FROM zone_enriched, zone_cut WHERE zone_id IS NOT NULL GROUP BY zone_id),
+zone_diag1 AS (
+    SELECT u.*, coalesce(m.assigned, 0)::BIGINT AS assigned_sku_count,
+           coalesce(m.low_n, 0)::BIGINT AS low_demand_sku_count,
+           coalesce(m.slow_n, 0)::BIGINT AS slow_rotation_sku_count,
+           CASE WHEN u.avg_volume_util_pct IS NULL AND u.avg_weight_util_pct IS NULL THEN NULL
+                ELSE (coalesce(u.avg_volume_util_pct, 0.0) + coalesce(u.avg_weight_util_pct, 0.0))
+                     / ((u.avg_volume_util_pct IS NOT NULL)::INT + (u.avg_weight_util_pct IS NOT NULL)::INT)
+           END AS avg_utilization_pct
+    FROM zone_util u LEFT JOIN zone_mix m ON m.zone_id = u.zone_id),
+zone_diagnostics AS (
+    SELECT *, coalesce(avg_utilization_pct >= 85.0, false) OR coalesce(over_capacity_location_count > 0, false)
+                  AS overutilized_zone_flag,
+              coalesce(avg_utilization_pct <= 20.0, false) AS underutilized_zone_flag,
+              coalesce(priority_level <= 2, false) AND (low_demand_sku_count > 0 OR slow_rotation_sku_count > 0)
+                  AS premium_zone_slow_mover_flag
+    FROM zone_diag1)"""
+
+CATEGORY_DIAGNOSTICS_CTE = """
+cat_enriched AS (
+    SELECT p.sku_id, p.location_id, p.zone_id, f.category, f.total_demand
+    FROM placement p JOIN features f ON f.sku_id = p.sku_id WHERE f.category IS NOT NULL),
+cat_top AS (
+    SELECT category, max(n) AS top FROM (
+        SELECT category, zone_id, count(DISTINCT sku_id) AS n FROM cat_enriched
+        WHERE zone_id IS NOT NULL GROUP BY category, zone_id) GROUP BY category),
+cat1 AS (
+    SELECT category, count(DISTINCT zone_id)::BIGINT AS zone_count,
+           count(DISTINCT location_id)::BIGINT AS location_count, count(DISTINCT sku_id)::BIGINT AS sku_count,
+           sum(total_demand)::BIGINT AS total_demand
+    FROM cat_enriched GROUP BY category),
+category_diagnostics AS (
+    SELECT c.*, t.top::DOUBLE / c.sku_count AS top_zone_sku_share, c.zone_count >= 3 AS category_spread_flag,
+           c.zone_count >= 3 AND coalesce(t.top::DOUBLE / c.sku_count, 0.0) <= 0.6
+               AS category_misgrouping_indicator
+    FROM cat1 c LEFT JOIN cat_top t ON t.category = c.category)"""
+
+DIAGNOSTIC_CTES = ",".join(
+    [PLACEMENT_SUMMARY_CTE, THRESHOLDS_CTE, SKU_DIAGNOSTICS_CTE, LOCATION_DIAGNOSTICS_CTE, ZONE_DIAGNOSTICS_CTE,
+     CATEGORY_DIAGNOSTICS_CTE]
+)
+
+
+def _with_diagnostics(select: str) -> str:
+    from slotwise.operators.features import FEATURE_CTES
+
+    return f"WITH {FEATURE_CTES},{DIAGNOSTIC_CTES} {select}"
+
+
+SKU_PLACEMENT_SUMMARY_SQL = _with_diagnostics("SELECT * FROM placement_summary")
+DIAGNOSTIC_THRESHOLDS_SQL = _with_diagnostics("SELECT * FROM thresholds")
+SKU_DIAGNOSTICS_SQL = _with_diagnostics("SELECT * FROM sku_diagnostics")
+HIGH_DEMAND_POOR_PLACEMENT_SQL = _with_diagnostics(
+    """SELECT sku_id, category, rotation_class, total_demand, avg_distance_to_dispatch, avg_priority_level,
+              has_long_distance_placement, has_low_priority_placement
+       FROM sku_diagnostics WHERE high_demand_poor_placement_flag"""
+)
+LOCATION_DIAGNOSTICS_SQL = _with_diagnostics("SELECT * FROM location_diagnostics")
+ZONE_DIAGNOSTICS_SQL = _with_diagnostics("SELECT * FROM zone_diagnostics")
+CATEGORY_DIAGNOSTICS_SQL = _with_diagnostics(
+    """SELECT category, zone_count, location_count, sku_count, total_demand, top_zone_sku_share,
+              category_spread_flag, category_misgrouping_indicator FROM category_diagnostics"""
+)
+DIAGNOSTIC_SUMMARY_SQL = _with_diagnostics(
+    """SELECT 'high_demand_poor_placement_skus' AS metric,
+              (SELECT count(*) FROM sku_diagnostics WHERE high_demand_poor_placement_flag)::BIGINT AS count
+       UNION ALL SELECT 'low_demand_premium_zone_skus',
+              (SELECT count(*) FROM sku_diagnostics WHERE low_demand_premium_zone_flag)
+       UNION ALL SELECT 'overutilized_locations', (SELECT count(*) FROM location_diagnostics WHERE overutilized_flag)
+       UNION ALL SELECT 'underutilized_locations',
+              (SELECT count(*) FROM location_diagnostics WHERE underutilized_flag)
+       UNION ALL SELECT 'overutilized_zones', (SELECT count(*) FROM zone_diagnostics WHERE overutilized_zone_flag)
+       UNION ALL SELECT 'underutilized_zones', (SELECT count(*) FROM zone_diagnostics WHERE underutilized_zone_flag)
+       UNION ALL SELECT 'misgrouped_categories',
+              (SELECT count(*) FROM category_diagnostics WHERE category_misgrouping_indicator)"""
+)

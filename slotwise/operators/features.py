@@ -202,3 +202,127 @@ def sku_features(
             "alignment_score",
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the feature tables hold, over views named
+# after the warehouse tables. Used by the tests to check the Spark plans.
+
+SKU_MASTER_CTE = """
+sku_master AS (
+    SELECT sku_id, category, subcategory, unit_volume, unit_weight, rotation_class, avg_daily_demand
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY sku_id
+            ORDER BY category NULLS FIRST, subcategory NULLS FIRST, unit_volume NULLS FIRST,
+                     unit_weight NULLS FIRST, rotation_class NULLS FIRST, avg_daily_demand NULLS FIRST) AS rn
+        FROM skus WHERE sku_id IS NOT NULL)
+    WHERE rn = 1)"""
+
+LOCATION_MASTER_CTE = """
+loc_master AS (
+    SELECT location_id, zone_id, aisle, rack, level, max_volume_capacity, max_weight_capacity
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY zone_id NULLS FIRST) AS rn
+        FROM locations WHERE location_id IS NOT NULL)
+    WHERE rn = 1)"""
+
+SKU_DEMAND_CTE = """
+demand AS (
+    SELECT sku_id, coalesce(sum(quantity), 0)::BIGINT AS total_demand,
+           count(DISTINCT order_id)::BIGINT AS order_count
+    FROM order_lines WHERE sku_id IS NOT NULL GROUP BY sku_id)"""
+
+SKU_FOOTPRINT_CTE = """
+footprint AS (
+    SELECT sku_id, sum(occupied_volume) AS total_volume, coalesce(sum(occupied_weight), 0.0) AS total_weight
+    FROM inventory WHERE sku_id IS NOT NULL GROUP BY sku_id)"""
+
+PLACEMENT_CTE = """
+placement AS (
+    SELECT i.sku_id, i.location_id, i.units_on_hand, l.zone_id, z.zone_type, z.priority_level,
+           z.distance_to_dispatch
+    FROM inventory i
+    LEFT JOIN loc_master l ON l.location_id = i.location_id
+    LEFT JOIN zones z ON z.zone_id = l.zone_id)"""
+
+ALIGNMENT_CTE = """
+align_base AS (
+    SELECT m.sku_id, coalesce(d.total_demand, 0)::BIGINT AS d, x.x
+    FROM sku_master m
+    LEFT JOIN demand d ON d.sku_id = m.sku_id
+    LEFT JOIN (SELECT sku_id, avg(distance_to_dispatch) AS x FROM placement GROUP BY sku_id) x ON x.sku_id = m.sku_id),
+align_stats AS (
+    SELECT quantile_cont(d::DOUBLE, 0.8) AS dq, max(d) AS dmax, quantile_cont(x, 0.5) AS xmed,
+           min(x) AS xmin, max(x) AS xmax
+    FROM align_base),
+alignment AS (
+    SELECT sku_id, d AS total_demand, coalesce(x, xmed, 999.0) AS avg_distance,
+           (d >= dq AND coalesce(x, xmed, 999.0) <= coalesce(xmed, 999.0)) AS alignment_flag,
+           CASE WHEN dmax <= 0 OR coalesce(xmax, 999.0) = coalesce(xmin, 999.0) THEN 0.5
+                ELSE (d::DOUBLE / dmax + 1.0 - (coalesce(x, xmed, 999.0) - xmin) / (xmax - xmin)) / 2.0 END
+               AS alignment_score
+    FROM align_base, align_stats)"""
+
+SKU_FEATURES_CTE = """
+features AS (
+    SELECT m.sku_id, m.category, m.subcategory, m.unit_volume, m.unit_weight, m.rotation_class,
+           m.avg_daily_demand, coalesce(d.total_demand, 0)::BIGINT AS total_demand,
+           coalesce(d.order_count, 0)::BIGINT AS order_count, coalesce(f.total_volume, 0.0) AS total_volume,
+           coalesce(f.total_weight, 0.0) AS total_weight, a.alignment_flag, a.alignment_score
+    FROM sku_master m
+    LEFT JOIN demand d ON d.sku_id = m.sku_id
+    LEFT JOIN footprint f ON f.sku_id = m.sku_id
+    LEFT JOIN alignment a ON a.sku_id = m.sku_id)"""
+
+LOCATION_UTILIZATION_CTE = """
+loc_used AS (
+    SELECT location_id, coalesce(sum(occupied_volume), 0.0) AS uv, coalesce(sum(occupied_weight), 0.0) AS uw,
+           count(DISTINCT sku_id) AS n
+    FROM inventory GROUP BY location_id),
+location_util AS (
+    SELECT l.location_id, l.zone_id, l.max_volume_capacity, l.max_weight_capacity,
+           coalesce(u.uv, 0.0) AS total_occupied_volume, coalesce(u.uw, 0.0) AS total_occupied_weight,
+           CASE WHEN l.max_volume_capacity = 0 THEN (CASE WHEN coalesce(u.uv, 0.0) > 0 THEN 100.0 END)
+                ELSE least(greatest(coalesce(u.uv, 0.0) / l.max_volume_capacity * 100.0, 0.0), 100.0) END
+               AS volume_utilization_pct,
+           CASE WHEN l.max_weight_capacity = 0 THEN (CASE WHEN coalesce(u.uw, 0.0) > 0 THEN 100.0 END)
+                ELSE least(greatest(coalesce(u.uw, 0.0) / l.max_weight_capacity * 100.0, 0.0), 100.0) END
+               AS weight_utilization_pct,
+           coalesce(u.n, 0)::BIGINT AS sku_count_in_location,
+           coalesce(coalesce(u.uv, 0.0) > l.max_volume_capacity OR coalesce(u.uw, 0.0) > l.max_weight_capacity,
+                    false) AS over_capacity
+    FROM loc_master l LEFT JOIN loc_used u ON u.location_id = l.location_id)"""
+
+ZONE_UTILIZATION_CTE = """
+zone_util AS (
+    SELECT z.zone_id, z.zone_type, z.priority_level, z.distance_to_dispatch, a.avg_volume_util_pct,
+           a.avg_weight_util_pct, a.location_count, coalesce(a.oc, 0)::BIGINT AS over_capacity_location_count
+    FROM zones z
+    LEFT JOIN (
+        SELECT zone_id, avg(volume_utilization_pct) AS avg_volume_util_pct,
+               avg(weight_utilization_pct) AS avg_weight_util_pct, count(*)::BIGINT AS location_count,
+               count(*) FILTER (WHERE over_capacity) AS oc
+        FROM location_util WHERE zone_id IS NOT NULL GROUP BY zone_id) a ON a.zone_id = z.zone_id)"""
+
+FEATURE_CTES = ",".join(
+    [
+        SKU_MASTER_CTE,
+        LOCATION_MASTER_CTE,
+        SKU_DEMAND_CTE,
+        SKU_FOOTPRINT_CTE,
+        PLACEMENT_CTE,
+        ALIGNMENT_CTE,
+        SKU_FEATURES_CTE,
+        LOCATION_UTILIZATION_CTE,
+        ZONE_UTILIZATION_CTE,
+    ]
+)
+
+SKU_DEMAND_SQL = f"WITH {SKU_DEMAND_CTE} SELECT * FROM demand"
+SKU_FOOTPRINT_SQL = f"WITH {SKU_FOOTPRINT_CTE} SELECT * FROM footprint"
+LOCATION_UTILIZATION_SQL = f"WITH {FEATURE_CTES} SELECT * FROM location_util"
+ZONE_UTILIZATION_SQL = f"WITH {FEATURE_CTES} SELECT * FROM zone_util"
+PLACEMENT_SQL = f"WITH {FEATURE_CTES} SELECT * FROM placement"
+ALIGNMENT_SCORE_SQL = f"WITH {FEATURE_CTES} SELECT * FROM alignment"
+SKU_FEATURES_SQL = f"WITH {FEATURE_CTES} SELECT * FROM features"
