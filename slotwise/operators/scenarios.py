@@ -149,3 +149,69 @@ def scenario_summary(comparison: DataFrame, lenses: tuple[Lens, ...] = default_l
             F.col("_best.a").alias("top_action"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default lenses, built on the score CTEs.
+
+SCENARIO_CTES = """
+lenses AS (
+    SELECT * FROM (VALUES ('baseline', 0.0::DOUBLE), ('demand_first', 0.0::DOUBLE),
+                          ('capacity_first', 0.0::DOUBLE), ('balanced_review', 8.0::DOUBLE)) AS l(scenario, pw)),
+weighted AS (
+    SELECT l.scenario, s.entity_type, s.entity_id, s.candidate_action, s.opportunity_score, s.priority,
+           round_even((s.opportunity_score * 1.0::DOUBLE
+                       * (CASE WHEN l.scenario = 'demand_first' AND s.candidate_action = 'review_high_demand_far_sku'
+                                    THEN 1.35::DOUBLE
+                               WHEN l.scenario = 'capacity_first'
+                                    AND s.candidate_action = 'review_zone_capacity_pressure' THEN 1.4::DOUBLE
+                               WHEN l.scenario = 'balanced_review' THEN 1.1::DOUBLE ELSE 1.0::DOUBLE END)
+                       * (CASE WHEN l.scenario = 'demand_first' AND s.entity_type = 'sku' THEN 1.05::DOUBLE
+                               WHEN l.scenario = 'capacity_first' AND s.entity_type = 'zone' THEN 1.25::DOUBLE
+                               ELSE 1.0::DOUBLE END)
+                       + (CASE s.priority WHEN 'high' THEN 1.25::DOUBLE WHEN 'medium' THEN 1.0::DOUBLE
+                                          ELSE 0.75::DOUBLE END) * l.pw) * 100.0, 0) / 100.0
+               AS scenario_weighted_score
+    FROM scores s, lenses l),
+comparison AS (
+    SELECT * FROM (
+        SELECT scenario, row_number() OVER (
+                   PARTITION BY scenario ORDER BY scenario_weighted_score DESC, opportunity_score DESC,
+                   entity_type, entity_id, candidate_action)::BIGINT AS scenario_rank,
+               entity_type, entity_id, candidate_action, opportunity_score, priority, scenario_weighted_score
+        FROM weighted)
+    WHERE scenario_rank <= 50)"""
+
+
+def _with_scenarios(select: str) -> str:
+    from slotwise.operators.diagnostics import DIAGNOSTIC_CTES
+    from slotwise.operators.features import FEATURE_CTES
+    from slotwise.operators.scoring import SCORE_CTES
+
+    return f"WITH {FEATURE_CTES},{DIAGNOSTIC_CTES},{SCORE_CTES},{SCENARIO_CTES} {select}"
+
+
+SCENARIO_COMPARISON_SQL = _with_scenarios("SELECT * FROM comparison")
+SCENARIO_ACTION_MIX_SQL = _with_scenarios(
+    """SELECT c.scenario, c.candidate_action, count(*)::BIGINT AS selected_count,
+              round_even(count(*)::DOUBLE / any_value(t.n) * 10000.0, 0) / 10000.0 AS selected_share,
+              count(*) FILTER (WHERE c.priority = 'high')::BIGINT AS high_priority_count,
+              round_even(avg(c.opportunity_score) * 100.0, 0) / 100.0 AS average_opportunity_score,
+              round_even(sum(c.scenario_weighted_score) * 100.0, 0) / 100.0 AS total_weighted_opportunity
+       FROM comparison c JOIN (SELECT scenario, count(*) AS n FROM comparison GROUP BY scenario) t
+            ON t.scenario = c.scenario
+       GROUP BY c.scenario, c.candidate_action"""
+)
+SCENARIO_SUMMARY_SQL = _with_scenarios(
+    """SELECT scenario, count(*)::BIGINT AS row_count, 50::BIGINT AS top_n,
+              round_even(sum(scenario_weighted_score) * 100.0, 0) / 100.0 AS total_weighted_score,
+              round_even(avg(scenario_weighted_score) * 100.0, 0) / 100.0 AS mean_weighted_score,
+              round_even(avg(opportunity_score) * 100.0, 0) / 100.0 AS mean_opportunity_score,
+              count(*) FILTER (WHERE priority = 'high')::BIGINT AS high_priority_count,
+              count(*) FILTER (WHERE entity_type = 'sku')::BIGINT AS sku_count,
+              count(*) FILTER (WHERE entity_type = 'zone')::BIGINT AS zone_count,
+              count(DISTINCT candidate_action)::BIGINT AS distinct_actions,
+              (SELECT candidate_action FROM comparison c2 WHERE c2.scenario = c.scenario
+               GROUP BY candidate_action ORDER BY count(*) DESC, candidate_action LIMIT 1) AS top_action
+       FROM comparison c GROUP BY scenario"""
+)

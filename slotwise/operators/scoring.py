@@ -155,3 +155,85 @@ def scoring_summary(scores: DataFrame, queue: DataFrame) -> DataFrame:
         "mean_opportunity_score",
     ]
     return s.crossJoin(q).unpivot([], names, "metric", "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the score tables, built on the diagnostic CTEs.
+
+
+def _ratio_sql(a: str, b: str) -> str:
+    return f"(CASE WHEN ({a}) IS NULL OR ({b}) IS NULL OR ({b}) = 0 THEN 0.0 ELSE least(greatest(({a})::DOUBLE / ({b}), 0.0), 1.0) END)"
+
+
+def _finish_sql(raw: str) -> str:
+    return f"round_even(least(greatest({raw}, 0.0), 100.0) * 100.0, 0) / 100.0"
+
+
+SCORE_CTES = f"""
+far_raw AS (
+    SELECT 'sku' AS entity_type, d.sku_id AS entity_id, 'review_high_demand_far_sku' AS candidate_action,
+           {_finish_sql("100.0 * (0.35::DOUBLE * " + _ratio_sql("d.total_demand", "t.high_demand_threshold")
+                        + " + 0.25::DOUBLE * " + _ratio_sql("d.avg_distance_to_dispatch", "t.long_distance_threshold")
+                        + " + 0.15::DOUBLE * " + _ratio_sql("d.avg_priority_level", "4.0::DOUBLE")
+                        + " + 0.25::DOUBLE * d.high_demand_poor_placement_flag::INT::DOUBLE)")} AS opportunity_score,
+           d.high_demand_poor_placement_flag AS flag
+    FROM sku_diagnostics d, thresholds t),
+slow_raw AS (
+    SELECT 'sku' AS entity_type, sku_id AS entity_id, 'review_slow_mover_in_premium_zone' AS candidate_action,
+           {_finish_sql("100.0 * (0.30::DOUBLE * ((is_low_demand_or_rotation::INT + low_demand_premium_zone_flag::INT)::DOUBLE / 2.0)"
+                        + " + 0.25::DOUBLE * (1.0 - " + _ratio_sql("min_priority_level", "4.0::DOUBLE") + ")"
+                        + " + 0.25::DOUBLE * (least(diagnostic_count, 2)::DOUBLE / 2.0))")} AS opportunity_score,
+           low_demand_premium_zone_flag AS flag
+    FROM sku_diagnostics),
+zone_raw AS (
+    SELECT 'zone' AS entity_type, zone_id AS entity_id, 'review_zone_capacity_pressure' AS candidate_action,
+           {_finish_sql("100.0 * (0.40::DOUBLE * overutilized_zone_flag::INT::DOUBLE"
+                        + " + 0.25::DOUBLE * " + _ratio_sql("avg_utilization_pct", "100.0::DOUBLE")
+                        + " + 0.25::DOUBLE * (least(overutilized_zone_flag::INT + premium_zone_slow_mover_flag::INT, 2)::DOUBLE / 2.0))")}
+               AS opportunity_score,
+           overutilized_zone_flag OR premium_zone_slow_mover_flag AS flag
+    FROM zone_diagnostics),
+all_scores AS (
+    SELECT *, 0 AS action_idx FROM far_raw UNION ALL SELECT *, 1 FROM slow_raw UNION ALL SELECT *, 2 FROM zone_raw),
+scores AS (
+    SELECT row_number() OVER (ORDER BY opportunity_score DESC, action_idx, entity_id)::BIGINT AS rank,
+           entity_type, entity_id, candidate_action, opportunity_score,
+           CASE WHEN opportunity_score >= 70 THEN 'high' WHEN opportunity_score >= 40 THEN 'medium' ELSE 'low' END
+               AS priority
+    FROM all_scores),
+queue AS (
+    SELECT row_number() OVER (ORDER BY opportunity_score DESC, entity_type, entity_id, candidate_action)::BIGINT
+               AS queue_position, entity_type, entity_id, candidate_action, opportunity_score, priority
+    FROM scores WHERE opportunity_score >= 1)"""
+
+
+def _with_scores(select: str) -> str:
+    from slotwise.operators.diagnostics import DIAGNOSTIC_CTES
+    from slotwise.operators.features import FEATURE_CTES
+
+    return f"WITH {FEATURE_CTES},{DIAGNOSTIC_CTES},{SCORE_CTES} {select}"
+
+
+def _score_select(table: str) -> str:
+    return f"""SELECT entity_type, entity_id, candidate_action, opportunity_score,
+       CASE WHEN opportunity_score >= 70 THEN 'high' WHEN opportunity_score >= 40 THEN 'medium' ELSE 'low' END
+           AS priority
+       FROM {table}"""
+
+
+# The free-text `reason` column is left out of these statements.
+FAR_FAST_MOVER_SCORES_SQL = _with_scores(_score_select("far_raw"))
+SLOW_MOVER_SCORES_SQL = _with_scores(_score_select("slow_raw"))
+ZONE_PRESSURE_SCORES_SQL = _with_scores(_score_select("zone_raw"))
+OPPORTUNITY_SCORES_SQL = _with_scores("SELECT * FROM scores")
+PRIORITY_QUEUE_SQL = _with_scores("SELECT * FROM queue")
+SCORING_SUMMARY_SQL = _with_scores(
+    """SELECT 'total_scored_opportunities' AS metric, (SELECT count(*) FROM scores)::DOUBLE AS value
+       UNION ALL SELECT 'queued_opportunities', (SELECT count(*) FROM queue)::DOUBLE
+       UNION ALL SELECT 'high_priority_opportunities', (SELECT count(*) FROM scores WHERE priority = 'high')::DOUBLE
+       UNION ALL SELECT 'medium_priority_opportunities',
+                        (SELECT count(*) FROM scores WHERE priority = 'medium')::DOUBLE
+       UNION ALL SELECT 'low_priority_opportunities', (SELECT count(*) FROM scores WHERE priority = 'low')::DOUBLE
+       UNION ALL SELECT 'max_opportunity_score', (SELECT max(opportunity_score) FROM scores)
+       UNION ALL SELECT 'mean_opportunity_score', (SELECT avg(opportunity_score) FROM scores)"""
+)
