@@ -28,6 +28,15 @@ from slotwise.operators.assignment import first_moves
 from slotwise.sources.tables import location_master
 
 
+# Distances are summed as decimals: the result does not depend on the order in
+# which partitions add up, and equal totals compare equal when ranking.
+EXACT = "decimal(38,9)"
+
+
+def exact_sum(c):
+    return F.coalesce(F.sum(c.cast(EXACT)), F.lit(0).cast(EXACT))
+
+
 def sku_primary_zone(inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone holding most units of each stocked SKU (ties: smallest zone id)."""
     loc = location_master(locations).select("location_id", "zone_id").filter(F.col("zone_id").isNotNull())
@@ -101,20 +110,21 @@ def order_travel(
     agg = joined.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("line_count"),
         F.count_if(~F.coalesce(F.col("placed"), F.lit(False))).cast("bigint").alias("unplaced_lines"),
-        F.coalesce(F.sum("current_m"), F.lit(0.0)).alias("distance_current_m"),
-        F.coalesce(F.sum("planned_m"), F.lit(0.0)).alias("distance_optimized_m"),
+        exact_sum(F.col("current_m")).alias("_cur"),
+        exact_sum(F.col("planned_m")).alias("_opt"),
     )
-    cur = F.col("distance_current_m")
-    opt = F.col("distance_optimized_m")
-    saved = F.greatest(cur - opt, F.lit(0.0))
+    # Differences are taken on the exact sums, so equal savings compare equal.
+    saved_exact = F.greatest(F.col("_cur") - F.col("_opt"), F.lit(0).cast(EXACT))
+    cur = F.col("_cur").cast("double")
+    saved = saved_exact.cast("double")
     cols = [
         "order_id",
         "line_count",
         *(["unplaced_lines"] if with_unplaced else []),
-        "distance_current_m",
-        "distance_optimized_m",
+        cur.alias("distance_current_m"),
+        F.col("_opt").cast("double").alias("distance_optimized_m"),
         saved.alias("distance_saved_m"),
-        (cur - opt).alias("net_change_m"),
+        (F.col("_cur") - F.col("_opt")).cast("double").alias("net_change_m"),
         (saved * config.travel_overhead_factor / config.walking_speed_mps).alias("time_saved_s"),
         F.when(cur > 0, round_half_even(saved / cur * 100.0, 2)).otherwise(F.lit(0.0)).alias("distance_improvement_pct"),
     ]
@@ -147,7 +157,7 @@ def travel_current_only(order_lines: DataFrame, primary: DataFrame) -> DataFrame
         .select("order_id", "sku_id")
         .join(lookup, "sku_id", "left")
         .groupBy("order_id")
-        .agg(F.coalesce(F.sum("current_m"), F.lit(0.0)).alias("d"))
+        .agg(exact_sum(F.col("current_m")).cast("double").alias("d"))
     )
     return per_order.agg(
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
@@ -405,3 +415,184 @@ def impact_report(summary: DataFrame, balance: DataFrame, overall_throughput: Da
             text = F.when(has_plan, text)
         rows.append(F.struct(F.lit(m).alias("metric"), v.alias("value"), text.alias("value_text")))
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the impact tables under the classic convention
+# (SKUs a plan leaves alone add 0 after it), for the plan whose id sorts first.
+
+IMPACT_CTES = """
+loc_master AS (
+    SELECT location_id, zone_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY zone_id NULLS FIRST) AS rn
+        FROM locations WHERE location_id IS NOT NULL) WHERE rn = 1),
+primary_units AS (
+    SELECT i.sku_id, l.zone_id, coalesce(sum(i.units_on_hand), 0) AS units
+    FROM inventory i JOIN loc_master l ON l.location_id = i.location_id
+    WHERE i.sku_id IS NOT NULL AND l.zone_id IS NOT NULL GROUP BY i.sku_id, l.zone_id),
+primary_zone AS (
+    SELECT p.sku_id, p.zone_id, p.units::BIGINT AS units_in_zone, z.distance_to_dispatch
+    FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY units DESC, zone_id) AS rn FROM primary_units) p
+    LEFT JOIN zones z ON z.zone_id = p.zone_id WHERE p.rn = 1),
+targets_all AS (
+    SELECT t.plan_id, t.sku_id, t.target_zone_id, t.assignment_rank, z.distance_to_dispatch
+    FROM (SELECT *, row_number() OVER (PARTITION BY plan_id, sku_id ORDER BY assignment_rank, target_zone_id) AS rn
+          FROM layout_proposals WHERE target_zone_id IS NOT NULL) t
+    LEFT JOIN zones z ON z.zone_id = t.target_zone_id WHERE t.rn = 1),
+targets AS (SELECT * FROM targets_all WHERE plan_id = (SELECT min(plan_id) FROM layout_proposals)),
+travel_raw AS (
+    SELECT ol.order_id, count(*)::BIGINT AS line_count,
+           count(*) FILTER (WHERE p.sku_id IS NULL)::BIGINT AS unplaced_lines,
+           coalesce(sum(p.distance_to_dispatch::DECIMAL(38, 9)), 0)::DOUBLE AS cur,
+           coalesce(sum(t.distance_to_dispatch::DECIMAL(38, 9)), 0)::DOUBLE AS opt,
+           coalesce(sum(CASE WHEN t.distance_to_dispatch IS NOT NULL THEN t.distance_to_dispatch
+                             ELSE coalesce(p.distance_to_dispatch, 0.0) END::DECIMAL(38, 9)), 0)::DOUBLE AS opt_stay,
+           coalesce(sum(p.distance_to_dispatch::DECIMAL(38, 9)), 0)
+               - coalesce(sum(t.distance_to_dispatch::DECIMAL(38, 9)), 0) AS net_exact,
+           coalesce(sum(p.distance_to_dispatch::DECIMAL(38, 9)), 0)
+               - coalesce(sum(CASE WHEN t.distance_to_dispatch IS NOT NULL THEN t.distance_to_dispatch
+                                   ELSE coalesce(p.distance_to_dispatch, 0.0) END::DECIMAL(38, 9)), 0) AS net_stay
+    FROM order_lines ol
+    LEFT JOIN primary_zone p ON p.sku_id = ol.sku_id
+    LEFT JOIN targets t ON t.sku_id = ol.sku_id
+    WHERE ol.order_id IS NOT NULL GROUP BY ol.order_id),
+order_travel AS (
+    SELECT order_id, line_count, cur AS distance_current_m, opt AS distance_optimized_m,
+           greatest(net_exact, 0)::DOUBLE AS distance_saved_m, net_exact::DOUBLE AS net_change_m,
+           greatest(net_exact, 0)::DOUBLE * 1.3::DOUBLE / 1.0::DOUBLE AS time_saved_s,
+           CASE WHEN cur > 0 THEN round_even(greatest(net_exact, 0)::DOUBLE / cur * 100.0 * 100.0, 0) / 100.0
+                ELSE 0.0 END AS distance_improvement_pct
+    FROM travel_raw),
+travel_summary AS (
+    SELECT count(*)::BIGINT AS order_count,
+           round_even(coalesce(sum(distance_current_m), 0.0) * 100.0, 0) / 100.0 AS total_distance_current_m,
+           round_even(coalesce(sum(distance_optimized_m), 0.0) * 100.0, 0) / 100.0 AS total_distance_optimized_m,
+           round_even(coalesce(sum(distance_saved_m), 0.0) * 100.0, 0) / 100.0 AS total_distance_saved_m,
+           round_even(coalesce(sum(time_saved_s), 0.0) * 100.0, 0) / 100.0 AS total_time_saved_s,
+           round_even(avg(distance_current_m) * 100.0, 0) / 100.0 AS mean_distance_current_m,
+           round_even(avg(distance_optimized_m) * 100.0, 0) / 100.0 AS mean_distance_optimized_m,
+           round_even(avg(distance_improvement_pct) * 100.0, 0) / 100.0 AS mean_improvement_pct,
+           count(*) FILTER (WHERE distance_saved_m > 0)::BIGINT AS orders_improved
+    FROM order_travel),
+picks AS (SELECT sku_id, count(*) AS picks FROM order_lines WHERE sku_id IS NOT NULL GROUP BY sku_id),
+cur_picks AS (
+    SELECT p.zone_id, sum(k.picks) AS picks_current FROM picks k JOIN primary_zone p ON p.sku_id = k.sku_id
+    GROUP BY p.zone_id),
+opt_picks AS (
+    SELECT t.target_zone_id AS zone_id, sum(k.picks) AS picks_optimized
+    FROM picks k JOIN targets t ON t.sku_id = k.sku_id GROUP BY t.target_zone_id),
+zone_workload AS (
+    SELECT zone_id, pc AS picks_current, po AS picks_optimized, po - pc AS pick_change,
+           CASE WHEN pc <> 0 THEN round_even((po - pc)::DOUBLE / pc * 100.0 * 100.0, 0) / 100.0 END
+               AS pick_change_pct
+    FROM (SELECT coalesce(c.zone_id, o.zone_id) AS zone_id, coalesce(c.picks_current, 0)::BIGINT AS pc,
+                 coalesce(o.picks_optimized, 0)::BIGINT AS po
+          FROM cur_picks c FULL JOIN opt_picks o ON o.zone_id = c.zone_id)
+    WHERE pc <> 0 OR po <> 0),
+gini_parts AS (
+    SELECT count(*) AS n, sum(picks_current) AS sc, sum(picks_optimized) AS so,
+           sum(rc * picks_current) AS wc, sum(ro * picks_optimized) AS wo
+    FROM (SELECT *, row_number() OVER (ORDER BY picks_current) AS rc,
+                    row_number() OVER (ORDER BY picks_optimized) AS ro FROM zone_workload)),
+gini AS (
+    SELECT CASE WHEN n >= 2 AND sc > 0 THEN 2.0 * wc::DOUBLE / (n * sc::DOUBLE) - (n + 1)::DOUBLE / n ELSE 0.0 END
+               AS gc,
+           CASE WHEN n >= 2 AND so > 0 THEN 2.0 * wo::DOUBLE / (n * so::DOUBLE) - (n + 1)::DOUBLE / n ELSE 0.0 END
+               AS go
+    FROM gini_parts),
+workload_balance AS (
+    SELECT (SELECT count(*) FROM zone_workload)::BIGINT AS zone_count,
+           (SELECT coalesce(sum(picks_current), 0) FROM zone_workload)::BIGINT AS total_picks_current,
+           (SELECT coalesce(sum(picks_optimized), 0) FROM zone_workload)::BIGINT AS total_picks_optimized,
+           (SELECT count(*) FROM zone_workload WHERE pick_change <> 0)::BIGINT AS zones_changed,
+           round_even(gc * 10000.0, 0) / 10000.0 AS gini_current,
+           round_even(go * 10000.0, 0) / 10000.0 AS gini_optimized,
+           round_even((go - gc) * 10000.0, 0) / 10000.0 AS gini_change,
+           go < gc AS balance_improved
+    FROM gini),
+headers AS (SELECT DISTINCT order_id, order_date, channel FROM outbound_orders WHERE order_id IS NOT NULL),
+multipliers AS (
+    SELECT * FROM (VALUES ('optimistic', 1.15::DOUBLE), ('balanced', 1.08::DOUBLE),
+                          ('conservative', 1.03::DOUBLE)) AS m(scenario, m))"""
+
+
+def _throughput_sql(key: str, source: str) -> str:
+    return f"""
+    SELECT {key}, scenario, n::BIGINT AS order_count,
+           round_even(cur * 10.0, 0) / 10.0 AS orders_per_shift_current,
+           round_even(opt * 10.0, 0) / 10.0 AS orders_per_shift_optimized,
+           round_even((opt - cur) / cur * 100.0 * 100.0, 0) / 100.0 AS gain_pct,
+           scenario = 'balanced' AS recommended
+    FROM (
+        SELECT {key}, scenario, n, cur,
+               CASE WHEN r < 1 THEN cur / (1.0 - r) ELSE cur * 2.0 END AS opt
+        FROM (
+            SELECT g.*, m.scenario, m.m * (s / (s + 25.0 * n)) AS r,
+                   28800.0::DOUBLE * 0.8::DOUBLE / (s / n + 25.0) AS cur
+            FROM (SELECT {key}, coalesce(sum(time_saved_s), 0.0) AS s, count(*) AS n FROM {source}
+                  GROUP BY {key}) g, multipliers m))"""
+
+
+def _with_impact(select: str) -> str:
+    return f"WITH {IMPACT_CTES} {select}"
+
+
+SKU_PRIMARY_ZONE_SQL = _with_impact("SELECT * FROM primary_zone")
+SKU_TARGET_ZONE_SQL = _with_impact("SELECT * FROM targets_all")
+ORDER_TRAVEL_SQL = _with_impact("SELECT * FROM order_travel")
+ORDER_TRAVEL_KEEP_UNPLANNED_SQL = _with_impact(
+    """SELECT order_id, line_count, unplaced_lines, cur AS distance_current_m, opt_stay AS distance_optimized_m,
+              greatest(net_stay, 0)::DOUBLE AS distance_saved_m, net_stay::DOUBLE AS net_change_m,
+              greatest(net_stay, 0)::DOUBLE * 1.3::DOUBLE / 1.0::DOUBLE AS time_saved_s,
+              CASE WHEN cur > 0 THEN round_even(greatest(net_stay, 0)::DOUBLE / cur * 100.0 * 100.0, 0) / 100.0
+                   ELSE 0.0 END AS distance_improvement_pct
+       FROM travel_raw"""
+)
+TRAVEL_SUMMARY_SQL = _with_impact("SELECT * FROM travel_summary")
+TRAVEL_CURRENT_ONLY_SQL = _with_impact(
+    """SELECT count(*)::BIGINT AS order_count,
+              round_even(coalesce(sum(cur), 0.0) * 100.0, 0) / 100.0 AS total_distance_current_m,
+              round_even(avg(cur) * 100.0, 0) / 100.0 AS mean_distance_current_m
+       FROM travel_raw"""
+)
+UNPLACED_ORDER_LINES_SQL = _with_impact(
+    """SELECT ol.sku_id, count(*)::BIGINT AS line_count, coalesce(sum(ol.quantity), 0)::BIGINT AS total_quantity,
+              count(DISTINCT ol.order_id)::BIGINT AS order_count
+       FROM order_lines ol WHERE ol.sku_id IS NOT NULL
+            AND ol.sku_id NOT IN (SELECT sku_id FROM primary_zone)
+       GROUP BY ol.sku_id"""
+)
+ZONE_WORKLOAD_SQL = _with_impact("SELECT * FROM zone_workload")
+WORKLOAD_BALANCE_SQL = _with_impact("SELECT * FROM workload_balance")
+WORKLOAD_GINI_SQL = _with_impact(
+    """, plans AS (SELECT DISTINCT plan_id FROM layout_proposals),
+       opt_all AS (SELECT t.plan_id, t.target_zone_id AS zone_id, sum(k.picks) AS po
+                   FROM picks k JOIN targets_all t ON t.sku_id = k.sku_id GROUP BY t.plan_id, t.target_zone_id),
+       base AS (SELECT pl.plan_id, c.zone_id, c.picks_current AS pc FROM plans pl, cur_picks c),
+       wl AS (SELECT coalesce(b.plan_id, o.plan_id) AS plan_id, coalesce(b.zone_id, o.zone_id) AS zone_id,
+                     coalesce(b.pc, 0) AS pc, coalesce(o.po, 0) AS po
+              FROM base b FULL JOIN opt_all o ON o.plan_id = b.plan_id AND o.zone_id = b.zone_id),
+       parts AS (SELECT plan_id, count(*) AS n, sum(pc) AS sc, sum(po) AS so, sum(rc * pc) AS wc, sum(ro * po) AS wo
+                 FROM (SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY pc) AS rc,
+                                 row_number() OVER (PARTITION BY plan_id ORDER BY po) AS ro FROM wl)
+                 GROUP BY plan_id)
+       SELECT pl.plan_id, coalesce(n, 0)::BIGINT AS zone_count,
+              CASE WHEN n >= 2 AND sc > 0 THEN 2.0 * wc::DOUBLE / (n * sc::DOUBLE) - (n + 1)::DOUBLE / n ELSE 0.0 END
+                  AS gini_current,
+              CASE WHEN n >= 2 AND so > 0 THEN 2.0 * wo::DOUBLE / (n * so::DOUBLE) - (n + 1)::DOUBLE / n ELSE 0.0 END
+                  AS gini_optimized
+       FROM plans pl LEFT JOIN parts p ON p.plan_id = pl.plan_id"""
+)
+THROUGHPUT_BY_CHANNEL_SQL = _with_impact(
+    ", joined AS (SELECT t.*, h.channel FROM order_travel t JOIN headers h ON h.order_id = t.order_id) "
+    + _throughput_sql("channel", "joined")
+)
+THROUGHPUT_BY_MONTH_SQL = _with_impact(
+    ", joined AS (SELECT t.*, date_trunc('month', h.order_date)::DATE AS order_month FROM order_travel t "
+    "JOIN headers h ON h.order_id = t.order_id) " + _throughput_sql("order_month", "joined")
+)
+TOP_IMPROVED_ORDERS_SQL = _with_impact(
+    """SELECT row_number() OVER (ORDER BY distance_saved_m DESC, order_id)::BIGINT AS rank, order_id,
+              distance_current_m, distance_optimized_m, distance_saved_m, distance_improvement_pct
+       FROM order_travel ORDER BY distance_saved_m DESC, order_id LIMIT 100"""
+)

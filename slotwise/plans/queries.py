@@ -328,9 +328,8 @@ def travel_by_plan(spark, warehouse_dir):
     plans = ctx.proposals.select("plan_id").distinct()
     cur = ctx.primary.select("sku_id", F.coalesce(F.col("distance_to_dispatch"), F.lit(0.0)).alias("_c"))
     lines = ctx.lines.filter(F.col("order_id").isNotNull()).select("order_id", "sku_id")
-    per_order = lines.join(cur, "sku_id", "left").groupBy("order_id").agg(
-        F.coalesce(F.sum("_c"), F.lit(0.0)).alias("_cur")
-    )
+    per_order = lines.join(cur, "sku_id", "left").groupBy("order_id").agg(im.exact_sum(F.col("_c")).alias("_cur_x"))
+    per_order = per_order.withColumn("_cur", F.col("_cur_x").cast("double"))
     totals = per_order.agg(
         F.count(F.lit(1)).alias("_n"),
         F.coalesce(F.sum("_cur"), F.lit(0.0)).alias("_cur_all"),
@@ -342,10 +341,11 @@ def travel_by_plan(spark, warehouse_dir):
     affected = (
         lines.join(moved, "sku_id")
         .groupBy("plan_id", "order_id")
-        .agg(F.sum("_t").alias("_opt"))
+        .agg(im.exact_sum(F.col("_t")).alias("_opt_x"))
         .join(per_order, "order_id")
+        .withColumn("_opt", F.col("_opt_x").cast("double"))
     )
-    saved = F.greatest(F.col("_cur") - F.col("_opt"), F.lit(0.0))
+    saved = F.greatest(F.col("_cur_x") - F.col("_opt_x"), F.lit(0).cast(im.EXACT)).cast("double")
     pct = F.when(F.col("_cur") > 0, im.round_half_even(saved / F.col("_cur") * 100.0, 2)).otherwise(F.lit(0.0))
     per_plan = affected.groupBy("plan_id").agg(
         F.sum("_cur").alias("_cur_aff"),
