@@ -72,3 +72,51 @@ def queue_kpis(queue: DataFrame) -> DataFrame:
         F.min_by("opportunity_score", "queue_position").alias("top_score"),
         F.count_if(F.col("opportunity_score") >= 80).cast("bigint").alias("scores_at_least_80"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the headline figures, on the stage CTEs.
+
+
+def _with_stages(select: str) -> str:
+    from slotwise.operators.scoring import _with_scores
+
+    return _with_scores(select)
+
+
+_ROW_MEAN = """CASE WHEN volume_utilization_pct IS NULL AND weight_utilization_pct IS NULL THEN NULL
+         ELSE (coalesce(volume_utilization_pct, 0.0) + coalesce(weight_utilization_pct, 0.0))
+              / ((volume_utilization_pct IS NOT NULL)::INT + (weight_utilization_pct IS NOT NULL)::INT) END"""
+
+WAREHOUSE_KPIS_SQL = _with_stages(
+    f"""SELECT (SELECT count(DISTINCT sku_id) FROM skus)::BIGINT AS sku_count,
+              (SELECT count(DISTINCT zone_id) FROM zones)::BIGINT AS zone_count,
+              (SELECT count(DISTINCT location_id) FROM locations)::BIGINT AS location_count,
+              (SELECT avg({_ROW_MEAN}) FROM location_util) AS mean_utilization_pct,
+              (SELECT count(*) FROM location_util WHERE over_capacity)::BIGINT AS over_capacity_locations,
+              (SELECT count(*) FROM location_util WHERE over_capacity) > 0 AS capacity_alert"""
+)
+TOP_UTILIZED_LOCATIONS_SQL = _with_stages(
+    f"""SELECT row_number() OVER (ORDER BY u DESC, location_id)::BIGINT AS rank, location_id, zone_id,
+              volume_utilization_pct, weight_utilization_pct, u AS avg_utilization_pct
+       FROM (SELECT *, {_ROW_MEAN} AS u FROM location_util) WHERE u IS NOT NULL
+       ORDER BY u DESC, location_id LIMIT 25"""
+)
+ZONE_CAPACITY_ALERTS_SQL = _with_stages(
+    """SELECT zone_id, zone_type, avg_volume_util_pct, avg_weight_util_pct, location_count,
+              over_capacity_location_count FROM zone_util WHERE over_capacity_location_count > 0"""
+)
+FINDING_COUNTS_SQL = _with_stages(
+    """SELECT (a + b + c)::BIGINT AS total_findings, a::BIGINT AS far_fast_movers, b::BIGINT AS slow_movers_in_premium,
+              c::BIGINT AS zones_over_capacity
+       FROM (SELECT (SELECT count(*) FROM sku_diagnostics WHERE high_demand_poor_placement_flag) AS a,
+                    (SELECT count(*) FROM sku_diagnostics WHERE low_demand_premium_zone_flag) AS b,
+                    (SELECT count(*) FROM zone_diagnostics WHERE over_capacity_location_count > 0) AS c)"""
+)
+QUEUE_KPIS_SQL = _with_stages(
+    """SELECT count(*)::BIGINT AS queue_size, avg(opportunity_score) AS mean_score,
+              arg_min(entity_id, queue_position) AS top_entity_id,
+              arg_min(opportunity_score, queue_position) AS top_score,
+              count(*) FILTER (WHERE opportunity_score >= 80)::BIGINT AS scores_at_least_80
+       FROM queue"""
+)

@@ -340,3 +340,139 @@ def table_profile(spark: SparkSession, base: str, names: list[str]) -> DataFrame
                 )
             )
     return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the contract checks, over views named after the
+# warehouse tables (orders are the `outbound_orders` view).
+
+
+def _contract_columns_sql() -> str:
+    from slotwise.sources.tables import FILE_NAMES
+
+    rows = [f"('{e}', '{FILE_NAMES[e]}', '{c}', {i})" for e, cols in CONTRACT.items() for i, (c, _) in enumerate(cols)]
+    return "(VALUES " + ", ".join(rows) + ") AS c(entity, tbl, column_name, pos)"
+
+
+def _not_null_sql() -> str:
+    from slotwise.sources.tables import FILE_NAMES
+
+    parts = []
+    for entity, cols in CONTRACT.items():
+        for c, t in cols:
+            if c in NULLABLE[entity]:
+                continue
+            cond = f"{c} IS NULL OR isnan({c})" if t == "double" else f"{c} IS NULL"
+            parts.append(
+                f"SELECT '{entity}' AS entity, '{c}' AS column_name, "
+                f"count(*) FILTER (WHERE {cond})::BIGINT AS null_count FROM {FILE_NAMES[entity]}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _unique_sql() -> str:
+    from slotwise.sources.tables import FILE_NAMES
+
+    parts = []
+    for entity, key in PRIMARY_KEYS:
+        parts.append(
+            f"SELECT '{entity}' AS entity, '{key}' AS column_name, (sum(n) - count(*))::BIGINT AS duplicate_rows, "
+            f"count(*) FILTER (WHERE n > 1)::BIGINT AS duplicate_keys "
+            f"FROM (SELECT {key}, count(*) AS n FROM {FILE_NAMES[entity]} GROUP BY {key})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+def _range_sql() -> str:
+    from slotwise.sources.tables import FILE_NAMES
+
+    ops = {"gt_zero": "<= 0", "ge_zero": "< 0", "ge_one": "< 1"}
+    return " UNION ALL ".join(
+        f"SELECT '{e}' AS entity, '{c}' AS column_name, '{r}' AS rule, "
+        f"count(*) FILTER (WHERE {c} {ops[r]})::BIGINT AS violations FROM {FILE_NAMES[e]}"
+        for e, c, r in RANGE_RULES
+    )
+
+
+def _fk_sql() -> str:
+    from slotwise.sources.tables import FILE_NAMES
+
+    return " UNION ALL ".join(
+        f"SELECT '{child}' AS child, '{col}' AS column_name, '{parent}' AS parent, "
+        f"count(*) FILTER (WHERE x.{col} IS NULL OR x.{col} NOT IN "
+        f"(SELECT {pcol} FROM {FILE_NAMES[parent]} WHERE {pcol} IS NOT NULL))::BIGINT AS orphan_rows, "
+        f"count(DISTINCT x.{col}) FILTER (WHERE x.{col} NOT IN "
+        f"(SELECT {pcol} FROM {FILE_NAMES[parent]} WHERE {pcol} IS NOT NULL))::BIGINT AS distinct_orphans "
+        f"FROM {FILE_NAMES[child]} x"
+        for child, col, parent, pcol in FOREIGN_KEYS
+    )
+
+
+REQUIRED_COLUMNS_CHECK_SQL = (
+    "SELECT c.entity, c.column_name, EXISTS (SELECT 1 FROM information_schema.columns i "
+    "WHERE i.table_name = c.tbl AND i.column_name = c.column_name) AS present FROM " + _contract_columns_sql()
+)
+NOT_NULL_CHECK_SQL = _not_null_sql()
+UNIQUE_KEY_CHECK_SQL = _unique_sql()
+RANGE_CHECK_SQL = _range_sql()
+ROTATION_DOMAIN_CHECK_SQL = """
+SELECT rotation_class, count(*)::BIGINT AS violations FROM skus
+WHERE rotation_class IS NULL OR rotation_class NOT IN ('A', 'B', 'C', 'D') GROUP BY rotation_class"""
+FOREIGN_KEY_CHECK_SQL = _fk_sql()
+TYPE_COERCION_CHECK_SQL = f"""
+SELECT 'units_on_hand' AS column_name, 'bigint' AS target_type,
+       count(*) FILTER (WHERE units_on_hand IS NOT NULL
+                        AND NOT regexp_full_match(trim(units_on_hand), '{INTEGER_PATTERN[1:-1]}'))::BIGINT AS bad_values
+FROM inventory_uploads
+UNION ALL
+SELECT 'occupied_volume', 'double',
+       count(*) FILTER (WHERE occupied_volume IS NOT NULL
+                        AND NOT regexp_full_match(trim(occupied_volume), '{DECIMAL_PATTERN[1:-1]}'))::BIGINT
+FROM inventory_uploads
+UNION ALL
+SELECT 'occupied_weight', 'double',
+       count(*) FILTER (WHERE occupied_weight IS NOT NULL
+                        AND NOT regexp_full_match(trim(occupied_weight), '{DECIMAL_PATTERN[1:-1]}'))::BIGINT
+FROM inventory_uploads"""
+WAREHOUSE_VIOLATIONS_SQL = f"""
+WITH req AS ({REQUIRED_COLUMNS_CHECK_SQL}), nn AS ({NOT_NULL_CHECK_SQL}), uq AS ({UNIQUE_KEY_CHECK_SQL}),
+     rg AS ({RANGE_CHECK_SQL}), fk AS ({FOREIGN_KEY_CHECK_SQL})
+SELECT entity, 'required_column' AS rule, column_name, (NOT present)::INT::BIGINT AS violations FROM req
+UNION ALL SELECT entity, 'not_null', column_name, null_count FROM nn
+UNION ALL SELECT entity, 'unique', column_name, duplicate_rows FROM uq
+UNION ALL SELECT entity, rule, column_name, violations FROM rg
+UNION ALL SELECT child, 'foreign_key', column_name, orphan_rows FROM fk
+UNION ALL SELECT 'skus', 'rotation_domain', 'rotation_class',
+       (SELECT count(*) FROM skus WHERE rotation_class IS NULL OR rotation_class NOT IN ('A', 'B', 'C', 'D'))::BIGINT"""
+VALIDATION_SUMMARY_SQL = f"""
+SELECT entity, count(*) FILTER (WHERE violations > 0)::BIGINT AS failed_rules,
+       coalesce(sum(violations), 0)::BIGINT AS total_violations, count(*) FILTER (WHERE violations > 0) = 0 AS passed
+FROM ({WAREHOUSE_VIOLATIONS_SQL}) GROUP BY entity"""
+STOCK_UPLOAD_AUDIT_SQL = f"""
+WITH b AS (
+    SELECT batch_id,
+           sum((sku_id IS NULL)::INT + (location_id IS NULL)::INT + (units_on_hand IS NULL)::INT
+               + (occupied_volume IS NULL)::INT + (occupied_weight IS NULL)::INT)::BIGINT AS missing_value,
+           sum((units_on_hand IS NOT NULL AND NOT regexp_full_match(trim(units_on_hand), '{DECIMAL_PATTERN[1:-1]}'))::INT
+               + (occupied_volume IS NOT NULL
+                  AND NOT regexp_full_match(trim(occupied_volume), '{DECIMAL_PATTERN[1:-1]}'))::INT
+               + (occupied_weight IS NOT NULL
+                  AND NOT regexp_full_match(trim(occupied_weight), '{DECIMAL_PATTERN[1:-1]}'))::INT)::BIGINT
+               AS non_numeric,
+           sum((units_on_hand IS NOT NULL AND regexp_full_match(trim(units_on_hand), '{DECIMAL_PATTERN[1:-1]}')
+                AND coalesce(TRY_CAST(trim(units_on_hand) AS DOUBLE)
+                             <> round_even(TRY_CAST(trim(units_on_hand) AS DOUBLE), 0), false))::INT)::BIGINT
+               AS fractional_integer,
+           max((remarks IS NOT NULL)::INT)::BIGINT AS extra_column
+    FROM inventory_uploads GROUP BY batch_id),
+u AS (
+    SELECT batch_id, count(DISTINCT sku_id)::BIGINT AS unknown_sku FROM inventory_uploads
+    WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM skus WHERE sku_id IS NOT NULL)
+    GROUP BY batch_id),
+w AS (SELECT b.*, coalesce(u.unknown_sku, 0)::BIGINT AS unknown_sku FROM b LEFT JOIN u ON u.batch_id = b.batch_id)
+SELECT batch_id, rule, severity, violations, (missing_value = 0 AND unknown_sku = 0) AS batch_passed FROM (
+    SELECT *, 'missing_value' AS rule, 'error' AS severity, missing_value AS violations FROM w
+    UNION ALL SELECT *, 'non_numeric', 'warning', non_numeric FROM w
+    UNION ALL SELECT *, 'fractional_integer', 'warning', fractional_integer FROM w
+    UNION ALL SELECT *, 'unknown_sku', 'error', unknown_sku FROM w
+    UNION ALL SELECT *, 'extra_column', 'warning', extra_column FROM w)"""
