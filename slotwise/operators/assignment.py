@@ -571,3 +571,94 @@ def lens_cost_matrix(
         "target_zone_slot",
         round_half_even(cost, 6).alias("assignment_cost"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the assignment stage, on the scenario CTEs. The
+# greedy statement is the sequential rule itself, one accepted pair per step.
+
+ASSIGNMENT_CTES = """
+cand AS (
+    SELECT entity_id AS sku_id, candidate_action, opportunity_score, queue_position
+    FROM (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY opportunity_score DESC, queue_position) AS rn
+          FROM queue WHERE entity_type = 'sku')
+    WHERE rn = 1
+    ORDER BY opportunity_score DESC, queue_position, entity_id LIMIT 12),
+best_scen AS (
+    SELECT entity_id AS sku_id, max(coalesce(scenario_weighted_score, 0.0)) AS best_scenario_score
+    FROM comparison WHERE entity_type = 'sku' GROUP BY entity_id),
+ctx AS (
+    SELECT c.sku_id, m.rotation_class, coalesce(d.total_demand::DOUBLE, m.avg_daily_demand) AS demand,
+           c.opportunity_score, coalesce(b.best_scenario_score, c.opportunity_score) AS scenario_score
+    FROM cand c LEFT JOIN sku_master m ON m.sku_id = c.sku_id
+    LEFT JOIN sku_diagnostics d ON d.sku_id = c.sku_id LEFT JOIN best_scen b ON b.sku_id = c.sku_id),
+slot_zone AS (
+    SELECT z.zone_id, least(greatest(coalesce(d.avg_utilization_pct, 0.0) / 100.0, 0.0), 1.0) AS pressure
+    FROM zones z LEFT JOIN zone_diagnostics d ON d.zone_id = z.zone_id),
+slots AS (
+    SELECT zone_id, s.slot_number::BIGINT AS slot_number, zone_id || '-' || s.slot_number AS target_zone_slot, pressure
+    FROM slot_zone, LATERAL (SELECT unnest(range(1, ceil(greatest(1.0 - pressure, 0.05::DOUBLE) * 3)::BIGINT + 1))
+                             AS slot_number) s),
+zstats AS (
+    SELECT min(distance_to_dispatch) AS dmin, max(distance_to_dispatch) AS dmax,
+           min(priority_level)::DOUBLE AS pmin, max(priority_level)::DOUBLE AS pmax FROM zones),
+zacc AS (
+    SELECT z.zone_id,
+           ((CASE WHEN dmax = dmin THEN 0.0 ELSE (coalesce(distance_to_dispatch, 0.0) - dmin) / (dmax - dmin) END)
+            + (CASE WHEN pmax = pmin THEN 0.0
+                    ELSE (coalesce(priority_level::DOUBLE, 0.0) - pmin) / (pmax - pmin) END)) / 2.0 AS z
+    FROM zones z, zstats),
+cstats AS (SELECT max(coalesce(demand, 0.0)) AS dm, max(coalesce(scenario_score, 0.0)) AS sm FROM ctx),
+costs AS (
+    SELECT x.sku_id, s.zone_id AS target_zone_id, s.target_zone_slot, s.slot_number,
+           round_even((0.35::DOUBLE * x.d * a.z + 0.15::DOUBLE * (1.0 - x.d) * (1.0 - a.z)
+                       + 0.20::DOUBLE * s.pressure + 0.20::DOUBLE * (1.0 - x.opportunity_score / 100.0)
+                       + 0.10::DOUBLE * (1.0 - x.s)) * 1000000.0, 0) / 1000000.0 AS assignment_cost
+    FROM (SELECT ctx.*, CASE WHEN dm <= 0 THEN 0.0 ELSE least(greatest(coalesce(demand, 0.0) / dm, 0.0), 1.0) END AS d,
+                 CASE WHEN sm <= 0 THEN 0.0 ELSE least(greatest(coalesce(scenario_score, 0.0) / sm, 0.0), 1.0) END AS s
+          FROM ctx, cstats) x, slots s JOIN zacc a ON a.zone_id = s.zone_id),
+greedy AS (
+    SELECT 0 AS step, []::VARCHAR[] AS used_skus, []::VARCHAR[] AS used_slots, NULL::VARCHAR AS sku_id,
+           NULL::VARCHAR AS target_zone_id, NULL::VARCHAR AS target_zone_slot, NULL::DOUBLE AS assignment_cost
+    UNION ALL
+    SELECT * FROM (
+        SELECT g.step + 1, list_append(g.used_skus, c.sku_id), list_append(g.used_slots, c.target_zone_slot),
+               c.sku_id, c.target_zone_id, c.target_zone_slot, c.assignment_cost
+        FROM greedy g, costs c
+        WHERE NOT list_contains(g.used_skus, c.sku_id) AND NOT list_contains(g.used_slots, c.target_zone_slot)
+        QUALIFY row_number() OVER (PARTITION BY g.step
+                                   ORDER BY c.assignment_cost, c.sku_id, c.target_zone_id, c.slot_number) = 1)),
+assignments AS (
+    SELECT g.step::BIGINT AS assignment_rank, g.sku_id, g.target_zone_id, g.target_zone_slot, g.assignment_cost,
+           c.opportunity_score, c.candidate_action, 'greedy' AS solver_method
+    FROM greedy g JOIN cand c ON c.sku_id = g.sku_id WHERE g.step > 0)"""
+
+
+def _with_assignment(select: str) -> str:
+    from slotwise.operators.scenarios import _with_scenarios
+
+    return "WITH RECURSIVE" + _with_scenarios(f", {ASSIGNMENT_CTES} {select}")[len("WITH"):]
+
+
+CANDIDATE_SKUS_SQL = _with_assignment("SELECT * FROM cand")
+BEST_SCENARIO_SCORE_SQL = _with_assignment("SELECT * FROM best_scen")
+CANDIDATE_CONTEXT_SQL = _with_assignment("SELECT * FROM ctx")
+ZONE_SLOTS_SQL = _with_assignment("SELECT * FROM slots")
+ASSIGNMENT_COST_MATRIX_SQL = _with_assignment(
+    "SELECT sku_id, target_zone_id, target_zone_slot, assignment_cost FROM costs"
+)
+ASSIGN_GREEDY_SQL = _with_assignment("SELECT * FROM assignments")
+ASSIGNMENT_SUMMARY_SQL = _with_assignment(
+    """SELECT (SELECT count(DISTINCT sku_id) FROM assignments)::BIGINT AS assigned_skus,
+              (SELECT count(*) FROM costs)::BIGINT AS cost_rows,
+              (SELECT count(DISTINCT target_zone_slot) FROM costs)::BIGINT AS candidate_slots,
+              (SELECT count(DISTINCT target_zone_id) FROM assignments)::BIGINT AS zones_used,
+              (SELECT round_even(sum(assignment_cost) * 1000000.0, 0) / 1000000.0 FROM assignments) AS total_cost,
+              (SELECT round_even(avg(assignment_cost) * 1000000.0, 0) / 1000000.0 FROM assignments) AS mean_cost,
+              'greedy' AS solver_method"""
+)
+ASSIGNMENTS_PER_ZONE_SQL = """
+SELECT plan_id, target_zone_id, count(DISTINCT sku_id)::BIGINT AS sku_count
+FROM (SELECT *, row_number() OVER (PARTITION BY plan_id, sku_id ORDER BY assignment_rank, target_zone_id) AS rn
+      FROM layout_proposals WHERE target_zone_id IS NOT NULL)
+WHERE rn = 1 GROUP BY plan_id, target_zone_id"""
