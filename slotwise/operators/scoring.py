@@ -169,6 +169,8 @@ def _finish_sql(raw: str) -> str:
     return f"round_even(least(greatest({raw}, 0.0), 100.0) * 100.0, 0) / 100.0"
 
 
+_REASON_SQL = "(CASE WHEN coalesce({flag}, false) THEN 'diagnostic flag raised' ELSE 'no flag, supporting signals only' END)"
+
 SCORE_CTES = f"""
 far_raw AS (
     SELECT 'sku' AS entity_type, d.sku_id AS entity_id, 'review_high_demand_far_sku' AS candidate_action,
@@ -176,14 +178,17 @@ far_raw AS (
                         + " + 0.25::DOUBLE * " + _ratio_sql("d.avg_distance_to_dispatch", "t.long_distance_threshold")
                         + " + 0.15::DOUBLE * " + _ratio_sql("d.avg_priority_level", "4.0::DOUBLE")
                         + " + 0.25::DOUBLE * d.high_demand_poor_placement_flag::INT::DOUBLE)")} AS opportunity_score,
-           d.high_demand_poor_placement_flag AS flag
+           d.high_demand_poor_placement_flag AS flag,
+           'High-demand SKU stored far or low: ' || {_REASON_SQL.format(flag="d.high_demand_poor_placement_flag")}
+               AS reason
     FROM sku_diagnostics d, thresholds t),
 slow_raw AS (
     SELECT 'sku' AS entity_type, sku_id AS entity_id, 'review_slow_mover_in_premium_zone' AS candidate_action,
            {_finish_sql("100.0 * (0.30::DOUBLE * ((is_low_demand_or_rotation::INT + low_demand_premium_zone_flag::INT)::DOUBLE / 2.0)"
                         + " + 0.25::DOUBLE * (1.0 - " + _ratio_sql("min_priority_level", "4.0::DOUBLE") + ")"
                         + " + 0.25::DOUBLE * (least(diagnostic_count, 2)::DOUBLE / 2.0))")} AS opportunity_score,
-           low_demand_premium_zone_flag AS flag
+           low_demand_premium_zone_flag AS flag,
+           'Slow mover in a premium zone: ' || {_REASON_SQL.format(flag="low_demand_premium_zone_flag")} AS reason
     FROM sku_diagnostics),
 zone_raw AS (
     SELECT 'zone' AS entity_type, zone_id AS entity_id, 'review_zone_capacity_pressure' AS candidate_action,
@@ -191,7 +196,9 @@ zone_raw AS (
                         + " + 0.25::DOUBLE * " + _ratio_sql("avg_utilization_pct", "100.0::DOUBLE")
                         + " + 0.25::DOUBLE * (least(overutilized_zone_flag::INT + premium_zone_slow_mover_flag::INT, 2)::DOUBLE / 2.0))")}
                AS opportunity_score,
-           overutilized_zone_flag OR premium_zone_slow_mover_flag AS flag
+           overutilized_zone_flag OR premium_zone_slow_mover_flag AS flag,
+           'Zone capacity pressure: '
+               || {_REASON_SQL.format(flag="(overutilized_zone_flag OR premium_zone_slow_mover_flag)")} AS reason
     FROM zone_diagnostics),
 all_scores AS (
     SELECT *, 0 AS action_idx FROM far_raw UNION ALL SELECT *, 1 FROM slow_raw UNION ALL SELECT *, 2 FROM zone_raw),
@@ -199,11 +206,11 @@ scores AS (
     SELECT row_number() OVER (ORDER BY opportunity_score DESC, action_idx, entity_id)::BIGINT AS rank,
            entity_type, entity_id, candidate_action, opportunity_score,
            CASE WHEN opportunity_score >= 70 THEN 'high' WHEN opportunity_score >= 40 THEN 'medium' ELSE 'low' END
-               AS priority
+               AS priority, reason
     FROM all_scores),
 queue AS (
     SELECT row_number() OVER (ORDER BY opportunity_score DESC, entity_type, entity_id, candidate_action)::BIGINT
-               AS queue_position, entity_type, entity_id, candidate_action, opportunity_score, priority
+               AS queue_position, entity_type, entity_id, candidate_action, opportunity_score, priority, reason
     FROM scores WHERE opportunity_score >= 1)"""
 
 
@@ -217,11 +224,10 @@ def _with_scores(select: str) -> str:
 def _score_select(table: str) -> str:
     return f"""SELECT entity_type, entity_id, candidate_action, opportunity_score,
        CASE WHEN opportunity_score >= 70 THEN 'high' WHEN opportunity_score >= 40 THEN 'medium' ELSE 'low' END
-           AS priority
+           AS priority, reason
        FROM {table}"""
 
 
-# The free-text `reason` column is left out of these statements.
 FAR_FAST_MOVER_SCORES_SQL = _with_scores(_score_select("far_raw"))
 SLOW_MOVER_SCORES_SQL = _with_scores(_score_select("slow_raw"))
 ZONE_PRESSURE_SCORES_SQL = _with_scores(_score_select("zone_raw"))

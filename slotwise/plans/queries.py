@@ -456,3 +456,47 @@ def finding_counts(spark, warehouse_dir):
 
 def queue_kpis(spark, warehouse_dir):
     return kp.queue_kpis(_plan(spark, warehouse_dir).priority_queue)
+
+
+# -- stage jobs ----------------------------------------------------------------------------
+
+
+def _run(spark, warehouse_dir, name: str, out_dir: str | None = None, plan_id: str | None = None):
+    from slotwise.plans.jobs import SlottingRun
+    from slotwise.session import scratch_path
+
+    return SlottingRun(spark, warehouse_dir, out_dir or scratch_path(spark, name), plan_id=plan_id)
+
+
+def load_and_validate_warehouse(spark, warehouse_dir, out_dir: str | None = None, stop_on_failure: bool = False):
+    """Violation table of the full contract; typed tables are written only when all rules pass."""
+    return _run(spark, warehouse_dir, "validation", out_dir).validation(stop_on_failure=stop_on_failure)
+
+
+def feature_build_job(spark, warehouse_dir, out_dir: str | None = None):
+    return _run(spark, warehouse_dir, "features", out_dir).features()
+
+
+def diagnostics_job(spark, warehouse_dir, out_dir: str | None = None):
+    return _run(spark, warehouse_dir, "diagnostics", out_dir).diagnostics()
+
+
+def scoring_job(spark, warehouse_dir, out_dir: str | None = None):
+    return _run(spark, warehouse_dir, "scoring", out_dir).scoring()
+
+
+def scenario_job(spark, warehouse_dir, out_dir: str | None = None):
+    return _run(spark, warehouse_dir, "scenarios", out_dir).scenarios()
+
+
+def assignment_job(spark, warehouse_dir, out_dir: str | None = None):
+    return _run(spark, warehouse_dir, "assignment", out_dir).assignment()
+
+
+def layout_impact_job(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None):
+    return _run(spark, warehouse_dir, "impact", out_dir, plan_id).impact()
+
+
+def slotting_full_run(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None):
+    """All stages in order; rerunning with the same `out_dir` resumes after the last completed stage."""
+    return _run(spark, warehouse_dir, "full-run", out_dir, plan_id).run_all()

@@ -9,7 +9,7 @@ from slotwise.operators import scoring as sc
 from slotwise.plans import queries as q
 from tests.conftest import assert_same_rows, duck
 
-SCORE_COLUMNS = ["entity_type", "entity_id", "candidate_action", "opportunity_score", "priority"]
+SCORE_COLUMNS = ["entity_type", "entity_id", "candidate_action", "opportunity_score", "priority", "reason"]
 
 CASES = [
     (q.far_fast_mover_scores, sc.FAR_FAST_MOVER_SCORES_SQL, SCORE_COLUMNS),
