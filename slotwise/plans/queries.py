@@ -500,3 +500,34 @@ def layout_impact_job(spark, warehouse_dir, out_dir: str | None = None, plan_id:
 def slotting_full_run(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None):
     """All stages in order; rerunning with the same `out_dir` resumes after the last completed stage."""
     return _run(spark, warehouse_dir, "full-run", out_dir, plan_id).run_all()
+
+
+# -- synthetic data -------------------------------------------------------------------------
+
+
+def synthetic_warehouse_generation(spark, warehouse_dir, out_dir: str | None = None, seed: int = 42):
+    """Generate a warehouse as large as the given one over its zone layout, write it, and
+    profile it: rows per table and contract rules failed (a sound generator fails none)."""
+    from slotwise.operators.generate import GenerationConfig, generate_warehouse
+    from slotwise.session import scratch_path
+    from slotwise.sources.tables import table_path
+
+    zones = read_entity(spark, warehouse_dir, "zones")
+    n_zones = max(zones.count(), 1)
+    cfg = GenerationConfig(
+        seed=seed,
+        skus=max(read_raw(spark, warehouse_dir, "skus").count(), 1),
+        locations_per_zone=max(read_raw(spark, warehouse_dir, "locations").count() // n_zones, 1),
+        orders=max(read_raw(spark, warehouse_dir, "outbound_orders").count(), 1),
+    )
+    out = out_dir or scratch_path(spark, "synthetic")
+    for name, df in generate_warehouse(spark, zones, cfg).items():
+        df.write.mode("overwrite").parquet(table_path(out, name))
+    profile = qa.table_profile(spark, out, list(WAREHOUSE_TABLES[:6]))
+    entity_of = F.when(F.col("table_name") == "outbound_orders", F.lit("orders")).otherwise(F.col("table_name"))
+    summary = validation_summary(spark, out)
+    return (
+        profile.withColumn("entity", entity_of)
+        .join(summary, "entity", "left")
+        .select("table_name", "row_count", "column_count", "failed_rules", "total_violations")
+    )
