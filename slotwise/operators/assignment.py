@@ -214,6 +214,9 @@ def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> Data
     Raises `AssignmentError` when slots are fewer than SKUs.
     """
     spark = costs.sparkSession
+    # The cost table is bounded by configuration (candidates x slots); one
+    # checkpoint keeps every round from recomputing the stages above it.
+    costs = costs.checkpoint(eager=True)
     slots = _slot_numbers(costs).checkpoint(eager=True)
     n_skus = costs.select("sku_id").distinct().count()
     caps = {
