@@ -596,3 +596,38 @@ TOP_IMPROVED_ORDERS_SQL = _with_impact(
               distance_current_m, distance_optimized_m, distance_saved_m, distance_improvement_pct
        FROM order_travel ORDER BY distance_saved_m DESC, order_id LIMIT 100"""
 )
+
+
+def _travel_by_plan_sql(opt_expr: str) -> str:
+    return f"""
+    , plans AS (SELECT DISTINCT plan_id FROM layout_proposals),
+    lines AS (
+        SELECT ol.order_id, ol.sku_id, coalesce(p.distance_to_dispatch, 0.0) AS c
+        FROM order_lines ol LEFT JOIN primary_zone p ON p.sku_id = ol.sku_id WHERE ol.order_id IS NOT NULL),
+    per AS (
+        SELECT pl.plan_id, l.order_id,
+               sum(l.c::DECIMAL(38, 9)) AS cur_x,
+               sum(({opt_expr})::DECIMAL(38, 9)) AS opt_x
+        FROM plans pl CROSS JOIN lines l
+        LEFT JOIN targets_all t ON t.plan_id = pl.plan_id AND t.sku_id = l.sku_id
+        GROUP BY pl.plan_id, l.order_id),
+    tr AS (
+        SELECT plan_id, cur_x::DOUBLE AS cur, opt_x::DOUBLE AS opt, greatest(cur_x - opt_x, 0)::DOUBLE AS saved FROM per)
+    SELECT pl.plan_id, coalesce(ps.n, 0)::BIGINT AS planned_skus, count(*)::BIGINT AS order_count,
+           round_even(sum(cur) * 100.0, 0) / 100.0 AS total_distance_current_m,
+           round_even(sum(opt) * 100.0, 0) / 100.0 AS total_distance_optimized_m,
+           round_even(sum(saved) * 100.0, 0) / 100.0 AS total_distance_saved_m,
+           round_even(sum(saved * 1.3::DOUBLE / 1.0::DOUBLE) * 100.0, 0) / 100.0 AS total_time_saved_s,
+           round_even(avg(CASE WHEN cur > 0 THEN round_even(saved / cur * 100.0 * 100.0, 0) / 100.0 ELSE 0.0 END)
+                      * 100.0, 0) / 100.0 AS mean_improvement_pct,
+           count(*) FILTER (WHERE saved > 0)::BIGINT AS orders_improved
+    FROM tr JOIN plans pl ON pl.plan_id = tr.plan_id
+    LEFT JOIN (SELECT plan_id, count(DISTINCT sku_id) AS n FROM targets_all GROUP BY plan_id) ps
+         ON ps.plan_id = pl.plan_id
+    GROUP BY pl.plan_id, ps.n"""
+
+
+TRAVEL_BY_PLAN_SQL = _with_impact(_travel_by_plan_sql("coalesce(t.distance_to_dispatch, 0.0)"))
+TRAVEL_BY_PLAN_KEEP_UNPLANNED_SQL = _with_impact(
+    _travel_by_plan_sql("CASE WHEN t.distance_to_dispatch IS NOT NULL THEN t.distance_to_dispatch ELSE l.c END")
+)
