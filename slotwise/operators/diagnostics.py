@@ -26,40 +26,33 @@ def sku_placement_summary(placement_rows: DataFrame) -> DataFrame:
     )
 
 
+def placed_features(features: DataFrame, placement_summary: DataFrame) -> DataFrame:
+    """Feature rows with their placement summary (null when unstocked)."""
+    return features.select("sku_id", "category", "rotation_class", "total_demand").join(
+        placement_summary, "sku_id", "left"
+    )
+
+
 def diagnostic_thresholds(
-    features: DataFrame,
-    placement_summary: DataFrame,
+    placed: DataFrame,
     config: DiagnosticConfig = DiagnosticConfig(),
     approximate: bool = False,
 ) -> DataFrame:
     """One row: high and low demand quantiles and the long-distance quantile.
 
-    Demand quantiles run over every SKU of the feature table; the distance
-    quantile over those SKUs that have a placement. With `approximate`, values
-    come from mergeable sketches instead of exact interpolation.
+    `placed` is `placed_features`: demand quantiles run over every SKU of the
+    feature table, the distance quantile over those with a placement (the
+    aggregate skips nulls). With `approximate`, values come from mergeable
+    sketches instead of exact interpolation.
     """
     q = approx_quantile if approximate else exact_quantile
-    demand = features.agg(
-        q(F.col("total_demand").cast("double"), config.high_demand_quantile).cast("double").alias(
-            "high_demand_threshold"
-        ),
-        q(F.col("total_demand").cast("double"), config.low_demand_quantile).cast("double").alias(
-            "low_demand_threshold"
-        ),
-    )
-    distance = (
-        features.select("sku_id")
-        .join(placement_summary.select("sku_id", "avg_distance_to_dispatch"), "sku_id")
-        .agg(
-            q(F.col("avg_distance_to_dispatch"), config.long_distance_quantile)
-            .cast("double")
-            .alias("_far")
-        )
-    )
-    return demand.crossJoin(distance).select(
-        "high_demand_threshold",
-        "low_demand_threshold",
-        F.coalesce(F.col("_far"), F.lit(0.0)).alias("long_distance_threshold"),
+    demand = F.col("total_demand").cast("double")
+    return placed.agg(
+        q(demand, config.high_demand_quantile).cast("double").alias("high_demand_threshold"),
+        q(demand, config.low_demand_quantile).cast("double").alias("low_demand_threshold"),
+        F.coalesce(
+            q(F.col("avg_distance_to_dispatch"), config.long_distance_quantile).cast("double"), F.lit(0.0)
+        ).alias("long_distance_threshold"),
     )
 
 
@@ -86,8 +79,7 @@ SKU_DIAGNOSTIC_COLUMNS = (
 
 
 def sku_diagnostics(
-    features: DataFrame,
-    placement_summary: DataFrame,
+    placed: DataFrame,
     thresholds: DataFrame,
     config: DiagnosticConfig = DiagnosticConfig(),
 ) -> DataFrame:
@@ -111,9 +103,7 @@ def sku_diagnostics(
     slow_premium = slow & premium
     count = (as_int(poor) + as_int(slow_premium)).cast("bigint")
     return (
-        features.select("sku_id", "category", "rotation_class", "total_demand")
-        .join(placement_summary, "sku_id", "left")
-        .crossJoin(F.broadcast(thresholds))
+        placed.crossJoin(F.broadcast(thresholds))
         .select(
             "sku_id",
             "category",

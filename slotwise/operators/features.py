@@ -108,7 +108,7 @@ def placement(inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> D
     broadcast; the location lookup is a keyed join that adaptive execution can
     turn into a broadcast when it is small.
     """
-    loc = location_master(locations).select("location_id", "zone_id")
+    loc = location_master(locations, ["zone_id"])
     zone_attrs = zones.select("zone_id", "zone_type", "priority_level", "distance_to_dispatch")
     return (
         inventory.select("sku_id", "location_id", "units_on_hand")
@@ -118,20 +118,29 @@ def placement(inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> D
     )
 
 
-def alignment_score(skus: DataFrame, demand: DataFrame, placement_rows: DataFrame) -> DataFrame:
-    """Per SKU: does demand match how near dispatch the SKU is stored?
+def feature_base(skus: DataFrame, demand: DataFrame, footprint: DataFrame, placement_rows: DataFrame) -> DataFrame:
+    """One row per SKU of the master with demand, footprint and mean placement distance.
 
-    x is the SKU's mean placement distance, filled with the median over placed
-    SKUs (999 if none is placed). Filling with the median leaves the median,
-    minimum and maximum unchanged, so one statistics pass serves both.
+    Built once and shared by the alignment statistics and the feature rows, so
+    the demand aggregate over the order lines runs once per plan.
     """
-    master = sku_master(skus).select("sku_id")
     dist = placement_rows.groupBy("sku_id").agg(F.avg("distance_to_dispatch").alias("_x"))
-    base = (
-        master.join(demand.select("sku_id", "total_demand"), "sku_id", "left")
+    return (
+        sku_master(skus)
+        .join(demand, "sku_id", "left")
+        .join(footprint, "sku_id", "left")
         .join(dist, "sku_id", "left")
         .withColumn("_d", F.coalesce(F.col("total_demand"), F.lit(0)).cast("bigint"))
     )
+
+
+def with_alignment(base: DataFrame) -> DataFrame:
+    """Add the alignment distance, flag and score to a feature base.
+
+    x is the SKU's mean placement distance, filled with the median over placed
+    SKUs (999 if none is placed). Filling with the median leaves the median,
+    minimum and maximum unchanged, so one statistics pass serves both.
+    """
     stats = base.agg(
         exact_quantile(F.col("_d"), 0.80).alias("_d_q80"),
         F.max("_d").alias("_d_max"),
@@ -149,14 +158,20 @@ def alignment_score(skus: DataFrame, demand: DataFrame, placement_rows: DataFram
         (F.col("_d") / F.col("_d_max") + 1.0 - (x - x_min) / (x_max - x_min)) / 2.0
     )
     return base.crossJoin(F.broadcast(stats)).select(
-        "sku_id",
-        F.col("_d").alias("total_demand"),
+        "*",
         x.alias("avg_distance"),
         ((F.col("_d") >= F.col("_d_q80")) & (x <= x_med)).alias("alignment_flag"),
         score.alias("alignment_score"),
     )
 
 
+def alignment_score(aligned: DataFrame) -> DataFrame:
+    """Per SKU: does demand match how near dispatch the SKU is stored?"""
+    return aligned.select(
+        "sku_id", F.col("_d").alias("total_demand"), "avg_distance", "alignment_flag", "alignment_score"
+    )
+
+
 SKU_FEATURE_COLUMNS = (
     "sku_id",
     "category",
@@ -174,33 +189,22 @@ SKU_FEATURE_COLUMNS = (
 )
 
 
-def sku_features(
-    skus: DataFrame,
-    demand: DataFrame,
-    footprint: DataFrame,
-    alignment: DataFrame,
-) -> DataFrame:
+def sku_features(aligned: DataFrame) -> DataFrame:
     """The wide per-SKU table: master attributes, demand, footprint and alignment."""
-    return (
-        sku_master(skus)
-        .join(demand, "sku_id", "left")
-        .join(footprint, "sku_id", "left")
-        .join(alignment.select("sku_id", "alignment_flag", "alignment_score"), "sku_id", "left")
-        .select(
-            "sku_id",
-            "category",
-            "subcategory",
-            "unit_volume",
-            "unit_weight",
-            "rotation_class",
-            "avg_daily_demand",
-            F.coalesce(F.col("total_demand"), F.lit(0)).cast("bigint").alias("total_demand"),
-            F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
-            F.coalesce(F.col("total_volume"), F.lit(0.0)).alias("total_volume"),
-            F.coalesce(F.col("total_weight"), F.lit(0.0)).alias("total_weight"),
-            "alignment_flag",
-            "alignment_score",
-        )
+    return aligned.select(
+        "sku_id",
+        "category",
+        "subcategory",
+        "unit_volume",
+        "unit_weight",
+        "rotation_class",
+        "avg_daily_demand",
+        F.col("_d").alias("total_demand"),
+        F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
+        F.coalesce(F.col("total_volume"), F.lit(0.0)).alias("total_volume"),
+        F.coalesce(F.col("total_weight"), F.lit(0.0)).alias("total_weight"),
+        "alignment_flag",
+        "alignment_score",
     )
 
 

@@ -39,7 +39,7 @@ def exact_sum(c):
 
 def sku_primary_zone(inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone holding most units of each stocked SKU (ties: smallest zone id)."""
-    loc = location_master(locations).select("location_id", "zone_id").filter(F.col("zone_id").isNotNull())
+    loc = location_master(locations, ["zone_id"]).filter(F.col("zone_id").isNotNull())
     per_zone = (
         inventory.filter(F.col("sku_id").isNotNull())
         .join(loc, "location_id")

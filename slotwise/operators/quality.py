@@ -211,29 +211,68 @@ def type_coercion(uploads: DataFrame) -> DataFrame:
 VIOLATION_SCHEMA = "entity string, rule string, column_name string, violations bigint"
 
 
+def _row_rule_columns(entity: str, df: DataFrame) -> list[tuple[str, str, Column]]:
+    """(rule, column, offending-row condition) for every row-level rule of `entity`."""
+    types = dict(df.dtypes)
+    rules = []
+    for c, _ in CONTRACT[entity]:
+        if c in types and c not in NULLABLE[entity]:
+            rules.append(("not_null", c, _null_or_nan(F.col(c), types[c])))
+    for e, c, r in RANGE_RULES:
+        if e == entity and c in types:
+            rules.append((r, c, F.coalesce(_breaks(F.col(c), r), F.lit(False))))
+    if entity == "skus" and "rotation_class" in types:
+        rules.append(
+            ("rotation_domain", "rotation_class", ~F.coalesce(F.col("rotation_class").isin(*ROTATION_CLASSES), F.lit(False)))
+        )
+    return rules
+
+
 def warehouse_violations(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
-    """Every contract rule over the six tables as (entity, rule, column_name, violations)."""
+    """Every contract rule over the six tables as (entity, rule, column_name, violations).
+
+    All row rules of one table (nulls, ranges, rotation domain) are counted in
+    a single aggregate pass over that table; key rules are one grouped
+    aggregate per key and foreign keys one anti join each.
+    """
     missing = [e for e in CONTRACT if tables.get(e) is None]
+    present = [e for e in CONTRACT if e not in missing]
     parts = [
-        required_columns(spark, tables)
-        .filter(F.col("entity").isin(*[e for e in CONTRACT if e not in missing]) if missing else F.lit(True))
-        .select("entity", F.lit("required_column").alias("rule"), "column_name", F.when(F.col("present"), 0).otherwise(1).cast("bigint").alias("violations")),
-        not_null_counts(spark, tables).select("entity", F.lit("not_null").alias("rule"), "column_name", F.col("null_count").alias("violations")),
-        unique_keys(spark, tables).select("entity", F.lit("unique").alias("rule"), "column_name", F.col("duplicate_rows").alias("violations")),
-        range_violations(spark, tables).select("entity", "rule", "column_name", "violations"),
-        foreign_keys(spark, tables).select(F.col("child").alias("entity"), F.lit("foreign_key").alias("rule"), "column_name", F.col("orphan_rows").alias("violations")),
+        required_columns(spark, {e: tables[e] for e in present})
+        .filter(F.col("entity").isin(*present))
+        .select(
+            "entity",
+            F.lit("required_column").alias("rule"),
+            "column_name",
+            F.when(F.col("present"), 0).otherwise(1).cast("bigint").alias("violations"),
+        )
     ]
-    skus = tables.get("skus")
-    if skus is not None and "rotation_class" in skus.columns:
+    for entity in present:
+        rules = _row_rule_columns(entity, tables[entity])
+        if not rules:
+            continue
+        names = [f"{r}__{c}" for r, c, _ in rules]
+        wide = tables[entity].agg(*[F.count_if(cond).cast("bigint").alias(n) for (_, _, cond), n in zip(rules, names)])
         parts.append(
-            rotation_domain(skus).agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations")).select(
-                F.lit("skus").alias("entity"), F.lit("rotation_domain").alias("rule"), F.lit("rotation_class").alias("column_name"), "violations"
+            wide.unpivot([], names, "_key", "violations").select(
+                F.lit(entity).alias("entity"),
+                F.split("_key", "__").getItem(0).alias("rule"),
+                F.split("_key", "__").getItem(1).alias("column_name"),
+                "violations",
             )
         )
-    if missing:
-        parts.append(
-            spark.createDataFrame([(e, "table_present", None, 1) for e in missing], VIOLATION_SCHEMA)
+    parts.append(
+        unique_keys(spark, tables).select(
+            "entity", F.lit("unique").alias("rule"), "column_name", F.col("duplicate_rows").alias("violations")
         )
+    )
+    parts.append(
+        foreign_keys(spark, tables).select(
+            F.col("child").alias("entity"), F.lit("foreign_key").alias("rule"), "column_name", F.col("orphan_rows").alias("violations")
+        )
+    )
+    if missing:
+        parts.append(spark.createDataFrame([(e, "table_present", None, 1) for e in missing], VIOLATION_SCHEMA))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -43,10 +43,7 @@ def is_on(flag: Column) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
-def far_fast_mover_scores(
-    sku_diag: DataFrame, thresholds: DataFrame, config: ScoringConfig = ScoringConfig()
-) -> DataFrame:
-    """Score each SKU for 'review high-demand SKU stored far'."""
+def _far_columns(config: ScoringConfig):
     flag = F.col("high_demand_poor_placement_flag")
     raw = F.lit(100.0) * (
         F.lit(config.demand_weight) * ratio(F.col("total_demand").cast("double"), F.col("high_demand_threshold"))
@@ -54,17 +51,10 @@ def far_fast_mover_scores(
         + F.lit(config.priority_weight) * ratio(F.col("avg_priority_level"), config.priority_scale)
         + F.lit(config.diagnostic_weight) * as_int(flag).cast("double")
     )
-    return sku_diag.crossJoin(F.broadcast(thresholds)).select(
-        *_finish(raw, flag, "sku", F.col("sku_id"), ACTION_FAR_FAST, "High-demand SKU stored far or low", config)
-    )
-
+    return _finish(raw, flag, "sku", F.col("sku_id"), ACTION_FAR_FAST, "High-demand SKU stored far or low", config)
 
-def slow_mover_scores(sku_diag: DataFrame, config: ScoringConfig = ScoringConfig()) -> DataFrame:
-    """Score each SKU for 'review slow mover held in a premium zone'.
 
-    An unstocked SKU has no minimum priority, so its ratio is 0 and it earns
-    the whole premium term.
-    """
+def _slow_columns(config: ScoringConfig):
     flag = F.col("low_demand_premium_zone_flag")
     slow = (as_int(F.col("is_low_demand_or_rotation")) + as_int(flag)).cast("double") / 2.0
     premium = F.lit(1.0) - ratio(F.col("min_priority_level").cast("double"), config.priority_scale)
@@ -74,8 +64,33 @@ def slow_mover_scores(sku_diag: DataFrame, config: ScoringConfig = ScoringConfig
         + F.lit(config.premium_zone_weight) * premium
         + F.lit(config.diagnostic_weight) * diag
     )
-    return sku_diag.select(
-        *_finish(raw, flag, "sku", F.col("sku_id"), ACTION_SLOW_PREMIUM, "Slow mover in a premium zone", config)
+    return _finish(raw, flag, "sku", F.col("sku_id"), ACTION_SLOW_PREMIUM, "Slow mover in a premium zone", config)
+
+
+def far_fast_mover_scores(
+    sku_diag: DataFrame, thresholds: DataFrame, config: ScoringConfig = ScoringConfig()
+) -> DataFrame:
+    """Score each SKU for 'review high-demand SKU stored far'."""
+    return sku_diag.crossJoin(F.broadcast(thresholds)).select(*_far_columns(config))
+
+
+def slow_mover_scores(sku_diag: DataFrame, config: ScoringConfig = ScoringConfig()) -> DataFrame:
+    """Score each SKU for 'review slow mover held in a premium zone'.
+
+    An unstocked SKU has no minimum priority, so its ratio is 0 and it earns
+    the whole premium term.
+    """
+    return sku_diag.select(*_slow_columns(config))
+
+
+def sku_scores(sku_diag: DataFrame, thresholds: DataFrame, config: ScoringConfig = ScoringConfig()) -> DataFrame:
+    """Both SKU actions in one pass over the diagnostics: two rows per SKU."""
+    far = F.struct(*_far_columns(config))
+    slow = F.struct(*_slow_columns(config))
+    return (
+        sku_diag.crossJoin(F.broadcast(thresholds))
+        .select(F.explode(F.array(far, slow)).alias("_s"))
+        .select("_s.*")
     )
 
 
@@ -104,12 +119,14 @@ def _action_index() -> Column:
     return idx
 
 
-def opportunity_scores(far: DataFrame, slow: DataFrame, zone: DataFrame) -> DataFrame:
-    """All scored findings with a gap-free global rank.
+def opportunity_scores(*parts: DataFrame) -> DataFrame:
+    """All scored findings (the union of `parts`) with a gap-free global rank.
 
     Order: score descending, then the fixed action order, then entity id.
     """
-    union = far.unionByName(slow).unionByName(zone)
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
     ranked = global_row_number(
         union.withColumn("_action_idx", _action_index()),
         [F.col("opportunity_score").desc(), F.col("_action_idx").asc(), F.col("entity_id").asc()],

@@ -154,11 +154,10 @@ class SlottingRun:
             cfg = self.config.diagnostics
             feats = self.read("features", "sku_features")
             placement = self.read("features", "placement")
-            summary = dg.sku_placement_summary(placement)
-            thresholds = dg.diagnostic_thresholds(feats, summary, cfg)
-            self.write(stage, "diagnostic_thresholds", thresholds)
+            placed = dg.placed_features(feats, dg.sku_placement_summary(placement))
+            self.write(stage, "diagnostic_thresholds", dg.diagnostic_thresholds(placed, cfg))
             thresholds = self.read(stage, "diagnostic_thresholds")
-            self.write(stage, "sku_diagnostics", dg.sku_diagnostics(feats, summary, thresholds, cfg))
+            self.write(stage, "sku_diagnostics", dg.sku_diagnostics(placed, thresholds, cfg))
             self.write(
                 stage,
                 "location_diagnostics",
@@ -200,10 +199,9 @@ class SlottingRun:
             self.diagnostics()
             cfg = self.config.scoring
             sku_diag = self.read("diagnostics", "sku_diagnostics")
-            far = sc.far_fast_mover_scores(sku_diag, self.read("diagnostics", "diagnostic_thresholds"), cfg)
-            slow = sc.slow_mover_scores(sku_diag, cfg)
+            skus = sc.sku_scores(sku_diag, self.read("diagnostics", "diagnostic_thresholds"), cfg)
             zone = sc.zone_pressure_scores(self.read("diagnostics", "zone_diagnostics"), cfg)
-            self.write(stage, "opportunity_scores", sc.opportunity_scores(far, slow, zone))
+            self.write(stage, "opportunity_scores", sc.opportunity_scores(skus, zone))
             scores = self.read(stage, "opportunity_scores")
             self.write(stage, "priority_queue", sc.priority_queue(scores, cfg))
             self.write(stage, "scoring_summary", sc.scoring_summary(scores, self.read(stage, "priority_queue")))

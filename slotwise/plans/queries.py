@@ -97,7 +97,7 @@ def diagnostic_thresholds(spark, warehouse_dir):
 
 def approx_diagnostic_thresholds(spark, warehouse_dir):
     p = _plan(spark, warehouse_dir)
-    return dg.diagnostic_thresholds(p.sku_features, p.sku_placement_summary, p.config.diagnostics, approximate=True)
+    return dg.diagnostic_thresholds(p.placed_features, p.config.diagnostics, approximate=True)
 
 
 def sku_diagnostics(spark, warehouse_dir):

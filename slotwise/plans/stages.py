@@ -52,28 +52,35 @@ class SlottingPlan:
     def placement(self) -> DataFrame:
         return fe.placement(self.wh.inventory, self.wh.locations, self.wh.zones)
 
+    @cached_property
+    def aligned_features(self) -> DataFrame:
+        base = fe.feature_base(self.wh.skus, self.sku_demand, self.sku_footprint, self.placement)
+        return fe.with_alignment(base)
+
     @cached_property
     def alignment_score(self) -> DataFrame:
-        return fe.alignment_score(self.wh.skus, self.sku_demand, self.placement)
+        return fe.alignment_score(self.aligned_features)
 
     @cached_property
     def sku_features(self) -> DataFrame:
-        return fe.sku_features(self.wh.skus, self.sku_demand, self.sku_footprint, self.alignment_score)
+        return fe.sku_features(self.aligned_features)
 
     # -- diagnostics ------------------------------------------------------
     @cached_property
     def sku_placement_summary(self) -> DataFrame:
         return dg.sku_placement_summary(self.placement)
 
+    @cached_property
+    def placed_features(self) -> DataFrame:
+        return dg.placed_features(self.sku_features, self.sku_placement_summary)
+
     @cached_property
     def diagnostic_thresholds(self) -> DataFrame:
-        return dg.diagnostic_thresholds(self.sku_features, self.sku_placement_summary, self.config.diagnostics)
+        return dg.diagnostic_thresholds(self.placed_features, self.config.diagnostics)
 
     @cached_property
     def sku_diagnostics(self) -> DataFrame:
-        return dg.sku_diagnostics(
-            self.sku_features, self.sku_placement_summary, self.diagnostic_thresholds, self.config.diagnostics
-        )
+        return dg.sku_diagnostics(self.placed_features, self.diagnostic_thresholds, self.config.diagnostics)
 
     @cached_property
     def location_diagnostics(self) -> DataFrame:
@@ -110,7 +117,8 @@ class SlottingPlan:
 
     @cached_property
     def opportunity_scores(self) -> DataFrame:
-        return sc.opportunity_scores(self.far_fast_mover_scores, self.slow_mover_scores, self.zone_pressure_scores)
+        sku_scores = sc.sku_scores(self.sku_diagnostics, self.diagnostic_thresholds, self.config.scoring)
+        return sc.opportunity_scores(sku_scores, self.zone_pressure_scores)
 
     @cached_property
     def priority_queue(self) -> DataFrame:

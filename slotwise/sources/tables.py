@@ -190,9 +190,13 @@ def sku_master(skus: DataFrame) -> DataFrame:
     )
 
 
-def location_master(locations: DataFrame) -> DataFrame:
-    """One row per non-null location_id (repeated rows are identical copies)."""
-    attrs = [c for c, _ in CONTRACT["locations"] if c != "location_id"]
+def location_master(locations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per non-null location_id (repeated rows are identical copies).
+
+    `columns` limits the attributes carried, so the scan reads only those;
+    zone_id leads the ordering either way, so every subset agrees on the zone.
+    """
+    attrs = [c for c, _ in CONTRACT["locations"] if c != "location_id" and (columns is None or c in columns)]
     return (
         locations.filter(F.col("location_id").isNotNull())
         .groupBy("location_id")

@@ -67,10 +67,10 @@ def test_opportunity_rank_breaks_ties_by_action_then_id(spark):
     schema = "entity_type string, entity_id string, candidate_action string, opportunity_score double, priority string, reason string"
     df = spark.createDataFrame(rows, schema).repartition(4)
     empty = spark.createDataFrame([], schema)
-    ranked = sc.opportunity_scores(df, empty, empty).orderBy("rank").collect()
+    ranked = sc.opportunity_scores(df, empty).orderBy("rank").collect()
     assert [r["entity_id"] for r in ranked] == ["S9", "S3", "S1", "S2", "Z-1", "S0"]
     assert [r["rank"] for r in ranked] == [1, 2, 3, 4, 5, 6]
-    queue = sc.priority_queue(sc.opportunity_scores(df, empty, empty)).orderBy("queue_position").collect()
+    queue = sc.priority_queue(sc.opportunity_scores(df, empty)).orderBy("queue_position").collect()
     assert [r["entity_id"] for r in queue] == ["S9", "S1", "S2", "S3", "Z-1"]
 
 
