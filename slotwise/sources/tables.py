@@ -214,3 +214,62 @@ def order_headers(orders: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*attrs)).alias("_m"))
         .select("order_id", *[F.col(f"_m.{c}").alias(c) for c in attrs])
     )
+
+
+# ---------------------------------------------------------------------------
+# Files in other formats and stage tables
+
+
+def read_csv_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Read one entity from a headed CSV file or folder, every column as text,
+    then conform it: values that do not read as their contract type become NULL
+    (validation's type rule reports them)."""
+    return conform(_csv_reader(spark).csv(path), entity)
+
+
+# Text is kept exactly as written: no trimming (a rotation class " D" must stay
+# invalid), and empty text stays distinct from NULL.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": '""',
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def _csv_reader(spark: SparkSession):
+    return spark.read.options(inferSchema="false", **CSV_OPTIONS)
+
+
+def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write each table to `<folder>/<name>.<fmt>` (overwriting) and return the paths.
+
+    CSV output is headed; no table is squeezed into a single file.
+    """
+    paths = {}
+    for name, df in tables.items():
+        path = os.path.join(folder, f"{name}.{fmt}")
+        writer = df.write.mode("overwrite")
+        if fmt == "csv":
+            writer.options(**CSV_OPTIONS).csv(path)
+        elif fmt == "parquet":
+            writer.parquet(path)
+        else:
+            raise ValueError(f"unsupported format {fmt!r}")
+        paths[name] = path
+    return paths
+
+
+def read_tables(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read stage tables written by `write_tables`; fails listing every missing table."""
+    missing = [n for n in names if not os.path.exists(os.path.join(folder, f"{n}.{fmt}"))]
+    if missing:
+        raise FileNotFoundError(f"missing tables in {folder}: {', '.join(missing)}")
+    out = {}
+    for n in names:
+        path = os.path.join(folder, f"{n}.{fmt}")
+        out[n] = spark.read.parquet(path) if fmt == "parquet" else _csv_reader(spark).csv(path)
+    return out
