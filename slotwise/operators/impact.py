@@ -631,3 +631,42 @@ TRAVEL_BY_PLAN_SQL = _with_impact(_travel_by_plan_sql("coalesce(t.distance_to_di
 TRAVEL_BY_PLAN_KEEP_UNPLANNED_SQL = _with_impact(
     _travel_by_plan_sql("CASE WHEN t.distance_to_dispatch IS NOT NULL THEN t.distance_to_dispatch ELSE l.c END")
 )
+
+
+def _impact_report_sql() -> str:
+    travel = [
+        "order_count",
+        "total_distance_current_m",
+        "total_distance_optimized_m",
+        "total_distance_saved_m",
+        "total_time_saved_s",
+        "mean_distance_current_m",
+        "mean_distance_optimized_m",
+        "mean_improvement_pct",
+        "orders_improved",
+    ]
+    balance = [
+        "zone_count",
+        "total_picks_current",
+        "total_picks_optimized",
+        "zones_changed",
+        "gini_current",
+        "gini_optimized",
+        "gini_change",
+    ]
+    rows = [f"SELECT '{m}' AS metric, {m}::DOUBLE AS value, NULL::VARCHAR AS value_text FROM travel_summary" for m in travel]
+    rows += [f"SELECT '{m}', {m}::DOUBLE, NULL FROM workload_balance" for m in balance]
+    rows.append(
+        "SELECT 'balance_improved', balance_improved::INT::DOUBLE, "
+        "CASE WHEN balance_improved THEN 'true' ELSE 'false' END FROM workload_balance"
+    )
+    rows += [
+        "SELECT 'throughput_current', orders_per_shift_current, NULL FROM tp",
+        "SELECT 'throughput_optimized', orders_per_shift_optimized, NULL FROM tp",
+        "SELECT 'throughput_gain_pct', gain_pct, NULL FROM tp",
+    ]
+    tp = _throughput_sql("k", "(SELECT 1 AS k, * FROM order_travel)")
+    return f", tp AS (SELECT * FROM ({tp}) WHERE recommended) " + " UNION ALL ".join(rows)
+
+
+IMPACT_REPORT_SQL = _with_impact(_impact_report_sql())

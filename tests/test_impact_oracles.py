@@ -22,6 +22,7 @@ CASES = [
     (q.throughput_by_channel, im.THROUGHPUT_BY_CHANNEL_SQL),
     (q.throughput_by_month, im.THROUGHPUT_BY_MONTH_SQL),
     (q.top_improved_orders, im.TOP_IMPROVED_ORDERS_SQL),
+    (q.impact_report, im.IMPACT_REPORT_SQL),
     (q.travel_by_plan, im.TRAVEL_BY_PLAN_SQL),
     (q.travel_by_plan_keep_unplanned, im.TRAVEL_BY_PLAN_KEEP_UNPLANNED_SQL),
 ]
