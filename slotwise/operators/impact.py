@@ -315,26 +315,48 @@ def workload_balance(workload: DataFrame) -> DataFrame:
     )
 
 
-def throughput(travel: DataFrame, keys: list, config: ImpactConfig = ImpactConfig()) -> DataFrame:
+def throughput(
+    travel: DataFrame, keys: list, config: ImpactConfig = ImpactConfig(), baseline: str = "saved"
+) -> DataFrame:
     """Orders per shift now and after the plan, per group of `keys`, per multiplier.
 
-    With S seconds saved, N orders and P pick seconds per order:
-    current = productive shift / (S/N + P); r = m S / (S + P N);
-    after = current / (1 - r), or 2 x current once r >= 1.
+    With S seconds saved and N orders:
+
+    * ``baseline="saved"``: the time saved stands in for current travel and
+      every order is assumed to have the configured number of lines; with P
+      pick seconds per order, current = productive shift / (S/N + P) and
+      r = m S / (S + P N).
+    * ``baseline="travel"``: current time is the real travel time plus pick
+      time for the real lines, T; current = productive shift / (T/N) and
+      r = m S / T.
+
+    After the plan: current / (1 - r), or 2 x current once r >= 1.
     """
+    if baseline not in ("saved", "travel"):
+        raise ValueError("baseline must be 'saved' or 'travel'")
     spark = travel.sparkSession
     mult = spark.createDataFrame(
         [(name, float(m), i) for i, (name, m) in enumerate(config.multipliers)], "scenario string, _m double, _mi int"
     )
     p = config.pick_seconds_per_order
-    grouped = travel.groupBy(*keys).agg(
+    productive = config.shift_seconds * config.productive_share
+    aggs = [
         F.coalesce(F.sum("time_saved_s"), F.lit(0.0)).alias("_s"),
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
-    ).filter(F.col("order_count") > 0)
-    productive = config.shift_seconds * config.productive_share
-    current = F.lit(productive) / (F.col("_s") / F.col("order_count") + F.lit(p))
-    denom = F.col("_s") + F.lit(p) * F.col("order_count")
-    r = F.col("_m") * F.coalesce(safe_divide(F.col("_s"), denom), F.lit(0.0))
+    ]
+    if baseline == "travel":
+        travel_s = F.col("distance_current_m") * config.travel_overhead_factor / config.walking_speed_mps
+        aggs.append(
+            F.coalesce(F.sum(travel_s + F.col("line_count") * config.pick_time_s), F.lit(0.0)).alias("_t")
+        )
+    grouped = travel.groupBy(*keys).agg(*aggs).filter(F.col("order_count") > 0)
+    if baseline == "saved":
+        current = F.lit(productive) / (F.col("_s") / F.col("order_count") + F.lit(p))
+        r = F.col("_m") * F.coalesce(safe_divide(F.col("_s"), F.col("_s") + F.lit(p) * F.col("order_count")), F.lit(0.0))
+    else:
+        grouped = grouped.filter(F.col("_t") > 0)
+        current = F.lit(productive) / (F.col("_t") / F.col("order_count"))
+        r = F.col("_m") * (F.col("_s") / F.col("_t"))
     after = F.when(r < 1, F.col("_cur") / (F.lit(1.0) - r)).otherwise(F.col("_cur") * 2.0)
     return (
         grouped.withColumn("_cur", current)

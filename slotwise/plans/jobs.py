@@ -78,7 +78,21 @@ class SlottingRun:
     def is_complete(self, stage: str) -> bool:
         return path_exists(self.spark, os.path.join(self._marker(stage), "_SUCCESS"))
 
+    def _parameters(self) -> DataFrame:
+        """The run's parameters as (section, name, value) rows, written beside each stage."""
+        from dataclasses import asdict
+
+        rows = []
+        for section in ("diagnostics", "scoring", "assignment", "impact"):
+            for name, value in asdict(getattr(self.config, section)).items():
+                rows.append((section, name, str(value)))
+        for lens in self.config.lenses:
+            rows.append(("lenses", lens.name, str(asdict(lens))))
+        rows.append(("run", "plan_id", str(self.plan_id)))
+        return self.spark.createDataFrame(rows, "section string, name string, value string")
+
     def _complete(self, stage: str, tables: tuple[str, ...], status: str) -> None:
+        self._parameters().coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out_dir, stage, "_parameters"))
         marker = self.spark.createDataFrame(
             [(stage, status, ",".join(tables), dt.datetime.now(dt.timezone.utc).isoformat())],
             "stage string, status string, tables string, completed_at string",

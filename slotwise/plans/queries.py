@@ -293,6 +293,13 @@ def throughput_by_channel(spark, warehouse_dir, plan_id: str | None = None):
     return im.throughput(joined, ["channel"], ctx.config)
 
 
+def throughput_by_channel_travel_baseline(spark, warehouse_dir, plan_id: str | None = None):
+    """Orders per shift per channel, with current time from real travel and real line counts."""
+    ctx = _Impact(spark, warehouse_dir, plan_id)
+    joined = im.travel_with_headers(ctx.travel("drop"), ctx.orders)
+    return im.throughput(joined, ["channel"], ctx.config, baseline="travel")
+
+
 def throughput_by_month(spark, warehouse_dir, plan_id: str | None = None):
     ctx = _Impact(spark, warehouse_dir, plan_id)
     joined = im.travel_with_headers(ctx.travel("drop"), ctx.orders).withColumn(

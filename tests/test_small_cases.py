@@ -327,3 +327,18 @@ def test_upload_audit_rules(spark):
     assert got[("B1", "extra_column")] == (1, False)
     assert all(v == 0 for (b, r), (v, _) in got.items() if b == "B2")
     assert got[("B2", "missing_value")][1] is True
+
+
+def test_throughput_travel_baseline(spark):
+    travel = spark.createDataFrame(
+        [("all", 100.0, 2, 65.0), ("all", 100.0, 2, 65.0)],
+        "k string, distance_current_m double, line_count bigint, time_saved_s double",
+    )
+    rows = {r["scenario"]: r for r in im.throughput(travel, ["k"], ImpactConfig(), baseline="travel").collect()}
+    per_order = 100.0 * 1.3 + 2 * 5.0
+    current = 28800 * 0.8 / per_order
+    r = 1.08 * 130.0 / (2 * per_order)
+    after = current / (1 - r)
+    assert rows["balanced"]["orders_per_shift_current"] == round(current, 1)
+    assert rows["balanced"]["orders_per_shift_optimized"] == round(after, 1)
+    assert abs(rows["balanced"]["gain_pct"] - round((after - current) / current * 100, 2)) < 1e-9
