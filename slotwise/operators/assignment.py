@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import AssignmentConfig
 from slotwise.functions.expressions import clip, round_half_even
-from slotwise.functions.ranking import global_row_number, top_n_rows
+from slotwise.functions.ranking import top_n_rows
 from slotwise.session import ship_package
 from slotwise.sources.tables import sku_master
 
@@ -217,20 +217,23 @@ def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> Data
     # The cost table is bounded by configuration (candidates x slots); one
     # checkpoint keeps every round from recomputing the stages above it.
     costs = costs.checkpoint(eager=True)
-    slots = _slot_numbers(costs).checkpoint(eager=True)
-    n_skus = costs.select("sku_id").distinct().count()
+    slots = _slot_numbers(costs)
     caps = {
         r["target_zone_id"]: int(r["n"])
         for r in slots.groupBy("target_zone_id").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    if sum(caps.values()) < n_skus:
-        raise AssignmentError(f"{sum(caps.values())} slots cannot hold {n_skus} SKUs")
-    uniform = (
+    facts = (
         costs.groupBy("sku_id", "target_zone_id")
         .agg((F.max("assignment_cost") == F.min("assignment_cost")).alias("u"))
-        .agg(F.coalesce(F.bool_and("u"), F.lit(True)).alias("u"))
-        .first()["u"]
+        .agg(
+            F.count_distinct("sku_id").alias("n_skus"),
+            F.coalesce(F.bool_and("u"), F.lit(True)).alias("uniform"),
+        )
+        .first()
     )
+    n_skus, uniform = int(facts["n_skus"]), bool(facts["uniform"])
+    if sum(caps.values()) < n_skus:
+        raise AssignmentError(f"{sum(caps.values())} slots cannot hold {n_skus} SKUs")
     if uniform:
         group_col = "target_zone_id"
         pairs = costs.groupBy("sku_id", group_col).agg(F.min("assignment_cost").alias("cost"))
@@ -240,7 +243,6 @@ def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> Data
         group_col = "target_zone_slot"
         pairs = costs.select("sku_id", group_col, F.col("assignment_cost").alias("cost"))
         caps_by_group = {r[group_col]: 1 for r in slots.select(group_col).collect()}
-    pairs = pairs.checkpoint(eager=True)
 
     used = {g: 0 for g in caps_by_group}
     accepted_parts: list[DataFrame] = []
@@ -294,11 +296,10 @@ def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> Data
         )
     else:
         result = result.join(slots.select("target_zone_id", "target_zone_slot"), "target_zone_slot")
-    ranked = global_row_number(
-        result,
-        [F.col("_round").asc(), F.col("cost").asc(), F.col("sku_id").asc(), F.col(group_col).asc()],
-        "assignment_rank",
-    )
+    # At most one accepted row per candidate SKU (a configured, small count),
+    # so a single ordered window numbers them.
+    order = Window.orderBy(F.col("_round").asc(), F.col("cost").asc(), F.col("sku_id").asc(), F.col(group_col).asc())
+    ranked = result.withColumn("assignment_rank", F.row_number().over(order).cast("bigint"))
     out = ranked.select(
         "assignment_rank",
         "sku_id",
