@@ -56,28 +56,6 @@ def diagnostic_thresholds(
     )
 
 
-SKU_DIAGNOSTIC_COLUMNS = (
-    "sku_id",
-    "category",
-    "rotation_class",
-    "total_demand",
-    "location_count",
-    "zone_count",
-    "avg_distance_to_dispatch",
-    "avg_priority_level",
-    "min_priority_level",
-    "is_high_demand",
-    "is_low_demand_or_rotation",
-    "has_long_distance_placement",
-    "has_low_priority_placement",
-    "occupies_premium_zone",
-    "high_demand_poor_placement_flag",
-    "low_demand_premium_zone_flag",
-    "diagnostic_count",
-    "diagnostic_severity",
-)
-
-
 def sku_diagnostics(
     placed: DataFrame,
     thresholds: DataFrame,

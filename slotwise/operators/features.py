@@ -172,23 +172,6 @@ def alignment_score(aligned: DataFrame) -> DataFrame:
     )
 
 
-SKU_FEATURE_COLUMNS = (
-    "sku_id",
-    "category",
-    "subcategory",
-    "unit_volume",
-    "unit_weight",
-    "rotation_class",
-    "avg_daily_demand",
-    "total_demand",
-    "order_count",
-    "total_volume",
-    "total_weight",
-    "alignment_flag",
-    "alignment_score",
-)
-
-
 def sku_features(aligned: DataFrame) -> DataFrame:
     """The wide per-SKU table: master attributes, demand, footprint and alignment."""
     return aligned.select(

@@ -30,9 +30,6 @@ from slotwise.operators import scoring as sc
 from slotwise.sources.storage import path_exists
 from slotwise.sources.tables import ENTITIES, FILE_NAMES, conform, read_entity, read_proposals, read_raw
 
-STAGES = ("validation", "features", "diagnostics", "scoring", "scenarios", "assignment", "impact")
-
-
 class ValidationFailed(RuntimeError):
     """At least one data-contract rule failed; the violation table was written."""
 

@@ -205,17 +205,6 @@ def location_master(locations: DataFrame, columns: list[str] | None = None) -> D
     )
 
 
-def order_headers(orders: DataFrame) -> DataFrame:
-    """One row per non-null order_id; re-sent header copies collapse."""
-    attrs = [c for c in orders.columns if c != "order_id"]
-    return (
-        orders.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.min(F.struct(*attrs)).alias("_m"))
-        .select("order_id", *[F.col(f"_m.{c}").alias(c) for c in attrs])
-    )
-
-
 # ---------------------------------------------------------------------------
 # Files in other formats and stage tables
 
