@@ -11,9 +11,11 @@ counting any line twice:
   pair as new only when no earlier batch holds it. The per-SKU table is kept
   as one snapshot per batch id; a replayed batch rewrites exactly its own
   files, which makes the sink idempotent.
-* `run_zone_picks` and `run_order_line_checks` are grouped aggregations
-  over small key spaces (zone x day, day) kept in Spark's state store; each
-  micro-batch rewrites the complete result table.
+* `run_zone_picks` and `run_order_line_checks` add each micro-batch's
+  partial counts into small keyed tables (zone x day, day), again as
+  idempotent per-batch snapshots. Each batch is pre-aggregated per SKU (or
+  order) and day before it meets the SKU-sized lookup, so a hot SKU never
+  lands its lines on one task.
 
 All folders come from the caller; on a cluster they belong under the shared
 checkpoint folder, never on a machine-local disk.
@@ -146,32 +148,78 @@ def run_sku_demand(
     return sink.current(spark)
 
 
-# -- daily zone picks ------------------------------------------------------------
+# -- additive daily tables --------------------------------------------------------
 
 
-def zone_picks_aggregate(lines: DataFrame, primary_zone: DataFrame) -> DataFrame:
-    """Daily picks and units per current zone; works on a stream or a table.
+class AdditiveSnapshotSink:
+    """foreachBatch sink adding each micro-batch's partial counts into a keyed table.
 
-    `primary_zone` is a static SKU -> zone lookup (one row per SKU); lines of
-    SKUs without one count under a null zone.
+    The table is kept as one snapshot per batch id: snapshot(b) is the sum by
+    key of the previous snapshot and batch b's partial counts. A batch
+    replayed after a failure rewrites exactly its own snapshot from the same
+    inputs, so no line is counted twice. Each micro-batch is read once and
+    cached while its partial counts are computed.
     """
-    lookup = primary_zone.select("sku_id", "zone_id")
-    return (
-        lines.filter(F.col("sku_id").isNotNull())
-        .join(lookup, "sku_id", "left")
-        .groupBy("zone_id", F.to_date("loaded_at").alias("load_date"))
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("picks"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        )
-    )
 
+    def __init__(self, state_dir: str, keys: list[str], measures: list[str], schema: str, partial):
+        self.snapshots_dir = os.path.join(state_dir, "snapshots")
+        self.keys = keys
+        self.measures = measures
+        self.schema = schema
+        self.partial = partial
+
+    def snapshot_path(self, batch_id: int) -> str:
+        return os.path.join(self.snapshots_dir, f"batch={batch_id:012d}")
+
+    def _latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        names = [n for n in list_names(spark, self.snapshots_dir) if n.startswith("batch=")]
+        for name in reversed(names):
+            if before is not None and int(name.split("=")[1]) >= before:
+                continue
+            path = os.path.join(self.snapshots_dir, name)
+            if path_exists(spark, os.path.join(path, "_SUCCESS")):
+                return spark.read.parquet(path)
+        return spark.createDataFrame([], self.schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            merged = (
+                self._latest(spark, batch_id)
+                .unionByName(self.partial(batch))
+                .groupBy(*self.keys)
+                .agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures])
+            )
+            merged.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
+        finally:
+            batch.unpersist()
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest complete snapshot."""
+        return self._latest(spark)
+
+
+ZONE_PICKS_SCHEMA = "zone_id string, load_date date, picks bigint, units bigint"
 
-def _overwrite_to(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
 
-    return write
+def zone_picks(lines: DataFrame, primary_zone: DataFrame) -> DataFrame:
+    """Daily picks and units per current zone over `lines` (a table or one micro-batch).
+
+    Lines are first reduced to one row per (SKU, day), so a SKU on a large
+    share of lines reaches the SKU lookup as one row per day; lines of SKUs
+    without a primary zone count under a null zone.
+    """
+    per_sku = (
+        lines.filter(F.col("sku_id").isNotNull())
+        .groupBy("sku_id", F.to_date("loaded_at").alias("load_date"))
+        .agg(F.count(F.lit(1)).alias("_picks"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("_units"))
+    )
+    return (
+        per_sku.join(primary_zone.select("sku_id", "zone_id"), "sku_id", "left")
+        .groupBy("zone_id", "load_date")
+        .agg(F.sum("_picks").cast("bigint").alias("picks"), F.sum("_units").cast("bigint").alias("units"))
+    )
 
 
 def run_zone_picks(
@@ -184,31 +232,54 @@ def run_zone_picks(
     timeout_s: float | None = None,
 ) -> DataFrame:
     """Keep the daily zone pick table current; returns it after the run."""
-    out = os.path.join(state_dir, "zone_picks")
-    agg = zone_picks_aggregate(read_landing(spark, landing_dir, files_per_batch), primary_zone)
-    builder = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_to(out))
+    sink = AdditiveSnapshotSink(
+        state_dir, ["zone_id", "load_date"], ["picks", "units"], ZONE_PICKS_SCHEMA, lambda b: zone_picks(b, primary_zone)
+    )
+    builder = read_landing(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink)
     _run(builder, os.path.join(state_dir, "checkpoint"), available_now, timeout_s)
-    return spark.read.parquet(out)
+    return sink.current(spark)
 
 
-# -- daily contract checks ----------------------------------------------------------
+ORDER_LINE_CHECKS_SCHEMA = (
+    "load_date date, lines bigint, orphan_order_lines bigint, orphan_sku_lines bigint, bad_quantity_lines bigint"
+)
 
 
-def order_line_checks_aggregate(lines: DataFrame, orders: DataFrame, skus: DataFrame) -> DataFrame:
-    """Per landing day: lines, orphan orders, orphan SKUs and bad quantities.
+def order_line_checks(lines: DataFrame, orders: DataFrame, skus: DataFrame) -> DataFrame:
+    """Per landing day: lines, orphan orders, orphan SKUs and bad quantities over `lines`.
 
-    The parent tables are reduced to distinct non-null keys, so the
-    stream-static joins never multiply lines.
+    Lines are reduced per (day, order) and per (day, SKU) before meeting the
+    distinct parent keys, so a hot SKU or order reaches each join as one row
+    per day.
     """
-    order_keys = orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct().withColumn("_o", F.lit(True))
-    sku_keys = skus.select("sku_id").filter(F.col("sku_id").isNotNull()).distinct().withColumn("_s", F.lit(True))
-    flagged = lines.join(order_keys, "order_id", "left").join(sku_keys, "sku_id", "left")
-    return flagged.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+    day = F.to_date("loaded_at").alias("load_date")
+    order_keys = orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    sku_keys = skus.select("sku_id").filter(F.col("sku_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+
+    def orphans(key: str, parents: DataFrame, name: str) -> DataFrame:
+        return (
+            lines.groupBy(day, key)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .join(parents, key, "left")
+            .groupBy("load_date")
+            .agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias(name))
+        )
+
+    totals = lines.groupBy(day).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if(F.col("_o").isNull()).cast("bigint").alias("orphan_order_lines"),
-        F.count_if(F.col("_s").isNull()).cast("bigint").alias("orphan_sku_lines"),
         F.count_if(F.coalesce(F.col("quantity") <= 0, F.lit(True))).cast("bigint").alias("bad_quantity_lines"),
     )
+    return (
+        totals.join(orphans("order_id", order_keys, "orphan_order_lines"), "load_date", "left")
+        .join(orphans("sku_id", sku_keys, "orphan_sku_lines"), "load_date", "left")
+        .select(
+            "load_date",
+            "lines",
+            F.coalesce(F.col("orphan_order_lines"), F.lit(0)).cast("bigint").alias("orphan_order_lines"),
+            F.coalesce(F.col("orphan_sku_lines"), F.lit(0)).cast("bigint").alias("orphan_sku_lines"),
+            "bad_quantity_lines",
+        )
+    )
 
 
 def run_order_line_checks(
@@ -222,8 +293,15 @@ def run_order_line_checks(
     timeout_s: float | None = None,
 ) -> DataFrame:
     """Keep the daily check table current; returns it after the run."""
-    out = os.path.join(state_dir, "order_line_checks")
-    agg = order_line_checks_aggregate(read_landing(spark, landing_dir, files_per_batch), orders, skus)
-    builder = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_to(out))
+    sink = AdditiveSnapshotSink(
+        state_dir,
+        ["load_date"],
+        ["lines", "orphan_order_lines", "orphan_sku_lines", "bad_quantity_lines"],
+        ORDER_LINE_CHECKS_SCHEMA,
+        lambda b: order_line_checks(b, orders, skus),
+    )
+    builder = read_landing(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink)
     _run(builder, os.path.join(state_dir, "checkpoint"), available_now, timeout_s)
-    return spark.read.parquet(out)
+    return sink.current(spark).select(
+        "load_date", "lines", "orphan_order_lines", "orphan_sku_lines", "bad_quantity_lines"
+    )

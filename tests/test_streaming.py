@@ -79,7 +79,15 @@ def test_zone_picks_match_batch_definition(spark, sf001, scratch):
         read_entity(spark, sf001, "inventory"), read_entity(spark, sf001, "locations"), read_entity(spark, sf001, "zones")
     )
     got = st.run_zone_picks(spark, landing, primary, os.path.join(scratch, "state"), files_per_batch=2)
-    expected = st.zone_picks_aggregate(lines, primary)
+    # Brute force over the whole table: one row per line joined to its zone.
+    brute = (
+        lines.filter(F.col("sku_id").isNotNull())
+        .join(primary.select("sku_id", "zone_id"), "sku_id", "left")
+        .groupBy("zone_id", F.to_date("loaded_at").alias("load_date"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("picks"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
+    )
+    assert_same_rows(got, brute.toPandas())
+    expected = st.zone_picks(lines, primary)
     assert_same_rows(got, expected.toPandas())
 
 
@@ -108,3 +116,23 @@ def test_order_line_checks_match_batch_definition(spark, odd, scratch):
         columns=["load_date", "lines", "orphan_order_lines", "orphan_sku_lines", "bad_quantity_lines"],
     )
     assert_same_rows(got, expected)
+
+
+def test_zone_picks_replayed_batch_is_idempotent(spark, sf001, scratch):
+    lines = _lines(spark, sf001)
+    landing = os.path.join(scratch, "landing")
+    state = os.path.join(scratch, "state")
+    _land(lines, landing, 6)
+    primary = sku_primary_zone(
+        read_entity(spark, sf001, "inventory"), read_entity(spark, sf001, "locations"), read_entity(spark, sf001, "zones")
+    )
+    st.run_zone_picks(spark, landing, primary, state, files_per_batch=2)
+    # Drop the last commit record so the restarted query replays that batch.
+    commits = os.path.join(state, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    got = st.run_zone_picks(spark, landing, primary, state, files_per_batch=2)
+    assert_same_rows(got, st.zone_picks(lines, primary).toPandas())
