@@ -2,10 +2,11 @@
 
 The order history is the fact table. Every measure first reduces the SKU side
 to one lookup row per SKU (current zone distance, planned zone distance),
-joins it to the lines once, and aggregates per order or per zone. A hot SKU
-on a large share of lines is handled by adaptive execution, which splits the
-skewed join partition, and per-SKU pick counts are pre-aggregated with
-map-side combining before any join.
+joins it to the lines once, and aggregates per order or per zone. Lines of a
+hot SKU (one on a large share of all lines) meet its lookup row through a
+broadcast join and are salted across tasks for the shuffle join
+(`functions/skew.py`); per-SKU pick counts are pre-aggregated with map-side
+combining before any join.
 
 Two conventions for SKUs a plan does not move:
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from slotwise.config import ImpactConfig
 from slotwise.functions.expressions import round_half_even, safe_divide
 from slotwise.functions.ranking import top_n_rows
+from slotwise.functions.skew import hot_key_left_join
 from slotwise.functions.stats import gini_by_group
 from slotwise.operators.assignment import first_moves
 from slotwise.sources.tables import location_master
@@ -106,7 +108,7 @@ def order_travel(
     ignored. Savings are floored at 0 per order; `net_change_m` keeps the sign.
     """
     lines = order_lines.filter(F.col("order_id").isNotNull()).select("order_id", "sku_id")
-    joined = lines.join(lookup, "sku_id", "left")
+    joined = hot_key_left_join(lines, lookup, "sku_id", F.col("order_id"))
     agg = joined.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("line_count"),
         F.count_if(~F.coalesce(F.col("placed"), F.lit(False))).cast("bigint").alias("unplaced_lines"),
@@ -152,10 +154,9 @@ def travel_summary(travel: DataFrame) -> DataFrame:
 def travel_current_only(order_lines: DataFrame, primary: DataFrame) -> DataFrame:
     """Current-layout travel over the order history, with no plan."""
     lookup = primary.select("sku_id", F.coalesce(F.col("distance_to_dispatch"), F.lit(0.0)).alias("current_m"))
+    lines = order_lines.filter(F.col("order_id").isNotNull()).select("order_id", "sku_id")
     per_order = (
-        order_lines.filter(F.col("order_id").isNotNull())
-        .select("order_id", "sku_id")
-        .join(lookup, "sku_id", "left")
+        hot_key_left_join(lines, lookup, "sku_id", F.col("order_id"))
         .groupBy("order_id")
         .agg(exact_sum(F.col("current_m")).cast("double").alias("d"))
     )

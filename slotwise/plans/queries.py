@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import ImpactConfig
+from slotwise.functions.skew import hot_key_left_join
 from slotwise.operators import assignment as asg
 from slotwise.operators import diagnostics as dg
 from slotwise.operators import impact as im
@@ -339,7 +340,11 @@ def travel_by_plan(spark, warehouse_dir, unplanned: str = "drop"):
     plans = ctx.proposals.select("plan_id").distinct()
     cur = ctx.primary.select("sku_id", F.coalesce(F.col("distance_to_dispatch"), F.lit(0.0)).alias("_c"))
     lines = ctx.lines.filter(F.col("order_id").isNotNull()).select("order_id", "sku_id")
-    per_order = lines.join(cur, "sku_id", "left").groupBy("order_id").agg(im.exact_sum(F.col("_c")).alias("_cur_x"))
+    per_order = (
+        hot_key_left_join(lines, cur, "sku_id", F.col("order_id"))
+        .groupBy("order_id")
+        .agg(im.exact_sum(F.col("_c")).alias("_cur_x"))
+    )
     per_order = per_order.withColumn("_cur", F.col("_cur_x").cast("double"))
     totals = per_order.agg(
         F.count(F.lit(1)).alias("_n"),

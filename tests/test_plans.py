@@ -83,3 +83,18 @@ def test_picks_are_conserved_when_unplanned_skus_stay(spark, sf01):
     workload = im.zone_workload(im.sku_picks(lines), primary, targets, "stay")
     totals = workload.agg(F.sum("picks_current").alias("c"), F.sum("picks_optimized").alias("o")).first()
     assert totals["c"] == totals["o"]
+
+
+def test_hot_key_join_equals_plain_join_and_splits_the_hot_sku(spark, sf01):
+    from slotwise.functions.skew import hot_key_left_join, hot_keys
+    from slotwise.sources.tables import read_entity
+
+    lines = read_entity(spark, sf01, "order_lines").select("order_id", "sku_id", "quantity")
+    lookup = lines.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(F.max("quantity").alias("v"))
+    hot = [r["sku_id"] for r in hot_keys(lines, "sku_id", 100).collect()]
+    assert "SKU-0000000000" in hot  # the busy SKU sits on about a tenth of the lines
+    got = hot_key_left_join(lines, lookup, "sku_id", F.col("order_id"), max_hot=100, buckets=8)
+    expected = lines.join(lookup, "sku_id", "left").select("order_id", "sku_id", "quantity", "v")
+    assert_same_rows(got, expected.toPandas())
+    plan = _plan(got)
+    assert "BroadcastHashJoin" in plan
