@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import DiagnosticConfig
 from slotwise.functions.expressions import as_int, is_true, row_mean
+from slotwise.functions.skew import hot_key_left_join
 from slotwise.functions.stats import approx_quantile, exact_quantile
 
 
@@ -129,8 +130,12 @@ def location_diagnostics(
 ) -> DataFrame:
     """Per location: use, SKU and category mix, demand held and four flags."""
     mix = (
-        placement_rows.select("location_id", "sku_id")
-        .join(features.select("sku_id", "category", "total_demand"), "sku_id", "left")
+        hot_key_left_join(
+            placement_rows.select("location_id", "sku_id"),
+            features.select("sku_id", "category", "total_demand"),
+            "sku_id",
+            F.col("location_id"),
+        )
         .groupBy("location_id")
         .agg(
             F.count_distinct("category").alias("category_count"),
@@ -176,8 +181,11 @@ def zone_diagnostics(
     The low-demand cut is the quantile of demand over placement rows (a SKU
     counts once per stock row), and both slow-mover counts count rows.
     """
-    enriched = placement_rows.select("zone_id", "sku_id").join(
-        features.select("sku_id", "total_demand", "rotation_class"), "sku_id", "left"
+    enriched = hot_key_left_join(
+        placement_rows.select("zone_id", "sku_id", "location_id"),
+        features.select("sku_id", "total_demand", "rotation_class"),
+        "sku_id",
+        F.col("location_id"),
     )
     cut = enriched.agg(
         F.coalesce(
@@ -225,8 +233,12 @@ def category_diagnostics(
     config: DiagnosticConfig = DiagnosticConfig(),
 ) -> DataFrame:
     """Per stocked category: zones, locations and SKUs it spans, and a misgrouping flag."""
-    enriched = placement_rows.select("sku_id", "location_id", "zone_id").join(
-        features.select("sku_id", "category", "total_demand"), "sku_id"
+    # Unknown SKUs get a null category from the left join and drop out here.
+    enriched = hot_key_left_join(
+        placement_rows.select("sku_id", "location_id", "zone_id"),
+        features.select("sku_id", "category", "total_demand"),
+        "sku_id",
+        F.col("location_id"),
     ).filter(F.col("category").isNotNull())
     per_category = enriched.groupBy("category").agg(
         F.count_distinct("zone_id").cast("bigint").alias("zone_count"),
