@@ -27,11 +27,25 @@ def sku_placement_summary(placement_rows: DataFrame) -> DataFrame:
     )
 
 
-def placed_features(features: DataFrame, placement_summary: DataFrame) -> DataFrame:
-    """Feature rows with their placement summary (null when unstocked)."""
-    return features.select("sku_id", "category", "rotation_class", "total_demand").join(
-        placement_summary, "sku_id", "left"
-    )
+PLACEMENT_SUMMARY_COLUMNS = (
+    "location_count",
+    "zone_count",
+    "avg_distance_to_dispatch",
+    "avg_priority_level",
+    "min_priority_level",
+)
+
+
+def placed_features(features: DataFrame, placement_summary: DataFrame | None = None) -> DataFrame:
+    """Feature rows with their placement summary (null when unstocked).
+
+    When `features` already carries the summary columns (the feature base
+    does), no join is needed.
+    """
+    head = ["sku_id", "category", "rotation_class", "total_demand"]
+    if placement_summary is None:
+        return features.select(*head, *PLACEMENT_SUMMARY_COLUMNS)
+    return features.select(*head).join(placement_summary, "sku_id", "left")
 
 
 def diagnostic_thresholds(

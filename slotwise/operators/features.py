@@ -118,19 +118,21 @@ def placement(inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> D
     )
 
 
-def feature_base(skus: DataFrame, demand: DataFrame, footprint: DataFrame, placement_rows: DataFrame) -> DataFrame:
-    """One row per SKU of the master with demand, footprint and mean placement distance.
+def feature_base(skus: DataFrame, demand: DataFrame, footprint: DataFrame, placement_summary: DataFrame) -> DataFrame:
+    """One row per SKU of the master with demand, footprint and its placement summary.
 
-    Built once and shared by the alignment statistics and the feature rows, so
-    the demand aggregate over the order lines runs once per plan.
+    Built once and shared by the alignment statistics, the feature rows and
+    the diagnostics, so the demand aggregate over the order lines and the
+    placement aggregate over stock each run once per plan. `_x`, the SKU's
+    mean placement distance, is the summary's `avg_distance_to_dispatch`.
     """
-    dist = placement_rows.groupBy("sku_id").agg(F.avg("distance_to_dispatch").alias("_x"))
     return (
         sku_master(skus)
         .join(demand, "sku_id", "left")
         .join(footprint, "sku_id", "left")
-        .join(dist, "sku_id", "left")
+        .join(placement_summary, "sku_id", "left")
         .withColumn("_d", F.coalesce(F.col("total_demand"), F.lit(0)).cast("bigint"))
+        .withColumn("_x", F.col("avg_distance_to_dispatch"))
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.config import SlottingConfig
 from slotwise.operators import assignment as asg
@@ -54,7 +55,7 @@ class SlottingPlan:
 
     @cached_property
     def aligned_features(self) -> DataFrame:
-        base = fe.feature_base(self.wh.skus, self.sku_demand, self.sku_footprint, self.placement)
+        base = fe.feature_base(self.wh.skus, self.sku_demand, self.sku_footprint, self.sku_placement_summary)
         return fe.with_alignment(base)
 
     @cached_property
@@ -72,7 +73,7 @@ class SlottingPlan:
 
     @cached_property
     def placed_features(self) -> DataFrame:
-        return dg.placed_features(self.sku_features, self.sku_placement_summary)
+        return dg.placed_features(self.aligned_features.withColumn("total_demand", F.col("_d")))
 
     @cached_property
     def diagnostic_thresholds(self) -> DataFrame:
