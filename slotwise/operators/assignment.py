@@ -190,12 +190,13 @@ def assignment_cost_matrix(
 
 
 def _slot_numbers(costs: DataFrame) -> DataFrame:
-    """Slots with their number (the slot name's suffix) and position in the zone.
+    """Slots of each problem with their number (the slot name's suffix) and position in the zone.
 
     A zone fills its slots in slot-number order, so the j-th SKU accepted
     into a zone takes the slot at position j.
     """
     slots = costs.select(
+        "_problem",
         "target_zone_id",
         "target_zone_slot",
         F.coalesce(
@@ -203,70 +204,91 @@ def _slot_numbers(costs: DataFrame) -> DataFrame:
         ).alias("slot_number"),
     ).distinct()
     # Slots per zone are bounded by configuration, so a window per zone is small.
-    w = Window.partitionBy("target_zone_id").orderBy("slot_number", "target_zone_slot")
+    w = Window.partitionBy("_problem", "target_zone_id").orderBy("slot_number", "target_zone_slot")
     return slots.withColumn("_pos", F.row_number().over(w))
 
 
-def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """Cheapest free (SKU, slot) pair first, exactly as the sequential rule.
+def assign_greedy_grouped(costs: DataFrame, problem_col: str) -> DataFrame:
+    """Greedy assignment of many independent problems at once, one per value of `problem_col`.
 
-    Pairs are taken in order of (cost, sku_id, zone_id, slot_number).
-    Raises `AssignmentError` when slots are fewer than SKUs.
+    Within each problem, pairs are taken in order of (cost, sku_id, zone_id,
+    slot_number) and accepted while both the SKU and the slot are free, the
+    sequential rule exactly. All problems advance together in rounds; a round
+    closes at least one zone in every problem still open, so the number of
+    rounds is at most the number of zones. Raises `AssignmentError` when a
+    problem has fewer slots than SKUs.
     """
     spark = costs.sparkSession
-    # The cost table is bounded by configuration (candidates x slots); one
-    # checkpoint keeps every round from recomputing the stages above it.
-    costs = costs.checkpoint(eager=True)
+    # Cost tables are bounded by configuration (candidates x slots per problem);
+    # one checkpoint keeps every round from recomputing the stages above them.
+    costs = costs.select(
+        F.col(problem_col).cast("string").alias("_problem"),
+        "sku_id",
+        "target_zone_id",
+        "target_zone_slot",
+        "assignment_cost",
+    ).checkpoint(eager=True)
     slots = _slot_numbers(costs)
     caps = {
-        r["target_zone_id"]: int(r["n"])
-        for r in slots.groupBy("target_zone_id").agg(F.count(F.lit(1)).alias("n")).collect()
+        (r["_problem"], r["target_zone_id"]): int(r["n"])
+        for r in slots.groupBy("_problem", "target_zone_id").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    facts = (
-        costs.groupBy("sku_id", "target_zone_id")
+    per_problem = (
+        costs.groupBy("_problem", "sku_id", "target_zone_id")
         .agg((F.max("assignment_cost") == F.min("assignment_cost")).alias("u"))
-        .agg(
-            F.count_distinct("sku_id").alias("n_skus"),
-            F.coalesce(F.bool_and("u"), F.lit(True)).alias("uniform"),
-        )
-        .first()
+        .groupBy("_problem")
+        .agg(F.count_distinct("sku_id").alias("n_skus"), F.coalesce(F.bool_and("u"), F.lit(True)).alias("uniform"))
+        .collect()
     )
-    n_skus, uniform = int(facts["n_skus"]), bool(facts["uniform"])
-    if sum(caps.values()) < n_skus:
-        raise AssignmentError(f"{sum(caps.values())} slots cannot hold {n_skus} SKUs")
+    n_skus = {r["_problem"]: int(r["n_skus"]) for r in per_problem}
+    uniform = all(bool(r["uniform"]) for r in per_problem)
+    for problem, n in n_skus.items():
+        capacity = sum(c for (p, _), c in caps.items() if p == problem)
+        if capacity < n:
+            raise AssignmentError(f"{capacity} slots cannot hold {n} SKUs in problem {problem!r}")
     if uniform:
         group_col = "target_zone_id"
-        pairs = costs.groupBy("sku_id", group_col).agg(F.min("assignment_cost").alias("cost"))
+        pairs = costs.groupBy("_problem", "sku_id", group_col).agg(F.min("assignment_cost").alias("cost"))
         caps_by_group = caps
     else:
         # Slots of a zone differ in cost: every slot is its own group of one.
         group_col = "target_zone_slot"
-        pairs = costs.select("sku_id", group_col, F.col("assignment_cost").alias("cost"))
-        caps_by_group = {r[group_col]: 1 for r in slots.select(group_col).collect()}
+        pairs = costs.select("_problem", "sku_id", group_col, F.col("assignment_cost").alias("cost"))
+        caps_by_group = {(r["_problem"], r[group_col]): 1 for r in slots.select("_problem", group_col).collect()}
 
     used = {g: 0 for g in caps_by_group}
+    placed = {p: 0 for p in n_skus}
     accepted_parts: list[DataFrame] = []
-    assigned = spark.createDataFrame([], "sku_id string")
+    assigned = spark.createDataFrame([], "_problem string, sku_id string")
     round_no = 0
-    while True:
-        open_groups = [(g, caps_by_group[g] - used[g], used[g]) for g in caps_by_group if caps_by_group[g] > used[g]]
+    while any(placed[p] < n_skus[p] for p in n_skus):
+        open_groups = [
+            (p, g, caps_by_group[(p, g)] - used[(p, g)], used[(p, g)])
+            for (p, g) in caps_by_group
+            if caps_by_group[(p, g)] > used[(p, g)] and placed[p] < n_skus[p]
+        ]
         if not open_groups:
             break
-        open_df = spark.createDataFrame(open_groups, f"{group_col} string, _left long, _used long")
-        live = pairs.join(assigned, "sku_id", "left_anti").join(F.broadcast(open_df), group_col)
-        proposals = live.groupBy("sku_id").agg(
-            F.min(F.struct("cost", group_col)).alias("_p")
-        ).select("sku_id", F.col("_p.cost").alias("cost"), F.col(f"_p.{group_col}").alias(group_col))
-        proposals = proposals.join(F.broadcast(open_df), group_col)
+        open_df = spark.createDataFrame(open_groups, f"_problem string, {group_col} string, _left long, _used long")
+        live = pairs.join(assigned, ["_problem", "sku_id"], "left_anti").join(
+            F.broadcast(open_df), ["_problem", group_col]
+        )
+        proposals = (
+            live.groupBy("_problem", "sku_id")
+            .agg(F.min(F.struct("cost", group_col)).alias("_p"))
+            .select("_problem", "sku_id", F.col("_p.cost").alias("cost"), F.col(f"_p.{group_col}").alias(group_col))
+            .join(F.broadcast(open_df), ["_problem", group_col])
+        )
         key = F.struct("cost", "sku_id", group_col)
         numbered = proposals.withColumn(
-            "_rn", F.row_number().over(Window.partitionBy(group_col).orderBy("cost", "sku_id"))
+            "_rn", F.row_number().over(Window.partitionBy("_problem", group_col).orderBy("cost", "sku_id"))
         )
-        cutoff = numbered.filter(F.col("_rn") == F.col("_left")).agg(F.min(key).alias("_cut"))
+        cutoff = numbered.filter(F.col("_rn") == F.col("_left")).groupBy("_problem").agg(F.min(key).alias("_cut"))
         accepted = (
-            numbered.crossJoin(cutoff)
+            numbered.join(F.broadcast(cutoff), "_problem", "left")
             .filter(F.col("_cut").isNull() | (key <= F.col("_cut")))
             .select(
+                "_problem",
                 "sku_id",
                 group_col,
                 "cost",
@@ -275,38 +297,49 @@ def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> Data
             )
             .checkpoint(eager=True)
         )
-        taken = {r[group_col]: int(r["n"]) for r in accepted.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+        taken = accepted.groupBy("_problem", group_col).agg(F.count(F.lit(1)).alias("n")).collect()
         if not taken:
             break
-        for g, n in taken.items():
-            used[g] += n
+        for r in taken:
+            used[(r["_problem"], r[group_col])] += int(r["n"])
+            placed[r["_problem"]] += int(r["n"])
         accepted_parts.append(accepted)
-        assigned = assigned.unionByName(accepted.select("sku_id"))
+        assigned = assigned.unionByName(accepted.select("_problem", "sku_id"))
         round_no += 1
-        if sum(used.values()) >= n_skus:
-            break
 
     result = accepted_parts[0]
     for part in accepted_parts[1:]:
         result = result.unionByName(part)
     if group_col == "target_zone_id":
         result = result.join(
-            slots.select("target_zone_id", "target_zone_slot", F.col("_pos").alias("_slot_in_group")),
-            ["target_zone_id", "_slot_in_group"],
+            slots.select("_problem", "target_zone_id", "target_zone_slot", F.col("_pos").alias("_slot_in_group")),
+            ["_problem", "target_zone_id", "_slot_in_group"],
         )
     else:
-        result = result.join(slots.select("target_zone_id", "target_zone_slot"), "target_zone_slot")
-    # At most one accepted row per candidate SKU (a configured, small count),
-    # so a single ordered window numbers them.
-    order = Window.orderBy(F.col("_round").asc(), F.col("cost").asc(), F.col("sku_id").asc(), F.col(group_col).asc())
-    ranked = result.withColumn("assignment_rank", F.row_number().over(order).cast("bigint"))
-    out = ranked.select(
-        "assignment_rank",
+        result = result.join(slots.select("_problem", "target_zone_id", "target_zone_slot"), ["_problem", "target_zone_slot"])
+    # At most one accepted row per candidate SKU of a problem (a configured,
+    # small count), so a window per problem numbers them.
+    order = Window.partitionBy("_problem").orderBy(
+        F.col("_round").asc(), F.col("cost").asc(), F.col("sku_id").asc(), F.col(group_col).asc()
+    )
+    return result.select(
+        F.col("_problem").alias(problem_col),
+        F.row_number().over(order).cast("bigint").alias("assignment_rank"),
         "sku_id",
         "target_zone_id",
         "target_zone_slot",
         F.col("cost").alias("assignment_cost"),
+        F.lit("greedy").alias("solver_method"),
     )
+
+
+def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """Cheapest free (SKU, slot) pair first, exactly as the sequential rule.
+
+    Pairs are taken in order of (cost, sku_id, zone_id, slot_number).
+    Raises `AssignmentError` when slots are fewer than SKUs.
+    """
+    out = assign_greedy_grouped(costs.withColumn("_one", F.lit("all")), "_one").drop("_one")
     if candidates is not None:
         out = out.join(candidates.select("sku_id", "opportunity_score", "candidate_action"), "sku_id", "left")
     else:
@@ -321,7 +354,7 @@ def assign_greedy(costs: DataFrame, candidates: DataFrame | None = None) -> Data
         "assignment_cost",
         "opportunity_score",
         "candidate_action",
-        F.lit("greedy").alias("solver_method"),
+        "solver_method",
     )
 
 

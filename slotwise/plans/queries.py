@@ -199,6 +199,10 @@ def assign_optimal_per_lens(spark, warehouse_dir):
     return _plan(spark, warehouse_dir).assign_optimal_per_lens
 
 
+def assign_greedy_per_lens(spark, warehouse_dir):
+    return _plan(spark, warehouse_dir).assign_greedy_per_lens
+
+
 def assignment_summary(spark, warehouse_dir):
     return _plan(spark, warehouse_dir).assignment_summary
 

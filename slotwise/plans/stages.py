@@ -172,13 +172,21 @@ class SlottingPlan:
         return asg.assign_optimal(self.assignment_cost_matrix, self.config.assignment)
 
     @cached_property
-    def assign_optimal_per_lens(self) -> DataFrame:
-        """One optimal assignment per lens over that lens's own top SKUs."""
-        costs = asg.lens_cost_matrix(
+    def lens_cost_matrix(self) -> DataFrame:
+        return asg.lens_cost_matrix(
             self.scenario_comparison, self.wh.skus, self.sku_diagnostics, self.zone_slots, self.wh.zones,
             self.config.assignment,
         )
-        return asg.assign_optimal_grouped(costs, "scenario", self.config.assignment)
+
+    @cached_property
+    def assign_optimal_per_lens(self) -> DataFrame:
+        """One optimal assignment per lens over that lens's own top SKUs."""
+        return asg.assign_optimal_grouped(self.lens_cost_matrix, "scenario", self.config.assignment)
+
+    @cached_property
+    def assign_greedy_per_lens(self) -> DataFrame:
+        """One greedy assignment per lens over that lens's own top SKUs, all lenses in the same rounds."""
+        return asg.assign_greedy_grouped(self.lens_cost_matrix, "scenario")
 
     @cached_property
     def assignment_summary(self) -> DataFrame:

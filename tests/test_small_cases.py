@@ -342,3 +342,28 @@ def test_throughput_travel_baseline(spark):
     assert rows["balanced"]["orders_per_shift_current"] == round(current, 1)
     assert rows["balanced"]["orders_per_shift_optimized"] == round(after, 1)
     assert abs(rows["balanced"]["gain_pct"] - round((after - current) / current * 100, 2)) < 1e-9
+
+
+def test_greedy_per_problem_equals_sequential_rule_per_problem(spark):
+    rnd = random.Random(11)
+    rows, per_problem = [], {}
+    for problem in ("lens-a", "lens-b", "lens-c"):
+        skus = [f"S{i}" for i in range(rnd.randint(3, 6))]
+        caps = {f"Z-{z}": rnd.randint(1, 2) for z in range(1, 5)}
+        while sum(caps.values()) < len(skus):
+            caps["Z-1"] += 1
+        mine = []
+        for s in skus:
+            for z, k in caps.items():
+                cost = rnd.choice([0.1, 0.2, 0.3])
+                for n in range(1, k + 1):
+                    mine.append((cost, s, z, n, f"{z}-{n}"))
+                    rows.append((problem, s, z, f"{z}-{n}", cost))
+        per_problem[problem] = _sequential_greedy(mine)
+    costs = spark.createDataFrame(
+        rows, "scenario string, sku_id string, target_zone_id string, target_zone_slot string, assignment_cost double"
+    )
+    got = asg.assign_greedy_grouped(costs, "scenario").collect()
+    for problem, expected in per_problem.items():
+        mine = sorted((r for r in got if r["scenario"] == problem), key=lambda r: r["assignment_rank"])
+        assert [(r["sku_id"], r["target_zone_slot"]) for r in mine] == expected
