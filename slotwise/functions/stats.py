@@ -16,6 +16,20 @@ def exact_quantile(x: Column, q: float) -> Column:
     return F.percentile(x, F.lit(q))
 
 
+def quantile_row(df: DataFrame, column: str, quantiles: dict[str, float], method: str = "percentile") -> DataFrame:
+    """One row of exact linearly interpolated quantiles of `column` (nulls skipped).
+
+    ``"percentile"`` uses Spark's aggregate (memory follows distinct values in
+    one final task); ``"banded"`` uses `banded_exact_quantiles` (memory follows
+    n / accuracy). Both give the same values.
+    """
+    if method == "banded":
+        return banded_exact_quantiles(df, column, quantiles)
+    if method != "percentile":
+        raise ValueError("method must be 'percentile' or 'banded'")
+    return df.agg(*[exact_quantile(F.col(column).cast("double"), q).alias(name) for name, q in quantiles.items()])
+
+
 def approx_quantile(x: Column, q: float, accuracy: int = 10_000) -> Column:
     """A quantile from a mergeable sketch: an input value whose rank is within
     n / accuracy of the exact one."""
@@ -42,3 +56,61 @@ def gini_by_group(df: DataFrame, keys: list[str], value: str, out: str) -> DataF
         2.0 * F.col("_w") / (F.col("_n") * F.col("_s")) - (F.col("_n") + 1) / F.col("_n"),
     ).otherwise(F.lit(0.0))
     return agg.select(*keys, gini.alias(out))
+
+
+def banded_exact_quantiles(values: DataFrame, column: str, quantiles: dict[str, float], accuracy: int = 1_000_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles of `column` without a one-task value map.
+
+    For each quantile q, two sketch quantiles at q -/+ 2/accuracy bracket the
+    rows whose rank can be the answer (the sketch's rank error is at most
+    n/accuracy). Only rows inside that band, about 5n/accuracy of them, are
+    ordered, and the answer is read at its exact rank: the value at rank
+    floor(q(n-1)) plus the fraction of the way to the next one, as NumPy and
+    Spark's `percentile` interpolate. Returns one row with one column per
+    name in `quantiles` (null when there are no values).
+    """
+    v = values.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    delta = 2.0 / accuracy
+    parts = []
+    for name, q in quantiles.items():
+        lo_q, hi_q = max(q - delta, 0.0), min(q + delta, 1.0)
+        sketch = v.agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.percentile_approx("_v", F.lit(lo_q), F.lit(accuracy)).alias("_a0"),
+            F.percentile_approx("_v", F.lit(hi_q), F.lit(accuracy)).alias("_b0"),
+        )
+        # Widen the bracket by one distinct value on each side, so both ranks
+        # used by the interpolation lie inside it however small the input.
+        widened = (
+            v.crossJoin(F.broadcast(sketch))
+            .groupBy("_n", "_a0", "_b0")
+            .agg(
+                F.max(F.when(F.col("_v") < F.col("_a0"), F.col("_v"))).alias("_a1"),
+                F.min(F.when(F.col("_v") > F.col("_b0"), F.col("_v"))).alias("_b1"),
+            )
+            .select(
+                "_n",
+                F.coalesce("_a1", "_a0").alias("_a"),
+                F.coalesce("_b1", "_b0").alias("_b"),
+                (F.lit(q) * (F.col("_n") - 1)).alias("_pos"),
+            )
+        )
+        tagged = v.crossJoin(F.broadcast(widened))
+        below = tagged.agg(F.count_if(F.col("_v") < F.col("_a")).alias("_below"))
+        # The band holds O(n / accuracy) rows, so one ordered window over it is bounded.
+        band = (
+            tagged.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+            .crossJoin(F.broadcast(below))
+            .withColumn("_r", F.row_number().over(Window.orderBy("_v")) - 1 + F.col("_below"))
+        )
+        picked = band.agg(
+            F.first("_pos").alias("_pos"),
+            F.max(F.when(F.col("_r") == F.floor("_pos"), F.col("_v"))).alias("_lo"),
+            F.max(F.when(F.col("_r") == F.ceil("_pos"), F.col("_v"))).alias("_hi"),
+        )
+        value = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+        parts.append(picked.select(value.alias(name)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.crossJoin(p)
+    return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotwise.config import DiagnosticConfig
 from slotwise.functions.expressions import as_int, is_true, row_mean
 from slotwise.functions.skew import hot_key_left_join
-from slotwise.functions.stats import approx_quantile, exact_quantile
+from slotwise.functions.stats import approx_quantile, quantile_row
 
 
 def sku_placement_summary(placement_rows: DataFrame) -> DataFrame:
@@ -60,14 +60,27 @@ def diagnostic_thresholds(
     aggregate skips nulls). With `approximate`, values come from mergeable
     sketches instead of exact interpolation.
     """
-    q = approx_quantile if approximate else exact_quantile
-    demand = F.col("total_demand").cast("double")
-    return placed.agg(
-        q(demand, config.high_demand_quantile).cast("double").alias("high_demand_threshold"),
-        q(demand, config.low_demand_quantile).cast("double").alias("low_demand_threshold"),
-        F.coalesce(
-            q(F.col("avg_distance_to_dispatch"), config.long_distance_quantile).cast("double"), F.lit(0.0)
-        ).alias("long_distance_threshold"),
+    if approximate:
+        demand = F.col("total_demand").cast("double")
+        return placed.agg(
+            approx_quantile(demand, config.high_demand_quantile).cast("double").alias("high_demand_threshold"),
+            approx_quantile(demand, config.low_demand_quantile).cast("double").alias("low_demand_threshold"),
+            F.coalesce(
+                approx_quantile(F.col("avg_distance_to_dispatch"), config.long_distance_quantile).cast("double"),
+                F.lit(0.0),
+            ).alias("long_distance_threshold"),
+        )
+    demand = quantile_row(
+        placed,
+        "total_demand",
+        {"high_demand_threshold": config.high_demand_quantile, "low_demand_threshold": config.low_demand_quantile},
+        config.quantile_method,
+    )
+    far = quantile_row(placed, "avg_distance_to_dispatch", {"_far": config.long_distance_quantile}, config.quantile_method)
+    return demand.crossJoin(far).select(
+        F.col("high_demand_threshold").cast("double").alias("high_demand_threshold"),
+        F.col("low_demand_threshold").cast("double").alias("low_demand_threshold"),
+        F.coalesce(F.col("_far").cast("double"), F.lit(0.0)).alias("long_distance_threshold"),
     )
 
 
@@ -201,10 +214,8 @@ def zone_diagnostics(
         "sku_id",
         F.col("location_id"),
     )
-    cut = enriched.agg(
-        F.coalesce(
-            exact_quantile(F.col("total_demand").cast("double"), config.low_demand_quantile), F.lit(0.0)
-        ).alias("_q")
+    cut = quantile_row(enriched, "total_demand", {"_q": config.low_demand_quantile}, config.quantile_method).select(
+        F.coalesce(F.col("_q"), F.lit(0.0)).alias("_q")
     )
     mix = (
         enriched.filter(F.col("zone_id").isNotNull())

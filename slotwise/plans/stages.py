@@ -56,7 +56,7 @@ class SlottingPlan:
     @cached_property
     def aligned_features(self) -> DataFrame:
         base = fe.feature_base(self.wh.skus, self.sku_demand, self.sku_footprint, self.sku_placement_summary)
-        return fe.with_alignment(base)
+        return fe.with_alignment(base, self.config.diagnostics.quantile_method)
 
     @cached_property
     def alignment_score(self) -> DataFrame:
