@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import DiagnosticConfig
 from slotwise.functions.expressions import as_int, is_true, row_mean
-from slotwise.functions.skew import hot_key_left_join
-from slotwise.functions.stats import approx_quantile, quantile_row
+from slotwise.functions.stats import approx_quantile, exact_quantile, quantile_row
 
 
 def sku_placement_summary(placement_rows: DataFrame) -> DataFrame:
@@ -70,14 +69,24 @@ def diagnostic_thresholds(
                 F.lit(0.0),
             ).alias("long_distance_threshold"),
         )
-    demand = quantile_row(
-        placed,
-        "total_demand",
-        {"high_demand_threshold": config.high_demand_quantile, "low_demand_threshold": config.low_demand_quantile},
-        config.quantile_method,
-    )
-    far = quantile_row(placed, "avg_distance_to_dispatch", {"_far": config.long_distance_quantile}, config.quantile_method)
-    return demand.crossJoin(far).select(
+    if config.quantile_method == "percentile":
+        # One aggregate pass over the placed features for all three thresholds.
+        demand = F.col("total_demand").cast("double")
+        both = placed.agg(
+            exact_quantile(demand, config.high_demand_quantile).alias("high_demand_threshold"),
+            exact_quantile(demand, config.low_demand_quantile).alias("low_demand_threshold"),
+            exact_quantile(F.col("avg_distance_to_dispatch"), config.long_distance_quantile).alias("_far"),
+        )
+    else:
+        both = quantile_row(
+            placed,
+            "total_demand",
+            {"high_demand_threshold": config.high_demand_quantile, "low_demand_threshold": config.low_demand_quantile},
+            config.quantile_method,
+        ).crossJoin(
+            quantile_row(placed, "avg_distance_to_dispatch", {"_far": config.long_distance_quantile}, config.quantile_method)
+        )
+    return both.select(
         F.col("high_demand_threshold").cast("double").alias("high_demand_threshold"),
         F.col("low_demand_threshold").cast("double").alias("low_demand_threshold"),
         F.coalesce(F.col("_far").cast("double"), F.lit(0.0)).alias("long_distance_threshold"),
@@ -149,6 +158,11 @@ def high_demand_poor_placement(sku_diag: DataFrame) -> DataFrame:
     )
 
 
+# Stock rows are far fewer than order lines, and a SKU's stock rows are bounded
+# by the number of locations, so these joins stay plain shuffle joins; adaptive
+# execution splits a skewed partition if the busy SKU's rows dominate one.
+
+
 def location_diagnostics(
     location_util: DataFrame,
     placement_rows: DataFrame,
@@ -157,12 +171,8 @@ def location_diagnostics(
 ) -> DataFrame:
     """Per location: use, SKU and category mix, demand held and four flags."""
     mix = (
-        hot_key_left_join(
-            placement_rows.select("location_id", "sku_id"),
-            features.select("sku_id", "category", "total_demand"),
-            "sku_id",
-            F.col("location_id"),
-        )
+        placement_rows.select("location_id", "sku_id")
+        .join(features.select("sku_id", "category", "total_demand"), "sku_id", "left")
         .groupBy("location_id")
         .agg(
             F.count_distinct("category").alias("category_count"),
@@ -208,11 +218,8 @@ def zone_diagnostics(
     The low-demand cut is the quantile of demand over placement rows (a SKU
     counts once per stock row), and both slow-mover counts count rows.
     """
-    enriched = hot_key_left_join(
-        placement_rows.select("zone_id", "sku_id", "location_id"),
-        features.select("sku_id", "total_demand", "rotation_class"),
-        "sku_id",
-        F.col("location_id"),
+    enriched = placement_rows.select("zone_id", "sku_id").join(
+        features.select("sku_id", "total_demand", "rotation_class"), "sku_id", "left"
     )
     cut = quantile_row(enriched, "total_demand", {"_q": config.low_demand_quantile}, config.quantile_method).select(
         F.coalesce(F.col("_q"), F.lit(0.0)).alias("_q")
@@ -258,12 +265,8 @@ def category_diagnostics(
     config: DiagnosticConfig = DiagnosticConfig(),
 ) -> DataFrame:
     """Per stocked category: zones, locations and SKUs it spans, and a misgrouping flag."""
-    # Unknown SKUs get a null category from the left join and drop out here.
-    enriched = hot_key_left_join(
-        placement_rows.select("sku_id", "location_id", "zone_id"),
-        features.select("sku_id", "category", "total_demand"),
-        "sku_id",
-        F.col("location_id"),
+    enriched = placement_rows.select("sku_id", "location_id", "zone_id").join(
+        features.select("sku_id", "category", "total_demand"), "sku_id"
     ).filter(F.col("category").isNotNull())
     per_category = enriched.groupBy("category").agg(
         F.count_distinct("zone_id").cast("bigint").alias("zone_count"),
