@@ -611,7 +611,7 @@ def lens_cost_matrix(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the assignment stage, on the scenario CTEs. The
+# DuckDB statements for the assignment stage, on the scenario CTEs. The
 # greedy statement is the sequential rule itself, one accepted pair per step.
 
 ASSIGNMENT_CTES = """

@@ -329,7 +329,7 @@ def diagnostic_summary(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the diagnostic tables, built on the feature CTEs.
+# DuckDB statements for the diagnostic tables, built on the feature CTEs.
 
 PLACEMENT_SUMMARY_CTE = """
 placement_summary AS (

@@ -202,7 +202,7 @@ def sku_features(aligned: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the feature tables hold, over views named
+# DuckDB statements stating what the feature tables hold, over views named
 # after the warehouse tables. Used by the tests to check the Spark plans.
 
 SKU_MASTER_CTE = """

@@ -441,7 +441,7 @@ def impact_report(summary: DataFrame, balance: DataFrame, overall_throughput: Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the impact tables under the classic convention
+# DuckDB statements for the impact tables under the classic convention
 # (SKUs a plan leaves alone add 0 after it), for the plan whose id sorts first.
 
 IMPACT_CTES = """

@@ -75,7 +75,7 @@ def queue_kpis(queue: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the headline figures, on the stage CTEs.
+# DuckDB statements for the headline figures, on the stage CTEs.
 
 
 def _with_stages(select: str) -> str:

@@ -382,7 +382,7 @@ def table_profile(spark: SparkSession, base: str, names: list[str]) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the contract checks, over views named after the
+# DuckDB statements for the contract checks, over views named after the
 # warehouse tables (orders are the `outbound_orders` view).
 
 

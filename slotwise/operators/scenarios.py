@@ -152,7 +152,7 @@ def scenario_summary(comparison: DataFrame, lenses: tuple[Lens, ...] = default_l
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default lenses, built on the score CTEs.
+# DuckDB statements for the default lenses, built on the score CTEs.
 
 SCENARIO_CTES = """
 lenses AS (

@@ -175,7 +175,7 @@ def scoring_summary(scores: DataFrame, queue: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the score tables, built on the diagnostic CTEs.
+# DuckDB statements for the score tables, built on the diagnostic CTEs.
 
 
 def _ratio_sql(a: str, b: str) -> str:

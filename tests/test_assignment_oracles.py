@@ -1,4 +1,4 @@
-"""Assignment queries against their reference SQL; the greedy SQL is the sequential rule."""
+"""Assignment queries against their DuckDB statements; the greedy SQL is the sequential rule."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_fixture", ["sf01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, folder_fixture, query, sql):
+def test_matches_duckdb_statement(spark, request, folder_fixture, query, sql):
     folder = request.getfixturevalue(folder_fixture)
     expected = duck(folder).execute(sql).df()
     assert_same_rows(query(spark, folder), expected)

@@ -1,4 +1,4 @@
-"""Feature and diagnostic queries against their reference SQL on two samples."""
+"""Feature and diagnostic queries against their DuckDB statements on two samples."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_fixture", ["sf01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, folder_fixture, query, sql):
+def test_matches_duckdb_statement(spark, request, folder_fixture, query, sql):
     folder = request.getfixturevalue(folder_fixture)
     expected = duck(folder).execute(sql).df()
     assert_same_rows(query(spark, folder), expected)

@@ -1,4 +1,4 @@
-"""Score, queue and scenario queries against their reference SQL."""
+"""Score, queue and scenario queries against their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_fixture", ["sf01", "odd"])
 @pytest.mark.parametrize("query,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, folder_fixture, query, sql, columns):
+def test_matches_duckdb_statement(spark, request, folder_fixture, query, sql, columns):
     folder = request.getfixturevalue(folder_fixture)
     expected = duck(folder).execute(sql).df()
     got = query(spark, folder)
