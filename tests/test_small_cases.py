@@ -367,3 +367,19 @@ def test_greedy_per_problem_equals_sequential_rule_per_problem(spark):
     for problem, expected in per_problem.items():
         mine = sorted((r for r in got if r["scenario"] == problem), key=lambda r: r["assignment_rank"])
         assert [(r["sku_id"], r["target_zone_slot"]) for r in mine] == expected
+
+
+def test_greedy_per_lens_on_sample_equals_sequential_rule(spark, sf001):
+    from slotwise.plans.stages import SlottingPlan
+
+    plan = SlottingPlan.from_path(spark, sf001)
+    costs = plan.lens_cost_matrix.collect()  # bounded: lenses x candidates x slots
+    got = plan.assign_greedy_per_lens.collect()
+    for lens in {r["scenario"] for r in costs}:
+        rows = []
+        for r in costs:
+            if r["scenario"] == lens:
+                n = int(r["target_zone_slot"].rsplit("-", 1)[1])
+                rows.append((r["assignment_cost"], r["sku_id"], r["target_zone_id"], n, r["target_zone_slot"]))
+        mine = sorted((r for r in got if r["scenario"] == lens), key=lambda r: r["assignment_rank"])
+        assert [(r["sku_id"], r["target_zone_slot"]) for r in mine] == _sequential_greedy(rows)
