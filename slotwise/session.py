@@ -77,6 +77,10 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    # Clusters that install slotwise on every executor set this to "false".
+    if spark.conf.get("spark.slotwise.shipPackage", "true").lower() == "false":
+        _SHIPPED.add(app)
+        return
     import shutil
 
     import slotwise
