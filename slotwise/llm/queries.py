@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, language, simhash, url_rules, warc
+from slotwise.llm import bpe, language, repeats, simhash, url_rules, warc
 from slotwise.session import scratch_path
 
 URL_RULES = [
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = documents.withColumn("held_out", language.fold_of(F.col("doc_id")) == 0)
     model = language.fit_languages(documents.filter("NOT held_out"))
     return language.predict_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to passages of earlier documents, and a digest of the rest."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
