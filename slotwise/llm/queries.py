@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, language, repeats, simhash, url_rules, warc
+from slotwise.llm import bpe, language, packing, repeats, simhash, url_rules, warc
 from slotwise.session import scratch_path
 
 URL_RULES = [
@@ -75,3 +75,10 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses to passages of earlier documents, and a digest of the rest."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str, capacity: int = 2048) -> DataFrame:
+    """Where each document's tokens lie in training sequences of at most `capacity` tokens."""
+    documents = _table(spark, folder, "documents")
+    pieces = packing.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), capacity)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
