@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, language, packing, repeats, simhash, url_rules, warc
+from slotwise.llm import bpe, language, nearest, packing, repeats, similar_vectors, simhash, url_rules, warc
 from slotwise.session import scratch_path
 
 URL_RULES = [
@@ -82,3 +82,13 @@ def packed_documents(spark: SparkSession, folder: str, capacity: int = 2048) ->
     documents = _table(spark, folder, "documents")
     pieces = packing.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), capacity)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many close neighbours every embedding has, its group, and whether it stands for the group."""
+    return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"), 0.9)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth."""
+    return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10)
