@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, language, nearest, packing, repeats, similar_vectors, simhash, url_rules, warc
+from slotwise.llm import bpe, language, nearest, packing, page_text, repeats, similar_vectors, simhash, url_rules, warc
 from slotwise.session import scratch_path
 
 URL_RULES = [
@@ -92,3 +92,9 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth."""
     return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.extract_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
