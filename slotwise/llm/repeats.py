@@ -91,7 +91,20 @@ def _pack(bucket: np.ndarray, docs: np.ndarray, flags: np.ndarray, keys: np.ndar
         yield int(bucket[a]), docs[a:b][runs].tobytes(), counts.tobytes(), flags[a:b][runs].tobytes(), keys[a:b].tobytes()
 
 
-def _settle(keys: np.ndarray, docs: np.ndarray, flags: np.ndarray, buckets: int, later_only: bool, short: bool, rng) -> Iterator[tuple]:
+def _pack_by_doc(docs: np.ndarray, keys: np.ndarray, buckets: int, below_zero: bool = False) -> Iterator[tuple]:
+    """One row for each group of documents, as many groups as buckets."""
+    group = ((docs.view(np.uint64) * np.uint64(MULTIPLIER) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    return _pack(-1 - group if below_zero else group, docs, np.zeros(len(docs), np.uint8), keys)
+
+
+def _table(rows: Iterator[tuple]) -> pa.Table:
+    """Packed rows as an Arrow table."""
+    columns = list(zip(*rows)) or [()] * 5
+    types = [pa.int64(), *[pa.binary()] * 4]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], PACKED.replace(",", "").split()[::2])
+
+
+def _settle(keys: np.ndarray, docs: np.ndarray, flags: np.ndarray, buckets: int, later_only: bool, short: bool) -> Iterator[tuple]:
     """Rows for the buckets (one entry for each key) and, in buckets below 0, what is already known to repeat."""
     order = np.lexsort((docs, keys))
     keys, docs, flags = keys[order], docs[order], flags[order]
@@ -105,8 +118,7 @@ def _settle(keys: np.ndarray, docs: np.ndarray, flags: np.ndarray, buckets: int,
         repeated[starts] = False
     flags = np.bitwise_or.reduceat(flags, starts) | np.where(sizes > 1, SEVERAL, 0).astype(np.uint8)
     if repeated.any():
-        spread = np.full(int(repeated.sum()), -1 - int(rng.integers(1 << 40)))
-        yield from _pack(spread, docs[repeated], np.zeros(len(spread), np.uint8), keys[repeated])
+        yield from _pack_by_doc(docs[repeated], keys[repeated], buckets, below_zero=True)
     keys, docs = keys[starts], docs[starts]
     if short:
         yield from _pack((keys >> np.uint64(32)).astype(np.int64), docs, flags, keys.astype(np.uint32))
@@ -118,18 +130,13 @@ def _send(df: DataFrame, columns: list[str], keys_of, buckets: int, later_only:
     """Packed hashes of all documents; the first of `columns` is the key, `keys_of` takes the others and gives hashes and flags."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        rng = np.random.default_rng(TaskContext.get().partitionId())
         held: list[tuple] = []
         count = 0
 
         def flush():
             keys, docs, flags = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            rows = list(zip(*_settle(keys, docs, flags, buckets, later_only, short, rng)))
-            types = [pa.int64(), *[pa.binary()] * 4]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], PACKED.split()[::2])
+            return _table(_settle(keys, docs, flags, buckets, later_only, short)).to_batches()
 
         for batch in batches:
             for doc, *values in zip(*(batch.column(c) for c in columns)):
@@ -140,54 +147,62 @@ def _send(df: DataFrame, columns: list[str], keys_of, buckets: int, later_only:
                     held.append((keys, np.full(len(keys), doc.as_py(), np.int64), flags))
                     count += len(keys)
                 if count > KEYS_AT_ONCE:
-                    yield flush()
+                    yield from flush()
                     count = 0
         if held:
-            yield flush()
+            yield from flush()
 
     return df.mapInArrow(send, PACKED)
 
 
-def _answer(packed: DataFrame, later_only: bool, short: bool) -> DataFrame:
-    """(_doc, _found array<long>): the keys of each document that repeat in others (in smaller ones, if `later_only`)."""
-    kind = np.uint32 if short else np.uint64
+def _column(table: pa.Table, name: str, kind: type, a: int, b: int) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name)[a:b].to_pylist()), kind)
+
+
+def _answer(packed: DataFrame, buckets: int, later_only: bool, short: bool) -> DataFrame:
+    """(_doc, _found array<long>): the keys of each document that repeat in others (in smaller ones, if `later_only`).
+
+    The answers of a bucket are packed by groups of documents and unpacked there,
+    so that their number doesn't grow with documents times buckets.
+    """
 
     def answer(table: pa.Table) -> pa.Table:
-        buckets = table.column("bucket").to_numpy()
-        column = lambda name, kind, a, b: np.frombuffer(b"".join(table.column(name)[a : b].to_pylist()), kind)
-        docs_out, keys_out = [], []
-        starts = _runs(buckets)
-        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(buckets)]):
-            counts = column("counts", np.int32, a, b)
-            docs = np.repeat(column("docs", np.int64, a, b), counts)
-            keys = column("keys", kind if buckets[a] >= 0 else np.uint64, a, b)
-            if buckets[a] >= 0:
-                flags = np.repeat(column("is_index", np.uint8, a, b), counts)
+        bucket, rows = table.column("bucket").to_numpy(), []
+        starts = _runs(bucket)
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(bucket)]):
+            counts = _column(table, "counts", np.int32, a, b)
+            docs = np.repeat(_column(table, "docs", np.int64, a, b), counts)
+            keys = _column(table, "keys", np.uint32 if short and bucket[a] >= 0 else np.uint64, a, b)
+            if bucket[a] >= 0:
+                flags = np.repeat(_column(table, "is_index", np.uint8, a, b), counts)
                 order = np.lexsort((docs, keys))
                 keys, docs, flags = keys[order], docs[order], flags[order]
                 groups = _runs(keys)
                 sizes = np.diff([*groups, len(keys)])
-                lowest = np.repeat(docs[groups], sizes)
                 if later_only:
-                    hit = docs > lowest
+                    hit = docs > np.repeat(docs[groups], sizes)
                 else:
-                    highest = docs[groups + sizes - 1]
-                    any_flag = np.bitwise_or.reduceat(flags, groups)
-                    hit = np.repeat((any_flag & SEVERAL > 0) | (any_flag & INDEX > 0) & (highest > docs[groups]), sizes)
-                keys, docs = keys[hit], docs[hit]
+                    flag = np.bitwise_or.reduceat(flags, groups)
+                    several = docs[groups + sizes - 1] > docs[groups]
+                    hit = np.repeat((flag & SEVERAL > 0) | (flag & INDEX > 0) & several, sizes)
+                keys, docs = keys[hit].astype(np.uint64), docs[hit]
                 if short:
-                    keys = keys.astype(np.uint64) | np.uint64(buckets[a] << 32)
-            docs_out.append(docs)
-            keys_out.append(keys.astype(np.uint64).view(np.int64))
-        docs, keys = np.concatenate(docs_out), np.concatenate(keys_out)
+                    keys |= np.uint64(bucket[a] << 32)
+            if len(docs):
+                rows += _pack_by_doc(docs, keys, buckets)
+        return _table(iter(rows))
+
+    def unpack(table: pa.Table) -> pa.Table:
+        n = len(table)
+        docs = np.repeat(_column(table, "docs", np.int64, 0, n), _column(table, "counts", np.int32, 0, n))
         order = np.argsort(docs, kind="stable")
-        docs, keys = docs[order], keys[order]
+        docs, keys = docs[order], _column(table, "keys", np.int64, 0, n)[order]
         starts = _runs(docs)
         lists = pa.ListArray.from_arrays(pa.array([*starts, len(docs)], pa.int32()), pa.array(keys))
         return pa.table({"_doc": docs[starts], "_found": lists})
 
-    found = map_whole_groups(packed, "bucket", answer, "_doc long, _found array<long>", rows=1)
-    return found.groupBy("_doc").agg(F.flatten(F.collect_list("_found")).alias("_found"))
+    answers = map_whole_groups(packed, "bucket", answer, PACKED, rows=1)
+    return map_whole_groups(answers, "bucket", unpack, "_doc long, _found array<long>", rows=1)
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 13) -> DataFrame:
@@ -239,8 +254,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", size:
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *found_values], [*names, *found_names])
 
     names = df.columns
-    anchored = _answer(_send(df, [key, text], anchors, buckets, False, True), False, True)
+    anchored = _answer(_send(df, [key, text], anchors, buckets, False, True), buckets, False, True)
     near = df.join(anchored, F.col(key) == F.col("_doc"), "left").drop("_doc")
-    matched = _answer(_send(near, [key, text, "_found"], windows, buckets, True, False), True, False)
+    matched = _answer(_send(near, [key, text, "_found"], windows, buckets, True, False), buckets, True, False)
     schema = T.StructType([*df.schema]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return df.join(matched, F.col(key) == F.col("_doc"), "left").drop("_doc").mapInArrow(remove, schema)
