@@ -20,6 +20,7 @@ Spark, and each looks up its own slot.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,9 @@ from slotwise.llm.bpe import PieceIds, share_file
 from slotwise.session import ensure_checkpoint_dir, ship_package
 
 
+LAST_SIGN = re.compile(rb"(?<=[a-z])[.,](?=\s|$)")
+
+
 class Slot(NamedTuple):
     """Pieces `first` and on of a length: `each` to a sequence, from `offset` in sequence `sequence` and those after it."""
 
@@ -152,6 +156,15 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     )
 
 
+def cacheable_words(text: str) -> list[bytes]:
+    """The words of `text` as the tokenizer sees them, with fewer distinct ones.
+
+    It lower-cases and starts a new piece between letters and signs anyway, so A-Z
+    can be lower-cased and a full stop or comma that ends a word can stand alone.
+    """
+    return LAST_SIGN.sub(rb" \g<0>", text.encode("utf-8", "replace").lower()).split()
+
+
 @lru_cache(maxsize=2)
 def _word_ids(file: str) -> PieceIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
@@ -160,7 +173,7 @@ def _word_ids(file: str) -> PieceIds:
     tokenizer = Tokenizer.from_file(SparkFiles.get(file))
     tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
     encode = tokenizer.encode_batch_fast
-    return PieceIds(lambda words: [e.ids for e in encode([w.decode() for w in words], add_special_tokens=False)])
+    return PieceIds(lambda words: [e.ids for e in encode([w.decode() for w in words], add_special_tokens=False)], keep=400_000)
 
 
 def token_pieces(
@@ -168,8 +181,8 @@ def token_pieces(
 ) -> DataFrame:
     """(key, piece int, start long, length long, ids binary): every text's token ids, cut at `capacity`.
 
-    `tokenizer_path` is a `tokenizers` file whose pre-tokenizer drops white space,
-    so words can be encoded one by one. Each text ends with `end_id`; a null or
+    `tokenizer_path` is a `tokenizers` file that lower-cases, drops white space and
+    parts letters from signs, so words can be encoded one by one. Each text ends with `end_id`; a null or
     empty text is that id alone. ids holds little-endian unsigned 32-bit numbers.
     """
     ship_package(df.sparkSession)
@@ -182,7 +195,7 @@ def token_pieces(
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column(0), batch.column(1)):
-                words = (text.as_py() or "").encode("utf-8", "replace").split()
+                words = cacheable_words(text.as_py() or "")
                 parts = [word_ids(words[i : i + 200_000]) for i in range(0, len(words), 200_000)]
                 ids = np.concatenate([*parts, [end_id]]).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
