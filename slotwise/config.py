@@ -103,8 +103,6 @@ class AssignmentConfig:
     pressure_weight: float = 0.20
     opportunity_weight: float = 0.20
     scenario_weight: float = 0.10
-    # Largest SKU x slot problem solved exactly inside one task.
-    max_exact_problem_cells: int = 250_000
 
 
 @dataclass(frozen=True)

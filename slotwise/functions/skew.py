@@ -5,12 +5,12 @@ SKU sends all of its lines to one task. `hot_key_left_join` splits the work:
 
 1. Count fact rows per key (map-side combined, one small row per key and
    partition) and call a key hot when it holds more than 1/`max_hot` of all
-   rows. At most `max_hot` keys can qualify, so the hot part of the lookup has
+   rows, by default as many as an average shuffle partition. At most `max_hot` keys can qualify, so the hot part of the lookup has
    a proven size bound and is broadcast.
 2. Facts meet the hot lookup rows in a broadcast hash join (no shuffle).
 3. For the shuffle join with the remaining lookup rows, a hot row's join key
-   is replaced by a salted key that matches nothing and spreads over
-   `buckets` partitions, so no task receives a hot key's rows.
+   is replaced by a salted key that matches nothing and spreads over all
+   partitions, so no task receives a hot key's rows.
 
 Everything stays lazy: the hot-key table is a DataFrame, never collected.
 Adaptive execution's skew handling remains on as a second line of defence.
@@ -22,8 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(facts: DataFrame, key: str, max_hot: int = 1000) -> DataFrame:
-    """Keys holding more than 1/max_hot of the non-null-key rows (at most max_hot of them)."""
+def hot_keys(facts: DataFrame, key: str, max_hot: int | None = None) -> DataFrame:
+    """Keys holding more than 1/max_hot of the non-null-key rows (at most max_hot of them).
+
+    `max_hot` is the number of shuffle partitions unless given, and 1,000 at least.
+    """
+    max_hot = max_hot or max(1000, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     return (
@@ -38,8 +42,7 @@ def hot_key_left_join(
     lookup: DataFrame,
     key: str,
     spread_by: Column,
-    max_hot: int = 1000,
-    buckets: int = 64,
+    max_hot: int | None = None,
 ) -> DataFrame:
     """`facts` LEFT JOIN `lookup` on `key` (unique in `lookup`), balanced for hot keys.
 
@@ -51,7 +54,7 @@ def hot_key_left_join(
     hot = F.broadcast(hot_keys(facts, key, max_hot).withColumn("_is_hot", F.lit(True)))
     hot_lookup = lookup.join(hot, key).select(key, "_is_hot", *[F.col(c).alias(f"_h_{c}") for c in values])
     cold_lookup = lookup.join(hot, key, "left_anti").select(F.col(key).alias("_cold_key"), *[F.col(c).alias(f"_c_{c}") for c in values])
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("string")
+    salt = F.xxhash64(spread_by).cast("string")
     tagged = facts.join(F.broadcast(hot_lookup), key, "left").withColumn(
         "_join_key",
         F.when(F.col("_is_hot"), F.concat(F.lit("\u0000hot\u0000"), F.col(key), F.lit("\u0000"), salt)).otherwise(F.col(key)),

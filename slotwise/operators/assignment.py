@@ -417,15 +417,13 @@ OPTIMAL_SCHEMA = (
 )
 
 
-def _solve_group(max_cells: int):
+def _solve_group():
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         problem = pdf["problem"].iloc[0]
         skus = sorted(pdf["sku_id"].unique())
         slots_df = pdf[["target_zone_slot", "target_zone_id"]].drop_duplicates("target_zone_slot")
         slots_df = slots_df.sort_values("target_zone_slot")
         slot_names = list(slots_df["target_zone_slot"])
-        if len(skus) * len(slot_names) > max_cells:
-            raise AssignmentError(f"problem {problem!r} is larger than {max_cells} cells")
         if len(slot_names) < len(skus):
             raise AssignmentError(f"{len(slot_names)} slots cannot hold {len(skus)} SKUs")
         s_idx = {s: i for i, s in enumerate(skus)}
@@ -456,8 +454,9 @@ def assign_optimal_grouped(
 ) -> DataFrame:
     """Minimum-total-cost assignment for every problem in `problem_col`, in parallel.
 
-    Each problem is one bounded SKU x slot table solved inside one task; a
-    problem above `max_exact_problem_cells` fails rather than overload a task.
+    With n SKUs some best assignment only uses each SKU's n cheapest slots, for at
+    most n - 1 of them can be taken by others. Spark keeps those, so a task solves
+    n SKUs against n x n slots at most, however many slots there are.
     """
     ship_package(costs.sparkSession)
     prepared = costs.select(
@@ -467,7 +466,15 @@ def assign_optimal_grouped(
         "target_zone_slot",
         "assignment_cost",
     )
-    solved = prepared.groupBy("problem").applyInPandas(_solve_group(config.max_exact_problem_cells), OPTIMAL_SCHEMA)
+    sizes = prepared.groupBy("problem").agg(F.count_distinct("sku_id").alias("_skus"))
+    cheapest = Window.partitionBy("problem", "sku_id").orderBy("assignment_cost", "target_zone_slot")
+    near = (
+        prepared.join(sizes, "problem")
+        .withColumn("_at", F.row_number().over(cheapest))
+        .filter(F.col("_at") <= F.col("_skus"))
+        .drop("_at", "_skus")
+    )
+    solved = near.groupBy("problem").applyInPandas(_solve_group(), OPTIMAL_SCHEMA)
     return solved.withColumnRenamed("problem", problem_col).withColumn("solver_method", F.lit("optimal"))
 
 

@@ -376,8 +376,12 @@ def throughput(
 
 
 def travel_with_headers(travel: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per-order travel joined to its header; orders without a header drop out."""
-    headers = orders.filter(F.col("order_id").isNotNull()).select("order_id", "order_date", "channel").distinct()
+    """Per-order travel joined to its headers; orders without a header drop out.
+
+    Headers that were sent again unchanged count once. Headers of one order that
+    differ in any column, the time of arrival included, each count.
+    """
+    headers = orders.filter(F.col("order_id").isNotNull()).distinct().select("order_id", "order_date", "channel")
     return travel.join(headers, "order_id")
 
 
@@ -533,7 +537,7 @@ workload_balance AS (
            round_even((go - gc) * 10000.0, 0) / 10000.0 AS gini_change,
            go < gc AS balance_improved
     FROM gini),
-headers AS (SELECT DISTINCT order_id, order_date, channel FROM outbound_orders WHERE order_id IS NOT NULL),
+headers AS (SELECT order_id, order_date, channel FROM (SELECT DISTINCT * FROM outbound_orders) WHERE order_id IS NOT NULL),
 multipliers AS (
     SELECT * FROM (VALUES ('optimistic', 1.15::DOUBLE), ('balanced', 1.08::DOUBLE),
                           ('conservative', 1.03::DOUBLE)) AS m(scenario, m))"""
@@ -688,7 +692,7 @@ def _impact_report_sql() -> str:
         "SELECT 'throughput_optimized', orders_per_shift_optimized, NULL FROM tp",
         "SELECT 'throughput_gain_pct', gain_pct, NULL FROM tp",
     ]
-    tp = _throughput_sql("k", "(SELECT 1 AS k, * FROM order_travel)")
+    tp = _throughput_sql("k", "(SELECT 1 AS k, t.* FROM order_travel t JOIN headers h ON h.order_id = t.order_id)")
     return f", tp AS (SELECT * FROM ({tp}) WHERE recommended) " + " UNION ALL ".join(rows)
 
 

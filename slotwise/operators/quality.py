@@ -211,12 +211,12 @@ def type_coercion(uploads: DataFrame) -> DataFrame:
 VIOLATION_SCHEMA = "entity string, rule string, column_name string, violations bigint"
 
 
-def _row_rule_columns(entity: str, df: DataFrame) -> list[tuple[str, str, Column]]:
+def _row_rule_columns(entity: str, df: DataFrame, nullable: frozenset[str]) -> list[tuple[str, str, Column]]:
     """(rule, column, offending-row condition) for every row-level rule of `entity`."""
     types = dict(df.dtypes)
     rules = []
     for c, _ in CONTRACT[entity]:
-        if c in types and c not in NULLABLE[entity]:
+        if c in types and c not in nullable:
             rules.append(("not_null", c, _null_or_nan(F.col(c), types[c])))
     for e, c, r in RANGE_RULES:
         if e == entity and c in types:
@@ -228,9 +228,13 @@ def _row_rule_columns(entity: str, df: DataFrame) -> list[tuple[str, str, Column
     return rules
 
 
-def warehouse_violations(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
+def warehouse_violations(
+    spark: SparkSession, tables: dict[str, DataFrame | None], nullable: dict[str, frozenset[str]] = NULLABLE
+) -> DataFrame:
     """Every contract rule over the six tables as (entity, rule, column_name, violations).
 
+    `nullable` names the columns of each table that may be null.
+
     All row rules of one table (nulls, ranges, rotation domain) are counted in
     a single aggregate pass over that table; key rules are one grouped
     aggregate per key and foreign keys one anti join each.
@@ -248,7 +252,7 @@ def warehouse_violations(spark: SparkSession, tables: dict[str, DataFrame | None
         )
     ]
     for entity in present:
-        rules = _row_rule_columns(entity, tables[entity])
+        rules = _row_rule_columns(entity, tables[entity], nullable[entity])
         if not rules:
             continue
         names = [f"{r}__{c}" for r, c, _ in rules]
@@ -349,11 +353,16 @@ def stock_upload_audit(uploads: DataFrame, skus: DataFrame) -> DataFrame:
     )
 
 
+def _readable_rows(df: DataFrame) -> int:
+    """The number of rows; fails where any column of any file can't be read."""
+    return df.agg(F.count(F.lit(1)), F.max(F.xxhash64(*df.columns))).first()[0]
+
+
 def table_profile(spark: SparkSession, base: str, names: list[str]) -> DataFrame:
     """Per table name: present, rows, columns and read error.
 
-    Each table is read lazily; the row counts run as one distributed count
-    per table and are unioned into one result.
+    Each table is counted in its own job, so a damaged file is reported for its
+    table and leaves the others alone.
     """
     from slotwise.sources.tables import table_path
 
@@ -362,10 +371,10 @@ def table_profile(spark: SparkSession, base: str, names: list[str]) -> DataFrame
         try:
             df = spark.read.parquet(table_path(base, name))
             frames.append(
-                df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                spark.range(1).select(
                     F.lit(name).alias("table_name"),
                     F.lit(True).alias("present"),
-                    "row_count",
+                    F.lit(_readable_rows(df)).cast("bigint").alias("row_count"),
                     F.lit(len(df.columns)).cast("bigint").alias("column_count"),
                     F.lit(None).cast("string").alias("read_error"),
                 )

@@ -7,8 +7,8 @@ A run keeps all stage outputs under one folder:
 
 Later stages read earlier stages' tables back from storage, which cuts the
 lineage between stages, so a lost executor never recomputes a whole chain.
-`SlottingRun.run_all` runs the stages in order and skips any stage whose
-marker exists, so a stopped run resumes from the last completed stage.
+`SlottingRun.run_all` runs the stages in order and skips any stage that was
+completed with the same parameters, so a stopped run resumes where it was.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from slotwise.operators import quality as qa
 from slotwise.operators import scenarios as sn
 from slotwise.operators import scoring as sc
 from slotwise.sources.storage import path_exists
-from slotwise.sources.tables import ENTITIES, FILE_NAMES, conform, read_entity, read_proposals, read_raw
+from slotwise.sources.tables import CONTRACT, NULLABLE, conform, read_entity, read_proposals, read_raw_entities
+
 
 class ValidationFailed(RuntimeError):
     """At least one data-contract rule failed; the violation table was written."""
@@ -97,18 +98,23 @@ class SlottingRun:
         marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
         self.results.append(StageResult(stage, status, tables))
 
+    def _same_parameters(self, stage: str) -> bool:
+        """Whether the stage was written with this run's parameters."""
+        stored = self.spark.read.parquet(os.path.join(self.out_dir, stage, "_parameters"))
+        return sorted(map(tuple, stored.collect())) == sorted(map(tuple, self._parameters().collect()))
+
     def _resume(self, stage: str) -> bool:
         if any(r.stage == stage for r in self.results):
             return True
-        if self.is_complete(stage):
+        if self.is_complete(stage) and self._same_parameters(stage):
             row = self.spark.read.json(self._marker(stage)).first()
             tables = tuple(t for t in (row["tables"] or "").split(",") if t)
             self.results.append(StageResult(stage, "resumed", tables))
             return True
         return False
 
-    def _raw(self) -> dict[str, DataFrame]:
-        return {e: read_raw(self.spark, self.warehouse_dir, FILE_NAMES[e]) for e in ENTITIES}
+    def _raw(self) -> dict[str, DataFrame | None]:
+        return read_raw_entities(self.spark, self.warehouse_dir)
 
     def _entity(self, name: str) -> DataFrame:
         return read_entity(self.spark, self.warehouse_dir, name)
@@ -119,8 +125,13 @@ class SlottingRun:
         tables only when nothing failed."""
         stage = "validation"
         if not self._resume(stage):
-            raw = self._raw()
-            violations = qa.warehouse_violations(self.spark, raw).select(
+            # A value that does not read as its declared type is a null, and counts as one.
+            typed = {
+                entity: df and conform(df, entity).drop(*{c for c, _ in CONTRACT[entity]}.difference(df.columns))
+                for entity, df in self._raw().items()
+            }
+            required = NULLABLE | {"orders": frozenset()}
+            violations = qa.warehouse_violations(self.spark, typed, required).select(
                 "entity",
                 "rule",
                 "column_name",
@@ -132,12 +143,12 @@ class SlottingRun:
             failed = self.read(stage, "violations").filter(~F.col("passed")).limit(1).count() > 0
             tables: tuple[str, ...] = ("violations",)
             if not failed:
-                for entity, df in raw.items():
-                    self.write(stage, entity, conform(df, entity))
-                tables += tuple(raw)
-            self._complete(stage, tables, "failed_checks" if failed else "passed")
-            if failed and stop_on_failure:
+                for entity, df in typed.items():
+                    self.write(stage, entity, df)
+                tables += tuple(typed)
+            if failed and stop_on_failure:  # not complete: a rerun checks again
                 raise ValidationFailed(f"contract rules failed; see {self.table_dir(stage, 'violations')}")
+            self._complete(stage, tables, "failed_checks" if failed else "passed")
         return self.read(stage, "violations")
 
     def features(self) -> DataFrame:
@@ -258,8 +269,14 @@ class SlottingRun:
             self._complete(stage, ("candidate_skus", "assignment_cost_matrix", "assignments", "assignment_summary"), "done")
         return self.read(stage, "assignments")
 
+    def _moves(self) -> DataFrame:
+        """The layout plan to measure: this run's own assignment where it made one, unless a plan is named."""
+        if self.plan_id is None and any(r.stage == "assignment" for r in self.results):
+            return self.read("assignment", "assignments").withColumn("plan_id", F.lit("assignment"))
+        return im.select_plan(read_proposals(self.spark, self.warehouse_dir), self.plan_id)
+
     def impact(self) -> DataFrame:
-        """Measure the chosen layout plan against the order history.
+        """Measure a layout plan against the order history.
 
         A plan id with no proposal rows yields the current-layout figures only;
         the plan metrics of the report are then null.
@@ -272,19 +289,21 @@ class SlottingRun:
             primary = im.sku_primary_zone(self._entity("inventory"), self._entity("locations"), zones)
             self.write(stage, "sku_primary_zone", primary)
             primary = self.read(stage, "sku_primary_zone")
-            plan_rows = im.select_plan(read_proposals(self.spark, self.warehouse_dir), self.plan_id)
+            plan_rows = self._moves()
             targets = im.sku_target_zone(plan_rows, zones)
-            lookup = im.sku_distance_lookup(primary, targets, "drop")
+            # Without a plan nothing moves, and so nothing is saved.
+            unplanned = "drop" if plan_rows.limit(1).count() else "stay"
+            lookup = im.sku_distance_lookup(primary, targets, unplanned)
             self.write(stage, "order_travel", im.order_travel(lines, lookup, cfg))
             travel = self.read(stage, "order_travel")
             self.write(stage, "travel_summary", im.travel_summary(travel))
-            self.write(stage, "zone_workload", im.zone_workload(im.sku_picks(lines), primary, targets, "drop"))
+            self.write(stage, "zone_workload", im.zone_workload(im.sku_picks(lines), primary, targets, unplanned))
             workload = self.read(stage, "zone_workload")
             self.write(stage, "workload_balance", im.workload_balance(workload))
             headed = im.travel_with_headers(travel, self._entity("orders"))
             self.write(stage, "throughput_by_channel", im.throughput(headed, ["channel"], cfg))
             self.write(stage, "top_improved_orders", im.top_improved_orders(travel, cfg.top_orders))
-            overall = im.throughput(travel.withColumn("_all", F.lit(1)), ["_all"], cfg).filter(F.col("recommended"))
+            overall = im.throughput(headed.withColumn("_all", F.lit(1)), ["_all"], cfg).filter(F.col("recommended"))
             present = plan_rows.agg((F.count(F.lit(1)) > 0).alias("_has_plan"))
             report = im.impact_report(
                 self.read(stage, "travel_summary"), self.read(stage, "workload_balance"), overall, present

@@ -19,7 +19,7 @@ from slotwise.operators import impact as im
 from slotwise.operators import kpis as kp
 from slotwise.operators import quality as qa
 from slotwise.plans.stages import SlottingPlan
-from slotwise.sources.tables import ENTITIES, FILE_NAMES, read_entity, read_proposals, read_raw
+from slotwise.sources.tables import read_entity, read_proposals, read_raw, read_raw_entities
 
 WAREHOUSE_TABLES = (
     "skus",
@@ -38,7 +38,7 @@ def _plan(spark: SparkSession, warehouse_dir: str) -> SlottingPlan:
 
 
 def _raw_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    return {e: read_raw(spark, warehouse_dir, FILE_NAMES[e]) for e in ENTITIES}
+    return read_raw_entities(spark, warehouse_dir)
 
 
 # -- features ----------------------------------------------------------------
@@ -320,7 +320,8 @@ def top_improved_orders(spark, warehouse_dir, plan_id: str | None = None, n: int
 def impact_report(spark, warehouse_dir, plan_id: str | None = None):
     ctx = _Impact(spark, warehouse_dir, plan_id)
     travel = ctx.travel("drop")
-    overall = im.throughput(travel.withColumn("_all", F.lit(1)), ["_all"], ctx.config).filter(F.col("recommended"))
+    headed = im.travel_with_headers(travel, ctx.orders)
+    overall = im.throughput(headed.withColumn("_all", F.lit(1)), ["_all"], ctx.config).filter(F.col("recommended"))
     present = ctx.plan_rows.agg((F.count(F.lit(1)) > 0).alias("_has_plan"))
     return im.impact_report(im.travel_summary(travel), im.workload_balance(ctx.workload()), overall, present)
 

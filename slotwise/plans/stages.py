@@ -117,22 +117,27 @@ class SlottingPlan:
         return sc.zone_pressure_scores(self.zone_diagnostics, self.config.scoring)
 
     @cached_property
-    def opportunity_scores(self) -> DataFrame:
+    def findings(self) -> DataFrame:
+        """All scored findings, without the global rank that only `opportunity_scores` needs."""
         sku_scores = sc.sku_scores(self.sku_diagnostics, self.diagnostic_thresholds, self.config.scoring)
-        return sc.opportunity_scores(sku_scores, self.zone_pressure_scores)
+        return sku_scores.unionByName(self.zone_pressure_scores)
+
+    @cached_property
+    def opportunity_scores(self) -> DataFrame:
+        return sc.opportunity_scores(self.findings)
 
     @cached_property
     def priority_queue(self) -> DataFrame:
-        return sc.priority_queue(self.opportunity_scores, self.config.scoring)
+        return sc.priority_queue(self.findings, self.config.scoring)
 
     @cached_property
     def scoring_summary(self) -> DataFrame:
-        return sc.scoring_summary(self.opportunity_scores, self.priority_queue)
+        return sc.scoring_summary(self.findings, self.priority_queue)
 
     # -- scenarios --------------------------------------------------------
     @cached_property
     def scenario_comparison(self) -> DataFrame:
-        return sn.scenario_comparison(self.opportunity_scores, self.config.lenses)
+        return sn.scenario_comparison(self.findings, self.config.lenses)
 
     @cached_property
     def scenario_action_mix(self) -> DataFrame:

@@ -8,6 +8,7 @@ On a cluster the session comes from the platform and already names a shared
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,9 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one only when unset."""
+    """Return the session's checkpoint folder, choosing a local one only when unset and Spark runs in one process."""
     root = checkpoint_root(spark)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="slotwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

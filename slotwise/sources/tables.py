@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.sources.storage import path_exists
+
 # Contract columns per entity, in order, with their Spark SQL types.
 CONTRACT: dict[str, tuple[tuple[str, str], ...]] = {
     "skus": (
@@ -111,6 +113,12 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_raw_entities(spark: SparkSession, base: str) -> dict[str, DataFrame | None]:
+    """The contract's tables as stored; None for a table that `base` lacks."""
+    names = {e: FILE_NAMES[e] for e in ENTITIES}
+    return {e: read_raw(spark, base, n) if path_exists(spark, table_path(base, n)) else None for e, n in names.items()}
+
+
 def _typed(column: str, sql_type: str, present: bool) -> Column:
     if not present:
         return F.lit(None).cast(sql_type).alias(column)
@@ -164,7 +172,7 @@ def read_warehouse(spark: SparkSession, base: str, with_proposals: bool = True)
     """Lazily read all warehouse tables under `base`."""
     tables = {e: read_entity(spark, base, e) for e in ENTITIES}
     proposals = None
-    if with_proposals and os.path.exists(table_path(base, "layout_proposals")):
+    if with_proposals and path_exists(spark, table_path(base, "layout_proposals")):
         proposals = read_proposals(spark, base)
     return Warehouse(layout_proposals=proposals, **tables)
 
@@ -254,7 +262,7 @@ def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
 
 def read_tables(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read stage tables written by `write_tables`; fails listing every missing table."""
-    missing = [n for n in names if not os.path.exists(os.path.join(folder, f"{n}.{fmt}"))]
+    missing = [n for n in names if not path_exists(spark, os.path.join(folder, f"{n}.{fmt}"))]
     if missing:
         raise FileNotFoundError(f"missing tables in {folder}: {', '.join(missing)}")
     out = {}

@@ -59,6 +59,7 @@ def _run(query_builder, checkpoint_dir: str, available_now: bool, timeout_s: flo
         query.awaitTermination(timeout_s)
         if query.isActive:
             query.stop()
+            raise TimeoutError(f"the stream had not read everything after {timeout_s} s; start it again to go on")
         if query.exception() is not None:
             raise query.exception()
     return query

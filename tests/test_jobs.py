@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.plans.jobs import SlottingRun, ValidationFailed
 from slotwise.plans import queries as q
@@ -26,6 +27,9 @@ def test_validation_fails_after_writing_violations(spark, sf001, out_dir):
         run.validation(stop_on_failure=True)
     violations = spark.read.parquet(os.path.join(out_dir, "validation", "violations"))
     assert violations.filter("NOT passed").count() > 0
+    # The failed stage is not complete: a second run checks, and fails, again.
+    with pytest.raises(ValidationFailed):
+        SlottingRun(spark, sf001, out_dir).validation(stop_on_failure=True)
     # The sample tables are dirty, so the typed tables are not written.
     assert not os.path.exists(os.path.join(out_dir, "validation", "skus"))
 
@@ -54,7 +58,11 @@ def test_full_run_resumes_from_completed_stages(spark, sf001, out_dir):
     assert os.path.exists(os.path.join(out_dir, "scoring", "_parameters", "_SUCCESS"))
     # Stage outputs equal the lazily planned queries.
     assert_same_rows(again.read("scoring", "priority_queue"), q.priority_queue(spark, sf001).toPandas())
-    assert_same_rows(again.read("impact", "impact_report"), q.impact_report(spark, sf001).toPandas())
+    # The run measures its own assignment; a named plan is measured instead.
+    own = {r["metric"]: r["value"] for r in again.read("impact", "impact_report").collect()}
+    assert own["zones_changed"] > 0
+    named = SlottingRun(spark, sf001, out_dir, plan_id="PLAN-00-1").impact()
+    assert_same_rows(named, q.impact_report(spark, sf001, plan_id="PLAN-00-1").toPandas())
 
 
 def test_impact_job_without_plan_rows_nulls_plan_metrics(spark, sf001, out_dir):
@@ -63,3 +71,16 @@ def test_impact_job_without_plan_rows_nulls_plan_metrics(spark, sf001, out_dir):
     assert report["total_distance_current_m"]["value"] > 0
     assert report["total_distance_saved_m"]["value"] is None
     assert report["balance_improved"]["value_text"] is None
+    written = spark.read.parquet(os.path.join(out_dir, "impact", "travel_summary")).first()
+    assert written["total_distance_saved_m"] == 0
+
+
+def test_unreadable_numbers_and_missing_tables_fail_validation(spark, sf001, out_dir):
+    folder = os.path.join(out_dir, "damaged")
+    lines = spark.read.parquet(os.path.join(sf001, "order_lines.parquet"))
+    # The quantity is made unreadable for this test.
+    lines.withColumn("quantity", F.lit("a few")).write.parquet(os.path.join(folder, "order_lines.parquet"))
+    found = SlottingRun(spark, folder, os.path.join(out_dir, "run")).validation(stop_on_failure=False)
+    failed = {(r["entity"], r["rule"], r["column_name"]): r["violations"] for r in found.filter("NOT passed").collect()}
+    assert failed["order_lines", "not_null", "quantity"] == lines.count()
+    assert failed["skus", "table_present", None] == 1

@@ -93,7 +93,7 @@ def test_hot_key_join_equals_plain_join_and_splits_the_hot_sku(spark, sf01):
     lookup = lines.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(F.max("quantity").alias("v"))
     hot = [r["sku_id"] for r in hot_keys(lines, "sku_id", 100).collect()]
     assert "SKU-0000000000" in hot  # the busy SKU sits on about a tenth of the lines
-    got = hot_key_left_join(lines, lookup, "sku_id", F.col("order_id"), max_hot=100, buckets=8)
+    got = hot_key_left_join(lines, lookup, "sku_id", F.col("order_id"), max_hot=100)
     expected = lines.join(lookup, "sku_id", "left").select("order_id", "sku_id", "quantity", "v")
     assert_same_rows(got, expected.toPandas())
     plan = _plan(got)

@@ -29,20 +29,13 @@ def _scores(df):
 
 def test_sku_scores(spark):
     diag = spark.createDataFrame(
-        [
-            ("fast", 100, 90.0, 4.0, 4, False, True, False, 1),
-            ("slow", 1, 10.0, 1.0, 1, True, False, True, 1),
-            ("neutral", 30, 20.0, 2.0, 2, False, False, False, 0),
-            ("unstocked", 0, None, None, None, True, False, False, 0),
-        ],
-        SKU_DIAG,
+        [("pump", 30, 48.0, 3.0, 2, False, True, False, 2), ("lamp", 12, 12.0, 2.0, 3, True, False, False, 1)], SKU_DIAG
     )
-    thresholds = spark.createDataFrame([(80.0, 5.0, 70.0)], "high_demand_threshold double, low_demand_threshold double, long_distance_threshold double")
-    far = _scores(sc.far_fast_mover_scores(diag, thresholds))
-    slow = _scores(sc.slow_mover_scores(diag))
-    assert far == {"fast": 100.0, "slow": 7.76, "neutral": 27.77, "unstocked": 0.0}
-    # An unstocked SKU has no minimum priority and earns the whole premium term.
-    assert slow == {"fast": 12.5, "slow": 61.25, "neutral": 12.5, "unstocked": 40.0}
+    thresholds = spark.createDataFrame([(60.0, 4.0, 96.0)], "high_demand_threshold double, low_demand_threshold double, long_distance_threshold double")
+    # pump: 100 (0.35 x 30/60 + 0.25 x 48/96 + 0.15 x 3/4 + 0.25); lamp: 100 (0.35 x 12/60 + 0.25 x 12/96 + 0.15 x 2/4)
+    assert _scores(sc.far_fast_mover_scores(diag, thresholds)) == {"pump": 66.25, "lamp": 17.62}
+    # pump: 100 (0.25 x (1 - 2/4) + 0.25 x 2/2); lamp: 100 (0.30 x 1/2 + 0.25 x (1 - 3/4) + 0.25 x 1/2)
+    assert _scores(sc.slow_mover_scores(diag)) == {"pump": 37.5, "lamp": 33.75}
 
 
 def test_zone_scores_round_half_even(spark):
@@ -74,31 +67,38 @@ def test_opportunity_rank_breaks_ties_by_action_then_id(spark):
     assert [r["entity_id"] for r in queue] == ["S9", "S1", "S2", "S3", "Z-1"]
 
 
-def test_assignment_two_skus(spark):
-    cfg = AssignmentConfig(candidate_count=2, max_slots_per_zone=2)
+def test_assignment_costs_and_solvers(spark):
+    cfg = AssignmentConfig(max_slots_per_zone=4)
     zones = spark.createDataFrame(
-        [("Z-1", 1, 10.0), ("Z-2", 5, 100.0)], "zone_id string, priority_level bigint, distance_to_dispatch double"
+        [("near", 2, 5.0), ("far", 3, 45.0)], "zone_id string, priority_level bigint, distance_to_dispatch double"
     )
-    zone_diag = spark.createDataFrame([("Z-1", 50.0), ("Z-2", 20.0)], "zone_id string, avg_utilization_pct double")
+    zone_diag = spark.createDataFrame([("near", 75.0), ("far", 0.0)], "zone_id string, avg_utilization_pct double")
     slots = asg.zone_slots(zones, zone_diag, cfg)
-    assert sorted(r["target_zone_slot"] for r in slots.collect()) == ["Z-1-1", "Z-2-1", "Z-2-2"]
+    assert sorted(r["target_zone_slot"] for r in slots.collect()) == ["far-1", "far-2", "far-3", "far-4", "near-1"]
     context = spark.createDataFrame(
-        [("SKU-1", "A", 100.0, 95.0, 95.0), ("SKU-2", "C", 10.0, 80.0, 80.0)],
+        [("belt", "B", 40.0, 100.0, 60.0), ("pump", "A", 80.0, 100.0, 60.0)],
         "sku_id string, rotation_class string, demand double, opportunity_score double, scenario_score double",
     )
     costs = asg.assignment_cost_matrix(context, slots, zones, cfg)
     by_pair = {(r["sku_id"], r["target_zone_id"]): r["assignment_cost"] for r in costs.collect()}
-    assert by_pair == {
-        ("SKU-1", "Z-1"): 0.11,
-        ("SKU-1", "Z-2"): 0.4,
-        ("SKU-2", "Z-1"): 0.290789,
-        ("SKU-2", "Z-2"): 0.130789,
-    }
-    assert costs.count() == 6
-    greedy = {r["sku_id"]: (r["target_zone_slot"], r["assignment_rank"]) for r in asg.assign_greedy(costs).collect()}
-    assert greedy == {"SKU-1": ("Z-1-1", 1), "SKU-2": ("Z-2-1", 2)}
-    optimal = asg.assign_optimal(costs).collect()
-    assert abs(sum(r["assignment_cost"] for r in optimal) - 0.240789) < 1e-9
+    # Demand is 1/2 and 1 of the highest; the near zone adds 0.20 x 0.75 for its pressure.
+    assert by_pair == {("belt", "near"): 0.225, ("belt", "far"): 0.175, ("pump", "near"): 0.15, ("pump", "far"): 0.35}
+    greedy = {r["sku_id"]: r["target_zone_slot"] for r in asg.assign_greedy(costs).collect()}
+    assert greedy == {"pump": "near-1", "belt": "far-1"}
+    assert abs(sum(r["assignment_cost"] for r in asg.assign_optimal(costs).collect()) - 0.325) < 1e-9
+
+
+def test_optimal_assignment_with_thousands_of_zones(spark):
+    # Three SKUs, 8,000 slots; all want slot 0, which only the first gains much from.
+    slots = spark.range(8000).select(F.concat(F.lit("Z-"), "id").alias("target_zone_id"), "id")
+    cost = F.when(F.col("id") == 0, 0.0).otherwise(F.col("gap") + F.col("id") / 1e6)
+    skus = spark.createDataFrame([("a", 0.9), ("b", 0.5), ("c", 0.1)], "sku_id string, gap double")
+    costs = skus.crossJoin(slots).select(
+        "sku_id", "target_zone_id", F.concat("target_zone_id", F.lit("-1")).alias("target_zone_slot"), cost.alias("assignment_cost")
+    )
+    got = {r["sku_id"]: r for r in asg.assign_optimal(costs).collect()}
+    assert got["a"]["target_zone_id"] == "Z-0"
+    assert abs(sum(r["assignment_cost"] for r in got.values()) - 0.600003) < 1e-9
 
 
 def test_assignment_fails_without_enough_slots(spark):
@@ -155,20 +155,18 @@ def test_hungarian_equals_brute_force():
 
 
 def _travel_fixture(spark):
-    zones = spark.createDataFrame(
-        [("Z1", 10.0), ("Z2", 50.0), ("Z3", 100.0)], "zone_id string, distance_to_dispatch double"
-    )
+    zones = spark.createDataFrame([("dock", 8.0), ("hall", 20.0), ("yard", 65.0)], "zone_id string, distance_to_dispatch double")
     locations = spark.createDataFrame(
-        [("L1", "Z1"), ("L2", "Z1"), ("L3", "Z2"), ("L4", "Z3")], "location_id string, zone_id string"
+        [("d1", "dock"), ("h1", "hall"), ("h2", "hall"), ("y1", "yard")], "location_id string, zone_id string"
     ).select(
         "location_id", "zone_id", *[F.lit(None).cast(t).alias(c) for c, t in [("aisle", "string"), ("rack", "string"), ("level", "string"), ("max_volume_capacity", "double"), ("max_weight_capacity", "double")]]
     )
     inventory = spark.createDataFrame(
-        [("S1", "L1", 10), ("S1", "L2", 5), ("S2", "L2", 20), ("S3", "L3", 30), ("S4", "L4", 40)],
+        [("lamp", "d1", 7), ("pump", "h1", 3), ("pump", "h2", 9), ("belt", "y1", 2)],
         "sku_id string, location_id string, units_on_hand bigint",
     )
     lines = spark.createDataFrame(
-        [("O1", "S1"), ("O1", "S2"), ("O1", "S3"), ("O2", "S1"), ("O2", "S4"), ("O3", "S2")],
+        [("o1", "pump"), ("o1", "lamp"), ("o2", "belt"), ("o3", "pump"), ("o4", "lamp"), ("o4", "belt"), ("o5", "pump")],
         "order_id string, sku_id string",
     )
     return zones, locations, inventory, lines
@@ -183,29 +181,29 @@ def _plan(spark, moves, zones):
 
 
 @pytest.mark.parametrize(
-    "moves,mode,after,saved,picks_after,gini_after",
+    "mode,after,saved,picks_after,gini_after",
     [
-        ([("S1", "Z1"), ("S2", "Z1"), ("S4", "Z1"), ("S3", "Z2")], "drop", [70, 20, 10], 90, {"Z1": 5, "Z2": 1, "Z3": 0}, 0.5556),
-        ([("S4", "Z1")], "stay", [70, 20, 10], 90, {"Z1": 5, "Z2": 1, "Z3": 0}, 0.5556),
-        ([("S4", "Z1")], "drop", [0, 10, 0], 180, {"Z1": 1, "Z2": 0, "Z3": 0}, 0.6667),
+        # The plan moves the belts to the dock. Other SKUs stay, or count as no travel at all.
+        ("stay", [28, 8, 20, 16, 20], 114, {"dock": 4, "hall": 3, "yard": 0}, 0.381),
+        ("drop", [0, 8, 0, 8, 0], 190, {"dock": 2, "hall": 0, "yard": 0}, 0.6667),
     ],
 )
-def test_travel_and_workload(spark, moves, mode, after, saved, picks_after, gini_after):
+def test_travel_and_workload(spark, mode, after, saved, picks_after, gini_after):
     zones, locations, inventory, lines = _travel_fixture(spark)
     primary = im.sku_primary_zone(inventory, locations, zones)
-    targets = _plan(spark, moves, zones)
+    targets = _plan(spark, [("belt", "dock")], zones)
     travel = im.order_travel(lines, im.sku_distance_lookup(primary, targets, mode)).orderBy("order_id").collect()
-    assert [r["distance_current_m"] for r in travel] == [70, 110, 10]
+    assert [r["distance_current_m"] for r in travel] == [28, 65, 20, 73, 20]
     assert [r["distance_optimized_m"] for r in travel] == after
     assert sum(r["distance_saved_m"] for r in travel) == saved
     assert abs(sum(r["time_saved_s"] for r in travel) - saved * 1.3) < 1e-9
     picks = im.sku_picks(lines.withColumn("quantity", F.lit(1)))
     workload = im.zone_workload(picks, primary, targets, mode)
     got = {r["zone_id"]: (r["picks_current"], r["picks_optimized"]) for r in workload.collect()}
-    assert {z: p[0] for z, p in got.items()} == {"Z1": 4, "Z2": 1, "Z3": 1}
+    assert {z: p[0] for z, p in got.items()} == {"dock": 2, "hall": 3, "yard": 2}
     assert {z: p[1] for z, p in got.items()} == picks_after
     balance = im.workload_balance(workload).first()
-    assert balance["gini_current"] == 0.3333
+    assert balance["gini_current"] == 0.0952
     assert balance["gini_optimized"] == gini_after
 
 
@@ -383,3 +381,15 @@ def test_greedy_per_lens_on_sample_equals_sequential_rule(spark, sf001):
                 rows.append((r["assignment_cost"], r["sku_id"], r["target_zone_id"], n, r["target_zone_slot"]))
         mine = sorted((r for r in got if r["scenario"] == lens), key=lambda r: r["assignment_rank"])
         assert [(r["sku_id"], r["target_zone_slot"]) for r in mine] == _sequential_greedy(rows)
+
+
+def test_throughput_counts_each_differing_header(spark):
+    travel = spark.createDataFrame([("o1", 10.0), ("o2", 30.0), ("o3", 50.0)], "order_id string, time_saved_s double")
+    orders = spark.createDataFrame(
+        [("o1", "2026-03-01", "web", 1), ("o1", "2026-03-01", "web", 2), ("o2", "2026-03-01", "web", 1), ("o2", "2026-03-01", "web", 1)],
+        "order_id string, order_date string, channel string, received_at int",
+    )
+    # o1 has two headers that differ in their arrival, o2 one that was sent twice, o3 none.
+    joined = im.travel_with_headers(travel, orders)
+    assert sorted(r["order_id"] for r in joined.collect()) == ["o1", "o1", "o2"]
+    assert {r["order_count"] for r in im.throughput(joined, ["channel"]).collect()} == {3}
