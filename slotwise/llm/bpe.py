@@ -133,17 +133,37 @@ class PieceIds:
         self.encode, self.keep = encode, keep
         self.known: dict = {}
 
-    def __call__(self, pieces: list) -> np.ndarray:
-        """The ids of all pieces, one after the other."""
-        new = list(set(pieces).difference(self.known))
-        found = dict(zip(new, map(tuple, self.encode(new)))) if new else {}
-        if len(self.known) + len(found) <= self.keep:
-            self.known.update(found)
-            found = self.known
-        elif found:
-            known = self.known
-            return np.fromiter(chain.from_iterable([known.get(p) or found.get(p, ()) for p in pieces]), np.int32)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32)
+    def __call__(self, lists: list[list]) -> list[np.ndarray]:
+        """The ids of each list's pieces, one after the other."""
+        known = self.known
+        new = list(set().union(*lists).difference(known))
+        fits = len(known) + len(new) <= self.keep
+        known.update(zip(new, map(tuple, self.encode(new))) if new else ())
+        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, one)), np.int32) for one in lists]
+        if not fits:
+            for piece in new:
+                del known[piece]
+        return ids
+
+    def of_texts(self, texts: Iterable[str], cut: Callable[[str], Iterator[list]]) -> Iterator[np.ndarray]:
+        """The ids of each text; `cut` gives its pieces, in several lists if it is very long.
+
+        Short texts are taken together, so that rare pieces are encoded many at a time.
+        """
+        held: list[list] = []
+        size = 0
+        for text in texts:
+            if len(text) > TEXT_AT_ONCE:
+                yield from self(held)
+                held, size = [], 0
+                yield np.concatenate([self([part])[0] for part in cut(text)])
+                continue
+            held.append([piece for part in cut(text) for piece in part])
+            size += len(text)
+            if size > TEXT_AT_ONCE:
+                yield from self(held)
+                held, size = [], 0
+        yield from self(held)
 
 
 def list_array(values: list[np.ndarray]) -> pa.Array:
@@ -160,21 +180,21 @@ def _tokens(file: str) -> list[bytes]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(file: str, pattern: str) -> Callable[[str], np.ndarray]:
+def _encoder(file: str, pattern: str) -> Callable[[Iterable[str]], Iterator[np.ndarray]]:
     import regex
 
-    ids, pattern = PieceIds(lambda pieces: merger.encode([p.encode() for p in pieces])), regex.compile(pattern)
-    merger = PairMerger(_tokens(file))
+    merger, split = PairMerger(_tokens(file)), regex.compile(pattern)
+    ids = PieceIds(lambda pieces: merger.encode([p.encode() for p in pieces]))
 
-    def encode(text: str) -> np.ndarray:
+    def cut(text: str) -> Iterator[list[str]]:
         if len(text) <= TEXT_AT_ONCE:
-            return ids(pattern.findall(text))
-        pieces, parts = (m.group() for m in pattern.finditer(text)), []
+            yield split.findall(text)
+            return
+        pieces = (found.group() for found in split.finditer(text))
         while some := list(islice(pieces, TEXT_AT_ONCE // 5)):
-            parts.append(ids(some))
-        return np.concatenate(parts)
+            yield some
 
-    return encode
+    return lambda texts: ids.of_texts(texts, cut)
 
 
 def share_file(spark, path: str) -> str:
@@ -193,8 +213,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", pattern: st
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        one = _encoder(file, pattern)
-        return list_array([one(t.as_py() or "") for t in texts])
+        return list_array(list(_encoder(file, pattern)(t.as_py() or "" for t in texts)))
 
     # Nondeterministic to Spark's eyes, so that it isn't run again for each use of the ids.
     return df.withColumn("ids", encode.asNondeterministic()(F.col(text)))

@@ -156,13 +156,14 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     )
 
 
-def cacheable_words(text: str) -> list[bytes]:
+def cacheable_words(text: str) -> Iterator[list[bytes]]:
     """The words of `text` as the tokenizer sees them, with fewer distinct ones.
 
     It lower-cases and starts a new piece between letters and signs anyway, so A-Z
     can be lower-cased and a full stop or comma that ends a word can stand alone.
     """
-    return LAST_SIGN.sub(rb" \g<0>", text.encode("utf-8", "replace").lower()).split()
+    words = LAST_SIGN.sub(rb" \g<0>", text.encode("utf-8", "replace").lower()).split()
+    yield from (words[i : i + 200_000] for i in range(0, max(len(words), 1), 200_000))
 
 
 @lru_cache(maxsize=2)
@@ -194,10 +195,9 @@ def token_pieces(
         names = [key, "piece", "start", "length", "ids"]
         for batch in batches:
             rows, held = [], 0
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                words = cacheable_words(text.as_py() or "")
-                parts = [word_ids(words[i : i + 200_000]) for i in range(0, len(words), 200_000)]
-                ids = np.concatenate([*parts, [end_id]]).astype("<u4")
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc, ids in zip(batch.column(0), word_ids.of_texts(texts, cacheable_words)):
+                ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     some = ids[start : start + capacity]
                     rows.append((doc.as_py(), piece, start, len(some), some.tobytes()))
