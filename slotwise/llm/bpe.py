@@ -129,7 +129,7 @@ class PairMerger:
 class PieceIds:
     """Ids of pieces of text; keeps those of the first `keep` distinct pieces."""
 
-    def __init__(self, encode: Callable[[list], list[list[int]]], keep: int = 200_000):
+    def __init__(self, encode: Callable[[list], list[list[int]]], keep: int = 400_000):
         self.encode, self.keep = encode, keep
         self.known: dict = {}
 
