@@ -37,7 +37,7 @@ KEYS_AT_ONCE, BYTES_PER_BUCKET = 2_000_000, 16_000_000
 BYTES_AT_ONCE = 4_000_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 PACKED = "bucket long, docs binary, counts binary, is_index binary, keys binary"
-INDEX, SEVERAL = 1, 2  # flags of a key: it is an index block; several documents of its batch hold it
+INDEX = 1  # flag of a key that is an index block of some document
 
 
 @lru_cache(maxsize=1)
@@ -113,10 +113,10 @@ def _settle(keys: np.ndarray, docs: np.ndarray, flags: np.ndarray, buckets: int,
     keys, docs = keys[pairs], docs[pairs]
     starts = _runs(keys)
     sizes = np.diff([*starts, len(keys)])
-    repeated = np.repeat(sizes > 1, sizes)
+    flags = np.bitwise_or.reduceat(flags, starts)
+    repeated = np.repeat((sizes > 1) & (later_only | (flags == INDEX)), sizes)
     if later_only:
         repeated[starts] = False
-    flags = np.bitwise_or.reduceat(flags, starts) | np.where(sizes > 1, SEVERAL, 0).astype(np.uint8)
     if repeated.any():
         yield from _pack_by_doc(docs[repeated], keys[repeated], buckets, below_zero=True)
     keys, docs = keys[starts], docs[starts]
@@ -184,7 +184,7 @@ def _answer(packed: DataFrame, buckets: int, later_only: bool, short: bool) -> D
                 else:
                     flag = np.bitwise_or.reduceat(flags, groups)
                     several = docs[groups + sizes - 1] > docs[groups]
-                    hit = np.repeat((flag & SEVERAL > 0) | (flag & INDEX > 0) & several, sizes)
+                    hit = np.repeat((flag == INDEX) & several, sizes)
                 keys, docs = keys[hit].astype(np.uint64), docs[hit]
                 if short:
                     keys |= np.uint64(bucket[a] << 32)
