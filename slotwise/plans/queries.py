@@ -546,8 +546,13 @@ def layout_impact_job(spark, warehouse_dir, out_dir: str | None = None, plan_id:
 
 
 def slotting_full_run(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None):
-    """All stages in order; rerunning with the same `out_dir` resumes after the last completed stage."""
-    return _run(spark, warehouse_dir, "full-run", out_dir, plan_id).run_all()
+    """All stages in order, then the impact report of the run's own assignment.
+
+    Rerunning with the same `out_dir` resumes after the last completed stage.
+    """
+    run = _run(spark, warehouse_dir, "full-run", out_dir, plan_id)
+    run.run_all()
+    return run.impact()
 
 
 # -- synthetic data -------------------------------------------------------------------------
