@@ -251,9 +251,14 @@ def assign_greedy_grouped(costs: DataFrame, problem_col: str) -> DataFrame:
         pairs = costs.groupBy("_problem", "sku_id", group_col).agg(F.min("assignment_cost").alias("cost"))
         caps_by_group = caps
     else:
-        # Slots of a zone differ in cost: every slot is its own group of one.
-        group_col = "target_zone_slot"
-        pairs = costs.select("_problem", "sku_id", group_col, F.col("assignment_cost").alias("cost"))
+        # Slots of a zone differ in cost: every slot is its own group of one, named so that
+        # names sort by zone and slot number (slot 2 before slot 10).
+        group_col = "_slot"
+        number = F.lpad(F.col("slot_number").cast("string"), 19, "0")
+        slots = slots.withColumn(group_col, F.concat_ws("\0", "target_zone_id", number, "target_zone_slot"))
+        pairs = costs.join(slots, ["_problem", "target_zone_id", "target_zone_slot"]).select(
+            "_problem", "sku_id", group_col, F.col("assignment_cost").alias("cost")
+        )
         caps_by_group = {(r["_problem"], r[group_col]): 1 for r in slots.select("_problem", group_col).collect()}
 
     used = {g: 0 for g in caps_by_group}
@@ -316,7 +321,7 @@ def assign_greedy_grouped(costs: DataFrame, problem_col: str) -> DataFrame:
             ["_problem", "target_zone_id", "_slot_in_group"],
         )
     else:
-        result = result.join(slots.select("_problem", "target_zone_id", "target_zone_slot"), ["_problem", "target_zone_slot"])
+        result = result.join(slots.select("_problem", group_col, "target_zone_id", "target_zone_slot"), ["_problem", group_col])
     # At most one accepted row per candidate SKU of a problem (a configured,
     # small count), so a window per problem numbers them.
     order = Window.partitionBy("_problem").orderBy(

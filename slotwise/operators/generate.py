@@ -21,6 +21,8 @@ CATEGORIES = ("apparel", "electronics", "grocery", "home", "toys")
 SUBCATEGORIES_PER_CATEGORY = 4
 # Rotation classes with their share of SKUs, base daily demand and order-line weight.
 ROTATION = (("A", 0.20, 100.0, 4.0), ("B", 0.30, 40.0, 3.0), ("C", 0.30, 15.0, 2.0), ("D", 0.20, 3.0, 1.0))
+# Types of generated zones, repeated in this order.
+ZONE_TYPES = ("picking",) * 3 + ("reserve",) * 4 + ("bulk",) * 2 + ("cross_dock",)
 # Sales channels with their share of orders.
 CHANNELS = (("online", 0.5), ("retail", 0.3), ("wholesale", 0.2))
 
@@ -88,6 +90,20 @@ def generate_skus(spark: SparkSession, cfg: GenerationConfig) -> DataFrame:
     )
 
 
+def generate_zones(spark: SparkSession, n_zones: int) -> DataFrame:
+    """Zones 1..n_zones, each farther from dispatch, smaller and of lower priority than the one before."""
+    before = F.col("id")
+    cycle = F.array(*[F.lit(kind) for kind in ZONE_TYPES])
+    return spark.range(n_zones).select(
+        F.format_string("Z-%02d", before + 1).alias("zone_id"),
+        F.element_at(cycle, (before % len(ZONE_TYPES)).cast("int") + 1).alias("zone_type"),
+        (before + 1).alias("priority_level"),
+        (F.lit(10.0) + F.lit(15.0) * before).alias("distance_to_dispatch"),
+        F.greatest(F.lit(5000.0) - F.lit(400.0) * before, F.lit(500.0)).alias("max_volume_capacity"),
+        F.greatest(F.lit(2000.0) - F.lit(150.0) * before, F.lit(200.0)).alias("max_weight_capacity"),
+    )
+
+
 def generate_locations(zones: DataFrame, cfg: GenerationConfig) -> DataFrame:
     """`locations_per_zone` positions in every zone, sized from the zone's capacity."""
     per = cfg.locations_per_zone
@@ -179,8 +195,9 @@ def generate_order_lines(orders: DataFrame, cfg: GenerationConfig) -> DataFrame:
     count = F.least(F.greatest(count, F.lit(1)), F.lit(cfg.max_lines_per_order))
     lines = orders.select("order_id", "received_at", F.explode(F.sequence(F.lit(1), count)).alias("line_no"))
     key = F.concat_ws("#", F.col("order_id"), F.col("line_no").cast("string"))
-    classes = _class_bounds(cfg.skus)
-    total_w = sum(w for *_, w in classes)
+    # The weight belongs to each SKU, so a class weighs as much as all of its SKUs together.
+    classes = [(name, lo, hi, demand, w * (hi - lo)) for name, lo, hi, demand, w in _class_bounds(cfg.skus)]
+    total_w = sum(w for *_, w in classes) or 1.0
     uc = uniform(cfg.seed, key, "class")
     us = uniform(cfg.seed, key, "sku")
     sku_n = F.lit(None).cast("long")

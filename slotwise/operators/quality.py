@@ -161,7 +161,11 @@ def rotation_domain(skus: DataFrame) -> DataFrame:
 
 
 def foreign_keys(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
-    """Orphan rows (null or unmatched) and distinct orphan values per foreign key."""
+    """Orphan rows (null or unmatched) and distinct orphan values per foreign key.
+
+    Rows are counted per value first, so one row per value meets the parent's
+    keys, however often a busy SKU occurs. Nulls are one value that never matches.
+    """
     frames = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         c = tables.get(child)
@@ -169,18 +173,14 @@ def foreign_keys(spark: SparkSession, tables: dict[str, DataFrame | None]) -> Da
         if c is None or p is None or col not in c.columns or pcol not in p.columns:
             continue
         keys = p.select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull()).distinct()
-        nulls = c.agg(F.count_if(F.col(col).isNull()).alias("_nulls"))
-        orphans = c.filter(F.col(col).isNotNull()).select(col).join(keys, col, "left_anti")
-        stats = orphans.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_distinct(col).alias("_distinct"),
-        )
+        orphans = c.groupBy(col).agg(F.count(F.lit(1)).alias("_rows")).join(keys, col, "left_anti")
+        stats = orphans.agg(F.sum("_rows").alias("_rows"), F.count(col).alias("_distinct"))
         frames.append(
-            nulls.crossJoin(stats).select(
+            stats.select(
                 F.lit(child).alias("child"),
                 F.lit(col).alias("column_name"),
                 F.lit(parent).alias("parent"),
-                (F.col("_nulls") + F.col("_rows")).cast("bigint").alias("orphan_rows"),
+                F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
                 F.col("_distinct").cast("bigint").alias("distinct_orphans"),
             )
         )
@@ -237,7 +237,7 @@ def warehouse_violations(
 
     All row rules of one table (nulls, ranges, rotation domain) are counted in
     a single aggregate pass over that table; key rules are one grouped
-    aggregate per key and foreign keys one anti join each.
+    aggregate per key and foreign keys one anti join of counted values each.
     """
     missing = [e for e in CONTRACT if tables.get(e) is None]
     present = [e for e in CONTRACT if e not in missing]

@@ -18,6 +18,7 @@ from slotwise.operators import diagnostics as dg
 from slotwise.operators import impact as im
 from slotwise.operators import kpis as kp
 from slotwise.operators import quality as qa
+from slotwise.operators import stock as st
 from slotwise.plans.stages import SlottingPlan
 from slotwise.sources.tables import read_entity, read_proposals, read_raw, read_raw_entities
 
@@ -471,10 +472,14 @@ def validation_summary(spark, warehouse_dir):
     return qa.validation_summary(warehouse_violations(spark, warehouse_dir))
 
 
-def stock_upload_audit(spark, warehouse_dir):
-    return qa.stock_upload_audit(
-        read_raw(spark, warehouse_dir, "inventory_uploads"), read_raw(spark, warehouse_dir, "skus")
-    )
+def stock_upload_audit(spark, warehouse_dir, out_path: str | None = None):
+    """Audit the raw stock uploads, write the audit table to the new folder `out_path`, and return it."""
+    from slotwise.session import scratch_path
+
+    path = out_path or scratch_path(spark, "upload-audit")
+    audit = qa.stock_upload_audit(read_raw(spark, warehouse_dir, "inventory_uploads"), read_raw(spark, warehouse_dir, "skus"))
+    audit.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stage_output_profile(spark, warehouse_dir, names: tuple[str, ...] = WAREHOUSE_TABLES):
@@ -506,6 +511,25 @@ def queue_kpis(spark, warehouse_dir):
     return kp.queue_kpis(_plan(spark, warehouse_dir).priority_queue)
 
 
+# -- stock against demand ------------------------------------------------------------------
+
+
+def stock_cover(spark, warehouse_dir):
+    wh = _plan(spark, warehouse_dir).wh
+    orders = read_entity(spark, warehouse_dir, "orders")
+    return st.stock_cover(wh.skus, wh.inventory, orders, wh.order_lines)
+
+
+def zone_capacity_headroom(spark, warehouse_dir):
+    p = _plan(spark, warehouse_dir)
+    return st.zone_capacity_headroom(p.wh.zones, p.location_utilization)
+
+
+def rotation_class_review(spark, warehouse_dir):
+    p = _plan(spark, warehouse_dir)
+    return st.rotation_class_review(p.wh.skus, p.sku_demand)
+
+
 # -- stage jobs ----------------------------------------------------------------------------
 
 
@@ -558,24 +582,63 @@ def slotting_full_run(spark, warehouse_dir, out_dir: str | None = None, plan_id:
 # -- synthetic data -------------------------------------------------------------------------
 
 
-def synthetic_warehouse_generation(spark, warehouse_dir, out_dir: str | None = None, seed: int = 42):
-    """Generate a warehouse as large as the given one over its zone layout, write it, and
-    profile it: rows per table and contract rules failed (a sound generator fails none)."""
-    from slotwise.operators.generate import GenerationConfig, generate_warehouse
+def synthetic_storage_layout(
+    spark,
+    warehouse_dir,
+    n_zones: int | None = None,
+    locations_per_zone: int = 20,
+    seed: int = 42,
+    out_dir: str | None = None,
+):
+    """Generate and write zones and their locations, ten times as many zones as given unless
+    `n_zones` says otherwise; returns the zones with their location counts. `out_dir` must be new."""
+    from slotwise.operators.generate import GenerationConfig, generate_locations, generate_zones
     from slotwise.session import scratch_path
     from slotwise.sources.tables import table_path
 
-    zones = read_entity(spark, warehouse_dir, "zones")
-    n_zones = max(zones.count(), 1)
+    if n_zones is None:
+        n_zones = 10 * read_raw(spark, warehouse_dir, "zones").count()
+    out = out_dir or scratch_path(spark, "layout")
+    zones = generate_zones(spark, n_zones)
+    zones.write.parquet(table_path(out, "zones"))
+    cfg = GenerationConfig(seed=seed, locations_per_zone=locations_per_zone)
+    generate_locations(zones, cfg).write.parquet(table_path(out, "locations"))
+    return spark.read.parquet(table_path(out, "zones")).withColumn("location_count", F.lit(locations_per_zone).cast("bigint"))
+
+
+def synthetic_warehouse_generation(
+    spark,
+    warehouse_dir,
+    out_dir: str | None = None,
+    seed: int = 42,
+    n_zones: int | None = None,
+    locations_per_zone: int | None = None,
+    skus: int | None = None,
+    orders: int | None = None,
+):
+    """Generate a warehouse, write it, and profile it: rows per table and contract rules
+    failed (a sound generator fails none).
+
+    It has the given warehouse's zones, or `n_zones` generated ones; every size that
+    is left out is that of the given warehouse. `out_dir` must be new.
+    """
+    from slotwise.operators.generate import GenerationConfig, generate_warehouse, generate_zones
+    from slotwise.session import scratch_path
+    from slotwise.sources.tables import table_path
+
+    def rows(table: str) -> int:
+        return read_raw(spark, warehouse_dir, table).count()
+
+    zones = generate_zones(spark, n_zones) if n_zones else read_entity(spark, warehouse_dir, "zones")
     cfg = GenerationConfig(
         seed=seed,
-        skus=max(read_raw(spark, warehouse_dir, "skus").count(), 1),
-        locations_per_zone=max(read_raw(spark, warehouse_dir, "locations").count() // n_zones, 1),
-        orders=max(read_raw(spark, warehouse_dir, "outbound_orders").count(), 1),
+        skus=skus or max(rows("skus"), 1),
+        locations_per_zone=locations_per_zone or max(rows("locations") // max(zones.count(), 1), 1),
+        orders=orders or max(rows("outbound_orders"), 1),
     )
     out = out_dir or scratch_path(spark, "synthetic")
     for name, df in generate_warehouse(spark, zones, cfg).items():
-        df.write.mode("overwrite").parquet(table_path(out, name))
+        df.write.parquet(table_path(out, name))
     profile = qa.table_profile(spark, out, list(WAREHOUSE_TABLES[:6]))
     entity_of = F.when(F.col("table_name") == "outbound_orders", F.lit("orders")).otherwise(F.col("table_name"))
     summary = validation_summary(spark, out)

@@ -6,6 +6,7 @@ import pytest
 
 from slotwise.operators import diagnostics as dg
 from slotwise.operators import features as fe
+from slotwise.operators import stock as st
 from slotwise.plans import queries as q
 from tests.conftest import assert_same_rows, duck
 
@@ -25,6 +26,9 @@ CASES = [
     (q.zone_diagnostics, dg.ZONE_DIAGNOSTICS_SQL),
     (q.category_diagnostics, dg.CATEGORY_DIAGNOSTICS_SQL),
     (q.diagnostic_summary, dg.DIAGNOSTIC_SUMMARY_SQL),
+    (q.stock_cover, st.STOCK_COVER_SQL),
+    (q.zone_capacity_headroom, st.ZONE_CAPACITY_HEADROOM_SQL),
+    (q.rotation_class_review, st.ROTATION_CLASS_REVIEW_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import quality as qa
 from slotwise.operators.generate import GenerationConfig, generate_warehouse
+from slotwise.plans import queries as q
 from slotwise.sources.tables import read_entity
 
 
@@ -35,6 +36,25 @@ def test_generated_keys_are_consistent(spark, sf001):
     assert shares == {"A": 40, "B": 60, "C": 60, "D": 40}
 
 
+def test_storage_layout_of_any_size(spark, sf001):
+    zones = q.synthetic_storage_layout(spark, sf001, n_zones=15, locations_per_zone=3).orderBy("priority_level").collect()
+    assert [z.zone_id for z in zones][:2] == ["Z-01", "Z-02"] and len(zones) == 15
+    assert [z.zone_type for z in zones][2:11] == ["picking"] + ["reserve"] * 4 + ["bulk"] * 2 + ["cross_dock", "picking"]
+    last = zones[-1]
+    assert (last.distance_to_dispatch, last.max_volume_capacity, last.max_weight_capacity, last.location_count) == (220, 500, 200, 3)
+
+
+def test_lines_follow_the_rotation_weight_of_each_sku(spark, sf001):
+    cfg = GenerationConfig(skus=100, orders=4_000)
+    t = generate_warehouse(spark, read_entity(spark, sf001, "zones"), cfg)
+    lines = t["order_lines"].join(t["skus"], "sku_id").groupBy("rotation_class").count().collect()
+    total = sum(r["count"] for r in lines)
+    # 20, 30, 30 and 20 SKUs of weight 4, 3, 2 and 1.
+    expected = {"A": 80 / 250, "B": 90 / 250, "C": 60 / 250, "D": 20 / 250}
+    for r in lines:
+        assert abs(r["count"] / total - expected[r["rotation_class"]]) < 0.02
+
+
 def test_profile_reports_absent_tables(spark, sf001):
     got = {r["table_name"]: r for r in qa.table_profile(spark, sf001, ["skus", "no_such_table"]).collect()}
     assert got["skus"]["present"] and got["skus"]["row_count"] > 0 and got["skus"]["read_error"] is None

@@ -47,6 +47,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert not any("quantity" in line and "order_lines" in line for line in scans)
 
 
+def test_contract_checks_read_order_lines_three_times_at_most(spark, sf001):
+    plan = _plan(q.warehouse_violations(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "order_lines" in line]
+    assert 1 <= len(scans) <= 3
+
+
 def test_null_filters_reach_the_scan(spark, sf001):
     plan = _plan(q.sku_demand(spark, sf001))
     assert "PushedFilters: [IsNotNull(sku_id)]" in plan

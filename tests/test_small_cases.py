@@ -142,6 +142,16 @@ def test_greedy_equals_sequential_rule_with_ties(spark, seed):
     assert [(r["sku_id"], r["target_zone_slot"]) for r in got] == _sequential_greedy(rows)
 
 
+def test_greedy_takes_slots_by_number_where_their_costs_differ(spark):
+    rows = [(0.2 if n in (2, 10) else 0.5, s, "Z-1", n, f"Z-1-{n}") for s in ("S1", "S2", "S3") for n in range(1, 12)]
+    costs = spark.createDataFrame(
+        [(s, z, t, c) for c, s, z, n, t in rows],
+        "sku_id string, target_zone_id string, target_zone_slot string, assignment_cost double",
+    )
+    got = asg.assign_greedy(costs).orderBy("assignment_rank").collect()
+    assert [(r["sku_id"], r["target_zone_slot"]) for r in got] == [("S1", "Z-1-2"), ("S2", "Z-1-10"), ("S3", "Z-1-1")]
+
+
 def test_hungarian_equals_brute_force():
     rnd = np.random.default_rng(7)
     for _ in range(300):
