@@ -90,7 +90,8 @@ def fit_languages(
     df = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang IS NOT NULL AND text IS NOT NULL")
     share = df.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("share"))
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = df.join(share, "lang").filter(spread < F.col("share")).select("lang", "text")
+    # One row per language, like the model itself; a shuffle by language would put a third of all texts in one task.
+    sample = df.join(F.broadcast(share), "lang").filter(spread < F.col("share")).select("lang", "text")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
