@@ -18,10 +18,11 @@ import base64
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from slotwise.session import ship_package
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.iinfo(np.int64).max
-#: Characters of text, and tree leaves, that are worked at once; these bound a task's memory.
-TEXT_AT_ONCE, LEAVES_AT_ONCE = 1_000_000, 1_000_000
+#: Characters of text, new pieces, and tree leaves that are worked at once; these bound a task's memory.
+TEXT_AT_ONCE, PIECES_AT_ONCE, LEAVES_AT_ONCE = 1_000_000, 20_000, 250_000
 
 
 def read_ranks(lines: Iterable[bytes]) -> list[bytes]:
@@ -127,19 +128,21 @@ class PairMerger:
 
 
 class PieceIds:
-    """Ids of pieces of text; keeps those of the first `keep` distinct pieces."""
+    """Ids of pieces of text; keeps those of the first `keep` distinct pieces, packed as 32-bit numbers."""
 
     def __init__(self, encode: Callable[[list], list[list[int]]], keep: int = 400_000):
         self.encode, self.keep = encode, keep
-        self.known: dict = {}
+        self.known: dict[object, bytes] = {}
 
     def __call__(self, lists: list[list]) -> list[np.ndarray]:
         """The ids of each list's pieces, one after the other."""
         known = self.known
         new = list(set().union(*lists).difference(known))
         fits = len(known) + len(new) <= self.keep
-        known.update(zip(new, map(tuple, self.encode(new))) if new else ())
-        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, one)), np.int32) for one in lists]
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            some = new[at : at + PIECES_AT_ONCE]
+            known.update(zip(some, (np.array(ids, np.int32).tobytes() for ids in self.encode(some))))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, one)), np.int32) for one in lists]
         if not fits:
             for piece in new:
                 del known[piece]
@@ -179,6 +182,11 @@ def _tokens(file: str) -> list[bytes]:
         return read_ranks(lines)
 
 
+@lru_cache(maxsize=2)
+def _token_array(file: str) -> pa.Array:
+    return pa.array(_tokens(file), pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _encoder(file: str, pattern: str) -> Callable[[Iterable[str]], Iterator[np.ndarray]]:
     import regex
@@ -203,6 +211,16 @@ def share_file(spark, path: str) -> str:
     return os.path.basename(path)
 
 
+def _encode(texts: pa.Array, file: str, pattern: str) -> pa.Array:
+    return list_array(list(_encoder(file, pattern)(t.as_py() or "" for t in texts)))
+
+
+def _decode(lists: pa.Array, file: str) -> pa.Array:
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, _token_array(file).take(lists.flatten())), b"")
+
+
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """`df` with column ids array<int>: the tokens of the whole `text`, without special tokens.
 
@@ -213,7 +231,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", pattern: st
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return list_array(list(_encoder(file, pattern)(t.as_py() or "" for t in texts)))
+        return _encode(texts, file, pattern)
 
     # Nondeterministic to Spark's eyes, so that it isn't run again for each use of the ids.
     return df.withColumn("ids", encode.asNondeterministic()(F.col(text)))
@@ -226,7 +244,23 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        token = _tokens(file).__getitem__
-        return pa.array([b"".join(map(token, one.as_py() or ())) for one in lists], pa.binary())
+        return _decode(lists, file)
 
     return df.withColumn("decoded", decode(F.col(ids)))
+
+
+def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`df` with the columns of `encode_texts` and then `decode_ids`, to check a vocabulary on whole texts.
+
+    One Python worker does both, which halves the memory that an executor needs beside its heap.
+    """
+    ship_package(df.sparkSession)
+    file = share_file(df.sparkSession, ranks_path)
+
+    @F.arrow_udf("struct<ids array<int>, decoded binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, file, pattern)
+        return pa.StructArray.from_arrays([ids, _decode(ids, file)], ["ids", "decoded"])
+
+    found = df.withColumn("_found", both.asNondeterministic()(F.col(text)))
+    return found.withColumns({"ids": F.col("_found.ids"), "decoded": F.col("_found.decoded")}).drop("_found")

@@ -45,9 +45,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids, and of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode_ids(encoded, ranks).select(
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -44,8 +44,10 @@ def test_bpe_equals_the_library_and_decodes(spark, texts):
     with open(path, "rb") as lines:
         ranks = {token: i for i, token in enumerate(bpe.read_ranks(lines))}
     own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = bpe.decode_ids(bpe.encode_texts(spark.createDataFrame(texts, DOCS), path), path).collect()
+    df = spark.createDataFrame(texts, DOCS)
+    rows = bpe.decode_ids(bpe.encode_texts(df, path), path).collect()
     assert len(rows) == len(texts)
+    assert rows == bpe.encode_and_decode(df, path).collect()
     for row in rows:
         assert row.ids == own.encode_ordinary(row.text or "")
         assert row.decoded.decode() == (row.text or "")
