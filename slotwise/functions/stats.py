@@ -63,8 +63,8 @@ def banded_exact_quantiles(values: DataFrame, column: str, quantiles: dict[str,
 
     For each quantile q, two sketch quantiles at q -/+ 2/accuracy bracket the
     rows whose rank can be the answer (the sketch's rank error is at most
-    n/accuracy). Only rows inside that band, about 5n/accuracy of them, are
-    ordered, and the answer is read at its exact rank: the value at rank
+    n/accuracy). Only the distinct values inside that band, about 5n/accuracy of
+    them at most, are ordered, and the answer is read at its exact rank: the value at rank
     floor(q(n-1)) plus the fraction of the way to the next one, as NumPy and
     Spark's `percentile` interpolate. Returns one row with one column per
     name in `quantiles` (null when there are no values).
@@ -97,16 +97,17 @@ def banded_exact_quantiles(values: DataFrame, column: str, quantiles: dict[str,
         )
         tagged = v.crossJoin(F.broadcast(widened))
         below = tagged.agg(F.count_if(F.col("_v") < F.col("_a")).alias("_below"))
-        # The band holds O(n / accuracy) rows, so one ordered window over it is bounded.
+        # Equal values are counted first, so the ordered window holds O(n / accuracy) values however many rows tie.
         band = (
             tagged.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+            .groupBy("_v", "_pos")
+            .agg(F.count(F.lit(1)).alias("_times"))
             .crossJoin(F.broadcast(below))
-            .withColumn("_r", F.row_number().over(Window.orderBy("_v")) - 1 + F.col("_below"))
+            .withColumn("_end", F.sum("_times").over(Window.orderBy("_v")) + F.col("_below"))
         )
+        at = lambda rank: F.max(F.when((F.col("_end") - F.col("_times") <= rank) & (rank < F.col("_end")), F.col("_v")))
         picked = band.agg(
-            F.first("_pos").alias("_pos"),
-            F.max(F.when(F.col("_r") == F.floor("_pos"), F.col("_v"))).alias("_lo"),
-            F.max(F.when(F.col("_r") == F.ceil("_pos"), F.col("_v"))).alias("_hi"),
+            F.first("_pos").alias("_pos"), at(F.floor("_pos")).alias("_lo"), at(F.ceil("_pos")).alias("_hi")
         )
         value = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
         parts.append(picked.select(value.alias(name)))

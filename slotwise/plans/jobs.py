@@ -5,6 +5,9 @@ A run keeps all stage outputs under one folder:
     <out>/<stage>/<table>/         Parquet, one folder per table
     <out>/<stage>/_stage_complete  marker written after every table of the stage
 
+Nothing is overwritten: a stage that has to be done again, because it was stopped
+or had other parameters, goes to <out>/<stage>-2, then -3 and so on.
+
 Later stages read earlier stages' tables back from storage, which cuts the
 lineage between stages, so a lost executor never recomputes a whole chain.
 `SlottingRun.run_all` runs the stages in order and skips any stage that was
@@ -16,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,22 +63,27 @@ class SlottingRun:
         self.config = config
         self.plan_id = plan_id
         self.results: list[StageResult] = []
+        self._folders: dict[str, str] = {}
 
     # -- storage helpers -----------------------------------------------------
+    def stage_dir(self, stage: str) -> str:
+        """The stage's folder in this run: one completed with the same parameters, else a new one."""
+        if stage not in self._folders:
+            folders = (os.path.join(self.out_dir, stage if n == 1 else f"{stage}-{n}") for n in count(1))
+            self._folders[stage] = next(f for f in folders if not path_exists(self.spark, f) or self._is_usable(f))
+        return self._folders[stage]
+
     def table_dir(self, stage: str, table: str) -> str:
-        return os.path.join(self.out_dir, stage, table)
+        return os.path.join(self.stage_dir(stage), table)
 
     def write(self, stage: str, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.table_dir(stage, table))
+        df.write.parquet(self.table_dir(stage, table))
 
     def read(self, stage: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.table_dir(stage, table))
 
-    def _marker(self, stage: str) -> str:
-        return os.path.join(self.out_dir, stage, "_stage_complete")
-
     def is_complete(self, stage: str) -> bool:
-        return path_exists(self.spark, os.path.join(self._marker(stage), "_SUCCESS"))
+        return path_exists(self.spark, self.table_dir(stage, "_stage_complete/_SUCCESS"))
 
     def _parameters(self) -> DataFrame:
         """The run's parameters as (section, name, value) rows, written beside each stage."""
@@ -90,24 +99,27 @@ class SlottingRun:
         return self.spark.createDataFrame(rows, "section string, name string, value string")
 
     def _complete(self, stage: str, tables: tuple[str, ...], status: str) -> None:
-        self._parameters().coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out_dir, stage, "_parameters"))
+        self.write(stage, "_parameters", self._parameters().coalesce(1))
         marker = self.spark.createDataFrame(
             [(stage, status, ",".join(tables), dt.datetime.now(dt.timezone.utc).isoformat())],
             "stage string, status string, tables string, completed_at string",
         )
-        marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
+        marker.coalesce(1).write.json(self.table_dir(stage, "_stage_complete"))
         self.results.append(StageResult(stage, status, tables))
 
-    def _same_parameters(self, stage: str) -> bool:
-        """Whether the stage was written with this run's parameters."""
-        stored = self.spark.read.parquet(os.path.join(self.out_dir, stage, "_parameters"))
+    def _is_usable(self, folder: str) -> bool:
+        """Whether a stage's folder is complete and was written with this run's parameters."""
+        if not path_exists(self.spark, os.path.join(folder, "_stage_complete/_SUCCESS")):
+            return False
+        stored = self.spark.read.parquet(os.path.join(folder, "_parameters"))
         return sorted(map(tuple, stored.collect())) == sorted(map(tuple, self._parameters().collect()))
 
     def _resume(self, stage: str) -> bool:
         if any(r.stage == stage for r in self.results):
             return True
-        if self.is_complete(stage) and self._same_parameters(stage):
-            row = self.spark.read.json(self._marker(stage)).first()
+        self._folders.pop(stage, None)  # an attempt of this run that failed keeps its folder
+        if self.is_complete(stage):
+            row = self.spark.read.json(self.table_dir(stage, "_stage_complete")).first()
             tables = tuple(t for t in (row["tables"] or "").split(",") if t)
             self.results.append(StageResult(stage, "resumed", tables))
             return True

@@ -242,14 +242,14 @@ def _csv_reader(spark: SparkSession):
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each table to `<folder>/<name>.<fmt>` (overwriting) and return the paths.
+    """Write each table to `<folder>/<name>.<fmt>`, which must be new, and return the paths.
 
     CSV output is headed; no table is squeezed into a single file.
     """
     paths = {}
     for name, df in tables.items():
         path = os.path.join(folder, f"{name}.{fmt}")
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(path)
         elif fmt == "parquet":

@@ -63,6 +63,9 @@ def test_full_run_resumes_from_completed_stages(spark, sf001, out_dir):
     assert own["zones_changed"] > 0
     named = SlottingRun(spark, sf001, out_dir, plan_id="PLAN-00-1").impact()
     assert_same_rows(named, q.impact_report(spark, sf001, plan_id="PLAN-00-1").toPandas())
+    # The named plan's tables stand beside those of the first run.
+    assert os.path.exists(os.path.join(out_dir, "impact-2", "impact_report", "_SUCCESS"))
+    assert again.read("impact", "impact_report").filter("metric = 'zones_changed'").first()["value"] == own["zones_changed"]
 
 
 def test_impact_job_without_plan_rows_nulls_plan_metrics(spark, sf001, out_dir):

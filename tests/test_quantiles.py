@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.functions.stats import banded_exact_quantiles, quantile_row
 
@@ -28,3 +29,11 @@ def test_banded_with_coarse_sketch_is_still_exact(spark):
     got = banded_exact_quantiles(df, "x", {"m": 0.5, "h": 0.8}, accuracy=100).first()
     assert got["m"] == pytest.approx(float(np.quantile(values, 0.5)), abs=1e-12)
     assert got["h"] == pytest.approx(float(np.quantile(values, 0.8)), abs=1e-12)
+
+
+def test_banded_orders_values_and_not_tied_rows(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 < 9, 0.0).otherwise(F.col("id").cast("double")).alias("x"))
+    values = [0.0 if i % 10 < 9 else float(i) for i in range(20_000)]
+    got = banded_exact_quantiles(df, "x", {"m": 0.5, "h": 0.93}, accuracy=1_000)
+    assert got.first()["m"] == 0.0
+    assert got.first()["h"] == pytest.approx(float(np.quantile(values, 0.93)), abs=1e-9)
