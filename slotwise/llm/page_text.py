@@ -60,6 +60,8 @@ CONTENT = ["main", "article"]
 #: An element that begins ends these, if one is open right above it.
 ENDS_ITSELF = set("li td th tr dt dd option".split())
 ROOT = 0
+#: Templates of up to so many wordings (8 bytes each) are sent to every executor; beyond that, pages are shuffled by host.
+BROADCAST_WORDINGS = 2_000_000
 
 
 class Place(NamedTuple):
@@ -213,6 +215,9 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html") -> DataFra
         return pa.array([main_text(page.as_py() or "", content, set(constant or ())) for page, content, constant in rows], pa.string())
 
     templates = templates.select(F.col("host").alias("_of"), F.col("content").alias("_content"), F.col("constant").alias("_constant"))
+    wordings = templates.agg(F.sum(F.size("_constant") + 10)).first()[0] or 0
+    if wordings <= BROADCAST_WORDINGS:
+        templates = F.broadcast(templates)
     joined = hosts.join(templates, F.col("_host") == F.col("_of"), "left")
     return joined.withColumn("text", extract.asNondeterministic()(F.col(html), "_content", "_constant")).drop(
         "_host", "_of", "_content", "_constant"
