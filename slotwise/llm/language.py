@@ -76,20 +76,27 @@ class LanguageModel:
 
 
 def fit_languages(
-    df: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 5_000, dimensions: int = 2_048, seed: int = 7
+    df: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    key: str = "doc_id",
+    per_language: int = 5_000,
+    dimensions: int = 2_048,
+    seed: int = 7,
 ) -> LanguageModel:
     """Learn a prototype for each non-null value of `lang`.
 
     Of each language about `per_language` rows are used, chosen by a hash of
-    their text; texts weigh alike, whatever their length. This bounds the work
+    their key and text, so copies of one text are chosen no more often than other
+    rows; texts weigh alike, whatever their length. This bounds the work
     and what reaches the driver (one vector per language).
     """
     spark = df.sparkSession
     ship_package(spark)
     symbol_of = spark.sparkContext.broadcast(_symbol_of())
-    df = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang IS NOT NULL AND text IS NOT NULL")
+    df = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang IS NOT NULL AND text IS NOT NULL")
     share = df.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("share"))
-    spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    spread = F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) / 1_000_000
     # One row per language, like the model itself; a shuffle by language would put a third of all texts in one task.
     sample = df.join(F.broadcast(share), "lang").filter(spread < F.col("share")).select("lang", "text")
 
