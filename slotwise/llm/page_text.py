@@ -45,16 +45,20 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements, and words of a class, id or role, that never hold the main text.
+#: Elements that never hold the main text.
 ASIDE = set(
     "head script style title template noscript iframe object svg canvas form button select textarea nav aside footer "
     "menu dialog noembed noframes".split()
 )
+#: Whole names (class, id or role) of elements without main text, unless an article or main element stands in them.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
-    "signup social sponsor sponsored subscribe widget".split()
+    "signup social sponsor sponsored subscribe widget "
+    "ad-slot cookie-banner cookie-consent cookie-notice related-articles related-posts share-buttons social-share".split()
 )
+#: Elements whose names say nothing of the kind: they hold everything, or are named after their own wording.
+NAMED_FREELY = set("html body main article h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold the article, the best last.
 CONTENT = ["main", "article"]
 #: An element that begins ends these, if one is open right above it.
@@ -65,12 +69,22 @@ BROADCAST_WORDINGS = 2_000_000
 
 
 class Place(NamedTuple):
-    """An open element: its tag, its path, whether it is left out, and the content elements around it."""
+    """An open element: its tag, its path, whether its tag leaves it out, the content elements around it, and
+    whether each element around it that has a name of ASIDE_NAMES is left out.
+
+    The last can change up to the end of the page, when an article turns up in such an element.
+    """
 
     tag: str
     path: int
-    aside: bool
+    unread: bool
     content: tuple[int, ...]
+    named: tuple[list[bool], ...] = ()
+    in_article: bool = False
+
+    @property
+    def aside(self) -> bool:
+        return self.unread or any(left_out for (left_out,) in self.named)
 
 
 def _hash(text: str, seed: int) -> int:
@@ -83,6 +97,7 @@ def _hash(text: str, seed: int) -> int:
 def blocks(html: str, opened: Counter | None = None) -> Iterator[tuple[str, Place]]:
     """Each block of text with its place, white space put right and character references decoded.
 
+    Whether a place is left out is only certain after the last block.
     Counts elements by path in `opened`, with their rank in CONTENT (from 1; else 0).
     """
     stack = [Place("", ROOT, False, ())]
@@ -108,7 +123,7 @@ def blocks(html: str, opened: Counter | None = None) -> Iterator[tuple[str, Plac
         tag = tag.lower()
         names = set()
         if not closing and attributes:
-            names = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", value.lower()) if w}
+            names = {w for value in NAMES.findall(attributes) for w in value.strip("\"'").lower().split()}
         if tag in INLINE and not names & ASIDE_NAMES and stack[-1].tag not in INLINE:
             continue  # inline elements only count from one that is left out up to its end
         yield from block()
@@ -123,11 +138,19 @@ def blocks(html: str, opened: Counter | None = None) -> Iterator[tuple[str, Plac
             stack.pop()
         above = stack[-1]
         path = _hash(" ".join([tag, *sorted(names)]), above.path & 0xFFFFFFFFFFFFFFFF)
-        rank = CONTENT.index(tag) + 1 if tag in CONTENT else 0
-        aside = above.aside or tag in ASIDE or bool(names & ASIDE_NAMES) or tag == "header" and not above.content
-        place = Place(tag, path, aside, (*above.content, path) if rank and not aside else above.content)
+        unread = above.unread or tag in ASIDE or tag == "header" and not above.content
+        named = above.named
+        if tag in CONTENT and not unread and not above.in_article:
+            for left_out in named:
+                left_out[0] = False
+        elif names & ASIDE_NAMES and tag not in NAMED_FREELY:
+            named = (*named, [True])
+        place = Place(tag, path, unread, above.content, named, above.in_article or tag == "article")
+        rank = CONTENT.index(tag) + 1 if tag in CONTENT and not place.aside else 0
+        if rank:
+            place = place._replace(content=(*above.content, path))
         if opened is not None:
-            opened[path, rank if not aside else 0] += 1
+            opened[path, rank] += 1
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -138,7 +161,8 @@ def blocks(html: str, opened: Counter | None = None) -> Iterator[tuple[str, Plac
 def page_tokens(html: str) -> Iterator[tuple[int, int, int]]:
     """(token, times, rank) of a page: the page itself, its elements, and wordings that may belong to the template."""
     opened: Counter = Counter()
-    worded = Counter(_hash(text, place.path & 0xFFFFFFFFFFFFFFFF) for text, place in blocks(html, opened) if not place.aside)
+    found = list(blocks(html, opened))
+    worded = Counter(_hash(text, place.path & 0xFFFFFFFFFFFFFFFF) for text, place in found if not place.aside)
     yield ROOT, 1, 0
     yield from ((path, n, rank) for (path, rank), n in opened.items())
     yield from ((token, n, -1) for token, n in worded.items())
@@ -151,7 +175,7 @@ def main_text(html: str, content: int | None, constant: set[int]) -> str:
     the template. A page without that element is read by itself: by its own
     article or main element, or else all that isn't left out.
     """
-    kept = [(text, place) for text, place in blocks(html) if not place.aside]
+    kept = [(text, place) for text, place in list(blocks(html)) if not place.aside]
     inside = [text for text, place in kept if content in place.content]
     if inside:
         return "\n".join(inside)

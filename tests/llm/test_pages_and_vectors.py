@@ -63,6 +63,21 @@ def test_article_without_its_surroundings(spark):
     assert (found[20], found[21], found[22]) == ("", "", "a < b\nc")
 
 
+def _texts(spark, pages: list[tuple]) -> dict[int, str]:
+    return {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, PAGES)).collect()}
+
+
+def test_names_never_drop_the_article(spark):
+    pages = [
+        "<body class='no-sidebar widget'><article class='post comments-open related'><h2 id=related-work>Related</h2><p>text</article>",
+        "<body><div class='sidebar'><div><main><h2 id=comments>Related</h2><p>text</main></div></div><div class=sidebar>links</div>",
+        "<body><div class='share-price'><h2>Related</h2><p>text</div><div class='big share'>links</div>",
+        "<body><article><h2>Related</h2><p>text<div id=comments><article>me too</article></div></article>",
+    ]
+    found = _texts(spark, [(i, f"http://host{i}/", html) for i, html in enumerate(pages)])
+    assert found == dict.fromkeys(range(4), "Related\ntext")
+
+
 def _vectors() -> list[tuple]:
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((12, 16))
