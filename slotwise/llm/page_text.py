@@ -3,14 +3,19 @@
 A page is a run of tokens: its elements (by their path from the root) and its
 blocks of text (by path and wording). A token's occurrence vector says how often it
 stands in each page of the host. Tokens with equal vectors form an equivalence
-class. The class of the page itself, once on every page, is the host's template:
-its frame, and wordings that never change, such as notices. The classes of other
-elements nest in it and repeat within its slots.
+class. One that stands on most pages and has several words or elements is a part of
+the host's template: the frame, which is on every page once, notices that some pages
+lack, or the fixed wordings of a record that repeats. Since a path begins with that
+of the element around it, classes nest as the elements do.
 
-The text of a page is what fills the remaining slots: those inside the template's
-article, if it has one, and never those of menus, footers, adverts, forms or
-comments, which are known by element, class or id. Wordings that are part of the
-template are left out, unless they stand in the article.
+What is left are the slots that the pages fill. The text of a page is that of the
+template's articles (those that each page has once) whose slots hold text of the
+page's own, with the wordings that stand between. Without an article, it is all that
+fills a slot. Menus, footers, adverts, forms and comments, known by element, class
+or role, are never part of it.
+
+Pages with no, one and several articles are laid out differently, so each kind has its
+own template.
 
 Vectors are compared by a 64-bit fingerprint that Spark combines map-side, so a host
 with a third of all pages needs no more memory than any other, and the pages
@@ -22,6 +27,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -64,8 +70,10 @@ CONTENT = ["main", "article"]
 #: An element that begins ends these, if one is open right above it.
 ENDS_ITSELF = set("li td th tr dt dd option".split())
 ROOT = 0
-#: Templates of up to so many wordings (8 bytes each) are sent to every executor; beyond that, pages are shuffled by host.
-BROADCAST_WORDINGS = 2_000_000
+#: A class of fewer words and elements may have its vector by chance.
+CLASS_SIZE = 3
+#: Templates of up to so many characters are sent to every executor; beyond that, pages are shuffled by host.
+BROADCAST_CHARACTERS = 32_000_000
 
 
 class Place(NamedTuple):
@@ -158,67 +166,109 @@ def blocks(html: str, opened: Counter | None = None) -> Iterator[tuple[str, Plac
         stack.append(place)
 
 
-def page_tokens(html: str) -> Iterator[tuple[int, int, int]]:
-    """(token, times, rank) of a page: the page itself, its elements, and wordings that may belong to the template."""
+class Token(NamedTuple):
+    """A token of a page: how often it stands there, its rank in CONTENT (from 1; other elements 0, wordings -1), its size."""
+
+    token: int
+    times: int
+    rank: int
+    size: int
+
+
+def _wording(text: str, place: Place) -> int:
+    return _hash(text, place.path & 0xFFFFFFFFFFFFFFFF)
+
+
+def page_tokens(html: str) -> tuple[int, list[Token]]:
+    """The layout of a page (see `_layout`) and its tokens: the page itself, its elements, and wordings that aren't left out."""
     opened: Counter = Counter()
     found = list(blocks(html, opened))
-    worded = Counter(_hash(text, place.path & 0xFFFFFFFFFFFFFFFF) for text, place in found if not place.aside)
-    yield ROOT, 1, 0
-    yield from ((path, n, rank) for (path, rank), n in opened.items())
-    yield from ((token, n, -1) for token, n in worded.items())
+    worded = Counter((_wording(text, place), text.count(" ") + 1) for text, place in found if not place.aside)
+    tokens = [Token(ROOT, 1, 0, 1), *(Token(path, n, rank, 1) for (path, rank), n in opened.items())]
+    return _layout(opened), tokens + [Token(token, n, -1, size) for (token, size), n in worded.items()]
+
 
+def _layout(opened: Counter) -> int:
+    """0, 1 or 2 for a page with no, one or several articles."""
+    return min(sum(n for (_, rank), n in opened.items() if rank == len(CONTENT)), 2)
 
-def main_text(html: str, content: int | None, constant: set[int]) -> str:
-    """The blocks of the article, one to a line.
 
-    `content` is the path of the template's article and `constant` the wordings of
-    the template. A page without that element is read by itself: by its own
-    article or main element, or else all that isn't left out.
+@lru_cache(maxsize=256)
+def _template(written: str) -> tuple[dict[tuple[int, int], set[int]], dict[int, set[int]]]:
+    """Content paths by (layout, rank) and wordings by layout, from "layout:rank:token" and so on."""
+    content: dict[tuple[int, int], set[int]] = {}
+    constant: dict[int, set[int]] = {}
+    for part in written.split():
+        layout, rank, token = map(int, part.split(":"))
+        if rank > 0:
+            content.setdefault((layout, rank), set()).add(token)
+        else:
+            constant.setdefault(layout, set()).add(token)
+    return content, constant
+
+
+def main_text(html: str, template: str = "") -> str:
+    """The blocks of the article, one to a line, given the host's template as `host_templates` writes it.
+
+    A page without the template's article is read by itself: by its own article
+    or main element, or else all that isn't left out.
     """
-    kept = [(text, place) for text, place in list(blocks(html)) if not place.aside]
-    inside = [text for text, place in kept if content in place.content]
-    if inside:
-        return "\n".join(inside)
-    inside = [text for text, place in kept if place.content]
-    if inside:
-        return "\n".join(inside)
-    return "\n".join(text for text, place in kept if _hash(text, place.path & 0xFFFFFFFFFFFFFFFF) not in constant)
+    opened: Counter = Counter()
+    found = list(blocks(html, opened))
+    kept = [(text, place) for text, place in found if not place.aside]
+    content, constants = _template(template)
+    layout = _layout(opened)
+    constant = constants.get(layout, set())
+    own = [(text, place) for text, place in kept if _wording(text, place) not in constant]
+    for rank in range(len(CONTENT), 0, -1):
+        filled = content.get((layout, rank), set()).intersection(path for _, place in own for path in place.content)
+        if filled:
+            filled = {max(filled)}
+            return "\n".join(text for text, place in kept if not filled.isdisjoint(place.content))
+    return "\n".join(text for text, _ in [x for x in kept if x[1].content] or own)
 
 
 def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """(host, content long, constant array<long>) for hosts with a template; `pages` has host and html.
+    """(host, template string) for hosts with a template; `pages` has host and html.
 
-    A wording is only taken for part of the template on hosts of `min_pages` pages or more.
+    A token belongs to it if more than half of the distinct pages of a layout have
+    it. Wordings also need `min_pages` of them, and a class of CLASS_SIZE or more.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        names = ["host", "layout", "page", "token", "times", "rank", "size"]
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
                 rows = []
                 for host, html in zip(some.column(0).to_pylist(), some.column(1)):
-                    html = html.as_py() or ""
-                    page = _hash(html, len(html))
-                    rows += [(host, token, _hash(str(n), page & 0xFFFFFFFFFFFFFFFF), rank) for token, n, rank in page_tokens(html)]
-                types = [pa.string(), pa.int64(), pa.int64(), pa.int32()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["host", "token", "times", "rank"]
-                )
+                    layout, found = page_tokens(html.as_py() or "")
+                    if any(token.rank < 0 for token in found):  # pages without text say nothing of the template
+                        page = _hash(repr(sorted(found)), layout)
+                        rows += [(host, layout, page, *token) for token in found]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names)
 
     vectors = (
         pages.select("host", "html")
-        .mapInArrow(tokens, "host string, token long, times long, rank int")
-        .groupBy("host", "token", "rank")
-        .agg(F.bit_xor("times").alias("vector"), F.count(F.lit(1)).alias("pages"))
-        .filter((F.col("rank") >= 0) | (F.col("pages") >= min_pages))
+        .mapInArrow(tokens, "host string, layout int, page long, token long, times long, rank int, size long")
+        .groupBy("host", "layout", "token", "rank", "size")
+        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("times").alias("most"))
+        # Wordings of few pages, nearly all of them, go before anything is dealt out by host.
+        .filter((F.col("pages") >= min_pages) | (F.col("rank") > 0) | (F.col("token") == ROOT))
         .checkpoint()
     )
-    whole = vectors.filter((F.col("token") == ROOT) & (F.col("rank") == 0)).select("host", "vector", "pages")
-    template = vectors.filter((F.col("token") != ROOT) & (F.col("rank") != 0)).join(whole, ["host", "vector", "pages"])
-    content = F.max(F.when(F.col("rank") > 0, F.struct("rank", "token")))
-    return template.groupBy("host").agg(
-        content["token"].alias("content"), F.collect_list(F.when(F.col("rank") < 0, F.col("token"))).alias("constant")
+    whole = vectors.filter((F.col("token") == ROOT) & (F.col("rank") == 0)).select("host", "layout", F.col("pages").alias("all_pages"))
+    common = vectors.join(whole, ["host", "layout"]).filter("2 * pages > all_pages")
+    written = F.concat_ws(":", "layout", "rank", "token")
+    classes = common.groupBy("host", "layout", "vector", "pages").agg(
+        F.sum("size").alias("size"),
+        F.collect_list(F.when((F.col("rank") > 0) & (F.col("most") == 1), written)).alias("content"),
+        F.collect_list(F.when(F.col("rank") < 0, written)).alias("constant"),
     )
+    fixed = F.when((F.col("pages") >= min_pages) & (F.col("size") >= CLASS_SIZE), F.col("constant")).otherwise(F.array())
+    parts = classes.select("host", F.array_join(F.concat("content", fixed), " ").alias("part")).filter("part != ''")
+    return parts.groupBy("host").agg(F.array_join(F.collect_list("part"), " ").alias("template"))
 
 
 def extract_text(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -234,15 +284,12 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html") -> DataFra
     templates = host_templates(hosts.select(F.col("_host").alias("host"), F.col(html).alias("html"))).checkpoint()
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, contents: pa.Array, constants: pa.Array) -> pa.Array:
-        rows = zip(htmls, contents.to_pylist(), constants.to_pylist())
-        return pa.array([main_text(page.as_py() or "", content, set(constant or ())) for page, content, constant in rows], pa.string())
+    def extract(htmls: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([main_text(page.as_py() or "", template.as_py() or "") for page, template in zip(htmls, templates)], pa.string())
 
-    templates = templates.select(F.col("host").alias("_of"), F.col("content").alias("_content"), F.col("constant").alias("_constant"))
-    wordings = templates.agg(F.sum(F.size("_constant") + 10)).first()[0] or 0
-    if wordings <= BROADCAST_WORDINGS:
+    templates = templates.select(F.col("host").alias("_of"), F.col("template").alias("_template"))
+    characters = templates.agg(F.sum(F.length("_template") + 100)).first()[0] or 0
+    if characters <= BROADCAST_CHARACTERS:
         templates = F.broadcast(templates)
     joined = hosts.join(templates, F.col("_host") == F.col("_of"), "left")
-    return joined.withColumn("text", extract.asNondeterministic()(F.col(html), "_content", "_constant")).drop(
-        "_host", "_of", "_content", "_constant"
-    )
+    return joined.withColumn("text", extract.asNondeterministic()(F.col(html), "_template")).drop("_host", "_of", "_template")
