@@ -15,7 +15,7 @@ fills a slot. Menus, footers, adverts, forms and comments, known by element, cla
 or role, are never part of it.
 
 Pages with no, one and several articles are laid out differently, so each kind has its
-own template.
+own template. Pages that hold the same tokens count once, however many urls they have.
 
 Vectors are compared by a 64-bit fingerprint that Spark combines map-side, so a host
 with a third of all pages needs no more memory than any other, and the pages
@@ -211,7 +211,8 @@ def main_text(html: str, template: str = "") -> str:
     """The blocks of the article, one to a line, given the host's template as `host_templates` writes it.
 
     A page without the template's article is read by itself: by its own article
-    or main element, or else all that isn't left out.
+    or main element, or else all that isn't left out. A page that would have no
+    wording of its own keeps them all.
     """
     opened: Counter = Counter()
     found = list(blocks(html, opened))
@@ -225,7 +226,7 @@ def main_text(html: str, template: str = "") -> str:
         if filled:
             filled = {max(filled)}
             return "\n".join(text for text, place in kept if not filled.isdisjoint(place.content))
-    return "\n".join(text for text, _ in [x for x in kept if x[1].content] or own)
+    return "\n".join(text for text, _ in [x for x in kept if x[1].content] or own or kept)
 
 
 def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
@@ -252,6 +253,7 @@ def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     vectors = (
         pages.select("host", "html")
         .mapInArrow(tokens, "host string, layout int, page long, token long, times long, rank int, size long")
+        .distinct()
         .groupBy("host", "layout", "token", "rank", "size")
         .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("times").alias("most"))
         # Wordings of few pages, nearly all of them, go before anything is dealt out by host.

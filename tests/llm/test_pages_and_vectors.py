@@ -78,12 +78,14 @@ def test_names_never_drop_the_article(spark):
     assert found == dict.fromkeys(range(4), "Related\ntext")
 
 
-def test_template_survives_odd_pages(spark):
+def test_template_survives_odd_pages_and_spares_copies(spark):
     notice = "<p>Read our house rules</p>"
     pages = [(i, "http://a/", f"<body>{notice}<div>text {i}</div>") for i in range(8)]
     pages += [(8, "http://a/", ""), (9, "http://a/", "<div>other"), (10, "http://a/", "<body><div>no notice</div>")]
+    pages += [(20 + i, f"http://b/{i}", f"<link href='/{i}'><body>{notice}<div>one text</div>") for i in range(7)]
     found = _texts(spark, pages)
     assert [found[i] for i in range(11)] == [*(f"text {i}" for i in range(8)), "", "other", "no notice"]
+    assert {found[20 + i] for i in range(7)} == {"Read our house rules\none text"}
 
 
 def _vectors() -> list[tuple]:
