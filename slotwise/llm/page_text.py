@@ -224,7 +224,6 @@ def main_text(html: str, template: str = "") -> str:
     for rank in range(len(CONTENT), 0, -1):
         filled = content.get((layout, rank), set()).intersection(path for _, place in own for path in place.content)
         if filled:
-            filled = {max(filled)}
             return "\n".join(text for text, place in kept if not filled.isdisjoint(place.content))
     return "\n".join(text for text, _ in [x for x in kept if x[1].content] or own or kept)
 

@@ -88,6 +88,15 @@ def test_template_survives_odd_pages_and_spares_copies(spark):
     assert {found[20 + i] for i in range(7)} == {"Read our house rules\none text"}
 
 
+def test_articles_with_text_of_their_own_are_kept(spark):
+    page = "<article class=teaser>{1}</article><article class=post><h1>Head</h1>text {0}</article><article class=promo>Buy our nice book</article>"
+    pages = [(i, "http://a/", page.format(i, f"more {i}")) for i in range(6)]
+    pages += [(10 + i, "http://b/", page.format(i, "See you next time")) for i in range(6)]
+    found = _texts(spark, [*pages, (20, "http://c/", page.format(0, "more"))])
+    assert all(found[i] == f"more {i}\nHead\ntext {i}" and found[10 + i] == f"Head\ntext {i}" for i in range(6))
+    assert found[20] == "more\nHead\ntext 0\nBuy our nice book"
+
+
 def _vectors() -> list[tuple]:
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((12, 16))
