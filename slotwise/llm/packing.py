@@ -37,7 +37,7 @@ from slotwise.llm.bpe import PieceIds, share_file
 from slotwise.session import ensure_checkpoint_dir, ship_package
 
 
-LAST_SIGN = re.compile(rb"(?<=[a-z])[.,](?=\s|$)")
+LAST_SIGN = re.compile(rb"(?<=[a-z])[.,](?=\s|$)", re.I)
 
 
 class Slot(NamedTuple):
@@ -161,8 +161,15 @@ def cacheable_words(text: str) -> Iterator[list[bytes]]:
 
     It lower-cases and starts a new piece between letters and signs anyway, so A-Z
     can be lower-cased and a full stop or comma that ends a word can stand alone.
+    Only a capital with a combining mark must stay: the tokenizer composes the two
+    first, and some marks only compose with the small letter.
     """
-    words = LAST_SIGN.sub(rb" \g<0>", text.encode("utf-8", "replace").lower()).split()
+    written = text.encode("utf-8", "replace")
+    # A-Z compose with marks from U+0300 to U+037F alone, which begin with one of these bytes.
+    marked = b"\xcc" in written or b"\xcd" in written
+    words = LAST_SIGN.sub(rb" \g<0>", written if marked else written.lower()).split()
+    if marked:
+        words = [word.lower() if word.isascii() else word for word in words]
     yield from (words[i : i + 200_000] for i in range(0, max(len(words), 1), 200_000))
 
 

@@ -34,6 +34,7 @@ def texts() -> list[tuple]:
         (8, _prose(4, 30_000)),
         (8, _prose(4, 30_000)),
         (9, "x" * 5_000),
+        (10, "H\u0331 J\u030c. T\u0308 W\u030a, Y\u030a ABC. Abc"),
         (None, shared),
     ]
 
