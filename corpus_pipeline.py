@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm import language, packing, repeats, simhash
 from slotwise.llm.queries import tokenizer_file
-from slotwise.session import scratch_path
+from slotwise.session import ensure_checkpoint_dir, scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 CAPACITY = 2048
@@ -38,14 +38,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies.
 
-    Rows that repeat a doc_id and text are one document. Documents without a
-    doc_id stay unless a group member has one.
+    Every group keeps one row, also where a doc_id is repeated or missing; one
+    without a doc_id only stays if no group member has one.
     """
-    docs = docs.select(COLUMNS)
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    ensure_checkpoint_dir(spark)
+    # Written once: a number must mean the same row whenever a task is run again.
+    docs = docs.select(COLUMNS).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = simhash.near_duplicates(docs, key="_row").join(docs.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return docs.join(first.select("first._row"), "_row", "left_semi").select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from slotwise.llm import bpe, language, packing, repeats, simhash
 from slotwise.llm.queries import tokenizer_file
 
@@ -156,6 +157,17 @@ def test_packed_pieces_hold_the_tokenizer_ids(spark, texts):
     assert packing.pack(packing.token_pieces(df.limit(0), path, 256), 256).count() == 0
 
 
+def _documents(spark, rows: list[tuple]):
+    return spark.createDataFrame([(i, text, None, None, 0) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_one_document_of_each_group_stays_without_ids(spark):
+    a, b, c = (_prose(seed, 50) for seed in (21, 22, 23))
+    docs = _documents(spark, [(None, a), (None, a.upper()), (None, b), (7, b.upper()), (9, b), (7, c), (8, c.upper())])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(0, a), (7, b), (7, c)])
+
+
 def test_languages_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("held_out", language.fold_of(F.col("doc_id")) == 0)
