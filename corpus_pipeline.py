@@ -26,12 +26,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents whose text has a language: those that are null or hold no letter go.
 
     The model learns from the documents' own non-null `lang`; without any label it
-    knows no language, and every document stays.
+    knows no language, and every document with a letter stays.
     """
     docs = docs.select(COLUMNS)
     model = language.fit_languages(docs)
     if not model.languages:
-        return docs
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return language.predict_language(docs, model).filter(F.col("lang_pred") != language.UNKNOWN).select(COLUMNS)
 
 

@@ -168,6 +168,11 @@ def test_one_document_of_each_group_stays_without_ids(spark):
     assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(0, a), (7, b), (7, c)])
 
 
+def test_texts_without_letters_go_without_labels_too(spark):
+    docs = _documents(spark, [(1, None), (2, ""), (3, "12 !?"), (4, "a"), (5, "1\n\u00e9")])
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {4, 5}
+
+
 def test_languages_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("held_out", language.fold_of(F.col("doc_id")) == 0)
