@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, language, nearest, packing, page_text, repeats, similar_vectors, simhash, url_rules, warc
+from slotwise.llm import (
+    bpe,
+    divergence,
+    language,
+    nearest,
+    ngrams,
+    packing,
+    page_text,
+    repeats,
+    resampling,
+    similar_vectors,
+    simhash,
+    url_rules,
+    warc,
+)
 from slotwise.session import scratch_path
 
 URL_RULES = [
@@ -97,3 +111,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = page_text.extract_text(_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The weight of every document for a draw of five in a hundred that resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is by a language model that a tenth of the documents had no part in."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = documents.withColumn("held_out", language.fold_of(F.col("doc_id"), 10) == 0)
+    model = ngrams.fit_ngrams(documents.filter("NOT held_out"), scratch_path(spark, "ngrams"))
+    scored = ngrams.score_texts(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each source apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
