@@ -54,7 +54,8 @@ def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return hashes * np.uint64(shards) >> np.uint64(HASH_BITS)
+    """Ranges of hashes of equal width; there may be as many as 2 ** SHARD_BITS."""
+    return (hashes >> np.uint64(HASH_BITS - 32)) * np.uint64(shards) >> np.uint64(32)
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray, side: int) -> np.ndarray:
@@ -187,7 +188,7 @@ class NgramModel:
     """Where the counts are stored, and the sums and discounts of the whole model."""
 
     folder: str
-    side: int  # shards of pairs: side * side, shards of words: side
+    side: int  # there are side * side shards of pairs, and as many of words
     tokens: int
     types: int
     pairs: int
@@ -199,7 +200,7 @@ class NgramModel:
         """log10 of each token's probability after the one before it, and each token's count in training."""
         files = ShardFiles(self.folder)
         known, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        words = files.look_up("words", known, _shard_of(known, self.side), ["total", "followers", "once", "twice", "before"])
+        words = files.look_up("words", known, _shard_of(known, self.side**2), ["total", "followers", "once", "twice", "before"])
         total, followers, once, twice, left = words
         keys, pair = np.unique(pair_keys(before, tokens, self.side), return_inverse=True)
         (times,) = files.look_up("pairs", keys, keys >> np.uint64(64 - SHARD_BITS), ["counts"])
@@ -255,7 +256,7 @@ def fit_ngrams(df: DataFrame, folder: str, text: str = "text") -> NgramModel:
         words = np.concatenate([first[order][begins], follows])
         ahead = [np.concatenate([x, np.zeros(len(follows), np.int64)]) for x in ahead]
         before = np.concatenate([np.zeros(len(begins), np.int64), before])
-        shard = _shard_of(words, side).astype(np.int64)
+        shard = _shard_of(words, side * side).astype(np.int64)
         return pa.table([shard, words.astype(np.int64), *ahead, before], ["shard", "word", *WORD_COLUMNS])
 
     def merge_words(table: pa.Table) -> pa.Table:
