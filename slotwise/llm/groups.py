@@ -36,9 +36,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
 
 
 def map_whole_groups(
-    df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None], schema: str, rows: int = 50_000
+    df: DataFrame,
+    key: str,
+    work: Callable[[pa.Table], pa.Table | None],
+    schema: str,
+    rows: int = 50_000,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Apply `work` to tables holding all rows of each of their values of `key` (a non-null integer column)."""
+    """Apply `work` to tables holding all rows of each of their values of `key` (a non-null integer column).
+
+    `partitions` sets their number where groups are large; else Spark chooses it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, key, rows):
@@ -46,4 +54,5 @@ def map_whole_groups(
             if out is not None:
                 yield from out.to_batches()
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    dealt = df.repartition(partitions, key) if partitions else df.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(run, schema)

@@ -37,20 +37,19 @@ from slotwise.session import ship_package
 WORD_BYTES = word_bytes([32, *range(9, 14)])
 #: Stands before the first and behind the last word of every text.
 BOUNDARY = np.uint64(0)
-#: Bytes of text that a task takes at once, and bytes of text to a shard of pairs.
-BYTES_AT_ONCE, BYTES_PER_SHARD = 16_000_000, 32_000_000
+#: Bytes of text that a task reads at once, tokens whose pairs it counts together, and bytes of text to a shard of pairs.
+BYTES_AT_ONCE, TOKENS_AT_ONCE, BYTES_PER_SHARD = 8_000_000, 2_000_000, 16_000_000
 PACKED = "shard long, firsts binary, runs binary, seconds binary, counts binary"
 WORD_COLUMNS = ["total", "followers", "once", "twice", "thrice", "four_times", "before"]
 HASH_BITS, SHARD_BITS = 48, 20
 
 
-def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token (words, then one boundary for each text), the one before it, and where each text starts."""
+def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of each text (its words, then a boundary), and where each text starts."""
     starts = np.concatenate([[0], np.cumsum(words.counts + 1)[:-1]]).astype(np.int64)
     tokens = np.full(len(words.ends) + len(words.counts), BOUNDARY)
     tokens[np.arange(len(words.ends)) + words.rows] = words.hashes()
-    before = np.concatenate([[BOUNDARY], tokens[:-1]])[: len(tokens)]
-    return tokens, before, starts
+    return tokens, starts
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -81,8 +80,9 @@ def _from_six_bytes(data: bytes) -> np.ndarray:
     return wide.view("<u8").reshape(-1)
 
 
-def _pack_pairs(first: np.ndarray, second: np.ndarray, side: int) -> pa.RecordBatch:
-    """The distinct pairs with their counts, one row for each shard; first words are stored once for each run."""
+def _pack_pairs(tokens: np.ndarray, side: int) -> pa.RecordBatch:
+    """The distinct pairs of tokens of whole texts with their counts, one row for each shard; first words are stored once for each run."""
+    first, second = np.roll(tokens, 1), tokens
     order = np.argsort(pair_keys(first, second, side))
     first, second = first[order], second[order]
     starts = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
@@ -196,22 +196,27 @@ class NgramModel:
     word_discounts: np.ndarray
     lower_mass: float  # discounted mass of the lower order, shared by all types and the unknown word
 
-    def log_probabilities(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability after the one before it, and each token's count in training."""
-        files = ShardFiles(self.folder)
-        known, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        words = files.look_up("words", known, _shard_of(known, self.side**2), ["total", "followers", "once", "twice", "before"])
-        total, followers, once, twice, left = words
-        keys, pair = np.unique(pair_keys(before, tokens, self.side), return_inverse=True)
-        (times,) = files.look_up("pairs", keys, keys >> np.uint64(64 - SHARD_BITS), ["counts"])
-        times, token, context = times[pair], where[: len(tokens)], where[len(tokens) :]
-        discount = self.word_discounts[np.minimum(left, 3)]
-        lower = (left - discount) / max(self.pairs, 1) + self.lower_mass / (self.types + 1)
-        held_back = np.stack([once, twice, followers - once - twice], 1) @ self.pair_discounts[1:]
+    def log_probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of each token's probability after the one before it, and each token's count in training.
+
+        `tokens` are those of whole texts, each closed by a boundary.
+        """
+        files, shards = ShardFiles(self.folder), self.side**2
+        known, word = np.unique(tokens, return_inverse=True)
+        names = ["total", "followers", "once", "twice", "before"]
+        total, followers, once, twice, left = files.look_up("words", known, _shard_of(known, shards), names)
+        lower = (left - self.word_discounts[np.minimum(left, 3)]) / max(self.pairs, 1) + self.lower_mass / (self.types + 1)
         share = np.maximum(total, 1)
+        held_back = np.stack([once, twice, followers - once - twice], 1) @ self.pair_discounts[1:]
         mass = np.where(total > 0, held_back / share, 1.0)
-        found = (times - self.pair_discounts[np.minimum(times, 3)]) / share[context] + mass[context] * lower[token]
-        return np.log10(found), total[token]
+        # The last token is a boundary, which is also what stands before the first.
+        keys, pair = np.unique(pair_keys(np.roll(tokens, 1), tokens, self.side), return_inverse=True)
+        (times,) = files.look_up("pairs", keys, keys >> np.uint64(64 - SHARD_BITS), ["counts"])
+        place = np.empty(len(keys), np.int64)
+        place[pair] = np.arange(len(tokens))  # one place where each pair stands
+        second, first = word[place], word[place - 1]
+        found = (times - self.pair_discounts[np.minimum(times, 3)]) / share[first] + mass[first] * lower[second]
+        return np.log10(found)[pair], total[word]
 
 
 def fit_ngrams(df: DataFrame, folder: str, text: str = "text") -> NgramModel:
@@ -230,13 +235,13 @@ def fit_ngrams(df: DataFrame, folder: str, text: str = "text") -> NgramModel:
         held, count = [], 0
         for batch in batches:
             for some in text_slices(batch.column(0), BYTES_AT_ONCE):
-                held.append(tokens_of(find_words(some, WORD_BYTES))[1::-1])
-                count += len(held[-1][0])
-                if count > BYTES_AT_ONCE // 6:
-                    yield _pack_pairs(*(np.concatenate(x) for x in zip(*held)), side)
+                held.append(tokens_of(find_words(some, WORD_BYTES))[0])
+                count += len(held[-1])
+                if count > TOKENS_AT_ONCE:
+                    yield _pack_pairs(np.concatenate(held), side)
                     held, count = [], 0
         if count:
-            yield _pack_pairs(*(np.concatenate(x) for x in zip(*held)), side)
+            yield _pack_pairs(np.concatenate(held), side)
 
     def merge_pairs(table: pa.Table) -> pa.Table:
         """Write a shard of pairs; returns what it says about single words."""
@@ -273,8 +278,8 @@ def fit_ngrams(df: DataFrame, folder: str, text: str = "text") -> NgramModel:
 
     summary = ["types", *WORD_COLUMNS, "left_1", "left_2", "left_3", "left_4", "left_more"]
     word_schema, summary_schema = (", ".join(f"{c} long" for c in names) for names in (["shard", "word", *WORD_COLUMNS], summary))
-    found = map_whole_groups(texts.mapInArrow(send, PACKED), "shard", _each_shard(merge_pairs), word_schema, rows=1)
-    parts = map_whole_groups(found, "shard", _each_shard(merge_words), summary_schema, rows=1)
+    found = map_whole_groups(texts.mapInArrow(send, PACKED), "shard", _each_shard(merge_pairs), word_schema, 1, side**2)
+    parts = map_whole_groups(found, "shard", _each_shard(merge_words), summary_schema, 1, side**2)
     sums = parts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in summary)).first()
     word_discounts = _discounts([sums.left_1, sums.left_2, sums.left_3, sums.left_4])
     mass = np.array([sums.left_1, sums.left_2, sums.left_more]) @ word_discounts[1:] / sums.before if sums.before else 1.0
@@ -300,8 +305,8 @@ def score_texts(df: DataFrame, model: NgramModel, text: str = "text") -> DataFra
         for batch in batches:
             parts = []
             for some in text_slices(batch.column(text), BYTES_AT_ONCE):
-                tokens, before, starts = tokens_of(find_words(some, WORD_BYTES))
-                logs, seen = model.log_probabilities(tokens, before)
+                tokens, starts = tokens_of(find_words(some, WORD_BYTES))
+                logs, seen = model.log_probabilities(tokens)
                 base = np.log10((seen + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
                 sums = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), base, logs)]
                 parts.append([np.diff([*starts, len(tokens)]), *sums])

@@ -63,6 +63,7 @@ def _brute_force(training: list[str | None]):
 def test_scores_equal_brute_force(spark, texts, monkeypatch, shard_bytes):
     monkeypatch.setattr(ngrams, "BYTES_PER_SHARD", shard_bytes)
     monkeypatch.setattr(ngrams, "BYTES_AT_ONCE", 1_000)
+    monkeypatch.setattr(ngrams, "TOKENS_AT_ONCE", 400)
     training = [row for row in texts if (row[0] or 0) % 3]
     probability, count = _brute_force([t for _, t in training])
     words = [*count, b"never seen"]
