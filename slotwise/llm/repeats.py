@@ -33,7 +33,7 @@ from slotwise.llm.groups import map_whole_groups
 from slotwise.session import ship_package
 
 #: Hashes that a task gathers before it packs them, and bytes of text to a bucket.
-KEYS_AT_ONCE, BYTES_PER_BUCKET = 2_000_000, 16_000_000
+KEYS_AT_ONCE, BYTES_PER_BUCKET = 1_000_000, 16_000_000
 BYTES_AT_ONCE = 4_000_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 PACKED = "bucket long, docs binary, counts binary, is_index binary, keys binary"
