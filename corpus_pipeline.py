@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm import language, packing, repeats, simhash
 from slotwise.llm.queries import tokenizer_file
-from slotwise.session import ensure_checkpoint_dir, scratch_path
+from slotwise.session import scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 CAPACITY = 2048
@@ -41,12 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Every group keeps one row, also where a doc_id is repeated or missing; one
     without a doc_id only stays if no group member has one.
     """
-    ensure_checkpoint_dir(spark)
-    # Written once: a number must mean the same row whenever a task is run again.
-    docs = docs.select(COLUMNS).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    groups = simhash.near_duplicates(docs, key="_row").join(docs.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return docs.join(first.select("first._row"), "_row", "left_semi").select(COLUMNS)
+    # What a group is named by and its members are told apart by; only exact copies of a whole row share it.
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*COLUMNS))
+    docs = docs.select(COLUMNS).withColumn("_row", row)
+    first = simhash.near_duplicates(docs, key="_row").select(F.col("component_id").alias("_row")).distinct()
+    return docs.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
