@@ -217,13 +217,6 @@ def location_master(locations: DataFrame, columns: list[str] | None = None) -> D
 # Files in other formats and stage tables
 
 
-def read_csv_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read one entity from a headed CSV file or folder, every column as text,
-    then conform it: values that do not read as their contract type become NULL
-    (validation's type rule reports them)."""
-    return conform(_csv_reader(spark).csv(path), entity)
-
-
 # Text is kept exactly as written: no trimming (a rotation class " D" must stay
 # invalid), and empty text stays distinct from NULL.
 CSV_OPTIONS = {
