@@ -21,9 +21,6 @@ class DiagnosticConfig:
     category_spread_zone_min: int = 3
     category_dominance_max: float = 0.60
     slow_rotation_classes: tuple[str, ...] = ("C", "D")
-    # Exact quantiles: "percentile" (one value map per quantile, merged in one
-    # task) or "banded" (sketch-bracketed exact ranks; memory follows n / accuracy).
-    quantile_method: str = "percentile"
 
 
 @dataclass(frozen=True)

@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def exact_quantile(x: Column, q: float) -> Column:
-    """Linearly interpolated quantile (same rule as NumPy's default).
-
-    Spark's `percentile` merges a value -> count map, so its memory follows the
-    number of distinct values, not rows. Use `approx_quantile` where distinct
-    values run into the hundreds of millions.
-    """
-    return F.percentile(x, F.lit(q))
+from slotwise.session import ensure_checkpoint_dir
 
 
-def quantile_row(df: DataFrame, column: str, quantiles: dict[str, float], method: str = "percentile") -> DataFrame:
-    """One row of exact linearly interpolated quantiles of `column` (nulls skipped).
+def exact_quantiles(
+    df: DataFrame, quantiles: dict[str, dict[str, float]], weights: dict[str, str] | None = None
+) -> DataFrame:
+    """One row of exact, linearly interpolated quantiles (same rule as NumPy's default).
 
-    ``"percentile"`` uses Spark's aggregate (memory follows distinct values in
-    one final task); ``"banded"`` uses `banded_exact_quantiles` (memory follows
-    n / accuracy). Both give the same values.
+    `quantiles` gives {column: {name of the result: quantile}}; nulls and NaN are
+    skipped, and a column without values gives nulls. `weights` names a column that tells
+    how many times a row counts for a column (null: never). Rows are counted per value and
+    the values range-partitioned. The partitions' sizes, one row each, tell which of
+    them holds a wanted rank, and only those are read again. So no task sees all
+    values, and equal values take one row however many there are.
     """
-    if method == "banded":
-        return banded_exact_quantiles(df, column, quantiles)
-    if method != "percentile":
-        raise ValueError("method must be 'percentile' or 'banded'")
-    return df.agg(*[exact_quantile(F.col(column).cast("double"), q).alias(name) for name, q in quantiles.items()])
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    times = {c: F.col(weights[c]).cast("long") if weights and c in weights else F.lit(1).cast("long") for c in quantiles}
+    cells = [F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v"), times[c].alias("_w")) for c in quantiles]
+    values = df.select(F.inline(F.array(*cells))).filter(F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_w") > 0))
+    # Written once, so that both passes over it see the same partitions.
+    counted = values.groupBy("_c", "_v").agg(F.sum("_w").alias("_n")).orderBy("_c", "_v")
+    counted = counted.withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes: dict[str, list] = {c: [] for c in quantiles}
+    for row in sorted(counted.groupBy("_c", "_part").agg(F.sum("_n").alias("rows")).collect()):
+        sizes[row["_c"]].append((row["_part"], row["rows"]))
+    places, wanted = {}, []
+    for c, named in quantiles.items():
+        total = sum(rows for _, rows in sizes[c])
+        places |= {name: q * (total - 1) for name, q in named.items() if total}
+        for rank in {side(places[name]) for name in named if total for side in (math.floor, math.ceil)}:
+            before = 0
+            for part, rows in sizes[c]:
+                if before <= rank < before + rows:
+                    wanted.append((c, part, rank, rank - before))
+                before += rows
+    found = {}
+    if wanted:
+        ranks = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, w)) for w in wanted)))).toDF("_c", "_part", "_rank", "_within")
+        until = F.sum("_n").over(Window.partitionBy("_c", "_part").orderBy("_v"))
+        near = counted.join(F.broadcast(ranks.select("_c", "_part").distinct()), ["_c", "_part"], "left_semi").withColumn("_until", until)
+        hits = near.join(F.broadcast(ranks), ["_c", "_part"]).filter("_within < _until AND _within >= _until - _n")
+        found = {(r["_c"], r["_rank"]): r["_v"] for r in hits.collect()}  # one row for each wanted rank
+    row = {}
+    for c, named in quantiles.items():
+        for name in named:
+            if name in places:
+                low, high = (found[c, side(places[name])] for side in (math.floor, math.ceil))
+                row[name] = low + (high - low) * (places[name] - math.floor(places[name]))
+    return spark.range(1).select(*(F.lit(row.get(n)).cast("double").alias(n) for named in quantiles.values() for n in named))
 
 
 def approx_quantile(x: Column, q: float, accuracy: int = 10_000) -> Column:
@@ -56,62 +85,3 @@ def gini_by_group(df: DataFrame, keys: list[str], value: str, out: str) -> DataF
         2.0 * F.col("_w") / (F.col("_n") * F.col("_s")) - (F.col("_n") + 1) / F.col("_n"),
     ).otherwise(F.lit(0.0))
     return agg.select(*keys, gini.alias(out))
-
-
-def banded_exact_quantiles(values: DataFrame, column: str, quantiles: dict[str, float], accuracy: int = 1_000_000) -> DataFrame:
-    """Exact, linearly interpolated quantiles of `column` without a one-task value map.
-
-    For each quantile q, two sketch quantiles at q -/+ 2/accuracy bracket the
-    rows whose rank can be the answer (the sketch's rank error is at most
-    n/accuracy). Only the distinct values inside that band, about 5n/accuracy of
-    them at most, are ordered, and the answer is read at its exact rank: the value at rank
-    floor(q(n-1)) plus the fraction of the way to the next one, as NumPy and
-    Spark's `percentile` interpolate. Returns one row with one column per
-    name in `quantiles` (null when there are no values).
-    """
-    v = values.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    delta = 2.0 / accuracy
-    parts = []
-    for name, q in quantiles.items():
-        lo_q, hi_q = max(q - delta, 0.0), min(q + delta, 1.0)
-        sketch = v.agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", F.lit(lo_q), F.lit(accuracy)).alias("_a0"),
-            F.percentile_approx("_v", F.lit(hi_q), F.lit(accuracy)).alias("_b0"),
-        )
-        # Widen the bracket by one distinct value on each side, so both ranks
-        # used by the interpolation lie inside it however small the input.
-        widened = (
-            v.crossJoin(F.broadcast(sketch))
-            .groupBy("_n", "_a0", "_b0")
-            .agg(
-                F.max(F.when(F.col("_v") < F.col("_a0"), F.col("_v"))).alias("_a1"),
-                F.min(F.when(F.col("_v") > F.col("_b0"), F.col("_v"))).alias("_b1"),
-            )
-            .select(
-                "_n",
-                F.coalesce("_a1", "_a0").alias("_a"),
-                F.coalesce("_b1", "_b0").alias("_b"),
-                (F.lit(q) * (F.col("_n") - 1)).alias("_pos"),
-            )
-        )
-        tagged = v.crossJoin(F.broadcast(widened))
-        below = tagged.agg(F.count_if(F.col("_v") < F.col("_a")).alias("_below"))
-        # Equal values are counted first, so the ordered window holds O(n / accuracy) values however many rows tie.
-        band = (
-            tagged.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-            .groupBy("_v", "_pos")
-            .agg(F.count(F.lit(1)).alias("_times"))
-            .crossJoin(F.broadcast(below))
-            .withColumn("_end", F.sum("_times").over(Window.orderBy("_v")) + F.col("_below"))
-        )
-        at = lambda rank: F.max(F.when((F.col("_end") - F.col("_times") <= rank) & (rank < F.col("_end")), F.col("_v")))
-        picked = band.agg(
-            F.first("_pos").alias("_pos"), at(F.floor("_pos")).alias("_lo"), at(F.ceil("_pos")).alias("_hi")
-        )
-        value = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
-        parts.append(picked.select(value.alias(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out

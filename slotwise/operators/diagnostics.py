@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import DiagnosticConfig
 from slotwise.functions.expressions import as_int, is_true, row_mean
-from slotwise.functions.stats import approx_quantile, exact_quantile, quantile_row
+from slotwise.functions.stats import approx_quantile, exact_quantiles
 
 
 def sku_placement_summary(placement_rows: DataFrame) -> DataFrame:
@@ -47,17 +47,29 @@ def placed_features(features: DataFrame, placement_summary: DataFrame | None = N
     return features.select(*head).join(placement_summary, "sku_id", "left")
 
 
+def threshold_quantiles(
+    config: DiagnosticConfig, demand: str = "total_demand", distance: str = "avg_distance_to_dispatch"
+) -> dict[str, dict[str, float]]:
+    """The quantiles that `diagnostic_thresholds` is made of, by column."""
+    return {
+        demand: {"high_demand_threshold": config.high_demand_quantile, "low_demand_threshold": config.low_demand_quantile},
+        distance: {"_far": config.long_distance_quantile},
+    }
+
+
 def diagnostic_thresholds(
     placed: DataFrame,
     config: DiagnosticConfig = DiagnosticConfig(),
     approximate: bool = False,
+    quantiles: DataFrame | None = None,
 ) -> DataFrame:
     """One row: high and low demand quantiles and the long-distance quantile.
 
     `placed` is `placed_features`: demand quantiles run over every SKU of the
     feature table, the distance quantile over those with a placement (the
     aggregate skips nulls). With `approximate`, values come from mergeable
-    sketches instead of exact interpolation.
+    sketches instead of exact interpolation. `quantiles` is a row that has the
+    `threshold_quantiles`, where they are known.
     """
     if approximate:
         demand = F.col("total_demand").cast("double")
@@ -69,24 +81,9 @@ def diagnostic_thresholds(
                 F.lit(0.0),
             ).alias("long_distance_threshold"),
         )
-    if config.quantile_method == "percentile":
-        # One aggregate pass over the placed features for all three thresholds.
-        demand = F.col("total_demand").cast("double")
-        both = placed.agg(
-            exact_quantile(demand, config.high_demand_quantile).alias("high_demand_threshold"),
-            exact_quantile(demand, config.low_demand_quantile).alias("low_demand_threshold"),
-            exact_quantile(F.col("avg_distance_to_dispatch"), config.long_distance_quantile).alias("_far"),
-        )
-    else:
-        both = quantile_row(
-            placed,
-            "total_demand",
-            {"high_demand_threshold": config.high_demand_quantile, "low_demand_threshold": config.low_demand_quantile},
-            config.quantile_method,
-        ).crossJoin(
-            quantile_row(placed, "avg_distance_to_dispatch", {"_far": config.long_distance_quantile}, config.quantile_method)
-        )
-    return both.select(
+    if quantiles is None:
+        quantiles = exact_quantiles(placed, threshold_quantiles(config))
+    return quantiles.select(
         F.col("high_demand_threshold").cast("double").alias("high_demand_threshold"),
         F.col("low_demand_threshold").cast("double").alias("low_demand_threshold"),
         F.coalesce(F.col("_far").cast("double"), F.lit(0.0)).alias("long_distance_threshold"),
@@ -212,18 +209,20 @@ def zone_diagnostics(
     placement_rows: DataFrame,
     features: DataFrame,
     config: DiagnosticConfig = DiagnosticConfig(),
+    quantiles: DataFrame | None = None,
 ) -> DataFrame:
     """Per zone: use, SKUs held, slow movers held and three flags.
 
     The low-demand cut is the quantile of demand over placement rows (a SKU
     counts once per stock row), and both slow-mover counts count rows.
+    `quantiles` is a row that has it as `_low_stocked`, where it is known.
     """
     enriched = placement_rows.select("zone_id", "sku_id").join(
         features.select("sku_id", "total_demand", "rotation_class"), "sku_id", "left"
     )
-    cut = quantile_row(enriched, "total_demand", {"_q": config.low_demand_quantile}, config.quantile_method).select(
-        F.coalesce(F.col("_q"), F.lit(0.0)).alias("_q")
-    )
+    if quantiles is None:
+        quantiles = exact_quantiles(enriched, {"total_demand": {"_low_stocked": config.low_demand_quantile}})
+    cut = quantiles.select(F.coalesce(F.col("_low_stocked"), F.lit(0.0)).alias("_q"))
     mix = (
         enriched.filter(F.col("zone_id").isNotNull())
         .crossJoin(F.broadcast(cut))

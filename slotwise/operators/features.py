@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.expressions import percent_clipped
-from slotwise.functions.stats import exact_quantile, quantile_row
+from slotwise.functions.stats import exact_quantiles
 from slotwise.sources.tables import location_master, sku_master
 
 
@@ -136,28 +136,22 @@ def feature_base(skus: DataFrame, demand: DataFrame, footprint: DataFrame, place
     )
 
 
-def with_alignment(base: DataFrame, quantile_method: str = "percentile") -> DataFrame:
+#: What `with_alignment` needs to know about demand and distance.
+ALIGNMENT_QUANTILES = {"_d": {"_d_q80": 0.80}, "_x": {"_x_med": 0.50}}
+
+
+def with_alignment(base: DataFrame, quantiles: DataFrame | None = None) -> DataFrame:
     """Add the alignment distance, flag and score to a feature base.
 
     x is the SKU's mean placement distance, filled with the median over placed
     SKUs (999 if none is placed). Filling with the median leaves the median,
-    minimum and maximum unchanged, so one statistics pass serves both.
+    minimum and maximum unchanged, so one statistics pass serves both. `base` is
+    read several times and should be cheap to read again, such as a checkpoint.
+    `quantiles` is a row that has `ALIGNMENT_QUANTILES`, where they are known.
     """
-    if quantile_method == "percentile":
-        # One aggregate pass over the base for every statistic.
-        stats = base.agg(
-            exact_quantile(F.col("_d").cast("double"), 0.80).alias("_d_q80"),
-            F.max("_d").alias("_d_max"),
-            exact_quantile(F.col("_x"), 0.50).alias("_x_med"),
-            F.min("_x").alias("_x_min"),
-            F.max("_x").alias("_x_max"),
-        )
-    else:
-        stats = (
-            base.agg(F.max("_d").alias("_d_max"), F.min("_x").alias("_x_min"), F.max("_x").alias("_x_max"))
-            .crossJoin(quantile_row(base, "_d", {"_d_q80": 0.80}, quantile_method))
-            .crossJoin(quantile_row(base, "_x", {"_x_med": 0.50}, quantile_method))
-        )
+    if quantiles is None:
+        quantiles = exact_quantiles(base, ALIGNMENT_QUANTILES)
+    stats = base.agg(F.max("_d").alias("_d_max"), F.min("_x").alias("_x_min"), F.max("_x").alias("_x_max")).crossJoin(quantiles)
     # One-row statistics: a broadcast cross join is the scalar-subquery pattern.
     x = F.coalesce(F.col("_x"), F.col("_x_med"), F.lit(999.0))
     x_med = F.coalesce(F.col("_x_med"), F.lit(999.0))

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import SlottingConfig
+from slotwise.functions.stats import exact_quantiles
 from slotwise.operators import assignment as asg
 from slotwise.operators import diagnostics as dg
 from slotwise.operators import features as fe
 from slotwise.operators import scenarios as sn
 from slotwise.operators import scoring as sc
+from slotwise.session import ensure_checkpoint_dir
 from slotwise.sources.tables import Warehouse, read_warehouse
 
 
@@ -53,10 +55,26 @@ class SlottingPlan:
     def placement(self) -> DataFrame:
         return fe.placement(self.wh.inventory, self.wh.locations, self.wh.zones)
 
+    @cached_property
+    def feature_base(self) -> DataFrame:
+        """A row per SKU that all later stages read, so it is written once."""
+        stock_rows = self.placement.groupBy("sku_id").agg(F.count(F.lit(1)).alias("_stock_rows"))
+        placed = self.sku_placement_summary.join(stock_rows, "sku_id")
+        base = fe.feature_base(self.wh.skus, self.sku_demand, self.sku_footprint, placed)
+        ensure_checkpoint_dir(base.sparkSession)
+        return base.checkpoint()
+
+    @cached_property
+    def sku_quantiles(self) -> DataFrame:
+        """All quantiles over SKUs that later stages need, from one pass."""
+        cfg = self.config.diagnostics
+        wanted = dg.threshold_quantiles(cfg, "_d", "_x")
+        wanted = {c: wanted[c] | fe.ALIGNMENT_QUANTILES[c] for c in wanted} | {"_stocked": {"_low_stocked": cfg.low_demand_quantile}}
+        return exact_quantiles(self.feature_base.withColumn("_stocked", F.col("_d")), wanted, {"_stocked": "_stock_rows"})
+
     @cached_property
     def aligned_features(self) -> DataFrame:
-        base = fe.feature_base(self.wh.skus, self.sku_demand, self.sku_footprint, self.sku_placement_summary)
-        return fe.with_alignment(base, self.config.diagnostics.quantile_method)
+        return fe.with_alignment(self.feature_base, self.sku_quantiles)
 
     @cached_property
     def alignment_score(self) -> DataFrame:
@@ -73,11 +91,11 @@ class SlottingPlan:
 
     @cached_property
     def placed_features(self) -> DataFrame:
-        return dg.placed_features(self.aligned_features.withColumn("total_demand", F.col("_d")))
+        return dg.placed_features(self.feature_base.withColumn("total_demand", F.col("_d")))
 
     @cached_property
     def diagnostic_thresholds(self) -> DataFrame:
-        return dg.diagnostic_thresholds(self.placed_features, self.config.diagnostics)
+        return dg.diagnostic_thresholds(self.placed_features, self.config.diagnostics, quantiles=self.sku_quantiles)
 
     @cached_property
     def sku_diagnostics(self) -> DataFrame:
@@ -91,7 +109,9 @@ class SlottingPlan:
 
     @cached_property
     def zone_diagnostics(self) -> DataFrame:
-        return dg.zone_diagnostics(self.zone_utilization, self.placement, self.sku_features, self.config.diagnostics)
+        return dg.zone_diagnostics(
+            self.zone_utilization, self.placement, self.sku_features, self.config.diagnostics, self.sku_quantiles
+        )
 
     @cached_property
     def category_diagnostics(self) -> DataFrame:

@@ -1,39 +1,47 @@
-"""Exact quantile methods agree with NumPy's linear interpolation, ties and tiny inputs included."""
+"""Exact quantiles agree with NumPy's linear interpolation, ties and tiny inputs included."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from slotwise.functions.stats import banded_exact_quantiles, quantile_row
+from slotwise.functions.stats import exact_quantiles
 
-QS = {"q0": 0.0, "q20": 0.2, "q50": 0.5, "q75": 0.75, "q80": 0.8, "q100": 1.0}
+QS = {"q0": 0.0, "q20": 0.2, "q50": 0.5, "q75": 0.75, "q80": 0.8, "q93": 0.93, "q100": 1.0}
 
 
-@pytest.mark.parametrize("n,ties", [(1, False), (2, False), (5, True), (11, False), (200, True), (3000, False)])
-@pytest.mark.parametrize("method", ["percentile", "banded"])
-def test_quantile_methods_match_numpy(spark, n, ties, method):
+@pytest.mark.parametrize("n,ties", [(1, False), (2, False), (5, True), (11, False), (200, True), (5_000, False)])
+def test_quantiles_match_numpy(spark, n, ties):
     rnd = np.random.default_rng(n)
-    values = rnd.integers(0, 4, n).astype(float) if ties else rnd.random(n) * 100
-    rows = [(float(v),) for v in values] + [(None,)]  # a null row, skipped like the aggregate does
-    df = spark.createDataFrame(rows, "x double").repartition(3)
-    got = quantile_row(df, "x", QS, method).first()
+    values = rnd.integers(0, 4, n).astype(float) if ties else rnd.random(n) * 100 - 50
+    other = np.where(np.arange(n) % 10 < 9, 0.0, np.arange(n))
+    rows = [(float(v), float(w)) for v, w in zip(values, other)] + [(None, float("nan"))]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(3)
+    got = exact_quantiles(df, {"x": QS, "y": {f"y_{name}": q for name, q in QS.items()}}).first()
     for name, q in QS.items():
         assert got[name] == pytest.approx(float(np.quantile(values, q)), abs=1e-9)
+        assert got[f"y_{name}"] == pytest.approx(float(np.quantile(other, q)), abs=1e-9)
 
 
-def test_banded_with_coarse_sketch_is_still_exact(spark):
-    values = np.random.default_rng(5).random(5000) * 10
-    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
-    got = banded_exact_quantiles(df, "x", {"m": 0.5, "h": 0.8}, accuracy=100).first()
-    assert got["m"] == pytest.approx(float(np.quantile(values, 0.5)), abs=1e-12)
-    assert got["h"] == pytest.approx(float(np.quantile(values, 0.8)), abs=1e-12)
+def test_no_values_give_nulls(spark):
+    df = spark.createDataFrame([(None, 1)], "x double, y int")
+    assert tuple(exact_quantiles(df, {"x": {"a": 0.5}, "y": {"b": 0.5}}).first()) == (None, 1.0)
+    assert tuple(exact_quantiles(df.limit(0), {"x": {"a": 0.5}}).first()) == (None,)
 
 
-def test_banded_orders_values_and_not_tied_rows(spark):
-    df = spark.range(20_000).select(F.when(F.col("id") % 10 < 9, 0.0).otherwise(F.col("id").cast("double")).alias("x"))
-    values = [0.0 if i % 10 < 9 else float(i) for i in range(20_000)]
-    got = banded_exact_quantiles(df, "x", {"m": 0.5, "h": 0.93}, accuracy=1_000)
-    assert got.first()["m"] == 0.0
-    assert got.first()["h"] == pytest.approx(float(np.quantile(values, 0.93)), abs=1e-9)
+def test_weights_count_rows_more_than_once_or_never(spark):
+    rows = [(1.0, 3), (2.0, None), (5.0, 1), (7.0, 2), (9.0, 0)]
+    got = exact_quantiles(spark.createDataFrame(rows, "x double, w int"), {"x": QS}, {"x": "w"}).first()
+    assert tuple(got) == pytest.approx([float(np.quantile([1, 1, 1, 5, 7, 7], q)) for q in QS.values()])
+
+
+def test_values_are_spread_over_partitions(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps the sort in several partitions, however small
+    try:
+        values = np.random.default_rng(3).integers(0, 3_000, 20_000)
+        df = spark.createDataFrame([(int(v),) for v in values], "x long")
+        got = exact_quantiles(df, {"x": QS}).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert tuple(got) == pytest.approx([float(np.quantile(values, q)) for q in QS.values()])
