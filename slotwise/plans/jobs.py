@@ -11,7 +11,7 @@ or had other parameters, goes to <out>/<stage>-2, then -3 and so on.
 Later stages read earlier stages' tables back from storage, which cuts the
 lineage between stages, so a lost executor never recomputes a whole chain.
 `SlottingRun.run_all` runs the stages in order and skips any stage that was
-completed with the same parameters, so a stopped run resumes where it was.
+completed from the same input with the same parameters, so a stopped run resumes where it was.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,16 @@ from slotwise.operators import quality as qa
 from slotwise.operators import scenarios as sn
 from slotwise.operators import scoring as sc
 from slotwise.sources.storage import path_exists
-from slotwise.sources.tables import CONTRACT, NULLABLE, conform, read_entity, read_proposals, read_raw_entities
+from slotwise.sources.tables import (
+    CONTRACT,
+    FILE_NAMES,
+    NULLABLE,
+    conform,
+    read_entity,
+    read_proposals,
+    read_raw_entities,
+    table_path,
+)
 
 
 class ValidationFailed(RuntimeError):
@@ -70,7 +80,7 @@ class SlottingRun:
         """The stage's folder in this run: one completed with the same parameters, else a new one."""
         if stage not in self._folders:
             folders = (os.path.join(self.out_dir, stage if n == 1 else f"{stage}-{n}") for n in count(1))
-            self._folders[stage] = next(f for f in folders if not path_exists(self.spark, f) or self._is_usable(f))
+            self._folders[stage] = next(f for f in folders if not path_exists(self.spark, f) or self._is_usable(stage, f))
         return self._folders[stage]
 
     def table_dir(self, stage: str, table: str) -> str:
@@ -85,8 +95,22 @@ class SlottingRun:
     def is_complete(self, stage: str) -> bool:
         return path_exists(self.spark, self.table_dir(stage, "_stage_complete/_SUCCESS"))
 
-    def _parameters(self) -> DataFrame:
-        """The run's parameters as (section, name, value) rows, written beside each stage."""
+    @cached_property
+    def _input_state(self) -> str:
+        """A digest of the warehouse's files, by path, size and time of change."""
+        names = [*FILE_NAMES.values(), "layout_proposals"]
+        paths = [p for p in (table_path(self.warehouse_dir, name) for name in names) if path_exists(self.spark, p)]
+        if not paths:
+            return "no tables"
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        return f"{state[0]} files, {state[1]}"
+
+    def _measures_own_assignment(self) -> bool:
+        return self.plan_id is None and any(r.stage == "assignment" for r in self.results)
+
+    def _parameters(self, stage: str) -> DataFrame:
+        """What a stage's tables follow from, as (section, name, value) rows, written beside them."""
         from dataclasses import asdict
 
         rows = []
@@ -96,10 +120,14 @@ class SlottingRun:
         for lens in self.config.lenses:
             rows.append(("lenses", lens.name, str(asdict(lens))))
         rows.append(("run", "plan_id", str(self.plan_id)))
+        rows.append(("input", self.warehouse_dir, self._input_state))
+        if stage == "impact":
+            own = self._measures_own_assignment()
+            rows.append(("run", "plan_source", os.path.basename(self.stage_dir("assignment")) if own else "layout_proposals"))
         return self.spark.createDataFrame(rows, "section string, name string, value string")
 
     def _complete(self, stage: str, tables: tuple[str, ...], status: str) -> None:
-        self.write(stage, "_parameters", self._parameters().coalesce(1))
+        self.write(stage, "_parameters", self._parameters(stage).coalesce(1))
         marker = self.spark.createDataFrame(
             [(stage, status, ",".join(tables), dt.datetime.now(dt.timezone.utc).isoformat())],
             "stage string, status string, tables string, completed_at string",
@@ -107,12 +135,12 @@ class SlottingRun:
         marker.coalesce(1).write.json(self.table_dir(stage, "_stage_complete"))
         self.results.append(StageResult(stage, status, tables))
 
-    def _is_usable(self, folder: str) -> bool:
-        """Whether a stage's folder is complete and was written with this run's parameters."""
+    def _is_usable(self, stage: str, folder: str) -> bool:
+        """Whether a stage's folder is complete and was written from this run's input with its parameters."""
         if not path_exists(self.spark, os.path.join(folder, "_stage_complete/_SUCCESS")):
             return False
         stored = self.spark.read.parquet(os.path.join(folder, "_parameters"))
-        return sorted(map(tuple, stored.collect())) == sorted(map(tuple, self._parameters().collect()))
+        return sorted(map(tuple, stored.collect())) == sorted(map(tuple, self._parameters(stage).collect()))
 
     def _resume(self, stage: str) -> bool:
         if any(r.stage == stage for r in self.results):
@@ -161,6 +189,8 @@ class SlottingRun:
             if failed and stop_on_failure:  # not complete: a rerun checks again
                 raise ValidationFailed(f"contract rules failed; see {self.table_dir(stage, 'violations')}")
             self._complete(stage, tables, "failed_checks" if failed else "passed")
+        elif stop_on_failure and self.read(stage, "violations").filter(~F.col("passed")).limit(1).count():
+            raise ValidationFailed(f"contract rules failed; see {self.table_dir(stage, 'violations')}")
         return self.read(stage, "violations")
 
     def features(self) -> DataFrame:
@@ -283,7 +313,7 @@ class SlottingRun:
 
     def _moves(self) -> DataFrame:
         """The layout plan to measure: this run's own assignment where it made one, unless a plan is named."""
-        if self.plan_id is None and any(r.stage == "assignment" for r in self.results):
+        if self._measures_own_assignment():
             return self.read("assignment", "assignments").withColumn("plan_id", F.lit("assignment"))
         return im.select_plan(read_proposals(self.spark, self.warehouse_dir), self.plan_id)
 

@@ -87,3 +87,37 @@ def test_unreadable_numbers_and_missing_tables_fail_validation(spark, sf001, out
     failed = {(r["entity"], r["rule"], r["column_name"]): r["violations"] for r in found.filter("NOT passed").collect()}
     assert failed["order_lines", "not_null", "quantity"] == lines.count()
     assert failed["skus", "table_present", None] == 1
+
+
+def test_a_strict_run_after_a_lenient_one_fails(spark, sf001, out_dir):
+    SlottingRun(spark, sf001, out_dir).validation(stop_on_failure=False)
+    with pytest.raises(ValidationFailed):
+        SlottingRun(spark, sf001, out_dir).validation(stop_on_failure=True)
+
+
+def test_other_input_in_the_same_folder_is_measured_anew(spark, sf001, out_dir):
+    def stored(lines):
+        folder = os.path.join(out_dir, f"warehouse-{lines}")
+        for name in ("skus", "zones", "locations", "inventory", "outbound_orders", "order_lines", "layout_proposals"):
+            table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+            (table.limit(lines) if name == "order_lines" else table).write.parquet(os.path.join(folder, f"{name}.parquet"))
+        return folder
+
+    def report(folder):
+        return {r["metric"]: r["value"] for r in SlottingRun(spark, folder, os.path.join(out_dir, "run")).impact().collect()}
+
+    small, large = stored(500), stored(5_000)
+    assert report(small)["order_count"] < report(large)["order_count"]
+    # The same folder with other files counts as other input, too.
+    before = report(small)["order_count"]
+    spark.read.parquet(os.path.join(large, "order_lines.parquet")).write.mode("append").parquet(os.path.join(small, "order_lines.parquet"))
+    assert report(small)["order_count"] > before
+
+
+def test_a_full_run_measures_its_own_plan_after_an_impact_job(spark, sf001, out_dir):
+    given = {r["metric"]: r["value"] for r in SlottingRun(spark, sf001, out_dir).impact().collect()}
+    run = SlottingRun(spark, sf001, out_dir)
+    run.run_all()
+    own = {r["metric"]: r["value"] for r in run.read("impact", "impact_report").collect()}
+    assert run.stage_dir("impact").endswith("impact-2")
+    assert own["total_distance_saved_m"] != given["total_distance_saved_m"]
