@@ -211,7 +211,7 @@ def type_coercion(uploads: DataFrame) -> DataFrame:
 VIOLATION_SCHEMA = "entity string, rule string, column_name string, violations bigint"
 
 
-def _row_rule_columns(entity: str, df: DataFrame, nullable: frozenset[str]) -> list[tuple[str, str, Column]]:
+def row_rules(entity: str, df: DataFrame, nullable: frozenset[str]) -> list[tuple[str, str, Column]]:
     """(rule, column, offending-row condition) for every row-level rule of `entity`."""
     types = dict(df.dtypes)
     rules = []
@@ -252,7 +252,7 @@ def warehouse_violations(
         )
     ]
     for entity in present:
-        rules = _row_rule_columns(entity, tables[entity], nullable[entity])
+        rules = row_rules(entity, tables[entity], nullable[entity])
         if not rules:
             continue
         names = [f"{r}__{c}" for r, c, _ in rules]

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.operators.assignment import first_moves
 from slotwise.operators.features import FEATURE_CTES
+from slotwise.operators.impact import exact_sum
 from slotwise.operators.quality import ROTATION_CLASSES
+from slotwise.sources.tables import location_master
 
 
 def stock_cover(skus: DataFrame, inventory: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -98,6 +101,44 @@ def rotation_class_review(skus: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def plan_space_check(proposals: DataFrame, inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per plan and zone: volume and weight that enter and leave, and whether what is there then fits.
+
+    A SKU whose first proposed move leads to one of `zones` takes all its stock there, also that in unknown places;
+    other SKUs stay. Stock is summed by SKU and zone before it meets the plans, so a
+    SKU stocked all over the site adds one row per zone to each plan that moves it.
+    """
+    ids = zones.select("zone_id").filter(F.col("zone_id").isNotNull()).distinct()
+    places = location_master(locations, ["zone_id", "max_volume_capacity", "max_weight_capacity"]).join(ids, "zone_id")
+    capacity = places.groupBy("zone_id").agg(
+        exact_sum(F.col("max_volume_capacity")).alias("volume_capacity"), exact_sum(F.col("max_weight_capacity")).alias("weight_capacity")
+    )
+    stock = (
+        inventory.join(places.select("location_id", "zone_id"), "location_id", "left")
+        .groupBy("sku_id", "zone_id")
+        .agg(exact_sum(F.col("occupied_volume")).alias("volume"), exact_sum(F.col("occupied_weight")).alias("weight"))
+    )
+    now = stock.groupBy("zone_id").agg(exact_sum(F.col("volume")).alias("volume_now"), exact_sum(F.col("weight")).alias("weight_now"))
+    moved = (
+        first_moves(proposals)
+        .join(ids.withColumnRenamed("zone_id", "target_zone_id"), "target_zone_id")
+        .join(stock, "sku_id")
+        .filter(~F.col("zone_id").eqNullSafe(F.col("target_zone_id")))
+    )
+    ways = F.inline(F.array(*(F.struct(F.col(c).alias("at"), F.lit(way).alias("way")) for c, way in (("target_zone_id", 1), ("zone_id", -1)))))
+    flows = moved.select("plan_id", "volume", "weight", ways)
+    sums = {f"{name}_{kind}": exact_sum(F.when(F.col("way") == way, F.col(kind))) for name, way in (("incoming", 1), ("outgoing", -1)) for kind in ("volume", "weight")}
+    flows = flows.groupBy("plan_id", F.col("at").alias("zone_id")).agg(*(value.alias(name) for name, value in sums.items()))
+    # A row for every plan and zone: both are few.
+    grid = proposals.select("plan_id").distinct().crossJoin(ids)
+    wide = grid.join(flows, ["plan_id", "zone_id"], "left").join(now, "zone_id", "left").join(capacity, "zone_id", "left").fillna(0)
+    for kind in ("volume", "weight"):
+        wide = wide.withColumn(f"{kind}_after", F.col(f"{kind}_now") + F.col(f"incoming_{kind}") - F.col(f"outgoing_{kind}"))
+    fits = (F.col("volume_after") <= F.col("volume_capacity")) & (F.col("weight_after") <= F.col("weight_capacity"))
+    numbers = [f"{name}_{kind}" if name in ("incoming", "outgoing") else f"{kind}_{name}" for kind in ("volume", "weight") for name in ("incoming", "outgoing", "after", "capacity")]
+    return wide.select("plan_id", "zone_id", *(F.col(n).cast("double").alias(n) for n in numbers), fits.alias("fits"))
+
+
 # DuckDB statements stating what the tables hold, over views named after the warehouse tables.
 
 STOCK_COVER_SQL = """
@@ -143,3 +184,33 @@ earned AS (
 SELECT sku_id, rotation_class, order_count, earned_class, coalesce(list_contains(classes, earned_class), FALSE) AS class_holds
 FROM earned
 """
+
+PLAN_SPACE_CHECK_SQL = """
+WITH places AS (
+    SELECT location_id, min(zone_id) AS zone_id, min(max_volume_capacity) AS v, min(max_weight_capacity) AS w
+    FROM locations WHERE location_id IS NOT NULL AND zone_id IN (SELECT zone_id FROM zones) GROUP BY location_id),
+first_moves AS (
+    SELECT plan_id, sku_id, arg_min(target_zone_id, assignment_rank) AS target
+    FROM layout_proposals WHERE target_zone_id IS NOT NULL GROUP BY ALL),
+stock AS (
+    SELECT i.sku_id, p.zone_id, i.occupied_volume AS v, coalesce(i.occupied_weight, 0) AS w
+    FROM inventory i LEFT JOIN places p ON p.location_id = i.location_id),
+moved AS (
+    SELECT m.plan_id, m.target, s.* FROM first_moves m JOIN stock s ON s.sku_id = m.sku_id
+    WHERE m.target IN (SELECT zone_id FROM zones) AND s.zone_id IS DISTINCT FROM m.target),
+figures AS (
+    SELECT p.plan_id, z.zone_id,
+           coalesce((SELECT sum(v) FROM moved m WHERE m.plan_id = p.plan_id AND m.target = z.zone_id), 0) AS vi,
+           coalesce((SELECT sum(v) FROM moved m WHERE m.plan_id = p.plan_id AND m.zone_id = z.zone_id), 0) AS vo,
+           coalesce((SELECT sum(w) FROM moved m WHERE m.plan_id = p.plan_id AND m.target = z.zone_id), 0) AS wi,
+           coalesce((SELECT sum(w) FROM moved m WHERE m.plan_id = p.plan_id AND m.zone_id = z.zone_id), 0) AS wo,
+           coalesce((SELECT sum(v) FROM stock s WHERE s.zone_id = z.zone_id), 0) AS vn,
+           coalesce((SELECT sum(w) FROM stock s WHERE s.zone_id = z.zone_id), 0) AS wn,
+           coalesce((SELECT sum(v) FROM places s WHERE s.zone_id = z.zone_id), 0) AS vc,
+           coalesce((SELECT sum(w) FROM places s WHERE s.zone_id = z.zone_id), 0) AS wc
+    FROM (SELECT DISTINCT plan_id FROM layout_proposals) p, (SELECT DISTINCT zone_id FROM zones) z)
+SELECT plan_id, zone_id, vi AS incoming_volume, vo AS outgoing_volume, vn + vi - vo AS volume_after, vc AS volume_capacity,
+       wi AS incoming_weight, wo AS outgoing_weight, wn + wi - wo AS weight_after, wc AS weight_capacity,
+       vn + vi - vo <= vc AND wn + wi - wo <= wc AS fits
+FROM figures
+"""

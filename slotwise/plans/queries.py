@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from slotwise.config import ImpactConfig
 from slotwise.functions.skew import hot_key_left_join
+from slotwise.operators import affinity as af
 from slotwise.operators import assignment as asg
 from slotwise.operators import diagnostics as dg
 from slotwise.operators import impact as im
 from slotwise.operators import kpis as kp
 from slotwise.operators import quality as qa
 from slotwise.operators import stock as st
+from slotwise.operators.quarantine import quarantine_warehouse
 from slotwise.plans.stages import SlottingPlan
+from slotwise.session import scratch_path
 from slotwise.sources.tables import read_entity, read_proposals, read_raw, read_raw_entities
 
 WAREHOUSE_TABLES = (
@@ -474,8 +477,6 @@ def validation_summary(spark, warehouse_dir):
 
 def stock_upload_audit(spark, warehouse_dir, out_path: str | None = None):
     """Audit the raw stock uploads, write the audit table to the new folder `out_path`, and return it."""
-    from slotwise.session import scratch_path
-
     path = out_path or scratch_path(spark, "upload-audit")
     audit = qa.stock_upload_audit(read_raw(spark, warehouse_dir, "inventory_uploads"), read_raw(spark, warehouse_dir, "skus"))
     audit.write.parquet(path)
@@ -525,6 +526,19 @@ def zone_capacity_headroom(spark, warehouse_dir):
     return st.zone_capacity_headroom(p.wh.zones, p.location_utilization)
 
 
+def ordered_together_stored_apart(spark, warehouse_dir, min_orders: int = 2):
+    """Pairs of SKUs that orders hold together, and whether their stock is in different zones."""
+    wh = _plan(spark, warehouse_dir).wh
+    primary = im.sku_primary_zone(wh.inventory, wh.locations, wh.zones)
+    return af.ordered_together(wh.order_lines, wh.orders, primary, min_orders)
+
+
+def layout_plan_space_check(spark, warehouse_dir):
+    """Whether the stock that each layout plan moves fits into its new zones."""
+    wh = _plan(spark, warehouse_dir).wh
+    return st.plan_space_check(wh.layout_proposals, wh.inventory, wh.locations, wh.zones)
+
+
 def rotation_class_review(spark, warehouse_dir):
     p = _plan(spark, warehouse_dir)
     return st.rotation_class_review(p.wh.skus, p.sku_demand)
@@ -535,8 +549,6 @@ def rotation_class_review(spark, warehouse_dir):
 
 def _run(spark, warehouse_dir, name: str, out_dir: str | None = None, plan_id: str | None = None):
     from slotwise.plans.jobs import SlottingRun
-    from slotwise.session import scratch_path
-
     return SlottingRun(spark, warehouse_dir, out_dir or scratch_path(spark, name), plan_id=plan_id)
 
 
@@ -545,6 +557,11 @@ def load_and_validate_warehouse(spark, warehouse_dir, out_dir: str | None = None
     return _run(spark, warehouse_dir, "validation", out_dir).validation(stop_on_failure=stop_on_failure)
 
 
+def warehouse_quarantine_job(spark, warehouse_dir, out_dir: str | None = None):
+    """A clean copy of the warehouse that passes strict loading, and the rows that broke a rule beside it."""
+    return quarantine_warehouse(spark, _raw_tables(spark, warehouse_dir), out_dir or scratch_path(spark, "quarantine"))
+
+
 def feature_build_job(spark, warehouse_dir, out_dir: str | None = None):
     return _run(spark, warehouse_dir, "features", out_dir).features()
 
@@ -593,7 +610,6 @@ def synthetic_storage_layout(
     """Generate and write zones and their locations, ten times as many zones as given unless
     `n_zones` says otherwise; returns the zones with their location counts. `out_dir` must be new."""
     from slotwise.operators.generate import GenerationConfig, generate_locations, generate_zones
-    from slotwise.session import scratch_path
     from slotwise.sources.tables import table_path
 
     if n_zones is None:
@@ -623,7 +639,6 @@ def synthetic_warehouse_generation(
     is left out is that of the given warehouse. `out_dir` must be new.
     """
     from slotwise.operators.generate import GenerationConfig, generate_warehouse, generate_zones
-    from slotwise.session import scratch_path
     from slotwise.sources.tables import table_path
 
     def rows(table: str) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from slotwise.operators import affinity as af
 from slotwise.operators import diagnostics as dg
 from slotwise.operators import features as fe
 from slotwise.operators import stock as st
@@ -29,6 +30,8 @@ CASES = [
     (q.stock_cover, st.STOCK_COVER_SQL),
     (q.zone_capacity_headroom, st.ZONE_CAPACITY_HEADROOM_SQL),
     (q.rotation_class_review, st.ROTATION_CLASS_REVIEW_SQL),
+    (q.ordered_together_stored_apart, af.ORDERED_TOGETHER_SQL),
+    (q.layout_plan_space_check, st.PLAN_SPACE_CHECK_SQL),
 ]
 
 
