@@ -4,11 +4,9 @@ The cost table stays long, one row per (SKU, slot). Two solvers:
 
 * `assign_greedy` reproduces the sequential rule "cheapest free pair first"
   exactly, as distributed rounds. Slots of one zone cost the same for a SKU,
-  so the problem is solved per zone with a capacity. Each round every open
-  SKU proposes its cheapest open zone; the smallest proposal key that fills a
-  zone is the cut-off, and every proposal up to it is accepted. Each round
-  closes a zone or finishes, so there are at most as many rounds as zones.
-  Only per-zone capacities reach the driver.
+  so the problem is solved per zone with a capacity. Each round accepts every
+  pair that the sequential rule is certain to accept, wherever it stands in
+  the overall order. Only the question whether SKUs are left reaches the driver.
 * `assign_optimal` solves minimum total cost with the Hungarian method in
   NumPy, one bounded problem per group, through `applyInPandas`; many groups
   (one per lens, site, ...) run in parallel.
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 from slotwise.config import AssignmentConfig
 from slotwise.functions.expressions import clip, round_half_even
 from slotwise.functions.ranking import top_n_rows
-from slotwise.session import ship_package
+from slotwise.session import ensure_checkpoint_dir, ship_package
 from slotwise.sources.tables import sku_master
 
 
@@ -208,133 +206,102 @@ def _slot_numbers(costs: DataFrame) -> DataFrame:
     return slots.withColumn("_pos", F.row_number().over(w))
 
 
+def greedy_rounds(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The pairs that the sequential rule accepts, and the number of rounds it took to find them.
+
+    `pairs` has _problem, sku_id, _group, cost and _left, the number of places in the
+    group. Each round looks at every open SKU's cheapest open pair and accepts it if
+
+    * the group has a place for it even if all open pairs before it in the group were accepted, or
+    * no group is filled by cheapest pairs that come before it, so all of them get their wish.
+
+    In both cases the sequential rule finds SKU and place free when it comes to the
+    pair. The second case alone closes a group a round, so there are at most as
+    many rounds as groups; the first settles distant parts of the problem at once.
+    """
+    of_sku = Window.partitionBy("_problem", "sku_id")
+    of_group = Window.partitionBy("_problem", "_group")
+    in_turn = of_group.orderBy("cost", "sku_id")
+    key = F.struct("cost", "sku_id", "_group")
+    accepted, rounds = None, 0
+    while True:
+        ranked = (
+            pairs.withColumn("_best", F.row_number().over(of_sku.orderBy("cost", "_group")) == 1)
+            .withColumn("_place", F.row_number().over(in_turn))
+            .withColumn("_wishes", F.count_if("_best").over(in_turn))
+        )
+        filled = ranked.filter("_best AND _wishes = _left").groupBy("_problem").agg(F.min(key).alias("_cut"))
+        settled = (F.col("_place") <= F.col("_left")) | F.col("_cut").isNull() | (key <= F.col("_cut"))
+        judged = (
+            ranked.join(filled, "_problem", "left")
+            .withColumn("_taken", F.col("_best") & settled)
+            .withColumn("_placed", F.max("_taken").over(of_sku))
+            .withColumn("_left", F.col("_left") - F.count_if("_taken").over(of_group))
+            .select(*pairs.columns, "_taken", "_placed")
+            .checkpoint()
+        )
+        rounds += 1
+        taken = judged.filter("_taken").select("_problem", "sku_id", "_group", "cost")
+        accepted = taken if accepted is None else accepted.unionByName(taken)
+        pairs = judged.filter("NOT _placed AND _left > 0").select(*pairs.columns)
+        if pairs.isEmpty():
+            return accepted, rounds
+
+
 def assign_greedy_grouped(costs: DataFrame, problem_col: str) -> DataFrame:
     """Greedy assignment of many independent problems at once, one per value of `problem_col`.
 
     Within each problem, pairs are taken in order of (cost, sku_id, zone_id,
     slot_number) and accepted while both the SKU and the slot are free, the
-    sequential rule exactly. All problems advance together in rounds; a round
-    closes at least one zone in every problem still open, so the number of
-    rounds is at most the number of zones. Raises `AssignmentError` when a
-    problem has fewer slots than SKUs.
+    sequential rule exactly. All problems advance together in rounds
+    (`greedy_rounds`). Raises `AssignmentError` when a problem has fewer slots than SKUs.
     """
-    spark = costs.sparkSession
-    # Cost tables are bounded by configuration (candidates x slots per problem);
-    # one checkpoint keeps every round from recomputing the stages above them.
+    ensure_checkpoint_dir(costs.sparkSession)
+    # One checkpoint keeps every round from recomputing the stages above the costs.
     costs = costs.select(
         F.col(problem_col).cast("string").alias("_problem"),
         "sku_id",
         "target_zone_id",
         "target_zone_slot",
         "assignment_cost",
-    ).checkpoint(eager=True)
+    ).checkpoint()
     slots = _slot_numbers(costs)
-    caps = {
-        (r["_problem"], r["target_zone_id"]): int(r["n"])
-        for r in slots.groupBy("_problem", "target_zone_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    per_problem = (
-        costs.groupBy("_problem", "sku_id", "target_zone_id")
-        .agg((F.max("assignment_cost") == F.min("assignment_cost")).alias("u"))
-        .groupBy("_problem")
-        .agg(F.count_distinct("sku_id").alias("n_skus"), F.coalesce(F.bool_and("u"), F.lit(True)).alias("uniform"))
-        .collect()
+    per_zone = costs.groupBy("_problem", "sku_id", "target_zone_id").agg(
+        F.min("assignment_cost").alias("cost"), F.max("assignment_cost").alias("_most")
     )
-    n_skus = {r["_problem"]: int(r["n_skus"]) for r in per_problem}
-    uniform = all(bool(r["uniform"]) for r in per_problem)
-    for problem, n in n_skus.items():
-        capacity = sum(c for (p, _), c in caps.items() if p == problem)
-        if capacity < n:
-            raise AssignmentError(f"{capacity} slots cannot hold {n} SKUs in problem {problem!r}")
-    if uniform:
-        group_col = "target_zone_id"
-        pairs = costs.groupBy("_problem", "sku_id", group_col).agg(F.min("assignment_cost").alias("cost"))
-        caps_by_group = caps
+    if per_zone.filter("cost < _most").isEmpty():
+        slots = slots.withColumn("_group", F.col("target_zone_id"))
+        pairs = per_zone.select("_problem", "sku_id", F.col("target_zone_id").alias("_group"), "cost")
     else:
         # Slots of a zone differ in cost: every slot is its own group of one, named so that
         # names sort by zone and slot number (slot 2 before slot 10).
-        group_col = "_slot"
         number = F.lpad(F.col("slot_number").cast("string"), 19, "0")
-        slots = slots.withColumn(group_col, F.concat_ws("\0", "target_zone_id", number, "target_zone_slot"))
+        slots = slots.withColumn("_group", F.concat_ws("\0", "target_zone_id", number, "target_zone_slot")).withColumn("_pos", F.lit(1))
         pairs = costs.join(slots, ["_problem", "target_zone_id", "target_zone_slot"]).select(
-            "_problem", "sku_id", group_col, F.col("assignment_cost").alias("cost")
-        )
-        caps_by_group = {(r["_problem"], r[group_col]): 1 for r in slots.select("_problem", group_col).collect()}
-
-    used = {g: 0 for g in caps_by_group}
-    placed = {p: 0 for p in n_skus}
-    accepted_parts: list[DataFrame] = []
-    assigned = spark.createDataFrame([], "_problem string, sku_id string")
-    round_no = 0
-    while any(placed[p] < n_skus[p] for p in n_skus):
-        open_groups = [
-            (p, g, caps_by_group[(p, g)] - used[(p, g)], used[(p, g)])
-            for (p, g) in caps_by_group
-            if caps_by_group[(p, g)] > used[(p, g)] and placed[p] < n_skus[p]
-        ]
-        if not open_groups:
-            break
-        open_df = spark.createDataFrame(open_groups, f"_problem string, {group_col} string, _left long, _used long")
-        live = pairs.join(assigned, ["_problem", "sku_id"], "left_anti").join(
-            F.broadcast(open_df), ["_problem", group_col]
-        )
-        proposals = (
-            live.groupBy("_problem", "sku_id")
-            .agg(F.min(F.struct("cost", group_col)).alias("_p"))
-            .select("_problem", "sku_id", F.col("_p.cost").alias("cost"), F.col(f"_p.{group_col}").alias(group_col))
-            .join(F.broadcast(open_df), ["_problem", group_col])
-        )
-        key = F.struct("cost", "sku_id", group_col)
-        numbered = proposals.withColumn(
-            "_rn", F.row_number().over(Window.partitionBy("_problem", group_col).orderBy("cost", "sku_id"))
+            "_problem", "sku_id", "_group", F.col("assignment_cost").alias("cost")
         )
-        cutoff = numbered.filter(F.col("_rn") == F.col("_left")).groupBy("_problem").agg(F.min(key).alias("_cut"))
-        accepted = (
-            numbered.join(F.broadcast(cutoff), "_problem", "left")
-            .filter(F.col("_cut").isNull() | (key <= F.col("_cut")))
-            .select(
-                "_problem",
-                "sku_id",
-                group_col,
-                "cost",
-                (F.col("_used") + F.col("_rn")).alias("_slot_in_group"),
-                F.lit(round_no).alias("_round"),
-            )
-            .checkpoint(eager=True)
-        )
-        taken = accepted.groupBy("_problem", group_col).agg(F.count(F.lit(1)).alias("n")).collect()
-        if not taken:
-            break
-        for r in taken:
-            used[(r["_problem"], r[group_col])] += int(r["n"])
-            placed[r["_problem"]] += int(r["n"])
-        accepted_parts.append(accepted)
-        assigned = assigned.unionByName(accepted.select("_problem", "sku_id"))
-        round_no += 1
-
-    result = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        result = result.unionByName(part)
-    if group_col == "target_zone_id":
-        result = result.join(
-            slots.select("_problem", "target_zone_id", "target_zone_slot", F.col("_pos").alias("_slot_in_group")),
-            ["_problem", "target_zone_id", "_slot_in_group"],
+    places = slots.groupBy("_problem", "_group").agg(F.count(F.lit(1)).alias("_left"))
+    asked = costs.groupBy("_problem").agg(F.count_distinct("sku_id").alias("_skus"))
+    short = places.groupBy("_problem").agg(F.sum("_left").alias("_slots")).join(asked, "_problem").filter("_slots < _skus").first()
+    if short:
+        raise AssignmentError(f"{short['_slots']} slots cannot hold {short['_skus']} SKUs in problem {short['_problem']!r}")
+
+    accepted, _ = greedy_rounds(pairs.join(places, ["_problem", "_group"]))
+    # A group's places go to its SKUs in the order in which the sequential rule accepts them.
+    in_group = Window.partitionBy("_problem", "_group").orderBy("cost", "sku_id")
+    in_problem = Window.partitionBy("_problem").orderBy("cost", "sku_id", "_group")
+    return (
+        accepted.withColumn("_pos", F.row_number().over(in_group))
+        .join(slots, ["_problem", "_group", "_pos"])
+        .select(
+            F.col("_problem").alias(problem_col),
+            F.row_number().over(in_problem).cast("bigint").alias("assignment_rank"),
+            "sku_id",
+            "target_zone_id",
+            "target_zone_slot",
+            F.col("cost").alias("assignment_cost"),
+            F.lit("greedy").alias("solver_method"),
         )
-    else:
-        result = result.join(slots.select("_problem", group_col, "target_zone_id", "target_zone_slot"), ["_problem", group_col])
-    # At most one accepted row per candidate SKU of a problem (a configured,
-    # small count), so a window per problem numbers them.
-    order = Window.partitionBy("_problem").orderBy(
-        F.col("_round").asc(), F.col("cost").asc(), F.col("sku_id").asc(), F.col(group_col).asc()
-    )
-    return result.select(
-        F.col("_problem").alias(problem_col),
-        F.row_number().over(order).cast("bigint").alias("assignment_rank"),
-        "sku_id",
-        "target_zone_id",
-        "target_zone_slot",
-        F.col("cost").alias("assignment_cost"),
-        F.lit("greedy").alias("solver_method"),
     )
 
 

@@ -142,6 +142,15 @@ def test_greedy_equals_sequential_rule_with_ties(spark, seed):
     assert [(r["sku_id"], r["target_zone_slot"]) for r in got] == _sequential_greedy(rows)
 
 
+def test_greedy_settles_many_zones_in_one_round(spark):
+    # SKU i is cheapest in zone i, dearer SKUs further on: no two compete, though a single zone comes first overall.
+    rows = [("all", f"S{i:02}", f"Z{j:02}", float(i + 100 * (i != j)), 1) for i in range(20) for j in range(20)]
+    pairs = spark.createDataFrame(rows, "_problem string, sku_id string, _group string, cost double, _left long")
+    accepted, rounds = asg.greedy_rounds(pairs)
+    assert rounds == 1
+    assert sorted((r["sku_id"][1:], r["_group"][1:]) for r in accepted.collect()) == [(f"{i:02}", f"{i:02}") for i in range(20)]
+
+
 def test_greedy_takes_slots_by_number_where_their_costs_differ(spark):
     rows = [(0.2 if n in (2, 10) else 0.5, s, "Z-1", n, f"Z-1-{n}") for s in ("S1", "S2", "S3") for n in range(1, 12)]
     costs = spark.createDataFrame(
