@@ -5,17 +5,15 @@ queries keep tables current as files arrive; each keeps its progress in a
 checkpoint folder, so a stopped query restarts where it left off without
 counting any line twice:
 
-* `run_sku_demand` upserts per-SKU demand. Distinct orders per SKU need
-  to know whether an (SKU, order) pair was seen before, so every micro-batch
-  writes its pairs to a pair history partitioned by batch id, and counts a
-  pair as new only when no earlier batch holds it. The per-SKU table is kept
-  as one snapshot per batch id; a replayed batch rewrites exactly its own
-  files, which makes the sink idempotent.
-* `run_zone_picks` and `run_order_line_checks` add each micro-batch's
-  partial counts into small keyed tables (zone x day, day), again as
-  idempotent per-batch snapshots. Each batch is pre-aggregated per SKU (or
-  order) and day before it meets the SKU-sized lookup, so a hot SKU never
-  lands its lines on one task.
+* `run_sku_demand` keeps per-SKU demand. Distinct orders per SKU need to know
+  whether an (SKU, order) pair was seen before; Spark's state store remembers
+  the pairs, spread by SKU and order, so a batch costs the same however long the history is.
+* `run_zone_picks` and `run_order_line_checks` keep counts per zone and day,
+  and per day. Each batch is pre-aggregated per SKU (or order) and day before
+  it meets the lookup, which is worked out once before the stream starts.
+
+Each micro-batch adds its partial results to a small keyed table, kept as one
+snapshot per batch.
 
 All folders come from the caller; on a cluster they belong under the shared
 checkpoint folder, never on a machine-local disk.
@@ -24,11 +22,13 @@ checkpoint folder, never on a machine-local disk.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotwise.session import ensure_checkpoint_dir
 from slotwise.sources.storage import list_names, path_exists
 
 ORDER_LINE_SCHEMA = T.StructType(
@@ -40,8 +40,6 @@ ORDER_LINE_SCHEMA = T.StructType(
     ]
 )
 
-DEMAND_SCHEMA = "sku_id string, total_demand bigint, order_count bigint, last_loaded_at timestamp"
-
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream of order lines."""
@@ -65,109 +63,26 @@ def _run(query_builder, checkpoint_dir: str, available_now: bool, timeout_s: flo
     return query
 
 
-# -- per-SKU demand ------------------------------------------------------------
-
-
-class SkuDemandSink:
-    """foreachBatch sink keeping per-SKU demand as idempotent per-batch snapshots."""
-
-    def __init__(self, state_dir: str):
-        self.pairs_dir = os.path.join(state_dir, "pairs")
-        self.snapshots_dir = os.path.join(state_dir, "demand")
-
-    def snapshot_path(self, batch_id: int) -> str:
-        return os.path.join(self.snapshots_dir, f"batch={batch_id:012d}")
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        for prev in range(batch_id - 1, -1, -1):
-            path = self.snapshot_path(prev)
-            if path_exists(spark, os.path.join(path, "_SUCCESS")):
-                return spark.read.parquet(path)
-        return spark.createDataFrame([], DEMAND_SCHEMA)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.filter(F.col("sku_id").isNotNull())
-        # Pre-aggregate the batch to one row per (SKU, order) before any shuffle-heavy step.
-        pairs = lines.groupBy("sku_id", "order_id").agg(
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        pair_path = os.path.join(self.pairs_dir, f"batch_id={batch_id}")
-        pairs.write.mode("overwrite").parquet(pair_path)
-        pairs = spark.read.parquet(pair_path)
-        new_pairs = pairs.filter(F.col("order_id").isNotNull())
-        if batch_id > 0 and path_exists(spark, self.pairs_dir):
-            earlier = (
-                spark.read.parquet(self.pairs_dir)
-                .filter(F.col("batch_id") < batch_id)
-                .filter(F.col("order_id").isNotNull())
-                .select("sku_id", "order_id")
-            )
-            new_pairs = new_pairs.join(earlier, ["sku_id", "order_id"], "left_anti")
-        new_orders = new_pairs.groupBy("sku_id").agg(F.count(F.lit(1)).alias("_new_orders"))
-        delta = (
-            pairs.groupBy("sku_id")
-            .agg(F.sum("units").alias("_units"), F.max("last_loaded_at").alias("_last"))
-            .join(new_orders, "sku_id", "left")
-        )
-        merged = self._previous(spark, batch_id).join(delta, "sku_id", "full").select(
-            "sku_id",
-            (F.coalesce(F.col("total_demand"), F.lit(0)) + F.coalesce(F.col("_units"), F.lit(0))).cast("bigint").alias(
-                "total_demand"
-            ),
-            (F.coalesce(F.col("order_count"), F.lit(0)) + F.coalesce(F.col("_new_orders"), F.lit(0))).cast(
-                "bigint"
-            ).alias("order_count"),
-            F.greatest(F.col("last_loaded_at"), F.col("_last")).alias("last_loaded_at"),
-        )
-        merged.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest complete per-SKU demand snapshot."""
-        names = [n for n in list_names(spark, self.snapshots_dir) if n.startswith("batch=")]
-        for name in reversed(names):
-            path = os.path.join(self.snapshots_dir, name)
-            if path_exists(spark, os.path.join(path, "_SUCCESS")):
-                return spark.read.parquet(path)
-        return spark.createDataFrame([], DEMAND_SCHEMA)
-
-
-def run_sku_demand(
-    spark: SparkSession,
-    landing_dir: str,
-    state_dir: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-    timeout_s: float | None = None,
-) -> DataFrame:
-    """Process landed order lines into the per-SKU demand table and return it."""
-    sink = SkuDemandSink(state_dir)
-    stream = read_landing(spark, landing_dir, files_per_batch)
-    builder = stream.writeStream.foreachBatch(sink)
-    _run(builder, os.path.join(state_dir, "checkpoint"), available_now, timeout_s)
-    return sink.current(spark)
-
-
-# -- additive daily tables --------------------------------------------------------
+# -- keyed tables that grow by micro-batch ------------------------------------------
 
 
 class AdditiveSnapshotSink:
-    """foreachBatch sink adding each micro-batch's partial counts into a keyed table.
+    """foreachBatch sink adding each micro-batch's partial results into a keyed table.
 
-    The table is kept as one snapshot per batch id: snapshot(b) is the sum by
-    key of the previous snapshot and batch b's partial counts. A batch
-    replayed after a failure rewrites exactly its own snapshot from the same
-    inputs, so no line is counted twice. Each micro-batch is read once and
-    cached while its partial counts are computed.
+    Snapshot b is the previous snapshot combined by key with batch b's partial
+    results: `measures` are summed, of `latest` the greatest value stays. A batch
+    that Spark replays after a failure is written to a folder of its own beside the first
+    attempt, from the same inputs, so no line is counted twice and no file is overwritten.
+    Each micro-batch is read once and cached while its partial results are computed.
     """
 
-    def __init__(self, state_dir: str, keys: list[str], measures: list[str], schema: str, partial):
+    def __init__(self, state_dir: str, keys: list[str], measures: list[str], schema: str, partial, latest: tuple[str, ...] = ()):
         self.snapshots_dir = os.path.join(state_dir, "snapshots")
         self.keys = keys
         self.measures = measures
         self.schema = schema
         self.partial = partial
+        self.latest = latest
 
     def snapshot_path(self, batch_id: int) -> str:
         return os.path.join(self.snapshots_dir, f"batch={batch_id:012d}")
@@ -177,9 +92,11 @@ class AdditiveSnapshotSink:
         for name in reversed(names):
             if before is not None and int(name.split("=")[1]) >= before:
                 continue
-            path = os.path.join(self.snapshots_dir, name)
-            if path_exists(spark, os.path.join(path, "_SUCCESS")):
-                return spark.read.parquet(path)
+            folder = os.path.join(self.snapshots_dir, name)
+            for attempt in list_names(spark, folder):
+                path = os.path.join(folder, attempt)
+                if path_exists(spark, os.path.join(path, "_SUCCESS")):
+                    return spark.read.schema(self.schema).parquet(path)
         return spark.createDataFrame([], self.schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -190,9 +107,9 @@ class AdditiveSnapshotSink:
                 self._latest(spark, batch_id)
                 .unionByName(self.partial(batch))
                 .groupBy(*self.keys)
-                .agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures])
+                .agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures], *[F.max(c).alias(c) for c in self.latest])
             )
-            merged.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
+            merged.write.parquet(os.path.join(self.snapshot_path(batch_id), f"attempt-{uuid.uuid4().hex}"))
         finally:
             batch.unpersist()
 
@@ -201,6 +118,53 @@ class AdditiveSnapshotSink:
         return self._latest(spark)
 
 
+# -- per-SKU demand ------------------------------------------------------------
+
+
+DEMAND_SCHEMA = "sku_id string, total_demand bigint, order_count bigint, last_loaded_at timestamp"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on the executors' disks, with copies in the checkpoint folder; Spark's default keeps all of it in memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def demand_changes(lines: DataFrame) -> DataFrame:
+    """What each line adds to its SKU's demand, and a row for each order that asks for a SKU for the first time."""
+    lines = lines.filter(F.col("sku_id").isNotNull())
+    units = lines.select("sku_id", F.coalesce("quantity", F.lit(0)).alias("total_demand"), F.lit(0).cast("long").alias("order_count"), F.col("loaded_at").alias("last_loaded_at"))
+    pairs = lines.select("sku_id", "order_id").filter(F.col("order_id").isNotNull()).dropDuplicates(["sku_id", "order_id"])
+    orders = pairs.select("sku_id", F.lit(0).cast("long").alias("total_demand"), F.lit(1).cast("long").alias("order_count"), F.lit(None).cast("timestamp").alias("last_loaded_at"))
+    return units.unionByName(orders)
+
+
+def run_sku_demand(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    timeout_s: float | None = None,
+) -> DataFrame:
+    """Process landed order lines into the per-SKU demand table and return it."""
+    measures = ["total_demand", "order_count"]
+
+    def partial(changes: DataFrame) -> DataFrame:
+        sums = [F.sum(m).alias(m) for m in measures]
+        return changes.groupBy("sku_id").agg(*sums, F.max("last_loaded_at").alias("last_loaded_at"))
+
+    sink = AdditiveSnapshotSink(state_dir, ["sku_id"], measures, DEMAND_SCHEMA, partial, latest=("last_loaded_at",))
+    builder = demand_changes(read_landing(spark, landing_dir, files_per_batch)).writeStream.foreachBatch(sink)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(builder, os.path.join(state_dir, "checkpoint"), available_now, timeout_s)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    return sink.current(spark)
+
+
+# -- daily tables ----------------------------------------------------------------
+
+
 ZONE_PICKS_SCHEMA = "zone_id string, load_date date, picks bigint, units bigint"
 
 
@@ -233,6 +197,8 @@ def run_zone_picks(
     timeout_s: float | None = None,
 ) -> DataFrame:
     """Keep the daily zone pick table current; returns it after the run."""
+    ensure_checkpoint_dir(spark)
+    primary_zone = primary_zone.select("sku_id", "zone_id").checkpoint()
     sink = AdditiveSnapshotSink(
         state_dir, ["zone_id", "load_date"], ["picks", "units"], ZONE_PICKS_SCHEMA, lambda b: zone_picks(b, primary_zone)
     )
@@ -246,16 +212,19 @@ ORDER_LINE_CHECKS_SCHEMA = (
 )
 
 
-def order_line_checks(lines: DataFrame, orders: DataFrame, skus: DataFrame) -> DataFrame:
-    """Per landing day: lines, orphan orders, orphan SKUs and bad quantities over `lines`.
+def parent_keys(parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of `key` that a line may refer to."""
+    return parents.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+
+
+def order_line_checks(lines: DataFrame, order_keys: DataFrame, sku_keys: DataFrame) -> DataFrame:
+    """Per landing day: lines, orphan orders, orphan SKUs and bad quantities over `lines`, given the `parent_keys`.
 
     Lines are reduced per (day, order) and per (day, SKU) before meeting the
     distinct parent keys, so a hot SKU or order reaches each join as one row
     per day.
     """
     day = F.to_date("loaded_at").alias("load_date")
-    order_keys = orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    sku_keys = skus.select("sku_id").filter(F.col("sku_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
 
     def orphans(key: str, parents: DataFrame, name: str) -> DataFrame:
         return (
@@ -294,12 +263,14 @@ def run_order_line_checks(
     timeout_s: float | None = None,
 ) -> DataFrame:
     """Keep the daily check table current; returns it after the run."""
+    ensure_checkpoint_dir(spark)
+    order_keys, sku_keys = parent_keys(orders, "order_id").checkpoint(), parent_keys(skus, "sku_id").checkpoint()
     sink = AdditiveSnapshotSink(
         state_dir,
         ["load_date"],
         ["lines", "orphan_order_lines", "orphan_sku_lines", "bad_quantity_lines"],
         ORDER_LINE_CHECKS_SCHEMA,
-        lambda b: order_line_checks(b, orders, skus),
+        lambda b: order_line_checks(b, order_keys, sku_keys),
     )
     builder = read_landing(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink)
     _run(builder, os.path.join(state_dir, "checkpoint"), available_now, timeout_s)
