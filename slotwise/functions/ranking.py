@@ -38,6 +38,27 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str) -> DataF
     )
 
 
+def sum_before(df: DataFrame, key: str, order_by: list[Column], value: str, name: str) -> DataFrame:
+    """Add column `name`: the sum of `value` over the rows of the same `key` that come earlier in `order_by`, a total order.
+
+    No task needs to hold all rows of a key. They are range-partitioned by key and order,
+    and each partition adds up its own. Only its first key can have begun in an earlier
+    partition, so the table of sums carried over has at most one row for each partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(F.col(key), *order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = (Window.unboundedPreceding, -1)
+    held = placed.groupBy(key, "_part").agg(F.sum(value).alias("_held"))
+    carried = held.withColumn("_carried", F.sum("_held").over(Window.partitionBy(key).orderBy("_part").rowsBetween(*before)))
+    carried = carried.filter("_carried IS NOT NULL").drop("_held")
+    own = F.sum(value).over(Window.partitionBy(key, "_part").orderBy(*order_by).rowsBetween(*before))
+    return (
+        placed.withColumn("_own", own)
+        .join(F.broadcast(carried), [key, "_part"], "left")
+        .select(*df.columns, (F.coalesce("_own", F.lit(0)) + F.coalesce("_carried", F.lit(0))).alias(name))
+    )
+
+
 def top_n_rows(df: DataFrame, order_by: list[Column], n: int, name: str = "rank") -> DataFrame:
     """The first `n` rows by `order_by`, numbered 1..n.
 

@@ -190,6 +190,44 @@ def sku_picks(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def plan_move_savings(
+    order_lines: DataFrame,
+    inventory: DataFrame,
+    locations: DataFrame,
+    primary: DataFrame,
+    targets: DataFrame,
+    config: ImpactConfig = ImpactConfig(),
+) -> DataFrame:
+    """Per plan and SKU it moves: travel saved over the order history, and the units to carry to the new zone.
+
+    A move to an unknown zone isn't made, so it saves and carries nothing. Stock in unknown places has to be carried.
+    """
+    zone_of = location_master(locations, ["zone_id"])
+    per_zone = inventory.join(zone_of, "location_id", "left").groupBy("sku_id", "zone_id").agg(F.sum("units_on_hand").alias("_there"))
+    stock = per_zone.groupBy("sku_id").agg(F.sum("_there").alias("_stock"))
+    there = per_zone.filter(F.col("zone_id").isNotNull()).withColumnRenamed("zone_id", "target_zone_id")
+    now = primary.select("sku_id", F.col("zone_id").alias("current_zone_id"), F.col("distance_to_dispatch").alias("_now"))
+    lines, zero = F.coalesce("picks", F.lit(0)), F.lit(0)
+    moved = F.col("distance_to_dispatch").isNotNull()
+    saved = F.when(moved, lines * (F.coalesce("_now", F.lit(0.0)) - F.col("distance_to_dispatch"))).otherwise(0.0)
+    return (
+        targets.join(now, "sku_id", "left")
+        .join(sku_picks(order_lines), "sku_id", "left")
+        .join(stock, "sku_id", "left")
+        .join(there, ["sku_id", "target_zone_id"], "left")
+        .select(
+            "plan_id",
+            "sku_id",
+            "current_zone_id",
+            "target_zone_id",
+            lines.alias("line_count"),
+            saved.alias("distance_saved_m"),
+            (saved * config.travel_overhead_factor / config.walking_speed_mps).alias("time_saved_s"),
+            F.when(moved, F.coalesce("_stock", zero) - F.coalesce("_there", zero)).otherwise(0).alias("units_to_move"),
+        )
+    )
+
+
 def _with_change(df: DataFrame) -> DataFrame:
     change = F.col("picks_optimized") - F.col("picks_current")
     return df.select(
@@ -697,3 +735,20 @@ def _impact_report_sql() -> str:
 
 
 IMPACT_REPORT_SQL = _with_impact(_impact_report_sql())
+
+PLAN_MOVE_SAVINGS_SQL = f"""
+WITH targets AS ({SKU_TARGET_ZONE_SQL}), current_zones AS ({SKU_PRIMARY_ZONE_SQL}),
+picks AS (SELECT sku_id, count(*) AS n FROM order_lines GROUP BY sku_id),
+places AS (SELECT location_id, min(zone_id) AS zone_id FROM locations GROUP BY location_id),
+stock AS (SELECT i.sku_id, p.zone_id, i.units_on_hand AS units FROM inventory i LEFT JOIN places p ON p.location_id = i.location_id),
+moves AS (
+    SELECT t.plan_id, t.sku_id, c.zone_id AS current_zone_id, t.target_zone_id, coalesce(n, 0)::BIGINT AS line_count,
+           CASE WHEN t.distance_to_dispatch IS NULL THEN 0
+                ELSE coalesce(n, 0) * (coalesce(c.distance_to_dispatch, 0) - t.distance_to_dispatch) END AS saved,
+           CASE WHEN t.distance_to_dispatch IS NULL THEN 0 ELSE coalesce((
+                SELECT sum(units) FROM stock s WHERE s.sku_id = t.sku_id AND s.zone_id IS DISTINCT FROM t.target_zone_id), 0) END AS units
+    FROM targets t LEFT JOIN current_zones c ON c.sku_id = t.sku_id LEFT JOIN picks p ON p.sku_id = t.sku_id)
+SELECT plan_id, sku_id, current_zone_id, target_zone_id, line_count, saved AS distance_saved_m, saved * 1.3 AS time_saved_s,
+       units::BIGINT AS units_to_move
+FROM moves
+"""

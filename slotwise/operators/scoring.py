@@ -151,6 +151,23 @@ def priority_queue(scores: DataFrame, config: ScoringConfig = ScoringConfig()) -
     return ranked.select("queue_position", *SCORE_COLUMNS)
 
 
+def queue_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Every finding of two review queues, with its place and score in each and what became of it."""
+    keys = ["entity_type", "entity_id", "candidate_action"]
+
+    def side(queue: DataFrame, name: str) -> DataFrame:
+        return queue.select(*keys, F.col("queue_position").alias(f"position_{name}"), F.col("opportunity_score").alias(f"score_{name}"))
+
+    change = (
+        F.when(F.col("position_before").isNull(), "new")
+        .when(F.col("position_now").isNull(), "gone")
+        .when(F.col("score_now") > F.col("score_before"), "up")
+        .when(F.col("score_now") < F.col("score_before"), "down")
+        .otherwise("same")
+    )
+    return side(before, "before").join(side(now, "now"), keys, "full").withColumn("change", change)
+
+
 def scoring_summary(scores: DataFrame, queue: DataFrame) -> DataFrame:
     """Headline counts and score statistics, one (metric, value) row each."""
     s = scores.agg(
@@ -260,3 +277,16 @@ SCORING_SUMMARY_SQL = _with_scores(
        UNION ALL SELECT 'max_opportunity_score', (SELECT max(opportunity_score) FROM scores)
        UNION ALL SELECT 'mean_opportunity_score', (SELECT avg(opportunity_score) FROM scores)"""
 )
+
+# The queue as it is now beside that from the order lines loaded before June 2026.
+QUEUE_CHANGES_SQL = f"""
+WITH earlier AS (
+    WITH order_lines AS (SELECT * FROM order_lines WHERE loaded_at < TIMESTAMP '2026-06-01') SELECT * FROM ({PRIORITY_QUEUE_SQL})),
+current_queue AS (SELECT * FROM ({PRIORITY_QUEUE_SQL}))
+SELECT entity_type, entity_id, candidate_action, b.queue_position AS position_before, b.opportunity_score AS score_before,
+       n.queue_position AS position_now, n.opportunity_score AS score_now,
+       CASE WHEN b.queue_position IS NULL THEN 'new' WHEN n.queue_position IS NULL THEN 'gone'
+            WHEN n.opportunity_score > b.opportunity_score THEN 'up' WHEN n.opportunity_score < b.opportunity_score THEN 'down'
+            ELSE 'same' END AS change
+FROM earlier b FULL JOIN current_queue n USING (entity_type, entity_id, candidate_action)
+"""

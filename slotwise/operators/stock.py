@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.config import DiagnosticConfig
+from slotwise.functions.ranking import sum_before
+from slotwise.functions.skew import hot_key_left_join
 from slotwise.operators.assignment import first_moves
 from slotwise.operators.features import FEATURE_CTES
 from slotwise.operators.impact import exact_sum
@@ -73,6 +76,47 @@ def zone_capacity_headroom(zones: DataFrame, location_util: DataFrame) -> DataFr
     return zones.select("zone_id").filter(F.col("zone_id").isNotNull()).distinct().join(per_zone, "zone_id", "left").fillna(0)
 
 
+def zone_resizing(headroom: DataFrame, config: DiagnosticConfig = DiagnosticConfig()) -> DataFrame:
+    """Per zone of `zone_capacity_headroom`: the least change of capacity that brings its use into the healthy range.
+
+    The range lies between the limits from which zones are flagged as under- and overused.
+    A zone grows if it is short of volume or of weight, and shrinks only if it has too much of both.
+    """
+
+    def change(kind: str):
+        used, capacity = F.col(f"used_{kind}"), F.col(f"{kind}_capacity")
+        short = used / (config.overutilized_pct / 100) - capacity
+        spare = used / (config.underutilized_pct / 100) - capacity
+        return F.when(short > 0, short).when(spare < 0, spare).otherwise(0.0)
+
+    volume, weight = F.col("volume_capacity_change"), F.col("weight_capacity_change")
+    advice = F.when((volume > 0) | (weight > 0), "grow").when((volume < 0) & (weight < 0), "shrink").otherwise("keep")
+    changes = headroom.select("zone_id", change("volume").alias("volume_capacity_change"), change("weight").alias("weight_capacity_change"))
+    return changes.withColumn("recommendation", advice)
+
+
+def order_fill_rate(orders: DataFrame, order_lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per order: how much of it today's stock would serve if all orders came again in their order.
+
+    Orders are served by date, then by id; those whose headers have no date come last. Each gets what it
+    asks for of a SKU or what earlier orders left. Lines without an order header, a SKU
+    or a positive quantity ask for nothing.
+    """
+    dates = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    asked = order_lines.filter("sku_id IS NOT NULL AND quantity > 0").groupBy("order_id", "sku_id").agg(F.sum("quantity").alias("_units"))
+    in_turn = [F.col("order_date").asc_nulls_last(), F.col("order_id")]
+    asked = sum_before(asked.join(dates, "order_id"), "sku_id", in_turn, "_units", "_before")
+    stock = inventory.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(F.sum("units_on_hand").alias("_stock"))
+    left = F.greatest(F.coalesce("_stock", F.lit(0)) - F.col("_before"), F.lit(0))
+    served = hot_key_left_join(asked, stock, "sku_id", F.col("order_id")).withColumn("_served", F.least("_units", left))
+    per_order = served.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"), F.sum("_units").alias("ordered_units"), F.sum("_served").alias("filled_units")
+    )
+    return per_order.withColumn("fill_rate", F.col("filled_units") / F.col("ordered_units")).withColumn(
+        "filled_completely", F.col("filled_units") == F.col("ordered_units")
+    )
+
+
 def rotation_class_review(skus: DataFrame, demand: DataFrame) -> DataFrame:
     """Per SKU: the class it carries, the class its orders earn, and whether they agree.
 
@@ -214,3 +258,32 @@ SELECT plan_id, zone_id, vi AS incoming_volume, vo AS outgoing_volume, vn + vi -
        vn + vi - vo <= vc AND wn + wi - wo <= wc AS fits
 FROM figures
 """
+
+ZONE_RESIZING_SQL = f"""
+WITH headroom AS ({ZONE_CAPACITY_HEADROOM_SQL}),
+changes AS (
+    SELECT zone_id,
+           CASE WHEN used_volume > 0.85 * volume_capacity THEN used_volume / 0.85 - volume_capacity
+                WHEN used_volume < 0.20 * volume_capacity THEN used_volume / 0.20 - volume_capacity ELSE 0 END AS v,
+           CASE WHEN used_weight > 0.85 * weight_capacity THEN used_weight / 0.85 - weight_capacity
+                WHEN used_weight < 0.20 * weight_capacity THEN used_weight / 0.20 - weight_capacity ELSE 0 END AS w
+    FROM headroom)
+SELECT zone_id, v AS volume_capacity_change, w AS weight_capacity_change,
+       CASE WHEN greatest(v, w) > 0 THEN 'grow' WHEN greatest(v, w) < 0 THEN 'shrink' ELSE 'keep' END AS recommendation
+FROM changes
+"""
+
+ORDER_FILL_RATE_SQL = """
+WITH dates AS (SELECT order_id, min(order_date) AS day FROM outbound_orders GROUP BY order_id),
+stock AS (SELECT sku_id, greatest(sum(units_on_hand), 0) AS units FROM inventory GROUP BY sku_id),
+asked AS (
+    SELECT l.order_id, d.day, l.sku_id, sum(l.quantity) AS units
+    FROM order_lines l JOIN dates d ON d.order_id = l.order_id WHERE l.quantity > 0 AND l.sku_id IS NOT NULL GROUP BY ALL),
+running AS (SELECT *, sum(units) OVER (PARTITION BY sku_id ORDER BY day NULLS LAST, order_id) AS until FROM asked),
+served AS (
+    SELECT r.*, least(r.units, greatest(coalesce(s.units, 0) - (r.until - r.units), 0)) AS filled
+    FROM running r LEFT JOIN stock s ON s.sku_id = r.sku_id)
+SELECT order_id, day AS order_date, sum(units)::BIGINT AS ordered_units, sum(filled)::BIGINT AS filled_units,
+       sum(filled) / sum(units) AS fill_rate, sum(filled) = sum(units) AS filled_completely
+FROM served GROUP BY ALL
+"""

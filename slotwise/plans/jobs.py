@@ -66,12 +66,14 @@ class SlottingRun:
         out_dir: str,
         config: SlottingConfig = SlottingConfig(),
         plan_id: str | None = None,
+        plans_dir: str | None = None,
     ):
         self.spark = spark
         self.warehouse_dir = warehouse_dir
         self.out_dir = out_dir
         self.config = config
         self.plan_id = plan_id
+        self.plans_dir = plans_dir or warehouse_dir  # the folder that holds layout_proposals
         self.results: list[StageResult] = []
         self._folders: dict[str, str] = {}
 
@@ -98,8 +100,8 @@ class SlottingRun:
     @cached_property
     def _input_state(self) -> str:
         """A digest of the warehouse's files, by path, size and time of change."""
-        names = [*FILE_NAMES.values(), "layout_proposals"]
-        paths = [p for p in (table_path(self.warehouse_dir, name) for name in names) if path_exists(self.spark, p)]
+        tables = [table_path(self.warehouse_dir, name) for name in FILE_NAMES.values()]
+        paths = [p for p in (*tables, table_path(self.plans_dir, "layout_proposals")) if path_exists(self.spark, p)]
         if not paths:
             return "no tables"
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
@@ -315,7 +317,7 @@ class SlottingRun:
         """The layout plan to measure: this run's own assignment where it made one, unless a plan is named."""
         if self._measures_own_assignment():
             return self.read("assignment", "assignments").withColumn("plan_id", F.lit("assignment"))
-        return im.select_plan(read_proposals(self.spark, self.warehouse_dir), self.plan_id)
+        return im.select_plan(read_proposals(self.spark, self.plans_dir), self.plan_id)
 
     def impact(self) -> DataFrame:
         """Measure a layout plan against the order history.

@@ -8,6 +8,9 @@ thin compositions of the stage operators; the stage graph is in
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,13 @@ from slotwise.operators import diagnostics as dg
 from slotwise.operators import impact as im
 from slotwise.operators import kpis as kp
 from slotwise.operators import quality as qa
+from slotwise.operators import relayout as rl
+from slotwise.operators import scoring as sc
 from slotwise.operators import stock as st
 from slotwise.operators.quarantine import quarantine_warehouse
 from slotwise.plans.stages import SlottingPlan
 from slotwise.session import scratch_path
-from slotwise.sources.tables import read_entity, read_proposals, read_raw, read_raw_entities
+from slotwise.sources.tables import read_entity, read_proposals, read_raw, read_raw_entities, write_tables
 
 WAREHOUSE_TABLES = (
     "skus",
@@ -152,6 +157,14 @@ def priority_queue(spark, warehouse_dir):
     return _plan(spark, warehouse_dir).priority_queue
 
 
+def review_queue_changes(spark, warehouse_dir, since: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)):
+    """What the order lines loaded since a moment have changed in the review queue."""
+    now = _plan(spark, warehouse_dir)
+    earlier_lines = now.wh.order_lines.filter(F.col("loaded_at") < F.lit(since))
+    before = SlottingPlan(replace(now.wh, order_lines=earlier_lines), now.config)
+    return sc.queue_changes(before.priority_queue, now.priority_queue)
+
+
 def scoring_summary(spark, warehouse_dir):
     return _plan(spark, warehouse_dir).scoring_summary
 
@@ -436,6 +449,20 @@ def travel_by_plan_keep_unplanned(spark, warehouse_dir):
     return travel_by_plan(spark, warehouse_dir, unplanned="stay")
 
 
+def plan_move_savings(spark, warehouse_dir):
+    """Which moves of each layout plan are worth making."""
+    ctx = _Impact(spark, warehouse_dir)
+    wh = _plan(spark, warehouse_dir).wh
+    return im.plan_move_savings(ctx.lines, wh.inventory, wh.locations, ctx.primary, ctx.targets_all, ctx.config)
+
+
+def relayout_backtest(spark, warehouse_dir):
+    """What a site plan made from earlier orders would have saved in each month, beside the best that hindsight allows."""
+    wh = _plan(spark, warehouse_dir).wh
+    primary = im.sku_primary_zone(wh.inventory, wh.locations, wh.zones)
+    return rl.relayout_backtest(wh.orders, wh.order_lines, wh.inventory, wh.locations, wh.zones, primary)
+
+
 # -- validation ----------------------------------------------------------------------
 
 
@@ -526,6 +553,17 @@ def zone_capacity_headroom(spark, warehouse_dir):
     return st.zone_capacity_headroom(p.wh.zones, p.location_utilization)
 
 
+def zone_resizing(spark, warehouse_dir):
+    """Which zones should grow or shrink to hold their stock at a healthy level of use."""
+    return st.zone_resizing(zone_capacity_headroom(spark, warehouse_dir))
+
+
+def order_fill_rate(spark, warehouse_dir):
+    """How much of each order today's stock would serve if all orders came again."""
+    wh = _plan(spark, warehouse_dir).wh
+    return st.order_fill_rate(wh.orders, wh.order_lines, wh.inventory)
+
+
 def ordered_together_stored_apart(spark, warehouse_dir, min_orders: int = 2):
     """Pairs of SKUs that orders hold together, and whether their stock is in different zones."""
     wh = _plan(spark, warehouse_dir).wh
@@ -547,9 +585,9 @@ def rotation_class_review(spark, warehouse_dir):
 # -- stage jobs ----------------------------------------------------------------------------
 
 
-def _run(spark, warehouse_dir, name: str, out_dir: str | None = None, plan_id: str | None = None):
+def _run(spark, warehouse_dir, name: str, out_dir: str | None = None, plan_id: str | None = None, plans_dir: str | None = None):
     from slotwise.plans.jobs import SlottingRun
-    return SlottingRun(spark, warehouse_dir, out_dir or scratch_path(spark, name), plan_id=plan_id)
+    return SlottingRun(spark, warehouse_dir, out_dir or scratch_path(spark, name), plan_id=plan_id, plans_dir=plans_dir)
 
 
 def load_and_validate_warehouse(spark, warehouse_dir, out_dir: str | None = None, stop_on_failure: bool = False):
@@ -582,8 +620,25 @@ def assignment_job(spark, warehouse_dir, out_dir: str | None = None):
     return _run(spark, warehouse_dir, "assignment", out_dir).assignment()
 
 
-def layout_impact_job(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None):
-    return _run(spark, warehouse_dir, "impact", out_dir, plan_id).impact()
+def layout_impact_job(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None, plans_dir: str | None = None):
+    """Measure a layout plan of the warehouse, or of another folder `plans_dir` that holds layout_proposals."""
+    return _run(spark, warehouse_dir, "impact", out_dir, plan_id, plans_dir).impact()
+
+
+def site_relayout_job(spark, warehouse_dir, out_dir: str | None = None):
+    """A home zone for every stocked SKU, as if the site were filled anew.
+
+    The new folder `out_dir` gets the plan, and the same as layout_proposals, so that
+    `layout_impact_job(..., plans_dir=out_dir)` can measure it.
+    """
+    out = out_dir or scratch_path(spark, "site-relayout")
+    wh = _plan(spark, warehouse_dir).wh
+    primary = im.sku_primary_zone(wh.inventory, wh.locations, wh.zones)
+    write_tables({"site_relayout": rl.site_relayout(wh.inventory, wh.order_lines, wh.locations, wh.zones, primary)}, out)
+    plan = read_raw(spark, out, "site_relayout")
+    moves = plan.select(F.lit("site-relayout").alias("plan_id"), "assignment_rank", "sku_id", "target_zone_id")
+    write_tables({"layout_proposals": moves}, out)
+    return plan
 
 
 def slotting_full_run(spark, warehouse_dir, out_dir: str | None = None, plan_id: str | None = None):
