@@ -228,11 +228,11 @@ def main_text(html: str, template: str = "") -> str:
     return "\n".join(text for text, _ in [x for x in kept if x[1].content] or own or kept)
 
 
-def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def host_templates(pages: DataFrame) -> DataFrame:
     """(host, template string) for hosts with a template; `pages` has host and html.
 
     A token belongs to it if more than half of the distinct pages of a layout have
-    it. Wordings also need `min_pages` of them, and a class of CLASS_SIZE or more.
+    it. Wordings also need a class of CLASS_SIZE or more, and a second page to be compared with.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,8 +255,8 @@ def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         .distinct()
         .groupBy("host", "layout", "token", "rank", "size")
         .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("times").alias("most"))
-        # Wordings of few pages, nearly all of them, go before anything is dealt out by host.
-        .filter((F.col("pages") >= min_pages) | (F.col("rank") > 0) | (F.col("token") == ROOT))
+        # Wordings of a single page, nearly all of them, go before anything is dealt out by host.
+        .filter((F.col("pages") > 1) | (F.col("rank") > 0) | (F.col("token") == ROOT))
         .checkpoint()
     )
     whole = vectors.filter((F.col("token") == ROOT) & (F.col("rank") == 0)).select("host", "layout", F.col("pages").alias("all_pages"))
@@ -267,7 +267,7 @@ def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         F.collect_list(F.when((F.col("rank") > 0) & (F.col("most") == 1), written)).alias("content"),
         F.collect_list(F.when(F.col("rank") < 0, written)).alias("constant"),
     )
-    fixed = F.when((F.col("pages") >= min_pages) & (F.col("size") >= CLASS_SIZE), F.col("constant")).otherwise(F.array())
+    fixed = F.when((F.col("pages") > 1) & (F.col("size") >= CLASS_SIZE), F.col("constant")).otherwise(F.array())
     parts = classes.select("host", F.array_join(F.concat("content", fixed), " ").alias("part")).filter("part != ''")
     return parts.groupBy("host").agg(F.array_join(F.collect_list("part"), " ").alias("template"))
 

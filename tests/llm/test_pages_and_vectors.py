@@ -67,6 +67,16 @@ def _texts(spark, pages: list[tuple]) -> dict[int, str]:
     return {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, PAGES)).collect()}
 
 
+def test_template_alone_finds_the_text(spark):
+    # Neither elements nor names tell what is frame here, only the comparison of pages, from the second one on.
+    html = "<body><div class=x1>Home Products Contact</div><div class=x2><p>First {0}<p>Second {0}</div><div class=x3>Imprint</div>"
+    pages = [(10 * n + i, f"http://host{n}/{i}", html.format(i)) for n in (2, 3, 4, 5, 8) for i in range(n)]
+    found = _texts(spark, pages)
+    assert found == {page: f"First {page % 10}\nSecond {page % 10}" for page, _, _ in pages}
+    # A single page has nothing to be compared with.
+    assert _texts(spark, [(1, "http://host/", html.format(1))]) == {1: "Home Products Contact\nFirst 1\nSecond 1\nImprint"}
+
+
 def test_names_never_drop_the_article(spark):
     pages = [
         "<body class='no-sidebar widget'><article class='post comments-open related'><h2 id=related-work>Related</h2><p>text</article>",
