@@ -104,16 +104,15 @@ def zone_utilization(zones: DataFrame, location_util: DataFrame) -> DataFrame:
 def placement(inventory: DataFrame, locations: DataFrame, zones: DataFrame) -> DataFrame:
     """Each stock row with its location's zone and the zone's type, priority and distance.
 
-    `zones` is a fixed-size dimension (one row per storage area), so it is
-    broadcast; the location lookup is a keyed join that adaptive execution can
-    turn into a broadcast when it is small.
+    Both lookups are keyed joins that adaptive execution turns into broadcasts
+    when they are small.
     """
     loc = location_master(locations, ["zone_id"])
     zone_attrs = zones.select("zone_id", "zone_type", "priority_level", "distance_to_dispatch")
     return (
         inventory.select("sku_id", "location_id", "units_on_hand")
         .join(loc, "location_id", "left")
-        .join(F.broadcast(zone_attrs), "zone_id", "left")
+        .join(zone_attrs, "zone_id", "left")
         .select("sku_id", "location_id", "units_on_hand", "zone_id", "zone_type", "priority_level", "distance_to_dispatch")
     )
 

@@ -53,7 +53,7 @@ def sku_primary_zone(inventory: DataFrame, locations: DataFrame, zones: DataFram
     )
     return best.select(
         "sku_id", F.col("_b.zone_id").alias("zone_id"), (-F.col("_b.neg_units")).cast("bigint").alias("units_in_zone")
-    ).join(F.broadcast(zones.select("zone_id", "distance_to_dispatch")), "zone_id", "left").select(
+    ).join(zones.select("zone_id", "distance_to_dispatch"), "zone_id", "left").select(
         "sku_id", "zone_id", "units_in_zone", "distance_to_dispatch"
     )
 
@@ -62,7 +62,7 @@ def sku_target_zone(proposals: DataFrame, zones: DataFrame) -> DataFrame:
     """Each (plan, SKU)'s first move with the target zone's distance."""
     return (
         first_moves(proposals)
-        .join(F.broadcast(zones.select("zone_id", "distance_to_dispatch")), F.col("target_zone_id") == F.col("zone_id"), "left")
+        .join(zones.select("zone_id", "distance_to_dispatch"), F.col("target_zone_id") == F.col("zone_id"), "left")
         .select("plan_id", "sku_id", "target_zone_id", "assignment_rank", "distance_to_dispatch")
     )
 
