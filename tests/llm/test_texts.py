@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,37 @@ def test_plan_fills_sequences_without_gaps():
             assert end <= capacity
 
 
+def _fewest(lengths: tuple[int, ...], capacity: int, rooms: tuple[int, ...] = ()) -> int:
+    """The fewest sequences that hold all pieces, by trying every place for each."""
+    if not lengths:
+        return len(rooms)
+    length, rest = lengths[0], lengths[1:]
+    tries = [_fewest(rest, capacity, tuple(sorted((*rooms, capacity - length))))]
+    for room in {r for r in rooms if r >= length}:
+        left = list(rooms)
+        left.remove(room)
+        tries.append(_fewest(rest, capacity, tuple(sorted((*left, room - length)))))
+    return min(tries)
+
+
+def test_plan_needs_hardly_more_sequences_than_the_fewest_possible():
+    rnd = random.Random(11)
+    used = fewest = 0
+    for _ in range(150):
+        lengths = sorted((rnd.randint(1, 20) for _ in range(7)), reverse=True)
+        placed = packing.plan_sequences(dict(Counter(lengths)), 20)
+        sequences = set()
+        for length, n in Counter(lengths).items():
+            own = sorted(s for s in placed if s.length == length)
+            for piece in range(n):
+                slot = [s for s in own if s.first <= piece][-1]
+                sequences.add(slot.sequence + (piece - slot.first) // slot.each)
+        best = _fewest(tuple(lengths), 20)
+        assert best <= len(sequences) <= best + 1
+        used, fewest = used + len(sequences), fewest + best
+    assert used <= 1.02 * fewest
+
+
 def test_packed_pieces_hold_the_tokenizer_ids(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = tokenizer_file("word_bpe_49k.json")
