@@ -19,6 +19,7 @@ from slotwise.functions.skew import hot_key_left_join
 from slotwise.operators import affinity as af
 from slotwise.operators import assignment as asg
 from slotwise.operators import diagnostics as dg
+from slotwise.operators import features as fe
 from slotwise.operators import impact as im
 from slotwise.operators import kpis as kp
 from slotwise.operators import quality as qa
@@ -82,14 +83,14 @@ def sku_features(spark, warehouse_dir):
 
 
 def approx_distinct_orders_per_sku(spark, warehouse_dir, relative_sd: float = 0.01):
-    """Distinct orders per SKU from HyperLogLog++ sketches, with exact demand."""
+    """Distinct orders per SKU from HyperLogLog sketches, with exact demand."""
     lines = read_entity(spark, warehouse_dir, "order_lines")
     return (
         lines.filter(F.col("sku_id").isNotNull())
         .groupBy("sku_id")
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_demand"),
-            F.approx_count_distinct("order_id", relative_sd).cast("bigint").alias("approx_order_count"),
+            F.hll_sketch_estimate(fe.order_sketch(relative_sd)).cast("bigint").alias("approx_order_count"),
         )
     )
 

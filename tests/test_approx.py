@@ -6,6 +6,7 @@ import bisect
 
 from pyspark.sql import functions as F
 
+from slotwise.operators.features import order_sketch
 from slotwise.plans import queries as q
 
 
@@ -21,6 +22,12 @@ def test_distinct_orders_within_bounds(spark, sf01):
     assert all(e <= 0.15 for r, e in zip(rows, err) if r["order_count"] > 1000)
 
 
+def test_sketch_of_few_orders_is_small(spark):
+    lines = spark.sql("SELECT concat('O', id % 3) order_id FROM range(9) UNION ALL SELECT '' UNION ALL SELECT NULL")
+    size, count = lines.agg(order_sketch(0.01).alias("s")).selectExpr("length(s)", "hll_sketch_estimate(s)").first()
+    assert count == 4 and size < 100
+
+
 def _rank_ok(values: list[float], value: float, q_: float) -> bool:
     values = sorted(values)
     n = len(values)
