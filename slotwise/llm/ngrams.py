@@ -38,7 +38,7 @@ WORD_BYTES = word_bytes([32, *range(9, 14)])
 #: Stands before the first and behind the last word of every text.
 BOUNDARY = np.uint64(0)
 #: Bytes of text that a task reads at once, tokens whose pairs it counts together, and bytes of text to a shard of pairs.
-BYTES_AT_ONCE, TOKENS_AT_ONCE, BYTES_PER_SHARD = 8_000_000, 2_000_000, 16_000_000
+BYTES_AT_ONCE, TOKENS_AT_ONCE, BYTES_PER_SHARD = 8_000_000, 2_000_000, 8_000_000
 PACKED = "shard long, firsts binary, runs binary, seconds binary, counts binary"
 WORD_COLUMNS = ["total", "followers", "once", "twice", "thrice", "four_times", "before"]
 HASH_BITS, SHARD_BITS = 48, 20
@@ -250,13 +250,15 @@ def fit_ngrams(df: DataFrame, folder: str, text: str = "text") -> NgramModel:
         order = np.argsort(keys)
         starts = _starts(keys[order])
         counts = np.add.reduceat(counts[order], starts)
-        keys, first, second = (x[order][starts] for x in (keys, first, second))
+        kept = order[starts]
+        keys, first, second = keys[kept], first[kept], second[kept]
         files.write(f"pairs-{table.column('shard')[0].as_py()}", keys=keys, counts=counts)
+        del keys, kept, starts
         order = np.argsort(first)
         begins = _starts(first[order])
         times = counts[order]
-        ahead = [times, np.ones_like(times), *(times == n for n in (1, 2, 3, 4))]
-        ahead = [np.add.reduceat(x.astype(np.int64), begins) for x in ahead]
+        ahead = [np.add.reduceat(times, begins), np.diff([*begins, len(times)])]
+        ahead += [np.add.reduceat(times == n, begins, dtype=np.int64) for n in (1, 2, 3, 4)]
         follows, before = np.unique(second, return_counts=True)
         words = np.concatenate([first[order][begins], follows])
         ahead = [np.concatenate([x, np.zeros(len(follows), np.int64)]) for x in ahead]
