@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import ImpactConfig
-from slotwise.functions.skew import hot_key_left_join
 from slotwise.operators import affinity as af
 from slotwise.operators import assignment as asg
 from slotwise.operators import diagnostics as dg
@@ -347,102 +346,12 @@ def impact_report(spark, warehouse_dir, plan_id: str | None = None):
 def travel_by_plan(spark, warehouse_dir, unplanned: str = "drop"):
     """Every plan side by side on travel saved over the whole order history.
 
-    Only orders with at least one moved SKU are computed per plan; all other
-    orders enter through plan-independent totals, so the work per plan follows
-    the lines it moves, never plans x orders. Under ``unplanned="drop"`` lines
-    of SKUs a plan leaves alone add 0 after the plan (an untouched order saves
-    its whole current distance); under ``"stay"`` they keep their current
-    distance (an untouched order saves nothing).
+    Under ``unplanned="drop"`` lines of SKUs a plan leaves alone add 0 after the
+    plan (an untouched order saves its whole current distance); under ``"stay"``
+    they keep their current distance (an untouched order saves nothing).
     """
-    if unplanned not in ("drop", "stay"):
-        raise ValueError("unplanned must be 'stay' or 'drop'")
     ctx = _Impact(spark, warehouse_dir)
-    cfg = ctx.config
-    factor = cfg.travel_overhead_factor / cfg.walking_speed_mps
-    exact = im.EXACT
-    plans = ctx.proposals.select("plan_id").distinct()
-    cur = ctx.primary.select("sku_id", F.coalesce(F.col("distance_to_dispatch"), F.lit(0.0)).alias("_c"))
-    lines = ctx.lines.filter(F.col("order_id").isNotNull()).select("order_id", "sku_id")
-    per_order = (
-        hot_key_left_join(lines, cur, "sku_id", F.col("order_id"))
-        .groupBy("order_id")
-        .agg(im.exact_sum(F.col("_c")).alias("_cur_x"))
-    )
-    per_order = per_order.withColumn("_cur", F.col("_cur_x").cast("double"))
-    totals = per_order.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum("_cur_x"), F.lit(0).cast(exact)).cast("double").alias("_cur_all"),
-        F.count_if(F.col("_cur") > 0).alias("_pos_all"),
-    )
-    if unplanned == "drop":
-        moved = ctx.targets_all.select(
-            "plan_id", "sku_id", F.coalesce(F.col("distance_to_dispatch"), F.lit(0.0)).alias("_t")
-        )
-        per_line = F.col("_t")
-    else:
-        # Only moves to a known zone change a line; the change is target minus current.
-        moved = (
-            ctx.targets_all.filter(F.col("distance_to_dispatch").isNotNull())
-            .join(cur, "sku_id", "left")
-            .select("plan_id", "sku_id", (F.col("distance_to_dispatch").cast(exact) - F.coalesce(F.col("_c"), F.lit(0.0)).cast(exact)).alias("_t"))
-        )
-        per_line = F.col("_t")
-    affected = lines.join(moved, "sku_id").groupBy("plan_id", "order_id").agg(F.sum(per_line.cast(exact)).alias("_m"))
-    affected = affected.join(per_order, "order_id")
-    if unplanned == "drop":
-        opt_x = F.coalesce(F.col("_m"), F.lit(0).cast(exact))
-    else:
-        opt_x = F.col("_cur_x") + F.coalesce(F.col("_m"), F.lit(0).cast(exact))
-    affected = affected.withColumn("_opt_x", opt_x).withColumn("_opt", F.col("_opt_x").cast("double"))
-    saved = F.greatest(F.col("_cur_x") - F.col("_opt_x"), F.lit(0).cast(exact)).cast("double")
-    pct = F.when(F.col("_cur") > 0, im.round_half_even(saved / F.col("_cur") * 100.0, 2)).otherwise(F.lit(0.0))
-    per_plan = affected.groupBy("plan_id").agg(
-        F.sum("_cur").alias("_cur_aff"),
-        F.sum("_opt").alias("_opt_aff"),
-        F.sum(saved).alias("_saved_aff"),
-        F.sum(saved * factor).alias("_time_aff"),
-        F.sum(pct).alias("_pct_aff"),
-        F.count_if(F.col("_cur") > 0).alias("_pos_aff"),
-        F.count_if(saved > 0).alias("_impr_aff"),
-    )
-    planned = ctx.targets_all.groupBy("plan_id").agg(F.count_distinct("sku_id").cast("bigint").alias("planned_skus"))
-    z = F.lit(0.0)
-    untouched_cur = F.col("_cur_all") - F.coalesce(F.col("_cur_aff"), z)
-    untouched_pos = F.col("_pos_all") - F.coalesce(F.col("_pos_aff"), F.lit(0))
-    if unplanned == "drop":
-        # An untouched order saves all of its current distance and improves by 100 %.
-        total_opt = F.coalesce(F.col("_opt_aff"), z)
-        total_saved = untouched_cur + F.coalesce(F.col("_saved_aff"), z)
-        total_time = untouched_cur * factor + F.coalesce(F.col("_time_aff"), z)
-        pct_sum = untouched_pos * 100.0 + F.coalesce(F.col("_pct_aff"), z)
-        improved = untouched_pos + F.coalesce(F.col("_impr_aff"), F.lit(0))
-    else:
-        # An untouched order keeps its distance and saves nothing.
-        total_opt = untouched_cur + F.coalesce(F.col("_opt_aff"), z)
-        total_saved = F.coalesce(F.col("_saved_aff"), z)
-        total_time = F.coalesce(F.col("_time_aff"), z)
-        pct_sum = F.coalesce(F.col("_pct_aff"), z)
-        improved = F.coalesce(F.col("_impr_aff"), F.lit(0))
-
-    def r2(c):
-        return im.round_half_even(c, 2)
-
-    return (
-        plans.join(planned, "plan_id", "left")
-        .join(per_plan, "plan_id", "left")
-        .crossJoin(F.broadcast(totals))
-        .select(
-            "plan_id",
-            F.coalesce(F.col("planned_skus"), F.lit(0)).cast("bigint").alias("planned_skus"),
-            F.col("_n").cast("bigint").alias("order_count"),
-            r2(F.col("_cur_all")).alias("total_distance_current_m"),
-            r2(total_opt).alias("total_distance_optimized_m"),
-            r2(total_saved).alias("total_distance_saved_m"),
-            r2(total_time).alias("total_time_saved_s"),
-            r2(F.try_divide(pct_sum, F.col("_n"))).alias("mean_improvement_pct"),
-            improved.cast("bigint").alias("orders_improved"),
-        )
-    )
+    return im.travel_by_plan(ctx.lines, ctx.primary, ctx.targets_all, ctx.proposals.select("plan_id").distinct(), unplanned, ctx.config)
 
 
 def travel_by_plan_keep_unplanned(spark, warehouse_dir):
