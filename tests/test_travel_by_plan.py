@@ -9,7 +9,7 @@ from slotwise.operators import impact as im
 from tests.conftest import assert_same_rows
 
 
-@pytest.mark.parametrize("unplanned", ["drop"])
+@pytest.mark.parametrize("unplanned", ["drop", "stay"])
 def test_each_plan_is_totalled_as_if_it_were_alone(spark, unplanned):
     # Made-up orders: S0 and S1 are on most lines, and some orders hold them several times.
     lines = spark.sql(
