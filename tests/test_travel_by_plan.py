@@ -28,3 +28,10 @@ def test_each_plan_is_totalled_as_if_it_were_alone(spark, unplanned):
         lookup = im.sku_distance_lookup(primary, targets.filter(F.col("plan_id") == f"P{plan}"), unplanned)
         alone = im.travel_summary(im.order_travel(lines, lookup)).select(columns)
         assert_same_rows(got.filter(F.col("plan_id") == f"P{plan}").select(columns), alone.toPandas())
+
+
+def test_more_order_lines_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("slotwise.functions.skew.ROWS_A_TASK", 50)
+    lines = spark.sql("SELECT concat('O', id % 97) order_id, concat('S', id % 7) sku_id FROM range(600)")
+    lookup = spark.sql("SELECT concat('S', id) sku_id, 1.0D current_m, 2.0D planned_m, true placed FROM range(5)")
+    assert im.order_travel(lines, lookup).rdd.getNumPartitions() == 12
