@@ -35,3 +35,18 @@ def test_more_order_lines_get_more_tasks(spark, monkeypatch):
     lines = spark.sql("SELECT concat('O', id % 97) order_id, concat('S', id % 7) sku_id FROM range(600)")
     lookup = spark.sql("SELECT concat('S', id) sku_id, 1.0D current_m, 2.0D planned_m, true placed FROM range(5)")
     assert im.order_travel(lines, lookup).rdd.getNumPartitions() == 12
+
+
+def test_comparing_plans_spreads_orders_over_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr("slotwise.functions.skew.ROWS_A_TASK", 50)
+    written = {}
+
+    def stored(df, name):
+        written[name] = df.rdd.getNumPartitions()
+        return df
+
+    monkeypatch.setattr(im, "stored", stored)
+    lines = spark.sql("SELECT concat('O', id % 97) order_id, concat('S', id % 7) sku_id FROM range(600)")
+    zones = spark.sql("SELECT 'P' plan_id, concat('S', id) sku_id, double(id) distance_to_dispatch FROM range(5)")
+    im.travel_by_plan(lines, zones, zones, zones.select("plan_id").distinct(), "stay")
+    assert written["order-distances"] == 12
