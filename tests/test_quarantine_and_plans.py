@@ -21,7 +21,9 @@ def _table(spark, entity: str, rows: list[tuple]):
     return spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in CONTRACT[entity]))
 
 
-def test_rows_that_break_a_rule_go_with_their_children(spark):
+@pytest.mark.parametrize("few", [500_000, 0])
+def test_rows_that_break_a_rule_go_with_their_children(spark, monkeypatch, few):
+    monkeypatch.setattr("slotwise.operators.quarantine.ROWS_A_TASK", few)
     tables = {
         "zones": _table(spark, "zones", [*ZONES, ZONES[0], ("Z3", "bulk", 0, 1.0, 1.0, 1.0)]),
         "skus": _table(spark, "skus", [
@@ -63,6 +65,17 @@ def test_a_cleaned_warehouse_passes_and_stays_as_it_is(spark, odd):
     assert all(r.copies_removed == r.rows_quarantined == 0 for r in again)
 
 
+def test_checked_rows_take_little_more_space_than_the_table(spark, monkeypatch):
+    """Rows on their way into the clean tables are kept by column and compressed."""
+    def refuse(*_, **__):
+        raise AssertionError("a checkpoint takes many times the table's space")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    tables = {entity: _table(spark, entity, ZONES if entity == "zones" else []) for entity in CONTRACT}
+    counts = quarantine_warehouse(spark, tables, scratch_path(spark, "quarantine")).collect()
+    assert [r.rows_kept for r in counts] == [2, 0, 0, 0, 0, 0]
+
+
 def test_products_ordered_together(spark):
     orders = _table(spark, "orders", [(o, None, None) for o in ("O1", "O1", "O2", "O3", "O4", None)])
     lines = [("O1", "A", 1), ("O1", "A", 5), ("O1", "B", 1), ("O2", "A", -1), ("O2", "B", None), ("O2", "C", 1), ("O3", "A", 1), ("O4", "C", 1)]
