@@ -136,3 +136,16 @@ def test_zone_picks_replayed_batch_is_idempotent(spark, sf001, scratch):
         os.remove(crc)
     got = st.run_zone_picks(spark, landing, primary, state, files_per_batch=2)
     assert_same_rows(got, st.zone_picks(lines, primary).toPandas())
+
+
+def test_state_is_saved_by_its_changes_and_settings_come_back(spark, monkeypatch, tmp_path):
+    from slotwise.streaming import order_lines
+
+    store = "spark.sql.streaming.stateStore.rocksdb"
+    names = [f"{store}.changelogCheckpointing.enabled", f"{store}.trackTotalNumberOfRows"]
+    before, during = [spark.conf.get(n, None) for n in names], []
+    monkeypatch.setattr(order_lines, "_run", lambda *_: during.extend(spark.conf.get(n, None) for n in names))
+    (tmp_path / "landing").mkdir()
+    order_lines.run_sku_demand(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
+    assert during == ["true", "false"]
+    assert [spark.conf.get(n, None) for n in names] == before
