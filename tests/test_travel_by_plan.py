@@ -50,3 +50,10 @@ def test_comparing_plans_spreads_orders_over_more_tasks_for_more_lines(spark, mo
     zones = spark.sql("SELECT 'P' plan_id, concat('S', id) sku_id, double(id) distance_to_dispatch FROM range(5)")
     im.travel_by_plan(lines, zones, zones, zones.select("plan_id").distinct(), "stay")
     assert written["order-distances"] == 12
+
+
+def test_more_order_headers_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("slotwise.functions.skew.ROWS_A_TASK", 50)
+    orders = spark.sql("SELECT concat('O', id) order_id, current_date() order_date, 'online' channel, now() received_at FROM range(600)")
+    travel = spark.createDataFrame([("O1", 2.0)], "order_id string, time_saved_s double")
+    assert im.travel_with_headers(F.broadcast(travel), orders).rdd.getNumPartitions() == 12
