@@ -20,24 +20,29 @@ Spark, and each looks up its own slot.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotwise.llm.bpe import PieceIds, share_file
+from slotwise.llm.bpe import share_file
 from slotwise.session import ensure_checkpoint_dir, ship_package
 
 
-LAST_SIGN = re.compile(rb"(?<=[a-z])[.,](?=\s|$)", re.I)
+#: Signs between a Latin letter and white space or the end. (İ ends in a mark once it is lower-cased, which belongs to the signs.)
+LAST_SIGNS = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-/:-@\[-`{-~]+)([\t-\r ]|$)"
+#: Marks that A-Z compose with.
+COMPOSING = "[\u0300-\u037f]"
+#: Bytes of text, or words of one long text, and new words that are worked at once; these bound a task's memory.
+TEXT_AT_ONCE, WORDS_AT_ONCE = 2_000_000, 20_000
 
 
 class Slot(NamedTuple):
@@ -156,32 +161,72 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     )
 
 
-def cacheable_words(text: str) -> Iterator[list[bytes]]:
-    """The words of `text` as the tokenizer sees them, with fewer distinct ones.
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """The words of each text as the tokenizer sees them, with fewer distinct ones.
 
     It lower-cases and starts a new piece between letters and signs anyway, so A-Z
-    can be lower-cased and a full stop or comma that ends a word can stand alone.
-    Only a capital with a combining mark must stay: the tokenizer composes the two
-    first, and some marks only compose with the small letter.
+    can be lower-cased and signs that end a word can stand alone. Only a capital with
+    a combining mark must stay: the tokenizer composes the two first, and some marks
+    only compose with the small letter.
     """
-    written = text.encode("utf-8", "replace")
-    # A-Z compose with marks from U+0300 to U+037F alone, which begin with one of these bytes.
-    marked = b"\xcc" in written or b"\xcd" in written
-    words = LAST_SIGN.sub(rb" \g<0>", written if marked else written.lower()).split()
-    if marked:
-        words = [word.lower() if word.isascii() else word for word in words]
-    yield from (words[i : i + 200_000] for i in range(0, max(len(words), 1), 200_000))
+    marked = pc.match_substring_regex(texts, COMPOSING)
+    texts = pc.if_else(marked, texts, pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, pattern=LAST_SIGNS, replacement=r"\1 \2\3"))
+
+
+class WordIds:
+    """Token ids of texts, put together from those of their words; keeps the ids of the first `keep` distinct words."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep: int = 400_000):
+        self.encode, self.keep = encode, keep
+        self.known: dict[str, bytes] = {}
+
+    def _packed(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these distinct words, as 32-bit numbers."""
+        packed = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(packed) if ids is None]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            for i, ids in zip(some, self.encode([words[i] for i in some])):
+                packed[i] = np.array(ids, "<u4").tobytes()
+        self.known.update((words[i], packed[i]) for i in new[: max(0, self.keep - len(self.known))])
+        return packed
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        lists = words_of(texts)
+        words, ids, ends = lists.flatten(), [np.empty(0, "<u4")], [np.zeros(1, np.int64)]
+        for at in range(0, len(words), TEXT_AT_ONCE):
+            coded = words.slice(at, TEXT_AT_ONCE).dictionary_encode()
+            packed = self._packed(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+            starts = np.cumsum([0, *map(len, packed)]) // 4
+            each = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<u4")))
+            found = each.take(coded.indices)
+            ids.append(found.flatten().to_numpy())
+            ends.append(ends[-1][-1] + np.cumsum(pc.list_value_length(found).to_numpy(), dtype=np.int64))
+        counts = pc.list_value_length(lists).to_numpy()
+        return np.split(np.concatenate(ids), np.concatenate(ends)[np.cumsum(counts, dtype=np.int64)][:-1])
 
 
 @lru_cache(maxsize=2)
-def _word_ids(file: str) -> PieceIds:
+def _word_ids(file: str) -> WordIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(file))
     tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    encode = tokenizer.encode_batch_fast
-    return PieceIds(lambda words: [e.ids for e in encode([w.decode() for w in words], add_special_tokens=False)])
+    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
+def text_groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """`texts` in slices of about `TEXT_AT_ONCE` bytes, or one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + TEXT_AT_ONCE, "right")))
+        yield texts.slice(start, end - start)
+        start = end
 
 
 def token_pieces(
@@ -202,8 +247,8 @@ def token_pieces(
         names = [key, "piece", "start", "length", "ids"]
         for batch in batches:
             rows, held = [], 0
-            texts = (text.as_py() or "" for text in batch.column(1))
-            for doc, ids in zip(batch.column(0), word_ids.of_texts(texts, cacheable_words)):
+            texts = pc.fill_null(batch.column(1), "")
+            for doc, ids in zip(batch.column(0), (ids for some in text_groups(texts) for ids in word_ids(some))):
                 ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     some = ids[start : start + capacity]

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,6 +190,25 @@ def test_packed_pieces_hold_the_tokenizer_ids(spark, texts):
     assert packing.pack(packing.token_pieces(df.limit(0), path, 256), 256).count() == 0
 
 
+def test_words_are_encoded_once_whatever_their_case_and_last_signs(monkeypatch):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    asked = []
+
+    def encode(words: list[str]) -> list[list[int]]:
+        asked.extend(words)
+        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+    monkeypatch.setattr(packing, "TEXT_AT_ONCE", 40)
+    # Made up for this test: letters, marks and signs that must stay together where the tokenizer joins them.
+    texts = ["Shelf? shelf!! SHELF", "shelf, (shelf) shelf... it's", "", "I\u0300. İ. é!… 3.", "shelf; " * 30]
+    word_ids = packing.WordIds(encode)
+    ids = [found.tolist() for some in packing.text_groups(pa.array(texts)) for found in word_ids(some)]
+    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert asked.count("shelf") == 1 and not {"shelf?", "shelf!!", "shelf;"}.intersection(asked)
+
+
 def _documents(spark, rows: list[tuple]):
     return spark.createDataFrame([(i, text, None, None, 0) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
 
