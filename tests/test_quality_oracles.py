@@ -34,3 +34,14 @@ def test_matches_duckdb_statement(spark, request, folder_fixture, query, sql):
     folder = request.getfixturevalue(folder_fixture)
     expected = duck(folder).execute(sql).df()
     assert_same_rows(query(spark, folder), expected)
+
+
+def test_foreign_keys_are_counted_without_a_join(spark):
+    lines = spark.createDataFrame(
+        [("O1", "S1"), ("O1", "S9"), ("O2", "S9"), (None, "S1"), ("O9", None), ("O9", "S8")], "order_id string, sku_id string"
+    )
+    orders = spark.createDataFrame([("O1",), ("O1",), ("O2",), (None,)], "order_id string")
+    skus = spark.createDataFrame([("S1",), ("S2",), (None,)], "sku_id string")
+    found = qa.foreign_keys(spark, {"order_lines": lines, "orders": orders, "skus": skus})
+    assert {r.column_name: (r.orphan_rows, r.distinct_orphans) for r in found.collect()} == {"order_id": (3, 1), "sku_id": (4, 2)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
