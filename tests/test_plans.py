@@ -104,3 +104,19 @@ def test_hot_key_join_equals_plain_join_and_splits_the_hot_sku(spark, sf01):
     assert_same_rows(got, expected.toPandas())
     plan = _plan(got)
     assert "BroadcastHashJoin" in plan
+
+
+def test_raw_score_is_worked_out_once_for_each_finding(spark):
+    from slotwise.operators.scoring import sku_scores
+
+    # The numbers are made up for the test.
+    diagnostics = spark.sql(
+        "SELECT 'S1' AS sku_id, id AS total_demand, 5D AS avg_distance_to_dispatch, 2D AS avg_priority_level, 1L AS min_priority_level, "
+        "true AS is_low_demand_or_rotation, false AS high_demand_poor_placement_flag, true AS low_demand_premium_zone_flag, id AS diagnostic_count "
+        "FROM range(3)"
+    )
+    thresholds = spark.range(1).select(F.lit(4.0).alias("high_demand_threshold"), F.rand(1).alias("long_distance_threshold"))
+    scores = sku_scores(diagnostics, thresholds)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    # Clipping reads a ratio twice; each further use of the formula would double that.
+    assert 1 <= plan.count("/ long_distance_threshold") + plan.count("try_divide(5.0, long_distance_threshold") <= 2, plan
