@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -412,3 +413,19 @@ def test_throughput_counts_each_differing_header(spark):
     joined = im.travel_with_headers(travel, orders)
     assert sorted(r["order_id"] for r in joined.collect()) == ["o1", "o1", "o2"]
     assert {r["order_count"] for r in im.throughput(joined, ["channel"]).collect()} == {3}
+
+
+def test_demand_brings_lines_together_once_and_splits_a_busy_sku(spark):
+    from slotwise.functions.skew import frequent_keys
+    from slotwise.operators.features import sku_demand
+
+    # Made up for the test: a busy SKU, one twice in an order, one without a quantity, and lines without order or SKU.
+    rows = [(f"O{i}", "busy", 1) for i in range(500)] + [("O1", "busy", 2), ("O1", "cup", 4), ("O1", "cup", -1), ("O2", "cup", 5)]
+    rows += [(None, "cup", 7), ("O3", "hat", None), (None, "pen", 3), ("O4", None, 9)]
+    lines = spark.createDataFrame(rows, "order_id string, sku_id string, quantity long")
+    got = sku_demand(lines)
+    demand = {r["sku_id"]: (r["total_demand"], r["order_count"]) for r in got.collect()}
+    assert demand == {"busy": (502, 500), "cup": (15, 2), "hat": (0, 1), "pen": (3, 0)}
+    assert [r["sku_id"] for r in frequent_keys(lines, "sku_id", 0.1).collect()].count("busy") == 1
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and not re.search(r"hashpartitioning\(sku_id#\d+, order_id#", plan)
